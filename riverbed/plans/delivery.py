@@ -1,0 +1,78 @@
+"""Delivery of employee documents to a search index in bulk batches.
+
+Each index request becomes a JSON document keyed by its request id; batches
+are bounded by rows and bytes, overload refusals are retried with back-off and
+every row gets a delivery status. Refusals are then routed: overload back to
+the queue, parse errors to a dead-letter table, anything else fails the job.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from riverbed.operators.delivery import deliver, route_failures
+from riverbed.plans.staff import SOURCE_FIELDS
+from riverbed.session import use_utc
+from riverbed.sources.tables import read_table
+
+# Bulk bounds of the index client: 1,000 rows or 50 MB per batch, 3 retries,
+# exponential back-off from 100 ms.
+CLIENT_BOUNDS = dict(max_rows=1000, max_bytes=50 * 1024 * 1024, max_retries=3,
+                     base_delay_s=0.1, backoff="exponential")
+# Bulk bounds of the streaming index sink: 40 rows or 10 MB, 3 retries 2 ms apart.
+STREAM_BOUNDS = dict(max_rows=40, max_bytes=10 * 1024 * 1024, max_retries=3,
+                     base_delay_s=0.002, backoff="constant")
+
+
+class BoundedIndexReceiver:
+    """A bulk index endpoint with a bounded queue.
+
+    It accepts at most ``capacity`` documents per bulk call and refuses the
+    rest as 'overload'; a document with no source member is refused as
+    'parse_error'. It stands in for a live index and keeps what it accepted.
+    """
+
+    def __init__(self, capacity: int = 32):
+        self.capacity = capacity
+        self.accepted: list[str] = []
+
+    def __call__(self, payloads: list[str]) -> list[str]:
+        statuses = []
+        room = self.capacity
+        for p in payloads:
+            if p in ("", "{}"):
+                statuses.append("parse_error")
+            elif room > 0:
+                room -= 1
+                self.accepted.append(p)
+                statuses.append("ok")
+            else:
+                statuses.append("overload")
+        return statuses
+
+
+def bounded_receiver() -> BoundedIndexReceiver:
+    return BoundedIndexReceiver()
+
+
+def staff_documents_json(requests: DataFrame) -> DataFrame:
+    """Each request as (req_id, JSON source document); null members are omitted."""
+    return requests.select("req_id", F.to_json(F.struct(*SOURCE_FIELDS)).alias("doc"))
+
+
+def delivery_statuses(requests: DataFrame, send_factory=bounded_receiver, bounds=None) -> DataFrame:
+    return deliver(staff_documents_json(requests), "req_id", "doc", send_factory, **(bounds or CLIENT_BOUNDS))
+
+
+def bulk_delivery_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivery status of every employee document sent in bulk batches."""
+    use_utc(spark)
+    return delivery_statuses(read_table(spark, data_dir, "staff_docs"))
+
+
+def bulk_failure_routing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each refused document goes: back to the queue or to the dead letters."""
+    use_utc(spark)
+    statuses = delivery_statuses(read_table(spark, data_dir, "staff_docs"), bounds=STREAM_BOUNDS)
+    return route_failures(statuses)

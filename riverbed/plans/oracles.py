@@ -1,0 +1,6 @@
+"""DuckDB SQL that states the result of a job, kept beside the jobs as their
+independent check. Tables are views named like the parquet tables."""
+
+from __future__ import annotations
+
+ORACLE_SQL: dict[str, str] = {}
