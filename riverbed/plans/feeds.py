@@ -72,3 +72,50 @@ def keyed_records(classified: DataFrame, num_partitions: int = 4) -> DataFrame:
 def feed_lines_publish_keyed(spark: SparkSession, data_dir: str, num_partitions: int = 4) -> DataFrame:
     """Every valid producer line as a keyed JSON record for its feed's topic."""
     return keyed_records(_classified(spark, data_dir), num_partitions)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_CLASSIFIED_SQL = r"""
+WITH c AS (
+  SELECT line_id, feed, line,
+         list_transform(string_split(regexp_replace(line, '[\s,]+$', ''), ','),
+                        lambda x: regexp_replace(x, '^\s+|\s+$', '', 'g')) AS f
+  FROM feed_lines WHERE regexp_matches(line, '\S')
+), v AS (
+  SELECT *, len(f) = 4 AS count_ok,
+         len(f) = 4 AND f[1] <> '' AND COALESCE(CASE feed
+           WHEN 'users' THEN regexp_full_match(f[4], '[+-]?[0-9]+') AND TRY_CAST(f[4] AS INTEGER) IS NOT NULL
+           WHEN 'items' THEN regexp_full_match(f[4], '[+-]?[0-9]+(\.[0-9]+)?')
+                             AND TRY_CAST(f[4] AS DECIMAL(18,2)) IS NOT NULL
+           WHEN 'orders' THEN f[2] <> ''
+                AND (regexp_full_match(f[3], '[0-9]+')
+                     OR (regexp_full_match(f[3], '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+                         AND try_strptime(f[3], '%Y-%m-%d %H:%M:%S') IS NOT NULL))
+                AND regexp_full_match(f[4], '[+-]?[0-9]+') AND TRY_CAST(f[4] AS INTEGER) IS NOT NULL
+           ELSE false END, false) AS valid
+  FROM c
+)"""
+
+FEED_USERS_SQL = _CLASSIFIED_SQL + """
+SELECT line_id, f[1] AS user_name, f[2] AS address, f[3] AS gender, CAST(f[4] AS INTEGER) AS age
+FROM v WHERE feed = 'users' AND valid
+"""
+
+FEED_ITEMS_SQL = _CLASSIFIED_SQL + """
+SELECT line_id, f[1] AS item_name, f[2] AS address, f[3] AS kind, CAST(f[4] AS DECIMAL(18,2)) AS price
+FROM v WHERE feed = 'items' AND valid
+"""
+
+FEED_ORDERS_SQL = _CLASSIFIED_SQL + """
+SELECT line_id, f[1] AS user_name, f[2] AS item_name,
+       CASE WHEN regexp_full_match(f[3], '[0-9]+') THEN epoch_ms(CAST(f[3] AS BIGINT))
+            ELSE strptime(f[3], '%Y-%m-%d %H:%M:%S') END AS transaction_time,
+       CAST(f[4] AS INTEGER) AS quantity
+FROM v WHERE feed = 'orders' AND valid
+"""
+
+FEED_REJECTS_SQL = _CLASSIFIED_SQL + """
+SELECT line_id, feed, line, CASE WHEN NOT count_ok THEN 'field_count' ELSE 'bad_value' END AS reason
+FROM v WHERE NOT valid
+"""

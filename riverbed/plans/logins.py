@@ -126,3 +126,39 @@ def member_count_estimates(events: DataFrame) -> DataFrame:
 def daily_member_count_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct members logging in per day, over the whole table."""
     return member_count_estimates(_events(spark, data_dir))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+def _logins_sql(start: str, end: str) -> str:
+    return f"""
+    SELECT event_id, event_date, member_id, event_time FROM member_events
+    WHERE event_time >= TIMESTAMPTZ '{start} 00:00:00+00' AND event_time < TIMESTAMPTZ '{end} 00:00:00+00'
+      AND event_kind = 'login' AND member_id IS NOT NULL AND member_id <> -1"""
+
+
+def _lists_sql(start: str, end: str) -> str:
+    return f"""
+    SELECT event_date AS date, string_agg(CAST(member_id AS VARCHAR), ',' ORDER BY member_id) AS dist_mem
+    FROM (SELECT DISTINCT event_date, member_id FROM ({_logins_sql(start, end)})) GROUP BY event_date"""
+
+
+LOGIN_RANGE_SQL = _logins_sql(DEFAULT_START, DEFAULT_END)
+
+DAILY_MEMBERS_SQL = _lists_sql(DEFAULT_START, DEFAULT_END)
+
+MEMBER_PAIRS_SQL = f"""
+SELECT DISTINCT event_date AS date, member_id FROM ({_logins_sql(DEFAULT_START, DEFAULT_END)})
+"""
+
+DAILY_MEMBERS_MERGE_SQL = f"""
+WITH old AS ({_lists_sql("2026-03-02", "2026-03-16")}), new AS ({_lists_sql("2026-03-10", "2026-03-24")})
+SELECT * FROM new UNION ALL SELECT * FROM old WHERE date NOT IN (SELECT date FROM new)
+"""
+
+# Exact distinct members per day: the estimate must equal it on days under 100 members.
+DAILY_MEMBER_COUNT_SQL = """
+SELECT event_date, count(DISTINCT member_id) AS members FROM member_events
+WHERE event_kind = 'login' AND member_id IS NOT NULL AND member_id <> -1
+GROUP BY event_date
+"""

@@ -218,3 +218,77 @@ def purchase_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Event time of every record of the three shop topics."""
     orders_log, users_log, items_log = _logs(spark, data_dir)
     return record_event_times(users_log, items_log, orders_log)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+def _current_sql(table: str) -> str:
+    """Latest eligible record per key of a changelog topic, deletes removed."""
+    return f"""
+    SELECT rec_key, rec_value, rec_offset, rec_time FROM (
+      SELECT rec_key, rec_value, rec_offset, rec_time,
+             row_number() OVER (PARTITION BY rec_key ORDER BY rec_offset DESC) AS rn
+      FROM {table}
+      WHERE rec_key IS NOT NULL
+        AND (rec_value IS NULL OR rec_value = ''
+             OR (json_valid(rec_value) AND json_type(rec_value) = 'OBJECT'))
+    ) WHERE rn = 1 AND rec_value IS NOT NULL AND rec_value <> ''"""
+
+
+def _int_sql(expr: str) -> str:
+    return f"CASE WHEN regexp_full_match({expr}, '[+-]?[0-9]+') THEN TRY_CAST({expr} AS INTEGER) END"
+
+
+_TIME_SQL = """CASE WHEN regexp_full_match({e}, '[0-9]+') THEN epoch_ms(TRY_CAST({e} AS BIGINT))
+                    ELSE try_strptime({e}, '%Y-%m-%d %H:%M:%S') END"""
+
+_SHOP_CTES = f"""
+WITH users AS (
+  SELECT rec_key AS user_name, rec_value->>'address' AS address, rec_value->>'gender' AS gender,
+         {_int_sql("rec_value->>'age'")} AS age, rec_offset AS last_offset, rec_time AS updated_at
+  FROM ({_current_sql("shopper_log")})
+), items AS (
+  SELECT rec_key AS item_name, rec_value->>'address' AS address, rec_value->>'type' AS kind,
+         TRY_CAST(rec_value->>'price' AS DECIMAL(18,2)) AS price, rec_offset AS last_offset, rec_time AS updated_at
+  FROM ({_current_sql("goods_log")})
+), orders AS (
+  SELECT rec_offset, rec_key AS user_name, rec_value->>'itemName' AS item_name,
+         {_int_sql("rec_value->>'quantity'")} AS quantity,
+         {_TIME_SQL.format(e="(rec_value->>'transactionDate')")} AS transaction_time
+  FROM purchase_log
+  WHERE json_valid(rec_value) AND json_type(rec_value) = 'OBJECT'
+)"""
+
+LOCAL_SPEND_BY_GENDER_SQL = _SHOP_CTES + """
+SELECT u.gender, CAST(SUM(COALESCE(i.price, 0) * COALESCE(o.quantity, 0)) AS DECIMAL(38,2)) AS amount
+FROM orders o
+JOIN users u ON o.user_name = u.user_name
+JOIN items i ON o.item_name = i.item_name AND u.address = i.address
+WHERE o.user_name IS NOT NULL AND regexp_matches(u.address, '\\S') AND u.gender IS NOT NULL
+GROUP BY u.gender
+"""
+
+PURCHASE_ENRICHMENT_SQL = _SHOP_CTES + """
+SELECT o.rec_offset, o.user_name, o.item_name, o.quantity, o.transaction_time,
+       u.address AS user_address, u.gender, u.age, i.address AS item_address, i.kind, i.price,
+       CAST(i.price * o.quantity AS DECIMAL(29,2)) AS amount
+FROM orders o
+LEFT JOIN users u ON o.user_name = u.user_name
+LEFT JOIN items i ON o.item_name = i.item_name
+"""
+
+SHOPPER_SNAPSHOT_SQL = _SHOP_CTES + "SELECT * FROM users"
+
+GOODS_SNAPSHOT_SQL = _SHOP_CTES + "SELECT * FROM items"
+
+RECORD_EVENT_TIMES_SQL = f"""
+SELECT 'users' AS topic, rec_offset, TIMESTAMP '{USERS_EVENT_TIME}' AS event_time FROM shopper_log
+UNION ALL
+SELECT 'items', rec_offset, TIMESTAMP '{ITEMS_EVENT_TIME}' FROM goods_log
+UNION ALL
+SELECT 'orders', rec_offset,
+       COALESCE(CASE WHEN json_valid(rec_value) AND json_type(rec_value) = 'OBJECT'
+                     THEN {_TIME_SQL.format(e="(rec_value->>'transactionDate')")} END,
+                TIMESTAMP '{ORDERS_FALLBACK_TIME}')
+FROM purchase_log
+"""

@@ -100,3 +100,44 @@ def top_words(toks: DataFrame, k: int = 100) -> DataFrame:
 def top_words_approx(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
     """The 100 most frequent words over all lines."""
     return top_words(tokens(_lines(spark, data_dir)), k)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_TOKENS_SQL = r"""
+WITH t AS (
+  SELECT line_id, arrived_at,
+         unnest(regexp_extract_all(lower(line), '[a-z0-9_]+')) AS word,
+         unnest(range(len(regexp_extract_all(lower(line), '[a-z0-9_]+')))) AS position
+  FROM verse_lines WHERE regexp_matches(line, '\S')
+)"""
+
+
+def _window_sql(seconds: int, where: str = "TRUE") -> str:
+    us = seconds * 1_000_000
+    return _TOKENS_SQL + f"""
+, w AS (
+  SELECT make_timestamp((epoch_us(arrived_at) // {us}) * {us}) AS window_start,
+         make_timestamp((epoch_us(arrived_at) // {us}) * {us} + {us}) AS window_end,
+         word, count(*) AS count
+  FROM t WHERE {where} GROUP BY ALL
+)"""
+
+
+VERSE_TOKENS_SQL = _TOKENS_SQL + " SELECT line_id, arrived_at, CAST(position AS INTEGER), word FROM t"
+
+WINDOWED_WORD_COUNT_SQL = _window_sql(30) + " SELECT * FROM w"
+
+WORD_COUNT_GZIP_SQL = _window_sql(30) + " SELECT word || ' ' || CAST(count AS VARCHAR) AS line FROM w"
+
+WORD_COUNT_HOURLY_SQL = _window_sql(30) + """
+SELECT strftime(window_start, '%Y-%m-%d--%H') AS bucket, word || chr(9) || CAST(count AS VARCHAR) AS line FROM w"""
+
+SHORT_WORD_WINDOW_SQL = _window_sql(5, "length(word) <= 5") + " SELECT * FROM w"
+
+LONG_WORD_SIDE_SQL = _TOKENS_SQL + " SELECT 'rejected:' || word AS value FROM t WHERE length(word) > 5"
+
+WORD_TOTALS_SQL = _TOKENS_SQL + " SELECT word, count(*) AS count FROM t GROUP BY word"
+
+TOP_WORDS_SQL = _TOKENS_SQL + """
+SELECT word, count(*) AS count FROM t GROUP BY word ORDER BY count DESC, word LIMIT 100"""
