@@ -1,38 +1,48 @@
 """Order-dependent computations without a single-task window.
 
 A window with no PARTITION BY, or one partitioned by a key that holds a third
-of all rows, runs in one task. These operators instead range-partition the
-data on the ordering column, compute inside each range, and add a small
-per-range prefix (one row per range, or per key and range) computed from
-per-range totals. Equal ordering values always land in the same range.
+of all rows, runs in one task. These operators cut the ordering column into
+equal-width value ranges (bounds from min/max scalar subqueries), compute
+inside each range, and add a small per-range prefix computed from per-range
+totals (one row per range, or per key and range). The range of a row depends
+only on its value, so equal values share a range and every branch of the plan
+agrees on it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
 def _num_ranges(df: DataFrame, num_ranges: int | None) -> int:
     if num_ranges:
         return num_ranges
-    return max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1)
+    return max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1) * 4
+
+
+def value_range(df: DataFrame, order_col: str, num_ranges: int) -> Column:
+    """Range number 0..num_ranges-1 of each row, by equal-width cuts of the column's span."""
+    bounds = df.agg(F.min(order_col).alias("lo"), F.max(order_col).alias("hi"))
+    lo = bounds.select(F.col("lo").cast("double")).scalar()
+    hi = bounds.select(F.col("hi").cast("double")).scalar()
+    span = hi - lo + F.lit(1.0)
+    cut = F.floor((F.col(order_col).cast("double") - lo) * num_ranges / span)
+    return F.least(F.greatest(cut, F.lit(0)), F.lit(num_ranges - 1)).cast("int")
 
 
 def global_rank(df: DataFrame, order_col: str, out_col: str = "position",
                 num_ranges: int | None = None) -> DataFrame:
     """Add ``out_col`` = number of rows whose ``order_col`` is smaller (ties share it)."""
     n = _num_ranges(df, num_ranges)
-    ranged = (df.repartitionByRange(n, F.col(order_col))
-              .withColumn("_range", F.spark_partition_id()))
-    local = ranged.withColumn(
-        "_local", F.rank().over(Window.partitionBy("_range").orderBy(order_col)) - 1)
+    ranged = df.withColumn("_range", value_range(df, order_col, n))
+    local = ranged.withColumn("_local", F.rank().over(Window.partitionBy("_range").orderBy(order_col)) - 1)
     sizes = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
     before = sizes.select(
         "_range",
         F.coalesce(F.sum("_n").over(Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)),
                    F.lit(0)).alias("_before"))
-    # ``before`` has one row per range (bounded by the partition count): a broadcast by construction.
+    # ``before`` has one row per range, at most ``n``: a broadcast by construction.
     return (local.join(F.broadcast(before), "_range")
             .withColumn(out_col, (F.col("_local") + F.col("_before")).cast("bigint"))
             .drop("_range", "_local", "_before"))
@@ -42,14 +52,12 @@ def running_count_by_key(df: DataFrame, keys: list[str], order_col: str, out_col
                          num_ranges: int | None = None) -> DataFrame:
     """Add ``out_col`` = rows of the same key with ``order_col`` at or before this one.
 
-    Rows are range-partitioned on (keys, order); a hot key spans several ranges
-    and each range counts its own part. The prefix table has one row per
-    (key, range) that holds rows, so it is no larger than the key count plus
-    the range count.
+    A hot key is split across the value ranges of ``order_col``, and each
+    (key, range) part is counted on its own. The prefix table has one row per
+    (key, range) holding rows.
     """
     n = _num_ranges(df, num_ranges)
-    ranged = (df.repartitionByRange(n, *[F.col(k) for k in keys], F.col(order_col))
-              .withColumn("_range", F.spark_partition_id()))
+    ranged = df.withColumn("_range", value_range(df, order_col, n))
     local = ranged.withColumn(
         "_local", F.count(F.lit(1)).over(
             Window.partitionBy(*keys, "_range").orderBy(order_col)
@@ -70,8 +78,7 @@ def max_before(df: DataFrame, order_col: str, value_col: str, out_col: str,
     """Add ``out_col`` = highest ``value_col`` among rows with a smaller integer
     ``order_col`` (null when there is none). Rows with equal order do not see each other."""
     n = _num_ranges(df, num_ranges)
-    ranged = (df.repartitionByRange(n, F.col(order_col))
-              .withColumn("_range", F.spark_partition_id()))
+    ranged = df.withColumn("_range", value_range(df, order_col, n))
     local = ranged.withColumn(
         "_local", F.max(value_col).over(
             Window.partitionBy("_range").orderBy(order_col)

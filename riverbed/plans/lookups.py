@@ -64,3 +64,20 @@ def key_counts(enriched: DataFrame) -> DataFrame:
 def async_key_lookup_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events per looked-up key."""
     return key_counts(enrich_keys(_events(spark, data_dir), ordered=False))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# DuckDB's % keeps the sign of the dividend, like the key service.
+
+ENRICH_UNORDERED_SQL = """
+SELECT event_id, member_id, 'key-' || CAST(member_id % 10 AS VARCHAR) AS lookup_key
+FROM member_events WHERE member_id IS NOT NULL"""
+
+ENRICH_ORDERED_SQL = """
+SELECT event_id, member_id, 'key-' || CAST(member_id % 10 AS VARCHAR) AS lookup_key,
+       rank() OVER (ORDER BY event_id) - 1 AS position
+FROM member_events WHERE member_id IS NOT NULL"""
+
+KEY_COUNTS_SQL = """
+SELECT 'key-' || CAST(member_id % 10 AS VARCHAR) AS lookup_key, count(*) AS n
+FROM member_events WHERE member_id IS NOT NULL GROUP BY 1"""

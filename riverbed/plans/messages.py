@@ -86,3 +86,24 @@ def message_time_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
     lines = timed_lines(read_table(spark, data_dir, "channel_messages"))
     return lines.where(F.col("bucket").isNull()).select("msg_id", "payload")
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+WATCHED_MESSAGES_SQL = f"""
+SELECT msg_id, '{DEFAULT_CHANNEL}' AS channel, payload->>'index' AS index_value, payload AS message
+FROM channel_messages
+WHERE json_valid(payload) AND json_type(payload) = 'OBJECT' AND json_type(payload, '$.index') = 'VARCHAR'
+  AND payload->>'index' IN (SELECT member FROM watch_sets WHERE set_name = '{DEFAULT_SET}')
+"""
+
+TIME_BUCKETS_SQL = """
+SELECT msg_id, strftime(epoch_ms(ms), '%Y-%m-%d--%H') AS bucket, payload AS line FROM (
+  SELECT msg_id, payload,
+         CASE WHEN json_type(payload, '$.TimeStamp') IN ('UBIGINT', 'BIGINT')
+                   OR (json_type(payload, '$.TimeStamp') = 'VARCHAR'
+                       AND regexp_full_match(payload->>'TimeStamp', '[0-9]+'))
+              THEN TRY_CAST(payload->>'TimeStamp' AS BIGINT) END AS ms
+  FROM channel_messages WHERE json_valid(payload) AND json_type(payload) = 'OBJECT'
+) WHERE ms IS NOT NULL
+"""

@@ -276,3 +276,58 @@ def micro_batch_drops(points: DataFrame, trigger_seconds: int = 60, seconds: int
 def late_row_drop(spark: SparkSession, data_dir: str, trigger_seconds: int = 60) -> DataFrame:
     """Rows the streaming 30 s window count drops as late, per micro-batch."""
     return micro_batch_drops(timed_points(_log(spark, data_dir)), trigger_seconds)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_DECODES_SQL = """(json_valid(rec_value) AND json_type(rec_value) = 'OBJECT'
+  AND COALESCE(json_type(rec_value, '$.name') = 'VARCHAR' AND length(rec_value->>'name') > 0, false)
+  AND COALESCE(json_type(rec_value, '$.fields'), 'OBJECT') = 'OBJECT'
+  AND COALESCE(json_type(rec_value, '$.tags'), 'OBJECT') = 'OBJECT'
+  AND COALESCE(json_type(rec_value, '$.timestamp'), 'NULL') IN ('NULL', 'UBIGINT', 'BIGINT'))"""
+
+_POINTS_SQL = f"""
+WITH pts AS (
+  SELECT rec_offset, rec_time, rec_value->>'name' AS name,
+         epoch_ms(CAST(rec_value->>'timestamp' AS BIGINT) // 1000000) AS event_time,
+         CASE WHEN json_type(rec_value, '$.fields.{DEFAULT_FIELD}') IN ('UBIGINT', 'BIGINT', 'DOUBLE')
+              THEN CAST(rec_value->>'$.fields.{DEFAULT_FIELD}' AS DOUBLE) END AS value
+  FROM metric_points
+  WHERE {_DECODES_SQL} AND json_type(rec_value, '$.timestamp') IN ('UBIGINT', 'BIGINT')
+)"""
+
+START_OFFSETS_SQL = f"""
+SELECT shard, COALESCE(min(CASE WHEN rec_time >= TIMESTAMPTZ '{DEFAULT_START}+00' THEN rec_offset END),
+                       max(rec_offset) + 1) AS start_offset
+FROM metric_points GROUP BY shard"""
+
+PAYLOAD_WINDOWS_SQL = _POINTS_SQL + """
+SELECT make_timestamp((epoch_us(event_time) // 30000000) * 30000000) AS window_start,
+       make_timestamp((epoch_us(event_time) // 30000000) * 30000000 + 30000000) AS window_end,
+       name, count(*) AS points, sum(value) AS value_sum
+FROM pts GROUP BY ALL"""
+
+RECORD_WINDOWS_SQL = """
+SELECT make_timestamp((epoch_us(rec_time) // 30000000) * 30000000) AS window_start,
+       make_timestamp((epoch_us(rec_time) // 30000000) * 30000000 + 30000000) AS window_end,
+       shard, count(*) AS records, COALESCE(sum(octet_length(encode(rec_value))), 0) AS bytes
+FROM metric_points GROUP BY ALL"""
+
+LATE_POINTS_SQL = _POINTS_SQL + """
+SELECT rec_offset, name, event_time, epoch_ms(seen - 1) AS watermark FROM (
+  SELECT *, max(epoch_ms(event_time)) OVER (ORDER BY rec_offset ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+            AS seen
+  FROM pts
+) WHERE seen IS NOT NULL AND (epoch_ms(event_time) // 30000 + 1) * 30000 <= seen - 1"""
+
+INGEST_SQL = """
+SELECT rec_offset, shard, rec_value, rec_time, CAST(rec_time AS DATE) AS ingest_date FROM metric_points"""
+
+MICRO_BATCH_DROPS_SQL = _POINTS_SQL + """,
+b AS (SELECT *, epoch_us(rec_time) // 60000000 AS batch_id FROM pts),
+wm AS (SELECT batch_id, max(max(epoch_ms(event_time))) OVER (ORDER BY batch_id
+                        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 1 AS wm
+       FROM b GROUP BY batch_id)
+SELECT b.batch_id, rec_offset, name, event_time, epoch_ms(wm) AS watermark
+FROM b JOIN wm USING (batch_id)
+WHERE wm IS NOT NULL AND (epoch_ms(event_time) // 30000 + 1) * 30000 <= wm"""

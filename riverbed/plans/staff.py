@@ -163,3 +163,79 @@ def staff_match_all(spark: SparkSession, data_dir: str, size: int = 10) -> DataF
     """The first ten documents of all indexes by index name, then id."""
     state = index_state(_requests(spark, data_dir))
     return state.orderBy("index_name", "doc_id").limit(size)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_LIVE_SQL = "NOT (full_name IS NULL AND age IS NULL AND position IS NULL AND country IS NULL " \
+            "AND join_date IS NULL AND salary IS NULL)"
+
+_STATE_SQL = f"""
+WITH state AS (
+  SELECT index_name, doc_id, version, full_name, age, position, country, join_date, salary FROM (
+    SELECT *, row_number() OVER (PARTITION BY index_name, doc_id ORDER BY req_id DESC) AS rn,
+           count(*) OVER (PARTITION BY index_name, doc_id) AS version
+    FROM staff_docs WHERE {_LIVE_SQL}
+  ) WHERE rn = 1
+)"""
+
+INDEX_UPSERT_SQL = f"""
+SELECT req_id, index_name, doc_id,
+       CASE WHEN version = 1 THEN 'created' ELSE 'updated' END AS result, version
+FROM (SELECT req_id, index_name, doc_id,
+             count(*) OVER (PARTITION BY index_name, doc_id ORDER BY req_id ROWS UNBOUNDED PRECEDING) AS version
+      FROM staff_docs WHERE {_LIVE_SQL})
+UNION ALL
+SELECT req_id, index_name, doc_id, 'dead_letter', NULL FROM staff_docs WHERE NOT ({_LIVE_SQL})
+"""
+
+DOC_GET_SQL = _STATE_SQL + " SELECT * FROM state WHERE index_name = 'staff' AND doc_id = '1'"
+
+DOC_MULTI_GET_SQL = _STATE_SQL + """
+SELECT r.position, r.index_name, r.doc_id, s.version IS NOT NULL AS found, s.version, s.full_name, s.age,
+       s.position AS src_position, s.country, s.join_date, s.salary
+FROM (VALUES (0, 'staff', '1'), (1, 'staff', '2'), (2, 'contractors', '1'), (3, 'staff', '00-00000000'))
+     AS r(position, index_name, doc_id)
+LEFT JOIN state s ON s.index_name = r.index_name AND s.doc_id = r.doc_id
+"""
+
+_SCORES_SQL = _STATE_SQL + r""",
+docs AS (SELECT * FROM state WHERE index_name = 'staff'),
+toks AS (SELECT doc_id, COALESCE(regexp_extract_all(lower(position), '[\p{L}\p{N}]+'), []) AS t FROM docs),
+stats AS (SELECT count(*) AS n, avg(len(t)) AS avg_len FROM toks),
+occ AS (SELECT doc_id, len(t) AS len, unnest(t) AS term FROM toks),
+tf AS (SELECT doc_id, len, term, count(*) AS tf FROM occ WHERE term IN ('software') GROUP BY ALL),
+dfreq AS (SELECT term, count(*) AS n_t FROM tf GROUP BY term),
+scores AS (
+  SELECT doc_id, sum(ln(1 + (n - n_t + 0.5) / (n_t + 0.5))
+                     * tf * 2.2 / (tf + 1.2 * (0.25 + 0.75 * len / avg_len))) AS score
+  FROM tf JOIN dfreq USING (term) CROSS JOIN stats GROUP BY doc_id
+)"""
+
+SEARCH_SCORES_SQL = _SCORES_SQL + " SELECT doc_id, score FROM scores"
+
+SEARCH_FILTERED_SQL = _SCORES_SQL + """
+SELECT * FROM (
+  SELECT CAST(row_number() OVER (ORDER BY round(s.score, 6) DESC, s.doc_id) AS INTEGER) AS rank,
+         s.doc_id, s.score, d.age, d.position
+  FROM scores s JOIN docs d USING (doc_id) WHERE d.age BETWEEN 20 AND 40
+) WHERE rank BETWEEN 1 AND 10"""
+
+BUCKET_REPORT_SQL = _STATE_SQL + """,
+docs AS (SELECT *, year(join_date) AS year FROM state WHERE index_name = 'staff' AND country IS NOT NULL),
+top AS (SELECT country, count(*) AS docs, avg(salary) AS avg_salary, min(year) AS first, max(year) AS last
+        FROM docs GROUP BY country ORDER BY docs DESC, country LIMIT 10),
+years AS (SELECT country, year, count(*) AS docs, avg(salary) AS avg_salary
+          FROM docs WHERE year IS NOT NULL GROUP BY country, year),
+span AS (SELECT country, unnest(generate_series(first, last)) AS year FROM top WHERE first IS NOT NULL)
+SELECT country, CAST(NULL AS INTEGER) AS year, docs, avg_salary FROM top
+UNION ALL
+SELECT s.country, CAST(s.year AS INTEGER), COALESCE(y.docs, 0), y.avg_salary
+FROM span s LEFT JOIN years y ON s.country = y.country AND s.year = y.year
+"""
+
+POSITION_TERMS_SQL = _STATE_SQL + """
+SELECT position, count(*) AS docs FROM state WHERE index_name = 'staff' AND position IS NOT NULL
+GROUP BY position ORDER BY docs DESC, position LIMIT 10"""
+
+MATCH_ALL_SQL = _STATE_SQL + " SELECT * FROM state ORDER BY index_name, doc_id LIMIT 10"

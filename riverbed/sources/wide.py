@@ -39,10 +39,11 @@ def latest_cells(cells: DataFrame, family: str | None = None) -> DataFrame:
 
 
 def family_maps(cells: DataFrame, family: str) -> DataFrame:
-    """Each row of a family as a qualifier -> value map. A row's map is bounded
-    by the number of qualifiers in the family."""
+    """Each row of a family as a qualifier -> value map, entries in qualifier order.
+    A row's map is bounded by the number of qualifiers in the family."""
     return (latest_cells(cells, family).groupBy("row_key")
-            .agg(F.map_from_entries(F.collect_list(F.struct("qualifier", "cell_value"))).alias("cells")))
+            .agg(F.map_from_entries(F.array_sort(F.collect_list(F.struct("qualifier", "cell_value"))))
+                 .alias("cells")))
 
 
 def fixed_columns(cells: DataFrame, family: str, qualifiers: list[str]) -> DataFrame:
