@@ -11,7 +11,7 @@ Two decoders are used side by side:
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 TEXT_MAP = "map<string,string>"
@@ -57,13 +57,7 @@ def variant_as_string(v: Column) -> Column:
     return F.try_variant_get(v, "$", "string")
 
 
-def variant_value_text(v: Column) -> Column:
-    """Render a JSON value as text: strings unquoted, booleans true/false,
-    integers in plain digits, other numbers in shortest round-trip form
-    (a whole float keeps '.0'), objects and arrays as compact JSON, null as null.
-    """
-    t = variant_type(v)
-    js = F.to_json(v)
+def _rendered(t: Column, js: Column, v: Column) -> Column:
     whole_float = t.startswith("DECIMAL") & ~js.contains(".") & (F.length(js) < 19)
     return (F.when(v.isNull() | (t == "VOID"), F.lit(None).cast("string"))
             .when(t == "STRING", variant_as_string(v))
@@ -71,11 +65,34 @@ def variant_value_text(v: Column) -> Column:
             .otherwise(js))
 
 
+def variant_value_text(v: Column) -> Column:
+    """Render a JSON value as text: strings unquoted, booleans true/false,
+    integers in plain digits, other numbers in shortest round-trip form
+    (a whole float keeps '.0'), objects and arrays as compact JSON, null as null.
+    """
+    return _rendered(variant_type(v), F.to_json(v), v)
+
+
 def variant_text_map(v: Column) -> Column:
     """Object members as a text map rendered by ``variant_value_text``;
-    null when the variant is not an object."""
+    null when the variant is not an object. Each member's type and JSON text
+    are computed once."""
     entries = F.try_variant_get(v, "$", "map<string,variant>")
-    return F.transform_values(entries, lambda _k, x: variant_value_text(x))
+    typed = F.transform_values(entries, lambda _k, x: F.struct(
+        variant_type(x).alias("t"), F.to_json(x).alias("js"), x.alias("v")))
+    return F.transform_values(typed, lambda _k, e: _rendered(e["t"], e["js"], e["v"]))
+
+
+def keep_where(df: DataFrame, parts: Column, predicate) -> DataFrame:
+    """Rows whose ``parts`` struct passes ``predicate``, with the struct's fields
+    as columns next to the other columns.
+
+    A plain filter on parsed JSON is pushed below the projection that parses
+    it, and the parse is then repeated for every reference in the condition.
+    Filtering a one-element array and exploding it keeps the parse in one
+    projection, evaluated once per row.
+    """
+    return df.select("*", F.inline(F.filter(F.array(parts), predicate)))
 
 
 def int_text(col: Column, kind: str = "int") -> Column:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from riverbed.operators.delivery import deliver, route_failures
 from riverbed.plans.staff import SOURCE_FIELDS
 from riverbed.session import use_utc
-from riverbed.sources.tables import read_table
+from riverbed.sources.tables import read_table, spread_rows
 
 # Bulk bounds of the index client: 1,000 rows or 50 MB per batch, 3 retries,
 # exponential back-off from 100 ms.
@@ -68,11 +68,11 @@ def delivery_statuses(requests: DataFrame, send_factory=bounded_receiver, bounds
 def bulk_delivery_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivery status of every employee document sent in bulk batches."""
     use_utc(spark)
-    return delivery_statuses(read_table(spark, data_dir, "staff_docs"))
+    return delivery_statuses(spread_rows(read_table(spark, data_dir, "staff_docs")))
 
 
 def bulk_failure_routing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each refused document goes: back to the queue or to the dead letters."""
     use_utc(spark)
-    statuses = delivery_statuses(read_table(spark, data_dir, "staff_docs"), bounds=STREAM_BOUNDS)
+    statuses = delivery_statuses(spread_rows(read_table(spark, data_dir, "staff_docs")), bounds=STREAM_BOUNDS)
     return route_failures(statuses)

@@ -14,7 +14,7 @@ from pyspark.sql.types import StringType
 from riverbed.operators.lookup import MAX_IN_FLIGHT, TIMEOUT_S, async_lookup
 from riverbed.operators.ordered import global_rank
 from riverbed.session import use_utc
-from riverbed.sources.tables import read_table
+from riverbed.sources.tables import read_table, spread_rows
 
 
 def member_key(value) -> str | None:
@@ -28,9 +28,9 @@ def member_key(value) -> str | None:
 
 def _events(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
-    return (read_table(spark, data_dir, "member_events")
-            .where(F.col("member_id").isNotNull())
-            .select("event_id", "member_id"))
+    return spread_rows(read_table(spark, data_dir, "member_events")
+                       .where(F.col("member_id").isNotNull())
+                       .select("event_id", "member_id"))
 
 
 def enrich_keys(events: DataFrame, lookup=member_key, ordered: bool = True,

@@ -10,7 +10,7 @@ from riverbed.functions.json import (is_variant_integer, is_variant_object, is_v
                                      json_text_map, json_variant, variant_as_string, variant_field)
 from riverbed.functions.times import hour_bucket
 from riverbed.session import use_utc
-from riverbed.sources.tables import read_table
+from riverbed.sources.tables import read_table, spread_rows
 
 DEFAULT_SET = "audit-watch"
 DEFAULT_CHANNEL = "watched"
@@ -45,7 +45,7 @@ def indexed_message_publish(spark: SparkSession, data_dir: str, set_name: str =
                             channel: str = DEFAULT_CHANNEL) -> DataFrame:
     """Messages whose index is in a watch set, ready to publish on a channel."""
     use_utc(spark)
-    messages = read_table(spark, data_dir, "channel_messages")
+    messages = spread_rows(read_table(spark, data_dir, "channel_messages"))
     members = set_members(read_table(spark, data_dir, "watch_sets"), set_name)
     return watched_messages(messages, members, channel)
 
@@ -59,7 +59,7 @@ def payload_maps(messages: DataFrame) -> DataFrame:
 def message_payload_maps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Schemaless payloads as text maps."""
     use_utc(spark)
-    return payload_maps(read_table(spark, data_dir, "channel_messages"))
+    return payload_maps(spread_rows(read_table(spark, data_dir, "channel_messages")))
 
 
 def timed_lines(messages: DataFrame) -> DataFrame:
@@ -77,14 +77,14 @@ def timed_lines(messages: DataFrame) -> DataFrame:
 def message_time_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages as lines with the hour folder of their own TimeStamp."""
     use_utc(spark)
-    lines = timed_lines(read_table(spark, data_dir, "channel_messages"))
+    lines = timed_lines(spread_rows(read_table(spark, data_dir, "channel_messages")))
     return lines.where(F.col("bucket").isNotNull()).select("msg_id", "bucket", F.col("payload").alias("line"))
 
 
 def message_time_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages without a readable TimeStamp."""
     use_utc(spark)
-    lines = timed_lines(read_table(spark, data_dir, "channel_messages"))
+    lines = timed_lines(spread_rows(read_table(spark, data_dir, "channel_messages")))
     return lines.where(F.col("bucket").isNull()).select("msg_id", "payload")
 
 

@@ -13,14 +13,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riverbed.functions.json import (is_variant_integer, is_variant_object, is_variant_string,
-                                     json_variant, variant_as_string, variant_field,
-                                     variant_text_map, variant_type)
+                                     json_variant, keep_where, variant_as_string, variant_text_map,
+                                     variant_type)
 from riverbed.functions.text import not_blank
 from riverbed.functions.times import millis_of_nanos
 from riverbed.operators.ordered import max_before
 from riverbed.session import use_utc
 from riverbed.sinks.wide import map_cells
-from riverbed.sources.tables import read_table
+from riverbed.sources.tables import read_table, spread_rows
 from riverbed.sources.topics import read_from_time, start_offsets_from_time
 
 INDEX_PREFIX = "flink_"
@@ -34,35 +34,50 @@ def _empty_text_map() -> Column:
     return F.create_map().cast("map<string,string>")
 
 
-def _absent(v: Column) -> Column:
-    return v.isNull()
+def _parts() -> Column:
+    """Top-level members of the parsed value, as variants, plus a cheap object test."""
+    v = F.col("_v")
+    return F.struct(
+        (F.col("_v").isNotNull() & F.ltrim(F.col("rec_value")).startswith("{")).alias("_obj"),
+        F.try_variant_get(v, "$.name", "variant").alias("_name"),
+        F.try_variant_get(v, "$.timestamp", "variant").alias("_ts"),
+        F.try_variant_get(v, "$.fields", "variant").alias("fields_v"),
+        F.try_variant_get(v, "$.tags", "variant").alias("tags_v"))
+
+
+def _decodes(p: Column) -> Column:
+    """The decode rule over the parts struct."""
+    ts_type = variant_type(p["_ts"])
+    return F.coalesce(
+        p["_obj"]
+        & is_variant_string(p["_name"])
+        & (F.length(variant_as_string(p["_name"])) > 0)
+        & (p["fields_v"].isNull() | is_variant_object(p["fields_v"]))
+        & (p["tags_v"].isNull() | is_variant_object(p["tags_v"]))
+        & (p["_ts"].isNull() | ts_type.isin("VOID", "BIGINT", "INT", "SMALLINT", "TINYINT")),
+        F.lit(False))
+
+
+def _finish(df: DataFrame) -> DataFrame:
+    return (df.withColumn("name", variant_as_string(F.col("_name")))
+            .withColumn("ts_ns", F.when(is_variant_integer(F.col("_ts")),
+                                        F.try_variant_get(F.col("_ts"), "$", "bigint")))
+            .drop("_v", "_obj", "_name", "_ts"))
 
 
 def decode(log: DataFrame) -> DataFrame:
-    """Add ``ok`` and the decoded members: name, ts_ns, fields_v, tags_v (variants)."""
-    v = json_variant(F.col("rec_value"))
-    parsed = log.withColumn("_v", v)
-    name = variant_field(F.col("_v"), "name")
-    ts = variant_field(F.col("_v"), "timestamp")
-    fields = variant_field(F.col("_v"), "fields")
-    tags = variant_field(F.col("_v"), "tags")
-    parsed = (parsed.withColumn("_name", name).withColumn("_ts", ts)
-              .withColumn("fields_v", fields).withColumn("tags_v", tags))
-    ok = (is_variant_object(F.col("_v"))
-          & is_variant_string(F.col("_name"))
-          & (F.coalesce(F.length(variant_as_string(F.col("_name"))), F.lit(0)) > 0)
-          & (_absent(F.col("fields_v")) | is_variant_object(F.col("fields_v")))
-          & (_absent(F.col("tags_v")) | is_variant_object(F.col("tags_v")))
-          & (_absent(F.col("_ts")) | (variant_type(F.col("_ts")) == "VOID") | is_variant_integer(F.col("_ts"))))
-    return (parsed.withColumn("ok", F.coalesce(ok, F.lit(False)))
-            .withColumn("name", variant_as_string(F.col("_name")))
-            .withColumn("ts_ns", F.when(is_variant_integer(F.col("_ts")),
-                                        F.try_variant_get(F.col("_ts"), "$", "bigint")))
-            .drop("_v", "_name", "_ts"))
+    """Every record with ``ok`` and the decoded members: name, ts_ns, fields_v, tags_v (variants)."""
+    parsed = log.withColumn("_v", json_variant(F.col("rec_value")))
+    parts = parsed.withColumn("_p", _parts())
+    flat = parts.select(*log.columns, "_p.*", _decodes(F.col("_p")).alias("ok"))
+    return _finish(flat)
 
 
 def decoded(log: DataFrame) -> DataFrame:
-    return decode(log).where(F.col("ok"))
+    """Records that decode, parsed once per row (see ``keep_where``)."""
+    parsed = log.withColumn("_v", json_variant(F.col("rec_value")))
+    kept = keep_where(parsed, _parts(), _decodes)
+    return _finish(kept)
 
 
 def typed_metrics(log: DataFrame) -> DataFrame:
@@ -87,7 +102,7 @@ def metric_document() -> Column:
 
 def _log(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
-    return read_table(spark, data_dir, "metric_points")
+    return spread_rows(read_table(spark, data_dir, "metric_points"))
 
 
 def metric_decode_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from riverbed.functions.json import (int_text, is_variant_object, is_variant_str
 from riverbed.functions.text import not_blank
 from riverbed.functions.times import epoch_or_text_time
 from riverbed.session import use_utc
-from riverbed.sources.tables import read_table
+from riverbed.sources.tables import read_table, spread_rows
 from riverbed.sources.topics import changelog_records, changelog_table
 
 PRICE = "decimal(18,2)"
@@ -167,7 +167,7 @@ def record_event_times(users_log: DataFrame, items_log: DataFrame, orders_log: D
 
 def _logs(spark: SparkSession, data_dir: str):
     use_utc(spark)
-    return (read_table(spark, data_dir, "purchase_log"),
+    return (spread_rows(read_table(spark, data_dir, "purchase_log")),
             read_table(spark, data_dir, "shopper_log"),
             read_table(spark, data_dir, "goods_log"))
 
@@ -187,7 +187,7 @@ def purchase_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
 def purchase_rekey_partition(spark: SparkSession, data_dir: str, num_partitions: int = 4) -> DataFrame:
     """Orders re-keyed by item name, with the partition the items topic uses."""
     use_utc(spark)
-    return rekey_by_item(read_table(spark, data_dir, "purchase_log"), num_partitions)
+    return rekey_by_item(spread_rows(read_table(spark, data_dir, "purchase_log")), num_partitions)
 
 
 def keyed_partition_assign(spark: SparkSession, data_dir: str, num_partitions: int = 4) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from riverbed.functions.text import not_blank, word_tokens
 from riverbed.functions.times import hour_bucket
 from riverbed.session import use_utc
-from riverbed.sources.tables import read_table
+from riverbed.sources.tables import read_table, spread_rows
 
 LONG_WORD = 5
 REJECT_PREFIX = "rejected:"
@@ -40,7 +40,7 @@ def routed(toks: DataFrame, max_len: int = LONG_WORD) -> DataFrame:
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
-    return read_table(spark, data_dir, "verse_lines")
+    return spread_rows(read_table(spark, data_dir, "verse_lines"))
 
 
 def verse_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
