@@ -266,20 +266,31 @@ def metric_json_encode(spark: SparkSession, data_dir: str, mode: str = "non_null
 
 
 def micro_batch_drops(points: DataFrame, trigger_seconds: int = 60, seconds: int = WINDOW_SECONDS,
-                      delay_ms: int = WATERMARK_DELAY_MS) -> DataFrame:
+                      delay_ms: int = WATERMARK_DELAY_MS, batch_col: str | None = None) -> DataFrame:
     """Rows a streaming windowed count drops, batch by batch, as the engine does.
 
-    Records are read in micro-batches by arrival (record time, one batch per
-    ``trigger_seconds``). A batch runs with the watermark computed at the end of
-    the batches before it: highest event time seen so far minus the delay. A
-    row is dropped when its window end is at or before that watermark, so a
-    row can only be dropped one batch after the data that moved the watermark.
+    Records are read in micro-batches by arrival: one batch per ``trigger_seconds``
+    of record time, or the batch number in ``batch_col``. The engine filters
+    late rows of a batch with the watermark the batch before it ran with, i.e.
+    the highest event time of the batches up to two before it, minus the delay;
+    after an idle trigger interval a no-data batch moves the watermark on first,
+    so a batch that follows a gap sees the batches up to the one before it. A
+    row is dropped when its window end is at or before that watermark.
     """
-    batched = points.withColumn(
-        "batch_id", F.floor(F.unix_micros("rec_time") / (trigger_seconds * 1_000_000)).cast("bigint"))
+    if batch_col is None:
+        batch = F.floor(F.unix_micros("rec_time") / (trigger_seconds * 1_000_000)).cast("bigint")
+    else:
+        batch = F.col(batch_col).cast("bigint")
+    batched = points.withColumn("batch_id", batch)
     tops = batched.groupBy("batch_id").agg(F.max(F.unix_millis("event_time")).alias("_top"))
-    wm = tops.select("batch_id", (F.max("_top").over(
-        Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1)) - delay_ms).alias("_wm"))
+    order = Window.orderBy("batch_id")
+    seen = tops.select(
+        "batch_id",
+        F.lag("batch_id").over(order).alias("_prev"),
+        F.max("_top").over(order.rowsBetween(Window.unboundedPreceding, -1)).alias("_upto_prev"),
+        F.max("_top").over(order.rowsBetween(Window.unboundedPreceding, -2)).alias("_upto_prev2"))
+    wm = seen.select("batch_id", (F.when(F.col("batch_id") - F.col("_prev") > 1, F.col("_upto_prev"))
+                                  .otherwise(F.col("_upto_prev2")) - delay_ms).alias("_wm"))
     # One row per micro-batch: bounded by the run's duration, not its volume.
     joined = batched.join(F.broadcast(wm), "batch_id")
     end_ms = _window_end_ms(F.unix_millis("event_time"), seconds)
@@ -340,9 +351,12 @@ SELECT rec_offset, shard, rec_value, rec_time, CAST(rec_time AS DATE) AS ingest_
 
 MICRO_BATCH_DROPS_SQL = _POINTS_SQL + """,
 b AS (SELECT *, epoch_us(rec_time) // 60000000 AS batch_id FROM pts),
-wm AS (SELECT batch_id, max(max(epoch_ms(event_time))) OVER (ORDER BY batch_id
-                        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 1 AS wm
-       FROM b GROUP BY batch_id)
+t AS (SELECT batch_id, max(epoch_ms(event_time)) AS top FROM b GROUP BY batch_id),
+s AS (SELECT batch_id, lag(batch_id) OVER (ORDER BY batch_id) AS prev,
+             max(top) OVER (ORDER BY batch_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS upto_prev,
+             max(top) OVER (ORDER BY batch_id ROWS BETWEEN UNBOUNDED PRECEDING AND 2 PRECEDING) AS upto_prev2
+      FROM t),
+wm AS (SELECT batch_id, CASE WHEN batch_id - prev > 1 THEN upto_prev ELSE upto_prev2 END - 1 AS wm FROM s)
 SELECT b.batch_id, rec_offset, name, event_time, epoch_ms(wm) AS watermark
 FROM b JOIN wm USING (batch_id)
 WHERE wm IS NOT NULL AND (epoch_ms(event_time) // 30000 + 1) * 30000 <= wm"""

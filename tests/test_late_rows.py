@@ -1,0 +1,67 @@
+"""The micro-batch late-row model against a real streaming run, batch by batch."""
+
+import datetime as dt
+import os
+
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark.sql import functions as F
+
+from riverbed.plans import metrics
+
+
+def _stream_drops(spark, batches, scratch, seconds, delay):
+    src = os.path.join(scratch, "src")
+    os.makedirs(src)
+    base = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
+    for i, rows in enumerate(batches):
+        pq.write_table(pa.table({
+            "rec_offset": pa.array([i * 1000 + j for j in range(len(rows))], pa.int64()),
+            "name": pa.array(["m"] * len(rows)),
+            "event_time": pa.array([base + dt.timedelta(milliseconds=ms) for ms in rows], pa.timestamp("us", tz="UTC")),
+            "batch": pa.array([i] * len(rows), pa.int64())}), os.path.join(src, f"b{i:03d}.parquet"))
+    stream = (spark.readStream.schema("rec_offset bigint, name string, event_time timestamp, batch bigint")
+              .option("maxFilesPerTrigger", 1).parquet(src))
+    counts = (stream.withWatermark("event_time", f"{delay} milliseconds")
+              .groupBy(F.window("event_time", f"{seconds} seconds"), "name").count())
+    q = (counts.writeStream.outputMode("update").format("noop")
+         .option("checkpointLocation", os.path.join(scratch, "ckpt")).trigger(availableNow=True).start())
+    q.awaitTermination()
+    per_batch = {}
+    for p in q.recentProgress:
+        if p["numInputRows"]:
+            per_batch[p["batchId"]] = sum(o.get("numRowsDroppedByWatermark", 0) for o in p["stateOperators"])
+    points = spark.read.parquet(src)
+    return per_batch, points
+
+
+def _model_drops(points, seconds, delay):
+    """Late groups per batch. The engine drops late rows after the partial
+    aggregate, so its counter counts one per (window, name) of a batch's input."""
+    dropped = metrics.micro_batch_drops(points, seconds=seconds, delay_ms=delay, batch_col="batch")
+    groups = dropped.select("batch_id", F.window("event_time", f"{seconds} seconds").alias("w"), "name").distinct()
+    return {r.batch_id: r["n"] for r in groups.groupBy("batch_id").agg(F.count(F.lit(1)).alias("n")).collect()}
+
+
+def test_two_batch_lag_and_window_end_rule(spark, scratch):
+    # Event times in ms; each inner list is one micro-batch.
+    batches = [[10_000], [31_000], [12_000], [30_500], [29_000], [50_000], [4_000, 44_000, 46_000]]
+    per_batch, points = _stream_drops(spark, batches, scratch, seconds=5, delay=0)
+    model = _model_drops(points, seconds=5, delay=0)
+    assert {b: n for b, n in per_batch.items() if n} == model
+    assert model == {4: 1, 6: 1}
+
+
+def test_random_sequences_match_the_engine(spark, scratch):
+    import random
+    rng = random.Random(7)
+    t = 0
+    batches = []
+    for _ in range(12):
+        rows = []
+        for _ in range(rng.randint(1, 6)):
+            t += rng.randint(0, 4_000)
+            rows.append(max(t - rng.choice([0, 0, 0, 20_000, 45_000]), 0))
+        batches.append(rows)
+    per_batch, points = _stream_drops(spark, batches, scratch, seconds=10, delay=1)
+    assert {b: n for b, n in per_batch.items() if n} == _model_drops(points, seconds=10, delay=1)
