@@ -20,6 +20,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riverbed.operators.shipping import ship_by_value
+
 OK = "ok"
 OVERLOAD = "overload"
 PARSE_ERROR = "parse_error"
@@ -93,6 +95,7 @@ def deliver(df: DataFrame, id_col: str, payload_col: str, send_factory: Callable
     ``send_factory`` runs once per task on the executor and returns the sender,
     so clients and connections are opened where they are used.
     """
+    ship_by_value()
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         send = send_factory()
         for pdf in batches:

@@ -17,6 +17,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructField, StructType
 
+from riverbed.operators.shipping import ship_by_value
+
 MAX_IN_FLIGHT = 20
 TIMEOUT_S = 10.0
 
@@ -69,6 +71,7 @@ def async_lookup(df: DataFrame, key_col: str, lookup: Callable, out_col: str, ou
                  max_in_flight: int = MAX_IN_FLIGHT, timeout_s: float = TIMEOUT_S,
                  ordered: bool = True) -> DataFrame:
     """Add ``out_col`` = lookup(key) to every row, dropping rows with no answer."""
+    ship_by_value()
     schema = StructType(df.schema.fields + [StructField(out_col, out_type, True)])
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
