@@ -192,3 +192,71 @@ def publish_watched(messages: DataFrame, members: DataFrame, channel: str, out_p
     writer = (watched_messages(messages, members, channel).writeStream.format("parquet")
               .outputMode("append").option("path", out_path))
     return _start(writer, checkpoint, trigger)
+
+
+# ------------------------------------------------------------------ metric windows
+
+def metric_payload_windows(stream: DataFrame, field: str = "latency_ms", seconds: int = 30,
+                           delay: str = "1 millisecond") -> DataFrame:
+    """Points and a field's sum per metric name in windows of payload time; the
+    watermark trails the highest event time by ``delay`` and closed windows drop late points."""
+    from riverbed.plans.metrics import payload_windows, timed_points
+    points = timed_points(stream, field).withWatermark("event_time", delay)
+    return payload_windows(points, seconds)
+
+
+def metric_record_windows(stream: DataFrame, seconds: int = 30, delay: str = "0 seconds") -> DataFrame:
+    """Records and bytes per shard in windows of record time, watermarked with no delay."""
+    from riverbed.plans.metrics import record_windows
+    return record_windows(stream.withWatermark("rec_time", delay), seconds)
+
+
+def append_windows(windows: DataFrame, table_path: str, checkpoint: str,
+                   trigger: dict | None = None) -> StreamingQuery:
+    """Write each window once, when the watermark closes it."""
+    writer = windows.writeStream.format("parquet").outputMode("append").option("path", table_path)
+    return _start(writer, checkpoint, trigger)
+
+
+# ------------------------------------------------------------------ metrics to indexes
+
+def metrics_to_indexes(stream: DataFrame, out_path: str, checkpoint: str, send_factory,
+                       trigger: dict | None = None) -> StreamingQuery:
+    """Deliver each decoded metric as a document of index 'flink_<name>' in bulk
+    batches (40 rows or 10 MB, 3 retries 2 ms apart).
+
+    Per micro-batch: delivery statuses are written once under ``statuses/``,
+    then routed from the stored copy: overload refusals go to ``requeue/``,
+    parse refusals to ``dead_letter/`` and any other refusal fails the batch.
+    Records that do not decode go to ``dead_letter/`` with their raw value.
+    """
+    from riverbed.operators.delivery import deliver, route_failures
+    from riverbed.plans.delivery import STREAM_BOUNDS
+    from riverbed.plans.metrics import INDEX_PREFIX, decode, metric_document
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        decoded = decode(batch).persist()
+        try:
+            docs = decoded.where(F.col("ok")).select(
+                F.col("rec_offset").cast("string").alias("doc_id"),
+                F.to_json(F.struct(F.concat(F.lit(INDEX_PREFIX), "name").alias("index"),
+                                   F.col("rec_offset").alias("id"),
+                                   metric_document().alias("source"))).alias("request"))
+            statuses_dir = _batch_dir(os.path.join(out_path, "statuses"), batch_id)
+            deliver(docs, "doc_id", "request", send_factory, **STREAM_BOUNDS).write.mode("overwrite").parquet(statuses_dir)
+            routed = route_failures(spark.read.parquet(statuses_dir))
+            (routed.where(F.col("route") == "requeue")
+             .write.mode("overwrite").parquet(_batch_dir(os.path.join(out_path, "requeue"), batch_id)))
+            refused = routed.where(F.col("route") == "dead_letter").select(
+                F.col("id").alias("rec_offset"), F.col("status").alias("reason"),
+                F.lit(None).cast("string").alias("rec_value"))
+            undecoded = decoded.where(~F.col("ok")).select(
+                F.col("rec_offset").cast("string").alias("rec_offset"), F.lit("undecodable").alias("reason"),
+                "rec_value")
+            (refused.unionByName(undecoded).write.mode("overwrite")
+             .parquet(_batch_dir(os.path.join(out_path, "dead_letter"), batch_id)))
+        finally:
+            decoded.unpersist()
+
+    return _start(stream.writeStream.foreachBatch(write), checkpoint, trigger)

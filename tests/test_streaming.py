@@ -120,3 +120,32 @@ def test_publish_refuses_its_own_input(spark, small_dir, scratch):
         jobs.publish_watched(spark.readStream.schema("msg_id bigint, channel string, payload string, "
                                                      "received_at timestamp").parquet(msgs),
                              members, "watched", msgs, os.path.join(scratch, "ckpt"), source_path=msgs)
+
+
+def test_metric_windows_stream(spark, small_dir, scratch):
+    src = os.path.join(scratch, "src")
+    files = split_table(small_dir, "metric_points", "rec_offset", 4, src)
+    land(files, 4)
+    out, ckpt = os.path.join(scratch, "windows"), os.path.join(scratch, "ckpt")
+    stream = metric_topic_stream(spark, src)
+    jobs.append_windows(jobs.metric_record_windows(stream, delay="3 hours"), out, ckpt).awaitTermination()
+    got = spark.read.parquet(out)
+    batch = metrics.metric_window_record_time(spark, small_dir)
+    last = spark.read.parquet(os.path.join(small_dir, "metric_points.parquet")).agg(F.max("rec_time")).first()[0]
+    closed = batch.where(F.col("window_end") <= F.lit(last) - F.expr("INTERVAL 3 HOURS"))
+    assert got.count() > 0
+    assert spark_rows(got) == spark_rows(closed)
+
+
+def test_metrics_to_indexes_stream(spark, small_dir, scratch):
+    from riverbed.plans.delivery import BoundedIndexReceiver
+    src = os.path.join(scratch, "src")
+    land(split_table(small_dir, "metric_points", "rec_offset", 2, src), 2)
+    out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
+    jobs.metrics_to_indexes(metric_topic_stream(spark, src), out, ckpt,
+                            lambda: BoundedIndexReceiver(capacity=1000)).awaitTermination()
+    statuses = spark.read.parquet(os.path.join(out, "statuses"))
+    decoded = metrics.metrics_to_name_indexes(spark, small_dir)
+    assert statuses.where(F.col("status") == "ok").count() == decoded.count()
+    dead = spark.read.parquet(os.path.join(out, "dead_letter"))
+    assert dead.count() == metrics.metric_quarantine(spark, small_dir).count()
