@@ -20,6 +20,8 @@ def _stream_drops(spark, batches, scratch, seconds, delay):
             "name": pa.array(["m"] * len(rows)),
             "event_time": pa.array([base + dt.timedelta(milliseconds=ms) for ms in rows], pa.timestamp("us", tz="UTC")),
             "batch": pa.array([i] * len(rows), pa.int64())}), os.path.join(src, f"b{i:03d}.parquet"))
+        # The file source takes new files oldest first: give each a later modification time.
+        os.utime(os.path.join(src, f"b{i:03d}.parquet"), (1_700_000_000 + i, 1_700_000_000 + i))
     stream = (spark.readStream.schema("rec_offset bigint, name string, event_time timestamp, batch bigint")
               .option("maxFilesPerTrigger", 1).parquet(src))
     counts = (stream.withWatermark("event_time", f"{delay} milliseconds")

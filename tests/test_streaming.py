@@ -26,9 +26,12 @@ def split_table(data_dir, name, order_col, parts, out_dir):
 
 
 def land(paths, upto):
-    for path, chunk in paths[:upto]:
+    """Write the first ``upto`` files that are not there yet, each with a later
+    modification time than the one before, as the file source reads oldest first."""
+    for i, (path, chunk) in enumerate(paths[:upto]):
         if not os.path.exists(path):
             pq.write_table(chunk, path)
+            os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
 
 
 def test_metric_ingest_resumes_exactly_once(spark, small_dir, scratch):
