@@ -98,3 +98,24 @@ def keep_where(df: DataFrame, parts: Column, predicate) -> DataFrame:
 def int_text(col: Column, kind: str = "int") -> Column:
     """Integer from text of an optional sign and digits; anything else is null."""
     return F.when(col.rlike(r"^[+-]?[0-9]+$"), col.try_cast(kind))
+
+
+def decode_typed(df: DataFrame, value_col: str, schema: str, on_error: str = "quarantine") -> DataFrame:
+    """Decode JSON text into typed columns of ``schema``; unknown members are ignored.
+
+    ``on_error``: 'fail' stops the job on the first value that is not valid JSON;
+    'quarantine' keeps every row and adds ``_corrupt`` (the raw text of values that
+    failed, null otherwise); 'null' leaves failed rows with null fields. Empty and
+    null values decode to all-null fields.
+    """
+    if on_error == "fail":
+        parsed = F.from_json(F.nullif(F.col(value_col), F.lit("")), schema, {"mode": "FAILFAST"})
+        return df.withColumn("_decoded", parsed).select("*", "_decoded.*").drop("_decoded")
+    bad = F.col(value_col).isNotNull() & (F.col(value_col) != "") & F.try_parse_json(F.col(value_col)).isNull()
+    out = (df.withColumn("_decoded", F.from_json(F.col(value_col), schema))
+           .select("*", "_decoded.*").drop("_decoded"))
+    if on_error == "quarantine":
+        return out.withColumn("_corrupt", F.when(bad, F.col(value_col)))
+    if on_error == "null":
+        return out
+    raise ValueError(f"unknown on_error {on_error!r}")

@@ -105,3 +105,14 @@ def upsert_daily_members(spark: SparkSession, data_dir: str, table_path: str, ne
         merged = fresh
     merged.write.mode("errorifexists").parquet(new_path)
     return spark.read.parquet(new_path)
+
+
+def jdbc_names_to_cells(spark: SparkSession, url: str, table: str, key_column: str, lower: int, upper: int,
+                        num_partitions: int, out_path: str, properties: dict | None = None) -> None:
+    """Copy the ``name`` column of a relational table into cells (family cf1,
+    qualifier name, row key = name), reading in parallel key ranges."""
+    from riverbed.plans.accounts import name_cells
+    from riverbed.sinks.wide import append_cells
+    from riverbed.sources.jdbc import read_key_ranges
+    users = read_key_ranges(spark, url, table, key_column, lower, upper, num_partitions, properties)
+    append_cells(name_cells(users.select("name")), out_path, "cf1")

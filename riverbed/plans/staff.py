@@ -41,6 +41,21 @@ def index_state(requests: DataFrame) -> DataFrame:
             .select(*DOC_KEY, "version", *[F.col(f"d.{c}").alias(c) for c in SOURCE_FIELDS]))
 
 
+def apply_requests(state: DataFrame, requests: DataFrame) -> DataFrame:
+    """Merge a batch of index requests into an existing index state: a pair's
+    latest non-empty request replaces its whole document and its version grows
+    by the number of non-empty requests; untouched documents stay as they were."""
+    fresh = index_state(requests)
+    old = state.select(*DOC_KEY, F.col("version").alias("_old_version"),
+                       F.struct(*SOURCE_FIELDS).alias("_old"))
+    new = fresh.select(*DOC_KEY, F.col("version").alias("_new_version"), F.struct(*SOURCE_FIELDS).alias("_new"))
+    merged = old.join(new, DOC_KEY, "full_outer").select(
+        *DOC_KEY,
+        (F.coalesce("_old_version", F.lit(0)) + F.coalesce("_new_version", F.lit(0))).alias("version"),
+        F.coalesce("_new", "_old").alias("d"))
+    return merged.select(*DOC_KEY, "version", *[F.col(f"d.{c}").alias(c) for c in SOURCE_FIELDS])
+
+
 def request_outcomes(requests: DataFrame) -> DataFrame:
     """Outcome of every request: created, updated or dead_letter, with the version after it."""
     empty = requests.where(is_empty_request()).select(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from riverbed.sources.topics import KEYED_TOPIC_SCHEMA, UNKEYED_TOPIC_SCHEMA
@@ -14,10 +16,17 @@ MESSAGES_SCHEMA = "msg_id bigint, channel string, payload string, received_at ti
 
 def parquet_stream(spark: SparkSession, path: str, schema: str,
                    max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the parquet files of a folder, oldest first, with an explicit schema."""
+    """Stream the parquet files of a folder, oldest first, with an explicit schema.
+
+    A table stored as a single local file is streamed from its folder with a
+    file-name filter, since a stream source must be a folder.
+    """
     reader = spark.readStream.schema(schema).option("latestFirst", "false")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if os.path.isfile(path):
+        reader = reader.option("pathGlobFilter", os.path.basename(path))
+        path = os.path.dirname(path)
     return reader.parquet(path)
 
 
