@@ -91,7 +91,8 @@ def typed_metrics(log: DataFrame) -> DataFrame:
 
 def quarantined(log: DataFrame) -> DataFrame:
     """Records that do not decode, with their raw value."""
-    return decode(log).where(~F.col("ok")).select("rec_offset", "rec_value")
+    parsed = log.withColumn("_v", json_variant(F.col("rec_value")))
+    return keep_where(parsed, _parts(), lambda p: ~_decodes(p)).select("rec_offset", "rec_value")
 
 
 def metric_document() -> Column:
