@@ -260,3 +260,37 @@ def metrics_to_indexes(stream: DataFrame, out_path: str, checkpoint: str, send_f
             decoded.unpersist()
 
     return _start(stream.writeStream.foreachBatch(write), checkpoint, trigger)
+
+
+# ------------------------------------------------------------------ side output
+
+def short_words_with_side_output(lines: DataFrame, out_path: str, checkpoint: str, seconds: int = 5,
+                                 trigger: dict | None = None) -> StreamingQuery:
+    """Count short words per window and report long ones, from one pass per micro-batch.
+
+    Each batch tokenises its lines once; long-word entries go to ``side/`` and
+    the batch's short-word counts per window go to ``counts/`` as a delta.
+    Late lines still count: a window's total is the sum of its deltas
+    (``short_word_totals``). Outputs are folders named by batch id, so a batch
+    replayed after a failure replaces its own output.
+    """
+    from riverbed.plans.words import REJECT_PREFIX, routed
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        toks = routed(tokens(batch)).persist()
+        try:
+            (toks.where(F.col("route") == "side")
+             .select(F.concat(F.lit(REJECT_PREFIX), "word").alias("value"))
+             .write.mode("overwrite").parquet(_batch_dir(os.path.join(out_path, "side"), batch_id)))
+            (window_counts(toks.where(F.col("route") == "main"), seconds)
+             .write.mode("overwrite").parquet(_batch_dir(os.path.join(out_path, "counts"), batch_id)))
+        finally:
+            toks.unpersist()
+
+    return _start(lines.writeStream.foreachBatch(write), checkpoint, trigger)
+
+
+def short_word_totals(spark: SparkSession, out_path: str) -> DataFrame:
+    deltas = spark.read.parquet(os.path.join(out_path, "counts"))
+    return (deltas.groupBy("window_start", "window_end", "word")
+            .agg(F.sum("count").cast("bigint").alias("count")))

@@ -152,3 +152,17 @@ def test_metrics_to_indexes_stream(spark, small_dir, scratch):
     assert statuses.where(F.col("status") == "ok").count() == decoded.count()
     dead = spark.read.parquet(os.path.join(out, "dead_letter"))
     assert dead.count() == metrics.metric_quarantine(spark, small_dir).count()
+
+
+def test_short_words_and_side_output_one_pass(spark, small_dir, scratch):
+    from riverbed.plans import words
+    src = os.path.join(scratch, "src")
+    files = split_table(small_dir, "verse_lines", "line_id", 3, src)
+    out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
+    land(files, 2)
+    jobs.short_words_with_side_output(parquet_stream(spark, src, VERSE_SCHEMA), out, ckpt).awaitTermination()
+    land(files, 3)
+    jobs.short_words_with_side_output(parquet_stream(spark, src, VERSE_SCHEMA), out, ckpt).awaitTermination()
+    assert spark_rows(jobs.short_word_totals(spark, out)) == spark_rows(words.short_word_window_count(spark, small_dir))
+    side = spark.read.parquet(os.path.join(out, "side")).select("value")
+    assert spark_rows(side) == spark_rows(words.long_word_side_output(spark, small_dir))
