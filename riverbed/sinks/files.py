@@ -13,9 +13,13 @@ def write_gzip_text(lines: DataFrame, path: str, column: str = "line", mode: str
     lines.select(column).write.mode(mode).option("compression", "gzip").text(path)
 
 
+SIZE_SAMPLE_ROWS = 10_000
+
+
 def rows_per_file(lines: DataFrame, column: str = "line", roll_bytes: int = ROLL_BYTES) -> int:
-    """Rows per file so that files roll at about ``roll_bytes``, from the mean line size."""
-    mean = lines.agg(F.avg(F.octet_length(column) + 1)).first()[0]
+    """Rows per file so that files roll at about ``roll_bytes``, from the mean size of
+    a bounded sample of lines (the first rows found), not a pass over all of them."""
+    mean = lines.select(column).limit(SIZE_SAMPLE_ROWS).agg(F.avg(F.octet_length(column) + 1)).first()[0]
     if not mean:
         return 0
     return max(int(roll_bytes // mean), 1)
@@ -26,10 +30,11 @@ def write_bucketed_text(lines: DataFrame, path: str, bucket: str = "bucket", col
     """Write lines as text under ``path/bucket=<value>/``, rolling files at about ``roll_bytes``.
 
     Spark rolls files by row count, so the byte target becomes a row count from
-    the mean line size. Rows are clustered by bucket first so each bucket folder
-    gets few files.
+    the mean line size. Rows are range-partitioned on (bucket, line hash): small
+    buckets stay together and give few files, while a bucket holding a large
+    share of the rows is split over several tasks instead of one.
     """
     per_file = rows_per_file(lines, column, roll_bytes)
-    (lines.select(bucket, column).repartition(bucket)
+    (lines.select(bucket, column).repartitionByRange(F.col(bucket), F.xxhash64(column))
      .write.mode(mode).option("maxRecordsPerFile", per_file)
      .partitionBy(bucket).text(path))
