@@ -30,11 +30,13 @@ def write_bucketed_text(lines: DataFrame, path: str, bucket: str = "bucket", col
     """Write lines as text under ``path/bucket=<value>/``, rolling files at about ``roll_bytes``.
 
     Spark rolls files by row count, so the byte target becomes a row count from
-    the mean line size. Rows are range-partitioned on (bucket, line hash): small
-    buckets stay together and give few files, while a bucket holding a large
-    share of the rows is split over several tasks instead of one.
+    the mean line size. There is no shuffle: each task sorts its own rows by
+    bucket and writes one run of files per bucket it holds. A bucket with a
+    large share of the rows is therefore written by every task that holds part
+    of it, never by one task; time-ordered input keeps the file count near one
+    per task and bucket boundary.
     """
     per_file = rows_per_file(lines, column, roll_bytes)
-    (lines.select(bucket, column).repartitionByRange(F.col(bucket), F.xxhash64(column))
+    (lines.select(bucket, column).sortWithinPartitions(bucket)
      .write.mode(mode).option("maxRecordsPerFile", per_file)
      .partitionBy(bucket).text(path))
