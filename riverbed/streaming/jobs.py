@@ -294,3 +294,27 @@ def short_word_totals(spark: SparkSession, out_path: str) -> DataFrame:
     deltas = spark.read.parquet(os.path.join(out_path, "counts"))
     return (deltas.groupBy("window_start", "window_end", "word")
             .agg(F.sum("count").cast("bigint").alias("count")))
+
+
+# ------------------------------------------------------------------ cells to messages
+
+def cells_to_messages(cells: DataFrame, cells_table: str, out_path: str, checkpoint: str,
+                      family: str = "cf", trigger: dict | None = None) -> StreamingQuery:
+    """Publish a JSON message per row whose cells changed, with a record time.
+
+    New cells arrive on the stream (stamped with their arrival time, watermarked
+    on it); each micro-batch re-reads the current cells of just the rows it
+    touched from the cell table and writes their messages under its batch id.
+    """
+    from riverbed.plans.accounts import row_messages
+    stamped = cells.withColumn("rec_time", F.current_timestamp()).withWatermark("rec_time", "0 seconds")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        touched = batch.where(F.col("family") == family).select("row_key").distinct()
+        current = spark.read.parquet(cells_table).join(touched, "row_key", "left_semi")
+        times = batch.groupBy("row_key").agg(F.max("rec_time").alias("rec_time"))
+        (row_messages(current, family).join(times, "row_key")
+         .write.mode("overwrite").parquet(_batch_dir(out_path, batch_id)))
+
+    return _start(stamped.writeStream.foreachBatch(write), checkpoint, trigger)

@@ -166,3 +166,45 @@ def test_short_words_and_side_output_one_pass(spark, small_dir, scratch):
     assert spark_rows(jobs.short_word_totals(spark, out)) == spark_rows(words.short_word_window_count(spark, small_dir))
     side = spark.read.parquet(os.path.join(out, "side")).select("value")
     assert spark_rows(side) == spark_rows(words.long_word_side_output(spark, small_dir))
+
+
+def test_hourly_word_folders_stream(spark, small_dir, scratch):
+    from riverbed.plans import words
+    src = os.path.join(scratch, "src")
+    land(split_table(small_dir, "verse_lines", "line_id", 3, src), 3)
+    out, ckpt = os.path.join(scratch, "hourly"), os.path.join(scratch, "ckpt")
+    delay = "20 minutes"
+    jobs.word_count_hourly_folders(parquet_stream(spark, src, VERSE_SCHEMA, max_files_per_trigger=1), out, ckpt,
+                                   delay=delay).awaitTermination()
+    got = spark.read.text(out).select("bucket", F.col("value").alias("line"))
+    last = spark.read.parquet(os.path.join(small_dir, "verse_lines.parquet")).agg(F.max("arrived_at")).first()[0]
+    counts = words.windowed_word_count(spark, small_dir).where(
+        F.col("window_end") <= F.lit(last) - F.expr(f"INTERVAL {delay}"))
+    want = counts.select(F.date_format("window_start", "yyyy-MM-dd--HH").alias("bucket"),
+                         F.concat_ws("\t", "word", F.col("count").cast("string")).alias("line"))
+    assert spark_rows(got) == spark_rows(want)
+
+
+def test_publish_watched_stream(spark, odd_dir, scratch):
+    from riverbed.plans import messages
+    from riverbed.streaming.sources import MESSAGES_SCHEMA
+    src = os.path.join(odd_dir, "channel_messages.parquet")
+    members = spark.read.parquet(os.path.join(odd_dir, "watch_sets.parquet")).where(
+        F.col("set_name") == "audit-watch").select("member")
+    out, ckpt = os.path.join(scratch, "watched"), os.path.join(scratch, "ckpt")
+    jobs.publish_watched(parquet_stream(spark, src, MESSAGES_SCHEMA), members, "watched", out, ckpt,
+                         source_path=src).awaitTermination()
+    assert spark_rows(spark.read.parquet(out)) == spark_rows(messages.indexed_message_publish(spark, odd_dir))
+
+
+def test_cells_to_messages_stream(spark, small_dir, scratch):
+    from riverbed.plans import accounts
+    src = os.path.join(scratch, "src")
+    land(split_table(small_dir, "account_cells", "version", 2, src), 2)
+    out, ckpt = os.path.join(scratch, "messages"), os.path.join(scratch, "ckpt")
+    schema = "row_key string, family string, qualifier string, cell_value string, version bigint"
+    jobs.cells_to_messages(parquet_stream(spark, src, schema, max_files_per_trigger=1), src, out, ckpt).awaitTermination()
+    got = spark.read.parquet(out)
+    latest = got.groupBy("row_key").agg(F.max_by("value", "batch").alias("value"))
+    assert spark_rows(latest) == spark_rows(accounts.wide_cells_to_messages(spark, small_dir))
+    assert got.where(F.col("rec_time").isNull()).count() == 0
