@@ -77,7 +77,7 @@ def shopper_names_to_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     return name_cells(users)
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the results stated in SQL (DuckDB)
 
 _LATEST_SQL = """
 WITH latest AS (

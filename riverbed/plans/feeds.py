@@ -74,7 +74,7 @@ def feed_lines_publish_keyed(spark: SparkSession, data_dir: str, num_partitions:
     return keyed_records(_classified(spark, data_dir), num_partitions)
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the results stated in SQL (DuckDB)
 
 _CLASSIFIED_SQL = r"""
 WITH c AS (

@@ -128,7 +128,7 @@ def daily_member_count_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return member_count_estimates(_events(spark, data_dir))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the results stated in SQL (DuckDB)
 
 def _logins_sql(start: str, end: str) -> str:
     return f"""

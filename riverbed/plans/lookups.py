@@ -66,7 +66,7 @@ def async_key_lookup_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return key_counts(enrich_keys(_events(spark, data_dir), ordered=False))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the results stated in SQL (DuckDB)
 # DuckDB's % keeps the sign of the dividend, like the key service.
 
 ENRICH_UNORDERED_SQL = """

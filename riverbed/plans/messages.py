@@ -88,7 +88,7 @@ def message_time_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return lines.where(F.col("bucket").isNull()).select("msg_id", "payload")
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the results stated in SQL (DuckDB)
 
 WATCHED_MESSAGES_SQL = f"""
 SELECT msg_id, '{DEFAULT_CHANNEL}' AS channel, payload->>'index' AS index_value, payload AS message

@@ -305,7 +305,7 @@ def late_row_drop(spark: SparkSession, data_dir: str, trigger_seconds: int = 60)
     return micro_batch_drops(timed_points(_log(spark, data_dir)), trigger_seconds)
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the results stated in SQL (DuckDB)
 
 _DECODES_SQL = """(json_valid(rec_value) AND json_type(rec_value) = 'OBJECT'
   AND COALESCE(json_type(rec_value, '$.name') = 'VARCHAR' AND length(rec_value->>'name') > 0, false)

@@ -220,7 +220,7 @@ def purchase_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
     return record_event_times(users_log, items_log, orders_log)
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the results stated in SQL (DuckDB)
 
 def _current_sql(table: str) -> str:
     """Latest eligible record per key of a changelog topic, deletes removed."""

@@ -180,7 +180,7 @@ def staff_match_all(spark: SparkSession, data_dir: str, size: int = 10) -> DataF
     return state.orderBy("index_name", "doc_id").limit(size)
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the results stated in SQL (DuckDB)
 
 _LIVE_SQL = "NOT (full_name IS NULL AND age IS NULL AND position IS NULL AND country IS NULL " \
             "AND join_date IS NULL AND salary IS NULL)"

@@ -102,7 +102,7 @@ def top_words_approx(spark: SparkSession, data_dir: str, k: int = 100) -> DataFr
     return top_words(tokens(_lines(spark, data_dir)), k)
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the results stated in SQL (DuckDB)
 
 _TOKENS_SQL = r"""
 WITH t AS (
