@@ -318,3 +318,28 @@ def cells_to_messages(cells: DataFrame, cells_table: str, out_path: str, checkpo
          .write.mode("overwrite").parquet(_batch_dir(out_path, batch_id)))
 
     return _start(stamped.writeStream.foreachBatch(write), checkpoint, trigger)
+
+
+# ------------------------------------------------------------------ replay
+
+def replay_metrics(stream: DataFrame, history: DataFrame, start_time, out_path: str, checkpoint: str,
+                   source_path: str | None = None, trigger: dict | None = None) -> StreamingQuery:
+    """Replay a metrics topic from ``start_time`` into another topic folder.
+
+    Start offsets per shard come from the topic as it stands (``history``, a
+    batch read); the stream keeps records at or after its shard's start, also
+    those with an older record time, re-encodes them as JSON and keeps the
+    original record time, watermarked with no delay. Writing to the topic that
+    is read is refused, since it would replay its own output.
+    """
+    from riverbed.plans.metrics import decoded, metric_document
+    from riverbed.sources.topics import start_offsets_from_time
+    if source_path and os.path.abspath(out_path) == os.path.abspath(source_path):
+        raise ValueError("a replay may not write to the topic it reads")
+    starts = start_offsets_from_time(history, start_time)
+    # One row per shard: bounded by the topic's partition count.
+    kept = (stream.withWatermark("rec_time", "0 seconds")
+            .join(F.broadcast(starts), "shard").where(F.col("rec_offset") >= F.col("start_offset")))
+    out = decoded(kept).select("shard", "rec_offset", "rec_time", metric_document().alias("value"))
+    writer = out.writeStream.format("parquet").outputMode("append").option("path", out_path)
+    return _start(writer, checkpoint, trigger)

@@ -208,3 +208,19 @@ def test_cells_to_messages_stream(spark, small_dir, scratch):
     latest = got.groupBy("row_key").agg(F.max_by("value", "batch").alias("value"))
     assert spark_rows(latest) == spark_rows(accounts.wide_cells_to_messages(spark, small_dir))
     assert got.where(F.col("rec_time").isNull()).count() == 0
+
+
+def test_replay_stream_equals_batch(spark, small_dir, scratch):
+    import json
+    src = os.path.join(scratch, "src")
+    land(split_table(small_dir, "metric_points", "rec_offset", 3, src), 3)
+    out, ckpt = os.path.join(scratch, "replayed"), os.path.join(scratch, "ckpt")
+    history = spark.read.parquet(src)
+    jobs.replay_metrics(metric_topic_stream(spark, src), history, "2026-03-16 00:00:00", out, ckpt,
+                        source_path=src).awaitTermination()
+    got = {r.rec_offset: (r.shard, r.rec_time, json.loads(r.value)) for r in spark.read.parquet(out).collect()}
+    want = {r.rec_offset: (r.shard, r.rec_time, json.loads(r.value))
+            for r in metrics.metrics_replay_from_time(spark, small_dir).collect()}
+    assert got == want
+    with pytest.raises(ValueError):
+        jobs.replay_metrics(metric_topic_stream(spark, src), history, 0, src, ckpt, source_path=src)
