@@ -14,6 +14,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riverbed.functions.json import variant_text_map
+from riverbed.functions.times import millis_of_nanos
 from riverbed.plans import feeds, logins, messages, metrics, staff, words
 from riverbed.sinks.documents import write_index_documents
 from riverbed.sinks.files import write_bucketed_text, write_gzip_text
@@ -116,3 +118,46 @@ def jdbc_names_to_cells(spark: SparkSession, url: str, table: str, key_column: s
     from riverbed.sources.jdbc import read_key_ranges
     users = read_key_ranges(spark, url, table, key_column, lower, upper, num_partitions, properties)
     append_cells(name_cells(users.select("name")), out_path, "cf1")
+
+
+def write_rekeyed_orders(spark: SparkSession, data_dir: str, out_dir: str, num_partitions: int = 4) -> None:
+    """Orders re-keyed by item name into a repartition topic folder, one sub-folder per partition."""
+    from riverbed.plans.shop import purchase_rekey_partition
+    from riverbed.sinks.topics import write_topic_folder
+    records = purchase_rekey_partition(spark, data_dir, num_partitions).select(
+        "rec_offset", F.col("item_name").alias("rec_key"), F.col("value").alias("rec_value"), "partition")
+    write_topic_folder(records, out_dir, mode="errorifexists")
+
+
+def write_decoded_metrics(spark: SparkSession, data_dir: str, out_dir: str) -> None:
+    """Typed metrics under route=decoded and undecodable records (offset and raw
+    value) under route=quarantine, from one parse of each record."""
+    use_utc(spark)
+    log = spread_rows(read_table(spark, data_dir, "metric_points"))
+    d = metrics.decode(log)
+    empty = F.create_map().cast("map<string,string>")
+    out = d.select(
+        F.when(F.col("ok"), F.lit("decoded")).otherwise(F.lit("quarantine")).alias("route"),
+        "rec_offset",
+        F.when(F.col("ok"), F.col("name")).alias("name"),
+        F.when(F.col("ok"), F.col("ts_ns")).alias("ts_ns"),
+        F.when(F.col("ok"), F.timestamp_millis(millis_of_nanos(F.col("ts_ns")))).alias("event_time"),
+        F.when(F.col("ok"), F.coalesce(variant_text_map(F.col("fields_v")), empty)).alias("fields"),
+        F.when(F.col("ok"), F.coalesce(variant_text_map(F.col("tags_v")), empty)).alias("tags"),
+        F.when(~F.col("ok"), F.col("rec_value")).alias("rec_value"))
+    out.write.mode("errorifexists").partitionBy("route").parquet(out_dir)
+
+
+def upsert_daily_members_jdbc(spark: SparkSession, url: str, table: str, table_path: str, new_path: str,
+                              start=logins.DEFAULT_START, end=logins.DEFAULT_END,
+                              properties: dict | None = None) -> DataFrame:
+    """As ``upsert_daily_members``, reading the login rows with a date-bounded query
+    that the database runs (fetch size 10,000)."""
+    fresh = logins.member_lists(logins.member_pairs(logins.read_login_events_jdbc(
+        spark, url, table, start, end, properties)))
+    try:
+        merged = upsert(spark.read.parquet(table_path), fresh, ["date"])
+    except AnalysisException:
+        merged = fresh
+    merged.write.mode("errorifexists").parquet(new_path)
+    return spark.read.parquet(new_path)

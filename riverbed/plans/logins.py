@@ -83,6 +83,15 @@ def login_events_range_scan(spark: SparkSession, data_dir: str,
     return login_events(_events(spark, data_dir), start, end)
 
 
+def read_login_events_jdbc(spark: SparkSession, url: str, table: str, start=DEFAULT_START,
+                           end=DEFAULT_END, properties: dict | None = None) -> DataFrame:
+    """Login events of [start, end) from a relational event table: the time range and
+    the event filter run inside the database query, rows arrive 10,000 per fetch."""
+    from riverbed.sources.jdbc import login_range_query, read_query
+    query = login_range_query(table, day_start(start).date().isoformat(), day_start(end).date().isoformat())
+    return read_query(spark, url, query, properties)
+
+
 def daily_login_members(spark: SparkSession, data_dir: str,
                         start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
     """Per day of the range, the distinct members who logged in as one text."""

@@ -66,3 +66,32 @@ def test_daily_members_upsert_keeps_other_dates(spark, small_dir, scratch):
     merged = exports.upsert_daily_members(spark, small_dir, first, second, "2026-03-10", "2026-03-24")
     assert spark_rows(merged) == spark_rows(logins.daily_members_merge(spark, small_dir))
     assert spark.read.parquet(first).count() == 14
+
+
+def test_rekeyed_orders_topic(spark, small_dir, scratch):
+    from riverbed.plans import shop
+    out = os.path.join(scratch, "rekeyed")
+    exports.write_rekeyed_orders(spark, small_dir, out)
+    got = spark.read.parquet(out).select("rec_offset", F.col("rec_key").alias("item_name"), "partition",
+                                         F.col("rec_value").alias("value"))
+    assert spark_rows(got) == spark_rows(shop.purchase_rekey_partition(spark, small_dir))
+
+
+def test_decoded_metrics_with_quarantine(spark, odd_dir, scratch):
+    out = os.path.join(scratch, "decoded")
+    exports.write_decoded_metrics(spark, odd_dir, out)
+    got = spark.read.parquet(out)
+    typed = got.where(F.col("route") == "decoded").select("rec_offset", "name", "ts_ns", "event_time", "fields", "tags")
+    assert spark_rows(typed) == spark_rows(metrics.metric_decode_quarantine(spark, odd_dir))
+    bad = got.where(F.col("route") == "quarantine").select("rec_offset", "rec_value")
+    assert spark_rows(bad) == spark_rows(metrics.metric_quarantine(spark, odd_dir))
+
+
+def test_login_range_query_text():
+    from riverbed.sources.jdbc import login_range_query
+    q = login_range_query("member_events", "2026-03-01", "2026-04-01")
+    assert "event_time >= TIMESTAMP '2026-03-01 00:00:00'" in q and "event_kind = 'login'" in q
+    assert "member_id <> -1" in q
+    import pytest
+    with pytest.raises(ValueError):
+        login_range_query("member_events", "2026-03-01'; drop table x; --", "2026-04-01")
