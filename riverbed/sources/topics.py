@@ -2,17 +2,16 @@
 
 A topic frame has ``rec_offset`` (unique, rising with arrival), ``shard`` (the
 partition), ``rec_key``, ``rec_value`` (JSON text) and ``rec_time`` (broker time).
-This module turns logs into tables (changelogs), finds replay start positions
-and reads logs as streams.
+This module turns logs into tables (changelogs) and finds replay start
+positions; ``riverbed.streaming.sources`` reads logs as streams.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riverbed.functions.json import json_text_map
-from riverbed.sources.tables import table_path
 
 KEYED_TOPIC_SCHEMA = "rec_offset bigint, shard int, rec_key string, rec_value string, rec_time timestamp"
 UNKEYED_TOPIC_SCHEMA = "rec_offset bigint, shard int, rec_value string, rec_time timestamp"
@@ -77,12 +76,3 @@ def read_from_time(log: DataFrame, start_time) -> DataFrame:
     return (log.join(F.broadcast(starts), "shard")
             .where(F.col("rec_offset") >= F.col("start_offset"))
             .drop("start_offset"))
-
-
-def topic_stream(spark: SparkSession, data_dir: str, name: str, keyed: bool = True,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read a topic table folder as a stream with an explicit schema."""
-    reader = spark.readStream.schema(KEYED_TOPIC_SCHEMA if keyed else UNKEYED_TOPIC_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(table_path(data_dir, name))
