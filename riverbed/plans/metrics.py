@@ -224,6 +224,23 @@ def ingest_rows(log: DataFrame) -> DataFrame:
     return log.select("rec_offset", "shard", "rec_value", "rec_time", F.to_date("rec_time").alias("ingest_date"))
 
 
+def host_day_counts(log: DataFrame) -> DataFrame:
+    """Decoded points per host tag and UTC day, with the host's share of the day's points."""
+    points = decoded(log).select(
+        F.to_date(F.timestamp_millis(millis_of_nanos(F.col("ts_ns")))).alias("day"),
+        F.try_variant_get(F.col("tags_v"), "$.host", "string").alias("host"))
+    per_host = (points.where(F.col("day").isNotNull())
+                .groupBy("day", "host").agg(F.count(F.lit(1)).alias("points")))
+    per_day = per_host.groupBy("day").agg(F.sum("points").alias("_day_points"))
+    return (per_host.join(per_day, "day")
+            .select("day", "host", "points", (F.col("points") / F.col("_day_points")).alias("share")))
+
+
+def metric_points_per_host_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Points per source host and day of payload time, to spot hosts that dominate the topic."""
+    return host_day_counts(_log(spark, data_dir))
+
+
 def metric_topic_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw topic, unchanged, with the UTC day of each record for partitioning."""
     return ingest_rows(_log(spark, data_dir))
@@ -361,3 +378,8 @@ wm AS (SELECT batch_id, CASE WHEN batch_id - prev > 1 THEN upto_prev ELSE upto_p
 SELECT b.batch_id, rec_offset, name, event_time, epoch_ms(wm) AS watermark
 FROM b JOIN wm USING (batch_id)
 WHERE wm IS NOT NULL AND (epoch_ms(event_time) // 30000 + 1) * 30000 <= wm"""
+
+HOST_DAY_COUNTS_SQL = _POINTS_SQL.replace(
+    "rec_value->>'name' AS name,", "rec_value->>'name' AS name, rec_value->>'$.tags.host' AS host,") + """,
+h AS (SELECT CAST(event_time AS DATE) AS day, host, count(*) AS points FROM pts GROUP BY ALL)
+SELECT day, host, points, points / sum(points) OVER (PARTITION BY day) AS share FROM h"""

@@ -163,6 +163,17 @@ def record_event_times(users_log: DataFrame, items_log: DataFrame, orders_log: D
     return users.unionByName(items).unionByName(ords)
 
 
+def arrival_delays(orders_log: DataFrame, late_after_seconds: int = 600) -> DataFrame:
+    """Per order with a readable time: how long after its transaction it reached the
+    topic, and whether that exceeds the lateness threshold."""
+    o = orders(orders_log).join(orders_log.select("rec_offset", "rec_time"), "rec_offset")
+    delay = (F.unix_micros("rec_time") - F.unix_micros("transaction_time")) / 1_000_000
+    return (o.where(F.col("transaction_time").isNotNull())
+            .select("rec_offset", "user_name", "transaction_time", "rec_time",
+                    delay.cast("double").alias("delay_seconds"),
+                    (delay > late_after_seconds).alias("late")))
+
+
 # ---------------------------------------------------------------- jobs
 
 def _logs(spark: SparkSession, data_dir: str):
@@ -214,6 +225,13 @@ def shopper_profile_patch(spark: SparkSession, data_dir: str) -> DataFrame:
     return merged_profiles(read_table(spark, data_dir, "shopper_log"))
 
 
+def order_arrival_delay(spark: SparkSession, data_dir: str, late_after_seconds: int = 600) -> DataFrame:
+    """Delay between each order's transaction time and its arrival on the topic,
+    flagging orders later than ten minutes: late orders fall into closed windows."""
+    use_utc(spark)
+    return arrival_delays(spread_rows(read_table(spark, data_dir, "purchase_log")), late_after_seconds)
+
+
 def purchase_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Event time of every record of the three shop topics."""
     orders_log, users_log, items_log = _logs(spark, data_dir)
@@ -292,3 +310,11 @@ SELECT 'orders', rec_offset,
                 TIMESTAMP '{ORDERS_FALLBACK_TIME}')
 FROM purchase_log
 """
+
+ORDER_ARRIVAL_DELAY_SQL = _SHOP_CTES + """
+SELECT o.rec_offset, o.user_name, o.transaction_time, p.rec_time,
+       (epoch_us(p.rec_time) - epoch_us(o.transaction_time)) / 1000000.0 AS delay_seconds,
+       (epoch_us(p.rec_time) - epoch_us(o.transaction_time)) / 1000000.0 > 600 AS late
+FROM orders o JOIN purchase_log p USING (rec_offset)
+WHERE o.transaction_time IS NOT NULL
+"""

@@ -11,6 +11,8 @@ CASES = [
     (shop.shopper_changelog_snapshot, shop.SHOPPER_SNAPSHOT_SQL),
     (shop.goods_changelog_snapshot, shop.GOODS_SNAPSHOT_SQL),
     (shop.purchase_event_time, shop.RECORD_EVENT_TIMES_SQL),
+    (shop.order_arrival_delay, shop.ORDER_ARRIVAL_DELAY_SQL),
+    (metrics.metric_points_per_host_day, metrics.HOST_DAY_COUNTS_SQL),
     (feeds.feed_users_parse, feeds.FEED_USERS_SQL),
     (feeds.feed_items_parse, feeds.FEED_ITEMS_SQL),
     (feeds.feed_orders_parse, feeds.FEED_ORDERS_SQL),
