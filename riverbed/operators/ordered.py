@@ -23,10 +23,10 @@ def _num_ranges(df: DataFrame, num_ranges: int | None) -> int:
 
 def value_range(df: DataFrame, order_col: str, num_ranges: int) -> Column:
     """Range number 0..num_ranges-1 of each row, by equal-width cuts of the column's span."""
-    bounds = df.agg(F.struct(F.min(order_col).cast("double").alias("lo"),
-                             F.max(order_col).cast("double").alias("hi")).alias("b")).scalar()
-    lo, hi = bounds["lo"], bounds["hi"]
-    span = hi - lo + F.lit(1.0)
+    # Two scalar subqueries: the lower bound and the span. (A struct-valued subquery is
+    # split by the optimizer into one subquery per field reference.)
+    lo = df.agg(F.min(order_col).cast("double")).scalar()
+    span = df.agg((F.max(order_col).cast("double") - F.min(order_col).cast("double") + F.lit(1.0))).scalar()
     cut = F.floor((F.col(order_col).cast("double") - lo) * num_ranges / span)
     return F.least(F.greatest(cut, F.lit(0)), F.lit(num_ranges - 1)).cast("int")
 

@@ -40,8 +40,8 @@ def bm25_scores(docs: DataFrame, id_col: str, text_col: str, query: str,
     if not terms:
         return docs.sparkSession.createDataFrame([], f"{id_col} string, score double")
     toks = docs.select(id_col, search_tokens(F.col(text_col)).alias("toks"))
-    stats = toks.agg(F.struct(F.count(F.lit(1)).alias("n"), F.avg(F.size("toks")).alias("avg")).alias("s")).scalar()
-    n_docs, avg_len = stats["n"], stats["avg"]
+    n_docs = toks.agg(F.count(F.lit(1))).scalar()
+    avg_len = toks.agg(F.avg(F.size("toks"))).scalar()
     occurrences = (toks.select(id_col, F.size("toks").alias("len"), F.explode("toks").alias("term"))
                    .where(F.col("term").isin(terms)))
     tf = occurrences.groupBy(id_col, "len", "term").agg(F.count(F.lit(1)).alias("tf"))
