@@ -224,3 +224,20 @@ def test_replay_stream_equals_batch(spark, small_dir, scratch):
     assert got == want
     with pytest.raises(ValueError):
         jobs.replay_metrics(metric_topic_stream(spark, src), history, 0, src, ckpt, source_path=src)
+
+
+def test_payload_time_windows_stream(spark, small_dir, scratch):
+    src = os.path.join(scratch, "src")
+    land(split_table(small_dir, "metric_points", "rec_offset", 3, src), 3)
+    out, ckpt = os.path.join(scratch, "windows"), os.path.join(scratch, "ckpt")
+    delay = "4 hours"
+    jobs.append_windows(jobs.metric_payload_windows(metric_topic_stream(spark, src, max_files_per_trigger=1),
+                                                    delay=delay), out, ckpt).awaitTermination()
+    got = spark.read.parquet(out)
+    batch = metrics.metric_window_payload_time(spark, small_dir)
+    last = batch.agg(F.max("window_end")).first()[0]
+    points = metrics.timed_points(spark.read.parquet(os.path.join(small_dir, "metric_points.parquet")))
+    top = points.agg(F.max("event_time")).first()[0]
+    closed = batch.where(F.col("window_end") <= F.lit(top) - F.expr(f"INTERVAL {delay}"))
+    assert last is not None and got.count() > 0
+    assert spark_rows(got) == spark_rows(closed)
