@@ -48,3 +48,18 @@ def text_lines_stream(spark: SparkSession, path: str, **kw) -> DataFrame:
             .select(F.monotonically_increasing_id().alias("line_id"),
                     F.col("value").alias("line"),
                     F.current_timestamp().alias("arrived_at")))
+
+
+TIME_MODES = ("event", "ingestion", "processing")
+
+
+def with_time_mode(df: DataFrame, mode: str, event_col: str = "arrived_at", out_col: str = "arrived_at") -> DataFrame:
+    """Choose the clock windows run on: the rows' own ``event_col`` ('event'), or the
+    time rows enter the job ('ingestion' and 'processing', both the micro-batch clock
+    here). Any other mode is refused rather than silently falling back."""
+    from pyspark.sql import functions as F
+    if mode not in TIME_MODES:
+        raise ValueError(f"unknown time mode {mode!r}; expected one of {TIME_MODES}")
+    if mode == "event":
+        return df if event_col == out_col else df.withColumn(out_col, F.col(event_col))
+    return df.withColumn(out_col, F.current_timestamp())

@@ -241,3 +241,12 @@ def test_payload_time_windows_stream(spark, small_dir, scratch):
     closed = batch.where(F.col("window_end") <= F.lit(top) - F.expr(f"INTERVAL {delay}"))
     assert last is not None and got.count() > 0
     assert spark_rows(got) == spark_rows(closed)
+
+
+def test_time_modes(spark):
+    from riverbed.streaming.sources import with_time_mode
+    df = spark.createDataFrame([(1, "a b", None)], "line_id bigint, line string, arrived_at timestamp")
+    assert with_time_mode(df, "processing").first().arrived_at is not None
+    assert with_time_mode(df, "event").first().arrived_at is None
+    with pytest.raises(ValueError):
+        with_time_mode(df, "event_time")
