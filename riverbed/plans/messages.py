@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riverbed.functions.json import (is_variant_integer, is_variant_object, is_variant_string,
-                                     json_text_map, json_variant, variant_as_string, variant_field)
+                                     json_text_map, json_variant, keep_where, variant_as_string,
+                                     variant_field)
 from riverbed.functions.times import hour_bucket
 from riverbed.session import use_utc
 from riverbed.sources.tables import read_table, spread_rows
@@ -52,8 +53,9 @@ def indexed_message_publish(spark: SparkSession, data_dir: str, set_name: str =
 
 def payload_maps(messages: DataFrame) -> DataFrame:
     """Decodable payloads as maps of top-level member to text; others are skipped."""
-    return (messages.select("msg_id", "channel", json_text_map(F.col("payload")).alias("fields"))
-            .where(F.col("fields").isNotNull()))
+    parsed = F.struct(json_text_map(F.col("payload")).alias("fields"))
+    return keep_where(messages.select("msg_id", "channel", "payload"), parsed,
+                      lambda p: p["fields"].isNotNull()).select("msg_id", "channel", "fields")
 
 
 def message_payload_maps(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from riverbed.functions.hashing import key_partition
 from riverbed.functions.json import (int_text, is_variant_object, is_variant_string,
-                                     json_text_map, json_variant, variant_as_string, variant_field)
+                                     json_text_map, json_variant, keep_where, variant_as_string,
+                                     variant_field)
 from riverbed.functions.text import not_blank
 from riverbed.functions.times import epoch_or_text_time
 from riverbed.session import use_utc
@@ -55,9 +56,10 @@ def goods(items_log: DataFrame) -> DataFrame:
 
 def orders(orders_log: DataFrame) -> DataFrame:
     """Orders whose value is a JSON object, replays included."""
-    logged = orders_log.withColumn("fields", json_text_map(F.col("rec_value")))
+    parsed = F.struct(json_text_map(F.col("rec_value")).alias("fields"))
+    logged = keep_where(orders_log, parsed, lambda p: p["fields"].isNotNull())
     f = F.col("fields")
-    return logged.where(f.isNotNull()).select(
+    return logged.select(
         "rec_offset",
         F.col("rec_key").alias("user_name"),
         f["itemName"].alias("item_name"),

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riverbed.functions.json import json_text_map
+from riverbed.functions.json import json_text_map, keep_where
 
 KEYED_TOPIC_SCHEMA = "rec_offset bigint, shard int, rec_key string, rec_value string, rec_time timestamp"
 UNKEYED_TOPIC_SCHEMA = "rec_offset bigint, shard int, rec_value string, rec_time timestamp"
@@ -22,16 +22,12 @@ def is_delete(value: Column) -> Column:
     return value.isNull() | (value == "")
 
 
-def with_object_fields(log: DataFrame, value_col: str = "rec_value") -> DataFrame:
-    """Add ``fields``: the value's top-level members as text, null unless a JSON object."""
-    return log.withColumn("fields", json_text_map(F.col(value_col)))
-
-
 def changelog_records(log: DataFrame) -> DataFrame:
     """Records that take part in a changelog: a key, and a value that is a JSON
     object (an upsert) or null/empty (a delete). Other values are ignored."""
-    return (with_object_fields(log.where(F.col("rec_key").isNotNull()))
-            .where(is_delete(F.col("rec_value")) | F.col("fields").isNotNull()))
+    keyed = log.where(F.col("rec_key").isNotNull())
+    parsed = F.struct(json_text_map(F.col("rec_value")).alias("fields"))
+    return keep_where(keyed, parsed, lambda p: is_delete(F.col("rec_value")) | p["fields"].isNotNull())
 
 
 def changelog_table(log: DataFrame) -> DataFrame:
