@@ -3,7 +3,7 @@ publish on channels and bucket lines by their own time field."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riverbed.functions.json import (is_variant_integer, is_variant_object, is_variant_string,
@@ -25,10 +25,11 @@ def watched_messages(messages: DataFrame, members: DataFrame, channel: str) -> D
     """
     if not channel:
         raise ValueError("an output channel is required")
-    v = json_variant(F.col("payload"))
-    decoded = (messages.withColumn("_v", v)
-               .withColumn("_index", variant_field(F.col("_v"), "index"))
-               .where(is_variant_object(F.col("_v")) & is_variant_string(F.col("_index")))
+    parsed = messages.withColumn("_v", json_variant(F.col("payload")))
+    parts = F.struct(F.ltrim(F.col("payload")).startswith("{").alias("_obj"),
+                     variant_field(F.col("_v"), "index").alias("_index"))
+    decoded = (keep_where(parsed, parts, lambda p: p["_obj"] & F.col("_v").isNotNull()
+                          & is_variant_string(p["_index"]))
                .withColumn("index_value", variant_as_string(F.col("_index"))))
     kept = decoded.join(members.select(F.col("member").alias("index_value")).distinct(),
                         "index_value", "left_semi")
@@ -64,30 +65,42 @@ def message_payload_maps(spark: SparkSession, data_dir: str) -> DataFrame:
     return payload_maps(spread_rows(read_table(spark, data_dir, "channel_messages")))
 
 
+def _bucket_of(v: Column) -> Column:
+    """Hour folder from a parsed payload's top-level TimeStamp (epoch ms as an
+    integer or as digit text); null when there is none."""
+    ts = F.when(is_variant_object(v), variant_field(v, "TimeStamp"))
+    text = variant_as_string(ts)
+    millis = (F.when(is_variant_integer(ts), F.try_variant_get(ts, "$", "bigint"))
+              .when(is_variant_string(ts) & text.rlike(r"^[0-9]+$"), text.try_cast("bigint")))
+    return hour_bucket(F.timestamp_millis(millis))
+
+
 def timed_lines(messages: DataFrame) -> DataFrame:
-    """Add ``bucket`` from the payload's TimeStamp (epoch ms, integer or digit text); null when unreadable."""
-    v = json_variant(F.col("payload"))
-    with_ts = (messages.withColumn("_v", v)
-               .withColumn("_ts", F.when(is_variant_object(F.col("_v")), variant_field(F.col("_v"), "TimeStamp"))))
-    ts_text = variant_as_string(F.col("_ts"))
-    millis = (F.when(is_variant_integer(F.col("_ts")), F.try_variant_get(F.col("_ts"), "$", "bigint"))
-              .when(is_variant_string(F.col("_ts")) & ts_text.rlike(r"^[0-9]+$"), ts_text.try_cast("bigint")))
-    return (with_ts.withColumn("bucket", hour_bucket(F.timestamp_millis(millis)))
-            .drop("_v", "_ts"))
+    """Add ``bucket`` from the payload's TimeStamp; null when unreadable."""
+    return messages.withColumn("bucket", _bucket_of(json_variant(F.col("payload"))))
+
+
+def _bucketed(messages: DataFrame, keep_timed: bool) -> DataFrame:
+    """Timed or untimed messages, with the payload parsed once per row."""
+    parsed = messages.withColumn("_v", json_variant(F.col("payload")))
+    parts = F.struct(_bucket_of(F.col("_v")).alias("bucket"))
+    kept = keep_where(parsed, parts,
+                      lambda p: p["bucket"].isNotNull() if keep_timed else p["bucket"].isNull())
+    return kept.drop("_v")
 
 
 def message_time_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages as lines with the hour folder of their own TimeStamp."""
     use_utc(spark)
-    lines = timed_lines(spread_rows(read_table(spark, data_dir, "channel_messages")))
-    return lines.where(F.col("bucket").isNotNull()).select("msg_id", "bucket", F.col("payload").alias("line"))
+    lines = _bucketed(spread_rows(read_table(spark, data_dir, "channel_messages")), True)
+    return lines.select("msg_id", "bucket", F.col("payload").alias("line"))
 
 
 def message_time_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages without a readable TimeStamp."""
     use_utc(spark)
-    lines = timed_lines(spread_rows(read_table(spark, data_dir, "channel_messages")))
-    return lines.where(F.col("bucket").isNull()).select("msg_id", "payload")
+    lines = _bucketed(spread_rows(read_table(spark, data_dir, "channel_messages")), False)
+    return lines.select("msg_id", "payload")
 
 
 # ---------------------------------------------------------------- the results stated in SQL (DuckDB)

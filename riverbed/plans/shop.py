@@ -104,10 +104,11 @@ def enrich_purchases(orders_df: DataFrame, shoppers_df: DataFrame, goods_df: Dat
 
 def rekey_by_item(orders_log: DataFrame, num_partitions: int = 4) -> DataFrame:
     """Orders re-keyed by item name with the producers' partition of that name."""
-    keyed = (orders_log
-             .withColumn("_v", json_variant(F.col("rec_value")))
-             .withColumn("_item", variant_field(F.col("_v"), "itemName"))
-             .where(is_variant_object(F.col("_v")) & is_variant_string(F.col("_item"))))
+    parsed = orders_log.withColumn("_v", json_variant(F.col("rec_value")))
+    parts = F.struct(F.ltrim(F.col("rec_value")).startswith("{").alias("_obj"),
+                     variant_field(F.col("_v"), "itemName").alias("_item"))
+    keyed = keep_where(parsed, parts,
+                       lambda p: p["_obj"] & F.col("_v").isNotNull() & is_variant_string(p["_item"]))
     name = variant_as_string(F.col("_item"))
     return keyed.select("rec_offset", name.alias("item_name"),
                         key_partition(name, num_partitions).alias("partition"),
