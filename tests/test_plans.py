@@ -40,3 +40,13 @@ def test_filters_reach_the_scan(spark, small_dir, name, pushed, absent_column):
     if absent_column:
         read_schemas = [line for line in plan.splitlines() if "ReadSchema" in line]
         assert read_schemas and all(absent_column + ":" not in line for line in read_schemas)
+
+
+@pytest.mark.parametrize("name", [
+    "indexed_message_publish", "message_time_buckets", "message_time_quarantine", "message_payload_maps",
+    "purchase_rekey_partition", "shopper_changelog_snapshot", "goods_changelog_snapshot",
+    "metric_decode_quarantine", "metric_quarantine", "metrics_to_name_indexes", "metrics_to_wide_cells",
+])
+def test_json_parsed_once(spark, small_dir, name):
+    plan = physical_plan(batch_jobs()[name](spark, small_dir))
+    assert plan.count("parseJson") + plan.count("from_json") == 1, name
