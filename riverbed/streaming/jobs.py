@@ -84,8 +84,8 @@ def local_spend_changelog(spark: SparkSession, users: DataFrame, items: DataFram
                           state_path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Spend per gender over three topic streams, published as a changelog of totals.
 
-    Each micro-batch appends its user and item records to their stores, reads
-    the current tables from the stores, prices its own orders against them and
+    Each micro-batch appends its latest user and item record per key to their
+    stores, reads the current tables from the stores, prices its own orders against them and
     writes its per-gender amounts as a delta. Totals are the sum of all deltas;
     the genders a batch touched are published with their new total as text.
     Every output is a folder named by batch id, so replaying a batch after a
@@ -106,7 +106,13 @@ def local_spend_changelog(spark: SparkSession, users: DataFrame, items: DataFram
         batch = batch.persist()
         try:
             for name in ("users", "items"):
-                part = batch.where(F.col("topic") == name).drop("topic")
+                # Only each key's latest record of the batch is stored: a key updated
+                # many times per batch adds one row, not one row per update.
+                part = (changelog_records(batch.where(F.col("topic") == name).drop("topic"))
+                        .groupBy("rec_key")
+                        .agg(F.max_by(F.struct("rec_offset", "shard", "rec_value", "rec_time"), "rec_offset")
+                             .alias("w"))
+                        .select("w.rec_offset", "w.shard", "rec_key", "w.rec_value", "w.rec_time"))
                 part.write.mode("overwrite").parquet(_batch_dir(stores[name], batch_id))
             users_now, items_now = current("users"), current("items")
             new_orders = batch.where(F.col("topic") == "orders").drop("topic")
