@@ -122,3 +122,12 @@ SELECT msg_id, strftime(epoch_ms(ms), '%Y-%m-%d--%H') AS bucket, payload AS line
   FROM channel_messages WHERE json_valid(payload) AND json_type(payload) = 'OBJECT'
 ) WHERE ms IS NOT NULL
 """
+
+TIME_QUARANTINE_SQL = """
+SELECT msg_id, payload FROM channel_messages
+WHERE msg_id NOT IN (
+  SELECT msg_id FROM channel_messages
+  WHERE json_valid(payload) AND json_type(payload) = 'OBJECT'
+    AND (json_type(payload, '$.TimeStamp') IN ('UBIGINT', 'BIGINT')
+         OR (json_type(payload, '$.TimeStamp') = 'VARCHAR' AND regexp_full_match(payload->>'TimeStamp', '[0-9]+'))))
+"""

@@ -383,3 +383,8 @@ HOST_DAY_COUNTS_SQL = _POINTS_SQL.replace(
     "rec_value->>'name' AS name,", "rec_value->>'name' AS name, rec_value->>'$.tags.host' AS host,") + """,
 h AS (SELECT CAST(event_time AS DATE) AS day, host, count(*) AS points FROM pts GROUP BY ALL)
 SELECT day, host, points, points / sum(points) OVER (PARTITION BY day) AS share FROM h"""
+
+QUARANTINE_SQL = f"""
+SELECT rec_offset, rec_value FROM metric_points
+WHERE rec_offset NOT IN (SELECT rec_offset FROM metric_points WHERE {_DECODES_SQL})
+"""

@@ -321,3 +321,30 @@ SELECT o.rec_offset, o.user_name, o.transaction_time, p.rec_time,
 FROM orders o JOIN purchase_log p USING (rec_offset)
 WHERE o.transaction_time IS NOT NULL
 """
+
+
+def _java_hash_sql(expr: str) -> str:
+    """String.hashCode of ``expr`` as an unsigned 32-bit value, over UTF-16 code units
+    (a code point above U+FFFF counts as its surrogate pair)."""
+    return f"""list_reduce(
+    list_transform(list_filter(string_split({expr}, ''), lambda c: c <> ''), lambda c: unicode(c)),
+    lambda acc, u: CASE WHEN u > 65535
+        THEN ((acc * 31 + (55296 + ((u - 65536) // 1024))) % 4294967296 * 31
+              + (56320 + ((u - 65536) % 1024))) % 4294967296
+        ELSE (acc * 31 + u) % 4294967296 END,
+    0::BIGINT)"""
+
+
+KEYED_PARTITIONS_SQL = f"""
+SELECT rec_offset, rec_key,
+       CAST(COALESCE(({_java_hash_sql("rec_key")}) % 2147483648 % 4, 0) AS INTEGER) AS partition
+FROM shopper_log
+"""
+
+REKEY_BY_ITEM_SQL = f"""
+SELECT rec_offset, rec_value->>'itemName' AS item_name,
+       CAST(({_java_hash_sql("(rec_value->>'itemName')")}) % 2147483648 % 4 AS INTEGER) AS partition,
+       rec_value AS value
+FROM purchase_log
+WHERE json_valid(rec_value) AND json_type(rec_value) = 'OBJECT' AND json_type(rec_value, '$.itemName') = 'VARCHAR'
+"""

@@ -12,6 +12,10 @@ CASES = [
     (shop.goods_changelog_snapshot, shop.GOODS_SNAPSHOT_SQL),
     (shop.purchase_event_time, shop.RECORD_EVENT_TIMES_SQL),
     (shop.order_arrival_delay, shop.ORDER_ARRIVAL_DELAY_SQL),
+    (shop.keyed_partition_assign, shop.KEYED_PARTITIONS_SQL),
+    (shop.purchase_rekey_partition, shop.REKEY_BY_ITEM_SQL),
+    (metrics.metric_quarantine, metrics.QUARANTINE_SQL),
+    (messages.message_time_quarantine, messages.TIME_QUARANTINE_SQL),
     (metrics.metric_points_per_host_day, metrics.HOST_DAY_COUNTS_SQL),
     (feeds.feed_users_parse, feeds.FEED_USERS_SQL),
     (feeds.feed_items_parse, feeds.FEED_ITEMS_SQL),
