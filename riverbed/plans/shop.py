@@ -348,3 +348,35 @@ SELECT rec_offset, rec_value->>'itemName' AS item_name,
 FROM purchase_log
 WHERE json_valid(rec_value) AND json_type(rec_value) = 'OBJECT' AND json_type(rec_value, '$.itemName') = 'VARCHAR'
 """
+
+MERGED_PROFILES_SQL = f"""
+WITH recs AS (
+  SELECT rec_key, rec_offset, rec_value, (rec_value IS NULL OR rec_value = '') AS is_del
+  FROM shopper_log
+  WHERE rec_key IS NOT NULL
+    AND (rec_value IS NULL OR rec_value = '' OR (json_valid(rec_value) AND json_type(rec_value) = 'OBJECT'))
+), per_key AS (
+  SELECT rec_key, max(CASE WHEN is_del THEN rec_offset END) AS deleted_at,
+         max(CASE WHEN NOT is_del THEN rec_offset END) AS patched_at
+  FROM recs GROUP BY rec_key
+), alive AS (
+  SELECT rec_key, deleted_at FROM per_key WHERE patched_at > COALESCE(deleted_at, -1)
+), entries AS (
+  SELECT r.rec_key, r.rec_offset, r.rec_value, unnest(json_keys(r.rec_value)) AS field
+  FROM recs r JOIN alive a USING (rec_key)
+  WHERE NOT r.is_del AND r.rec_offset > COALESCE(a.deleted_at, -1)
+), latest AS (
+  SELECT rec_key, field,
+         json_extract_string(rec_value, '$."' || field || '"') AS value
+  FROM entries
+  QUALIFY row_number() OVER (PARTITION BY rec_key, field ORDER BY rec_offset DESC) = 1
+)
+SELECT a.rec_key AS user_name,
+       max(CASE WHEN l.field = 'address' THEN l.value END) AS address,
+       max(CASE WHEN l.field = 'gender' THEN l.value END) AS gender,
+       {_int_sql("max(CASE WHEN l.field = 'age' THEN l.value END)")} AS age,
+       COALESCE(map_from_entries(list(struct_pack(k := l.field, v := l.value))
+                FILTER (WHERE l.field NOT IN ('name', 'address', 'gender', 'age'))), MAP {{}}) AS extra
+FROM alive a LEFT JOIN latest l USING (rec_key)
+GROUP BY a.rec_key
+"""

@@ -13,6 +13,7 @@ CASES = [
     (shop.purchase_event_time, shop.RECORD_EVENT_TIMES_SQL),
     (shop.order_arrival_delay, shop.ORDER_ARRIVAL_DELAY_SQL),
     (shop.keyed_partition_assign, shop.KEYED_PARTITIONS_SQL),
+    (shop.shopper_profile_patch, shop.MERGED_PROFILES_SQL),
     (shop.purchase_rekey_partition, shop.REKEY_BY_ITEM_SQL),
     (metrics.metric_quarantine, metrics.QUARANTINE_SQL),
     (messages.message_time_quarantine, messages.TIME_QUARANTINE_SQL),
