@@ -388,3 +388,28 @@ QUARANTINE_SQL = f"""
 SELECT rec_offset, rec_value FROM metric_points
 WHERE rec_offset NOT IN (SELECT rec_offset FROM metric_points WHERE {_DECODES_SQL})
 """
+
+_DECODED_SQL = f"""
+WITH d AS (SELECT rec_offset, rec_time, rec_value FROM metric_points WHERE {_DECODES_SQL})"""
+
+
+def _text_map_sql(member: str) -> str:
+    return f"""COALESCE((SELECT map_from_entries(list(struct_pack(
+        k := key, v := json_extract_string(rec_value, '$.{member}."' || key || '"'))))
+        FROM (SELECT unnest(json_keys(rec_value, '$.{member}')) AS key)), MAP {{}})"""
+
+
+DECODED_METRICS_SQL = _DECODED_SQL + f"""
+SELECT rec_offset, rec_value->>'name' AS name, CAST(rec_value->>'timestamp' AS BIGINT) AS ts_ns,
+       epoch_ms(CAST(rec_value->>'timestamp' AS BIGINT) // 1000000) AS event_time,
+       {_text_map_sql("fields")} AS fields,
+       {_text_map_sql("tags")} AS tags
+FROM d"""
+
+# The cells without their version, which the job is free to choose.
+FIELD_CELLS_SQL = _DECODED_SQL + """
+SELECT CAST(rec_offset AS VARCHAR) AS row_key, 'cf' AS family, key AS qualifier,
+       json_extract_string(rec_value, '$.fields."' || key || '"') AS value
+FROM (SELECT rec_offset, rec_value, unnest(json_keys(rec_value, '$.fields')) AS key
+      FROM d WHERE regexp_matches(rec_value, '\\S'))
+WHERE json_type(rec_value, '$.fields."' || key || '"') <> 'NULL'"""

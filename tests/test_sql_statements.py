@@ -16,6 +16,7 @@ CASES = [
     (shop.shopper_profile_patch, shop.MERGED_PROFILES_SQL),
     (shop.purchase_rekey_partition, shop.REKEY_BY_ITEM_SQL),
     (metrics.metric_quarantine, metrics.QUARANTINE_SQL),
+    (metrics.metric_decode_quarantine, metrics.DECODED_METRICS_SQL),
     (messages.message_time_quarantine, messages.TIME_QUARANTINE_SQL),
     (metrics.metric_points_per_host_day, metrics.HOST_DAY_COUNTS_SQL),
     (feeds.feed_users_parse, feeds.FEED_USERS_SQL),
@@ -71,3 +72,14 @@ def test_small_tables(spark, small_dir, job, sql):
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_odd_tables(spark, odd_dir, job, sql):
     assert_same(job(spark, odd_dir), odd_dir, sql)
+
+
+def _cells_without_version(spark, data_dir):
+    from riverbed.plans import metrics as m
+    return m.metrics_to_wide_cells(spark, data_dir).select("row_key", "family", "qualifier", "value")
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_metric_cells_statement(spark, small_dir, odd_dir, which):
+    data_dir = small_dir if which == "small" else odd_dir
+    assert_same(_cells_without_version(spark, data_dir), data_dir, metrics.FIELD_CELLS_SQL)
