@@ -119,3 +119,23 @@ FEED_REJECTS_SQL = _CLASSIFIED_SQL + """
 SELECT line_id, feed, line, CASE WHEN NOT count_ok THEN 'field_count' ELSE 'bad_value' END AS reason
 FROM v WHERE NOT valid
 """
+
+
+def _publish_sql() -> str:
+    from riverbed.plans.shop import _java_hash_sql
+    return _CLASSIFIED_SQL + f"""
+SELECT line_id, feed AS topic, f[1] AS rec_key,
+       CAST(({_java_hash_sql("f[1]")}) % 2147483648 % 4 AS INTEGER) AS partition,
+       CAST(CASE feed
+         WHEN 'users' THEN json_object('name', f[1], 'address', f[2], 'gender', f[3], 'age', CAST(f[4] AS INTEGER))
+         WHEN 'items' THEN json_object('itemName', f[1], 'address', f[2], 'type', f[3],
+                                       'price', CAST(f[4] AS DECIMAL(18,2)))
+         ELSE json_object('userName', f[1], 'itemName', f[2],
+                          'transactionDate', CASE WHEN regexp_full_match(f[3], '[0-9]+') THEN CAST(f[3] AS BIGINT)
+                                                  ELSE epoch_ms(strptime(f[3], '%Y-%m-%d %H:%M:%S')) END,
+                          'quantity', CAST(f[4] AS INTEGER)) END AS VARCHAR) AS value
+FROM v WHERE valid
+"""
+
+
+PUBLISH_KEYED_SQL = _publish_sql()

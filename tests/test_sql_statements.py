@@ -23,6 +23,7 @@ CASES = [
     (feeds.feed_items_parse, feeds.FEED_ITEMS_SQL),
     (feeds.feed_orders_parse, feeds.FEED_ORDERS_SQL),
     (feeds.feed_lines_rejects, feeds.FEED_REJECTS_SQL),
+    (feeds.feed_lines_publish_keyed, feeds.PUBLISH_KEYED_SQL),
     (logins.login_events_range_scan, logins.LOGIN_RANGE_SQL),
     (logins.daily_login_members, logins.DAILY_MEMBERS_SQL),
     (logins.daily_login_member_pairs, logins.MEMBER_PAIRS_SQL),
