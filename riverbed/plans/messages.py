@@ -131,3 +131,11 @@ WHERE msg_id NOT IN (
     AND (json_type(payload, '$.TimeStamp') IN ('UBIGINT', 'BIGINT')
          OR (json_type(payload, '$.TimeStamp') = 'VARCHAR' AND regexp_full_match(payload->>'TimeStamp', '[0-9]+'))))
 """
+
+PAYLOAD_MAPS_SQL = """
+SELECT msg_id, channel,
+       COALESCE((SELECT map_from_entries(list(struct_pack(
+           k := key, v := json_extract_string(payload, '$."' || key || '"'))))
+           FROM (SELECT unnest(json_keys(payload)) AS key)), MAP {}) AS fields
+FROM channel_messages WHERE json_valid(payload) AND json_type(payload) = 'OBJECT'
+"""

@@ -59,6 +59,7 @@ CASES = [
     (metrics.late_row_drop, metrics.MICRO_BATCH_DROPS_SQL),
     (messages.indexed_message_publish, messages.WATCHED_MESSAGES_SQL),
     (messages.message_time_buckets, messages.TIME_BUCKETS_SQL),
+    (messages.message_payload_maps, messages.PAYLOAD_MAPS_SQL),
     (lookups.member_key_enrich_unordered, lookups.ENRICH_UNORDERED_SQL),
     (lookups.member_key_enrich_ordered, lookups.ENRICH_ORDERED_SQL),
     (lookups.async_key_lookup_count, lookups.KEY_COUNTS_SQL),
