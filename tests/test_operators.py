@@ -177,3 +177,11 @@ def test_upsert_is_idempotent(spark):
     once = upsert(old, new, ["date"])
     twice = upsert(once, new, ["date"])
     assert sorted(once.collect()) == sorted(twice.collect()) == [("d1", "1"), ("d2", "9"), ("d3", "3")]
+
+
+def test_ordered_enrichment_leaves_in_input_order(spark, odd_dir):
+    from riverbed.plans import lookups
+    rows = lookups.member_key_enrich_ordered(spark, odd_dir).collect()
+    positions = [r.position for r in rows]
+    assert rows and all(a <= b for a, b in zip(positions, positions[1:]))
+    assert [r.event_id for r in rows] == sorted(r.event_id for r in rows)
