@@ -76,3 +76,24 @@ def test_value_text_rendering(spark, objects):
                 continue
             want[k] = text
         assert {k: v for k, v in got[i].items() if not isinstance(obj[k], (dict, list))} == want
+
+
+@FEW
+@given(st.lists(st.tuples(st.sampled_from(["hot", "hot", "hot", "a", "b", "c"]), st.integers(-50, 50),
+                          st.integers(0, 1000)), min_size=1, max_size=300),
+       st.integers(1, 9))
+def test_ordered_operators_any_data(spark, rows, ranges):
+    import bisect
+    from riverbed.operators.ordered import global_rank, max_before, running_count_by_key
+    df = spark.createDataFrame(rows, "k string, o long, v long")
+    orders = sorted(o for _, o, _ in rows)
+    got = sorted(tuple(r) for r in global_rank(df, "o", "p", num_ranges=ranges).collect())
+    assert got == sorted((k, o, v, bisect.bisect_left(orders, o)) for k, o, v in rows)
+    got = sorted(tuple(r) for r in running_count_by_key(df, ["k"], "o", "n", num_ranges=ranges).collect())
+    assert got == sorted((k, o, v, sum(1 for k2, o2, _ in rows if k2 == k and o2 <= o)) for k, o, v in rows)
+    got = sorted((tuple(r) for r in max_before(df, "o", "v", "m", num_ranges=ranges).collect()), key=str)
+    want = []
+    for k, o, v in rows:
+        prior = [v2 for _, o2, v2 in rows if o2 < o]
+        want.append((k, o, v, max(prior) if prior else None))
+    assert got == sorted(want, key=str)
