@@ -250,3 +250,17 @@ def test_time_modes(spark):
     assert with_time_mode(df, "event").first().arrived_at is None
     with pytest.raises(ValueError):
         with_time_mode(df, "event_time")
+
+
+def test_streams_on_odd_tables(spark, odd_dir, scratch):
+    src = os.path.join(scratch, "metrics")
+    land(split_table(odd_dir, "metric_points", "rec_offset", 3, src), 3)
+    out, ckpt = os.path.join(scratch, "raw"), os.path.join(scratch, "ckpt-raw")
+    jobs.ingest_metric_topic(metric_topic_stream(spark, src, max_files_per_trigger=1), out, ckpt).awaitTermination()
+    got = spark.read.parquet(out).select("rec_offset", "shard", "rec_value", "rec_time", "ingest_date")
+    assert spark_rows(got) == spark_rows(metrics.metric_topic_ingest(spark, odd_dir))
+    cells, ckpt2 = os.path.join(scratch, "cells"), os.path.join(scratch, "ckpt-cells")
+    jobs.metric_cells(metric_topic_stream(spark, src), cells, ckpt2).awaitTermination()
+    got = spark.read.parquet(cells).select("row_key", "family", "qualifier", "value")
+    want = metrics.metrics_to_wide_cells(spark, odd_dir).select("row_key", "family", "qualifier", "value")
+    assert spark_rows(got) == spark_rows(want)
