@@ -218,3 +218,13 @@ def test_metric_encode_modes_on_edge_rows(spark, mode):
     else:
         assert got[0] == {"name": "cpu", "timestamp": 5, "fields": {"c": 1}}
         assert got[1] == {"name": "mem", "fields": {"d": 2.5}}
+
+
+def test_typed_columns_reject_unknown_catalog_type(spark):
+    from riverbed.sources.wide import typed_columns
+    cells = spark.createDataFrame([("r1", "cf", "age", "42", 1), ("r1", "cf", "score", "1.5", 1)],
+                                  "row_key string, family string, qualifier string, cell_value string, version bigint")
+    row = typed_columns(cells, "cf", [("age", "short"), ("score", "dobule")]).first()
+    assert (row.age, row.score) == (42, 1.5)
+    with pytest.raises(ValueError, match="unknown catalog type"):
+        typed_columns(cells, "cf", [("age", "int128")])
