@@ -228,3 +228,12 @@ def test_typed_columns_reject_unknown_catalog_type(spark):
     assert (row.age, row.score) == (42, 1.5)
     with pytest.raises(ValueError, match="unknown catalog type"):
         typed_columns(cells, "cf", [("age", "int128")])
+
+
+def test_doc_get_and_multi_get_edges(spark, small_dir):
+    assert staff.staff_doc_get(spark, small_dir, "staff", "no-such-id").count() == 0
+    asked = [("staff", "1"), ("contractors", "no-such-id"), ("staff", "1")]
+    rows = staff.staff_doc_multi_get(spark, small_dir, asked).collect()
+    assert [(r.position, r.index_name, r.doc_id, r.found) for r in rows] == [
+        (0, "staff", "1", True), (1, "contractors", "no-such-id", False), (2, "staff", "1", True)]
+    assert rows[0].version == rows[2].version and rows[1].version is None
