@@ -195,3 +195,12 @@ def test_message_payload_maps(spark, odd_dir):
             want[msg_id] = (channel, {k: brute.value_text(v) for k, v in obj.items()})
     got = {r.msg_id: (r.channel, dict(r.fields)) for r in messages.message_payload_maps(spark, odd_dir).collect()}
     assert got == want
+
+
+def test_every_non_blank_feed_line_lands_once(spark, odd_dir):
+    parsed = []
+    for job in (feeds.feed_users_parse, feeds.feed_items_parse, feeds.feed_orders_parse, feeds.feed_lines_rejects):
+        parsed += [r.line_id for r in job(spark, odd_dir).select("line_id").collect()]
+    lines = _rows(odd_dir, "feed_lines", "line_id, line")
+    non_blank = [i for i, line in lines if line is not None and re.search(r"[^ \t\n\r\f\v]", line)]
+    assert sorted(parsed) == sorted(non_blank)
