@@ -204,3 +204,13 @@ def test_every_non_blank_feed_line_lands_once(spark, odd_dir):
     lines = _rows(odd_dir, "feed_lines", "line_id, line")
     non_blank = [i for i, line in lines if line is not None and re.search(r"[^ \t\n\r\f\v]", line)]
     assert sorted(parsed) == sorted(non_blank)
+
+
+def test_short_and_long_words_account_for_every_token(spark, odd_dir):
+    from pyspark.sql import functions as F
+    from riverbed.plans import words
+    short = words.short_word_window_count(spark, odd_dir).agg(F.sum("count")).first()[0]
+    long_ = words.long_word_side_output(spark, odd_dir).count()
+    assert short + long_ == words.verse_tokens(spark, odd_dir).count()
+    totals = words.word_totals(spark, odd_dir)
+    assert totals.agg(F.sum("count")).first()[0] == short + long_
