@@ -214,3 +214,19 @@ def test_short_and_long_words_account_for_every_token(spark, odd_dir):
     assert short + long_ == words.verse_tokens(spark, odd_dir).count()
     totals = words.word_totals(spark, odd_dir)
     assert totals.agg(F.sum("count")).first()[0] == short + long_
+
+
+def test_member_pairs_regroup_into_daily_lists(spark, odd_dir):
+    from riverbed.plans import logins
+    lists = {r.date: r.dist_mem for r in logins.daily_login_members(spark, odd_dir).collect()}
+    grouped = {}
+    for r in logins.daily_login_member_pairs(spark, odd_dir).collect():
+        grouped.setdefault(r.date, []).append(r.member_id)
+    assert lists == {d: ",".join(str(m) for m in sorted(ms)) for d, ms in grouped.items()}
+
+
+def test_search_ignores_query_case(spark, odd_dir):
+    from riverbed.plans import staff
+    lower = {r.doc_id: r.score for r in staff.staff_search_scores(spark, odd_dir, "software").collect()}
+    upper = {r.doc_id: r.score for r in staff.staff_search_scores(spark, odd_dir, "SoftWARE").collect()}
+    assert lower and lower == upper
