@@ -230,3 +230,12 @@ def test_search_ignores_query_case(spark, odd_dir):
     lower = {r.doc_id: r.score for r in staff.staff_search_scores(spark, odd_dir, "software").collect()}
     upper = {r.doc_id: r.score for r in staff.staff_search_scores(spark, odd_dir, "SoftWARE").collect()}
     assert lower and lower == upper
+
+
+def test_rekey_partition_laws_for_other_counts(spark, odd_dir):
+    rows = shop.purchase_rekey_partition(spark, odd_dir, num_partitions=7).collect()
+    by_name = {}
+    for r in rows:
+        assert 0 <= r.partition < 7
+        assert by_name.setdefault(r.item_name, r.partition) == r.partition
+        assert r.partition == brute.partition(r.item_name, 7)
