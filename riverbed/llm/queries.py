@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riverbed.llm import bpe, language, mixing
+from riverbed.llm import bpe, embedding_dedup, language, mixing, neighbours, ngram_join
 from riverbed.llm import toxicity as toxic_texts
 
 
@@ -63,3 +63,20 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
                         toxic_texts.toxicity(spark, model, F.col("text")).alias("found"))
             .select("doc_id", "held_out", "found.score",
                     (F.col("found.score") >= 0.5).cast("int").alias("predicted"), "found.evidence"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one, by inner product."""
+    vectors = table(spark, data_dir, "embeddings")
+    index = neighbours.build_index(vectors, "vec_id", "embedding")
+    return neighbours.search(index, vectors.where(F.col("vec_id") % 20 == 0), "vec_id", "embedding", k=20)
+
+
+def embedding_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links and components of all vectors at a cosine of 0.9."""
+    return embedding_dedup.near_duplicates(table(spark, data_dir, "embeddings"), "vec_id", "embedding", 0.9)
+
+
+def shingle_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Components of documents that share nine tenths of their runs of three words."""
+    return ngram_join.jaccard_components(table(spark, data_dir, "documents"), width=3, threshold=0.9)
