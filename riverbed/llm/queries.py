@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riverbed.llm import bpe, embedding_dedup, language, mixing, neighbours, ngram_join
+from riverbed.llm import bpe, embedding_dedup, language, mixing, neighbours, ngram_join, pii
 from riverbed.llm import toxicity as toxic_texts
 
 
@@ -80,3 +80,8 @@ def embedding_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def shingle_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Components of documents that share nine tenths of their runs of three words."""
     return ngram_join.jaccard_components(table(spark, data_dir, "documents"), width=3, threshold=0.9)
+
+
+def documents_without_pii(spark: SparkSession, data_dir: str, key: str = "riverbed") -> DataFrame:
+    """All documents with personal data replaced by surrogates. Give a secret key for real use."""
+    return pii.replace_pii(table(spark, data_dir, "documents"), key)
