@@ -7,8 +7,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riverbed.llm import bpe, embedding_dedup, language, mixing, neighbours, ngram_join, pii
+from riverbed.llm import (bpe, embedding_dedup, html_text, language, mixing, neighbours, ngram_join, pii,
+                          warc)
 from riverbed.llm import toxicity as toxic_texts
+from riverbed.llm.storage import new_folder, saved
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -85,3 +87,25 @@ def shingle_components(spark: SparkSession, data_dir: str) -> DataFrame:
 def documents_without_pii(spark: SparkSession, data_dir: str, key: str = "riverbed") -> DataFrame:
     """All documents with personal data replaced by surrogates. Give a secret key for real use."""
     return pii.replace_pii(table(spark, data_dir, "documents"), key)
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page."""
+    pages = html_text.main_text(table(spark, data_dir, "pages"))
+    return pages.select("page_id", "url", F.col("main_text").alias("text"),
+                        F.char_length("main_text").cast("long").alias("n_chars"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page written to web archives and read back, with what its record says of the payload."""
+    folder = new_folder(spark)
+    warc.write_archives(table(spark, data_dir, "pages"), folder, date="2026-01-01T00:00:00Z")
+    captures = saved(warc.assemble(saved(warc.read_records(spark, folder, payloads=False)))
+                     .select(F.regexp_extract("metadata.block", r"pageId: (-?\d+)", 1).cast("long").alias("page_id"),
+                             "response.record_id", "response.record_type", "response.refers_to",
+                             "response.payload_bytes", "response.payload_digest"))
+    originals = captures.where("record_type = 'response'").select(
+        F.col("record_id").alias("refers_to"), F.col("page_id").alias("original"), F.col("payload_bytes").alias("bytes"))
+    return (captures.join(originals, "refers_to", "left")
+            .select("page_id", F.coalesce("payload_bytes", "bytes").alias("payload_bytes"), "payload_digest",
+                    "record_type", F.col("original").alias("refers_to")))
