@@ -14,7 +14,12 @@ from riverbed.llm.storage import new_folder, saved
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One table of a data folder."""
+    """One table of a data folder.
+
+    Whole texts and pages are long, so Python workers get them in batches of fewer rows than usual.
+    """
+    if spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch") == "10000":
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
