@@ -30,9 +30,15 @@ def word_terms(word: str) -> list[str]:
     return [word, *(word[:n] + "-" for n in BEGINNINGS if len(word) >= n)]
 
 
+def term_starts(terms: dict[str, int]) -> frozenset[str]:
+    """The first letters of all terms; words that start otherwise hold none."""
+    return frozenset(term.rstrip("-")[:BEGINNINGS[0]] for term in terms)
+
+
 @dataclass
 class ToxicityModel:
     terms: dict[str, int]
+    starts: frozenset[str]
     idf: np.ndarray
     examples: np.ndarray    # doc_id of each example
     toxic: np.ndarray       # 0 or 1
@@ -44,10 +50,11 @@ class ToxicityModel:
     def counts(self, text: str | None) -> dict[int, int]:
         """How often each known term occurs."""
         found: dict[int, int] = {}
-        for word, times in Counter(WORD.findall((text or "").lower())).items():
-            for term in word_terms(word):
-                if (at := self.terms.get(term)) is not None:
-                    found[at] = found.get(at, 0) + times
+        for word in WORD.findall((text or "").lower()):
+            if word[:BEGINNINGS[0]] in self.starts:
+                for term in word_terms(word):
+                    if (at := self.terms.get(term)) is not None:
+                        found[at] = found.get(at, 0) + 1
         return found
 
     def vector(self, counts: dict[int, int]) -> tuple[np.ndarray, np.ndarray]:
@@ -90,13 +97,13 @@ class ToxicityModel:
         return float(score), self.examples[best].tolist()
 
 
-def train(docs: DataFrame, labels: DataFrame, per_label: int = 3000, most_terms: int = 2000,
+def train(docs: DataFrame, labels: DataFrame, per_label: int = 3000, most_terms: int = 1000,
           least_examples: int = 3) -> ToxicityModel:
     """Learn from labelled texts: `docs` has doc_id and text, `labels` has doc_id and toxic (0 or 1).
 
     At most `per_label` texts of each label serve as examples, chosen by a hash of doc_id. Terms are
     the up to `most_terms` that occur in at least `least_examples` examples and depend most on the
-    label (chi-squared above 15, one in ten thousand by chance). Rows with a null label are left out.
+    label (chi-squared above 30: one in ten million by chance, as many terms are tried). Rows with a null label are left out.
     Without examples or terms every text gets the share of toxic labels (0 if there are none).
     """
     labels = labels.where(F.col("toxic").isin(0, 1)).select("doc_id", "toxic").dropDuplicates(["doc_id"])
@@ -125,11 +132,17 @@ def train(docs: DataFrame, labels: DataFrame, per_label: int = 3000, most_terms:
     chi = (F.pow(b * F.lit(float(all_)) - n * F.lit(float(bad)), 2) * F.lit(float(all_))
            / (n * (F.lit(float(all_)) - n) * F.lit(float(max(1, bad * (all_ - bad))))))
     postings = examples.select("doc_id", "toxic", F.inline("terms"))
-    terms = (postings.groupBy("term").agg(F.count("*").alias("n"), F.sum("toxic").alias("b"))
-             .where((n >= least_examples) & (n < all_)).withColumn("chi", chi).where(F.col("chi") > 15)
+    # Copies of a text count once, or the words of an often copied one would look telling. Near copies
+    # are told by their longest word.
+    longest = F.array_max(F.transform("terms", lambda t: F.struct(F.length(t["term"]), t["term"])))
+    once = (examples.groupBy("toxic", longest.alias("longest")).agg(F.min_by("terms", "doc_id").alias("terms"))
+            .select("toxic", F.inline("terms")))
+    terms = (once.groupBy("term").agg(F.count("*").alias("n"), F.sum("toxic").alias("b"))
+             .where((n >= least_examples) & (n < all_)).withColumn("chi", chi).where(F.col("chi") > 30)
              .orderBy(F.desc("chi"), "term").limit(most_terms))
     known = terms.select("term", "n").toPandas()
-    found = (postings.join(F.broadcast(terms.select("term")), "term")
+    chosen_terms = docs.sparkSession.createDataFrame([(term,) for term in known["term"]], "term string")
+    found = (postings.join(F.broadcast(chosen_terms), "term")
              .select("doc_id", "term", "times").toPandas())
     return _index(rows, known, found, totals, sampled, share)
 
@@ -155,7 +168,7 @@ def _index(rows: pd.DataFrame, known: pd.DataFrame, found: pd.DataFrame, totals:
     weights = weights[:, order] / np.linalg.norm(weights[:, order], axis=0)
     starts = np.arange(0, len(order), BLOCK)
     highest = np.maximum.reduceat(weights, starts, axis=1) if len(order) else np.zeros((len(terms), 0))
-    return ToxicityModel(terms, idf, rows["doc_id"].to_numpy()[order], toxic[order], votes[order], weights,
+    return ToxicityModel(terms, term_starts(terms), idf, rows["doc_id"].to_numpy()[order], toxic[order], votes[order], weights,
                          highest, base)
 
 
