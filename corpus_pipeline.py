@@ -47,10 +47,10 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token ids of every text, and whether they decode to exactly that text."""
-    path = default_ranks()
-    ids = docs.select("doc_id", "source", "text", bpe.encode(spark, F.col("text"), path).alias("token_ids"))
-    return ids.select("doc_id", "source", F.size("token_ids").alias("n_tokens"), "token_ids",
-                      (bpe.decode(spark, F.col("token_ids"), path) == F.coalesce("text", F.lit(""))).alias("lossless"))
+    tokens = bpe.encode_and_decode(spark, F.col("text"), default_ranks())
+    return docs.select("doc_id", "source", "text", tokens.alias("tokens")).select(
+        "doc_id", "source", F.size("tokens.ids").alias("n_tokens"), F.col("tokens.ids").alias("token_ids"),
+        (F.col("tokens.decoded") == F.coalesce("text", F.lit(""))).alias("lossless"))
 
 
 STAGES = [

@@ -70,6 +70,20 @@ def read_ranks(path: str) -> bytes:
         return file.read()
 
 
+def ids_of(encoding, texts: pa.Array, leaf_chars: int) -> pa.ListArray:
+    """Token ids of each text; none for null."""
+    ids = [encode_text(encoding, text.as_py() or "", leaf_chars) for text in texts]
+    ends = np.cumsum([0, *map(len, ids)])
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()),
+                                    pa.array(np.concatenate([np.empty(0, np.int32), *ids]).astype(np.int32)))
+
+
+def texts_of(encoding, ids: pa.ListArray) -> pa.Array:
+    """The text of each row of token ids; an empty one for null."""
+    return pa.array([encoding.decode_bytes(row.values.to_pylist() if row.is_valid else [])
+                     .decode("utf-8", errors="replace") for row in ids], pa.string())
+
+
 def encode(spark: SparkSession, text: Column, ranks_path: str, leaf_chars: int = LEAF_CHARS) -> Column:
     """Token ids of a text column as array<int>; null and empty texts give an empty array.
 
@@ -80,11 +94,7 @@ def encode(spark: SparkSession, text: Column, ranks_path: str, leaf_chars: int =
 
     @F.arrow_udf("array<int>")
     def token_ids(texts: pa.Array) -> pa.Array:
-        encoding = encoder(ranks.value)
-        ids = [encode_text(encoding, text or "", leaf_chars) for text in texts.to_pylist()]
-        ends = np.cumsum([0, *map(len, ids)])
-        values = np.concatenate([np.empty(0, np.int32), *ids]).astype(np.int32)
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values))
+        return ids_of(encoder(ranks.value), texts, leaf_chars)
 
     return token_ids(text)
 
@@ -98,9 +108,22 @@ def decode(spark: SparkSession, ids: Column, ranks_path: str) -> Column:
 
     @F.arrow_udf("string")
     def texts(ids: pa.Array) -> pa.Array:
+        return texts_of(encoder(ranks.value), ids)
+
+    return texts(ids)
+
+
+def encode_and_decode(spark: SparkSession, text: Column, ranks_path: str, leaf_chars: int = LEAF_CHARS) -> Column:
+    """Struct of `ids`, as from `encode`, and `decoded`, as from `decode` of these ids.
+
+    Both come from one pass through Python, with half the workers that two columns would take.
+    """
+    ranks = spark.sparkContext.broadcast(read_ranks(ranks_path))
+
+    @F.arrow_udf("ids array<int>, decoded string")
+    def both(texts: pa.Array) -> pa.Array:
         encoding = encoder(ranks.value)
-        return pa.array([encoding.decode_bytes(row.values.to_pylist()).decode("utf-8", errors="replace")
-                         for row in ids], pa.string())
+        ids = ids_of(encoding, texts, leaf_chars)
+        return pa.StructArray.from_arrays([ids, texts_of(encoding, ids)], ["ids", "decoded"])
 
-    # The coalesce also keeps Spark from running an encoder behind `ids` once more inside this call.
-    return texts(F.coalesce(ids, F.array().cast("array<int>")))
+    return both(text)

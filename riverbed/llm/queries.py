@@ -54,11 +54,11 @@ def default_ranks() -> str:
 def document_tokens(spark: SparkSession, data_dir: str, ranks_path: str | None = None) -> DataFrame:
     """Token count of every document, with digests of its ids and of the text decoded from them."""
     path = ranks_path or default_ranks()
-    ids = table(spark, data_dir, "documents").select("doc_id", bpe.encode(spark, F.col("text"), path).alias("ids"))
-    return (ids.withColumn("decoded", bpe.decode(spark, F.col("ids"), path))
-            .select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
-                    F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
-                    F.sha2("decoded", 256).alias("decoded_sha256")))
+    tokens = bpe.encode_and_decode(spark, F.col("text"), path)
+    return (table(spark, data_dir, "documents").select("doc_id", tokens.alias("tokens"))
+            .select("doc_id", F.size("tokens.ids").cast("long").alias("n_tokens"),
+                    F.sha2(F.array_join("tokens.ids", ","), 256).alias("ids_sha256"),
+                    F.sha2("tokens.decoded", 256).alias("decoded_sha256")))
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:

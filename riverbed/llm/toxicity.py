@@ -72,12 +72,12 @@ class ToxicityModel:
         bounds = weight @ self.highest[at]
         best, similar = np.empty(0, int), np.empty(0)
         for block in np.argsort(-bounds, kind="stable"):
-            if bounds[block] <= 0 or len(best) == k and bounds[block] < similar[-1] - 1e-12:
+            if bounds[block] <= 0 or len(best) == k and bounds[block] < similar[-1] - 1e-6:
                 break
             start = block * BLOCK
             cosines = weight @ self.weights[at, start:start + BLOCK]
             best = np.concatenate([best, start + np.arange(len(cosines))])
-            similar = np.concatenate([similar, np.round(cosines, 12)])
+            similar = np.concatenate([similar, np.round(cosines, 6)])
             order = np.lexsort((best, -similar))[:k]
             best, similar = best[order], similar[order]
         return best[similar > 0], similar[similar > 0]
@@ -168,6 +168,7 @@ def _index(rows: pd.DataFrame, known: pd.DataFrame, found: pd.DataFrame, totals:
     weights = weights[:, order] / np.linalg.norm(weights[:, order], axis=0)
     starts = np.arange(0, len(order), BLOCK)
     highest = np.maximum.reduceat(weights, starts, axis=1) if len(order) else np.zeros((len(terms), 0))
+    weights, highest = weights.astype(np.float32), highest.astype(np.float32)
     return ToxicityModel(terms, term_starts(terms), idf, rows["doc_id"].to_numpy()[order], toxic[order], votes[order], weights,
                          highest, base)
 
