@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from riverbed.llm import (bpe, embedding_dedup, html_text, language, mixing, neighbours, ngram_join, pii,
                           warc)
 from riverbed.llm import toxicity as toxic_texts
-from riverbed.llm.storage import new_folder, saved
+from riverbed.llm.storage import new_folder, saved, ship_package
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -18,6 +18,7 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
     Whole texts and pages are long, so Python workers get them in batches of fewer rows than usual.
     """
+    ship_package(spark)
     if spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch") == "10000":
         spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
