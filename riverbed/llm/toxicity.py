@@ -110,18 +110,21 @@ def train(docs: DataFrame, labels: DataFrame, per_label: int = 3000, most_terms:
     totals = {row["toxic"]: row["n"] for row in labels.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
     chosen = sample_ids(labels, "toxic", "doc_id", per_label)
 
-    @F.pandas_udf("array<struct<term string, times int>>")
-    def text_terms(texts: pd.Series) -> pd.Series:
-        def terms(text):
+    @F.pandas_udf("term array<string>, times array<int>")
+    def text_terms(texts: pd.Series) -> pd.DataFrame:
+        rows = []
+        for text in texts.fillna(""):
             counts: Counter = Counter()
             for word, times in Counter(WORD.findall(text.lower())).items():
                 for term in word_terms(word):
                     counts[term] += times
-            return [{"term": term, "times": times} for term, times in counts.items()]
-        return texts.fillna("").map(terms)
+            rows.append((list(counts), list(counts.values())))
+        return pd.DataFrame(rows, columns=["term", "times"])
 
     examples = saved(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-                     .select("doc_id", "toxic", text_terms("text").alias("terms")))
+                     .select("doc_id", "toxic", text_terms("text").alias("found"))
+                     .select("doc_id", "toxic", F.arrays_zip("found.term", "found.times")
+                             .cast("array<struct<term:string,times:int>>").alias("terms")))
     rows = examples.select("doc_id", F.col("toxic").cast("int").alias("toxic")).toPandas()
     rows = rows.drop_duplicates("doc_id").sort_values("doc_id", ignore_index=True)
     sampled = rows["toxic"].value_counts().to_dict()
