@@ -120,7 +120,7 @@ def train(docs: DataFrame, per_language: int = 300, landmarks: int = 128) -> Lan
 
     labelled = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
     chosen = sample_ids(labelled, "lang", "doc_id", per_language)
-    rows = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    rows = (docs.select("doc_id", "lang", "text").join(F.broadcast(chosen.distinct()), ["doc_id", "lang"])
             .select("lang", "doc_id", distinct_grams("text").alias("grams")).toPandas())
     rows = rows[rows["grams"].map(len) > 0].sort_values(["doc_id", "lang"])
     # Interleave the languages, so that evenly spaced landmarks cover each of them.
