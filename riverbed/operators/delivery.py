@@ -33,14 +33,12 @@ STATUS_SCHEMA = "id string, batch_no int, attempts int, status string"
 def plan_batches(sizes: list[int], max_rows: int, max_bytes: int) -> list[list[int]]:
     """Split row indexes into consecutive batches within both bounds.
 
-    A row larger than ``max_bytes`` on its own is left out of every batch.
+    A row larger than ``max_bytes`` goes alone, and the receiver decides on it.
     """
     batches: list[list[int]] = []
     cur: list[int] = []
     cur_bytes = 0
     for i, size in enumerate(sizes):
-        if size > max_bytes:
-            continue
         if cur and (len(cur) >= max_rows or cur_bytes + size > max_bytes):
             batches.append(cur)
             cur, cur_bytes = [], 0
@@ -65,8 +63,7 @@ def deliver_partition(ids: list[str], payloads: list[str], send: Callable, max_r
                       sleep: Callable[[float], None] = time.sleep) -> list[tuple[str, int, int, str]]:
     """Deliver one task's rows; returns (id, batch_no, attempts, status) per row."""
     sizes = [len(p.encode("utf-8")) for p in payloads]
-    result: dict[int, tuple[int, int, str]] = {
-        i: (-1, 0, TOO_LARGE) for i, s in enumerate(sizes) if s > max_bytes}
+    result: dict[int, tuple[int, int, str]] = {}
     for batch_no, batch in enumerate(plan_batches(sizes, max_rows, max_bytes)):
         todo = batch
         attempt = 0

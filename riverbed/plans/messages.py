@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from riverbed.functions.json import (is_variant_integer, is_variant_object, is_variant_string,
                                      json_text_map, json_variant, keep_where, variant_as_string,
                                      variant_field)
-from riverbed.functions.times import hour_bucket
+from riverbed.functions.times import hour_bucket, millis_time
 from riverbed.session import use_utc
 from riverbed.sources.tables import read_table, spread_rows
 
@@ -26,7 +26,7 @@ def watched_messages(messages: DataFrame, members: DataFrame, channel: str) -> D
     if not channel:
         raise ValueError("an output channel is required")
     parsed = messages.withColumn("_v", json_variant(F.col("payload")))
-    parts = F.struct(F.ltrim(F.col("payload")).startswith("{").alias("_obj"),
+    parts = F.struct(F.col("payload").rlike(r"^\s*\{").alias("_obj"),
                      variant_field(F.col("_v"), "index").alias("_index"))
     decoded = (keep_where(parsed, parts, lambda p: p["_obj"] & F.col("_v").isNotNull()
                           & is_variant_string(p["_index"]))
@@ -72,7 +72,7 @@ def _bucket_of(v: Column) -> Column:
     text = variant_as_string(ts)
     millis = (F.when(is_variant_integer(ts), F.try_variant_get(ts, "$", "bigint"))
               .when(is_variant_string(ts) & text.rlike(r"^[0-9]+$"), text.try_cast("bigint")))
-    return hour_bucket(F.timestamp_millis(millis))
+    return hour_bucket(millis_time(millis))
 
 
 def timed_lines(messages: DataFrame) -> DataFrame:

@@ -38,7 +38,7 @@ def _parts() -> Column:
     """Top-level members of the parsed value, as variants, plus a cheap object test."""
     v = F.col("_v")
     return F.struct(
-        (F.col("_v").isNotNull() & F.ltrim(F.col("rec_value")).startswith("{")).alias("_obj"),
+        (F.col("_v").isNotNull() & F.col("rec_value").rlike(r"^\s*\{")).alias("_obj"),
         F.try_variant_get(v, "$.name", "variant").alias("_name"),
         F.try_variant_get(v, "$.timestamp", "variant").alias("_ts"),
         F.try_variant_get(v, "$.fields", "variant").alias("fields_v"),
@@ -165,7 +165,7 @@ def _numeric(v: Column) -> Column:
 def timed_points(log: DataFrame, field: str = DEFAULT_FIELD) -> DataFrame:
     """Decoded points with event time and the chosen numeric field value."""
     pts = decoded(log).where(F.col("ts_ns").isNotNull())
-    value = _numeric(F.try_variant_get(F.col("fields_v"), f"$.{field}", "variant"))
+    value = _numeric(F.try_variant_get(F.col("fields_v"), f"$['{field}']", "variant"))
     return pts.select("rec_offset", "rec_time", "name",
                       F.timestamp_millis(millis_of_nanos(F.col("ts_ns"))).alias("event_time"),
                       value.alias("value"))

@@ -105,7 +105,7 @@ def enrich_purchases(orders_df: DataFrame, shoppers_df: DataFrame, goods_df: Dat
 def rekey_by_item(orders_log: DataFrame, num_partitions: int = 4) -> DataFrame:
     """Orders re-keyed by item name with the producers' partition of that name."""
     parsed = orders_log.withColumn("_v", json_variant(F.col("rec_value")))
-    parts = F.struct(F.ltrim(F.col("rec_value")).startswith("{").alias("_obj"),
+    parts = F.struct(F.col("rec_value").rlike(r"^\s*\{").alias("_obj"),
                      variant_field(F.col("_v"), "itemName").alias("_item"))
     keyed = keep_where(parsed, parts,
                        lambda p: p["_obj"] & F.col("_v").isNotNull() & is_variant_string(p["_item"]))

@@ -90,7 +90,7 @@ def staff_doc_multi_get(spark: SparkSession, data_dir: str, requests=None) -> Da
     Requests are a parameter list, so their frame is broadcast; the semi join
     keeps only requested ids before the index state is built.
     """
-    pairs = list(requests or DEFAULT_REQUESTS)
+    pairs = list(DEFAULT_REQUESTS if requests is None else requests)
     asked = spark.createDataFrame([(i, idx, doc) for i, (idx, doc) in enumerate(pairs)],
                                   "position int, index_name string, doc_id string")
     reqs = _requests(spark, data_dir).join(F.broadcast(asked.select(*DOC_KEY).distinct()), DOC_KEY, "left_semi")

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riverbed.functions.text import not_blank
-from riverbed.functions.times import TEXT_TIME_FORMAT
+from riverbed.functions.times import TEXT_TIME_FORMAT, millis_time
 
 INTEGER = r"^[+-]?[0-9]+$"
 DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?$"
@@ -27,7 +27,7 @@ def split_fields(line: Column) -> Column:
 
 
 def order_time(text: Column) -> Column:
-    return (F.when(text.rlike(DIGITS), F.timestamp_millis(text.try_cast("bigint")))
+    return (F.when(text.rlike(DIGITS), millis_time(text.try_cast("bigint")))
             .when(text.rlike(TEXT_TIME), F.try_to_timestamp(text, F.lit(TEXT_TIME_FORMAT))))
 
 

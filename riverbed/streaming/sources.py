@@ -45,8 +45,7 @@ def text_lines_stream(spark: SparkSession, path: str, **kw) -> DataFrame:
     if kw.get("max_files_per_trigger"):
         reader = reader.option("maxFilesPerTrigger", kw["max_files_per_trigger"])
     return (reader.text(path)
-            .select(F.monotonically_increasing_id().alias("line_id"),
-                    F.col("value").alias("line"),
+            .select(F.col("value").alias("line"),
                     F.current_timestamp().alias("arrived_at")))
 
 

@@ -100,8 +100,8 @@ def test_lookup_error_fails_the_job(spark):
 
 def test_batches_respect_rows_and_bytes():
     sizes = [10, 10, 10, 50, 10, 200, 10]
-    assert delivery.plan_batches(sizes, max_rows=2, max_bytes=60) == [[0, 1], [2, 3], [4, 6]]
-    assert delivery.plan_batches(sizes, max_rows=2, max_bytes=59) == [[0, 1], [2], [3], [4, 6]]
+    assert delivery.plan_batches(sizes, max_rows=2, max_bytes=60) == [[0, 1], [2, 3], [4], [5], [6]]
+    assert delivery.plan_batches(sizes, max_rows=2, max_bytes=59) == [[0, 1], [2], [3], [4], [5], [6]]
     assert delivery.plan_batches([], 5, 5) == []
 
 
@@ -125,7 +125,7 @@ def test_retries_used_up_and_oversized_row():
     out = delivery.deliver_partition(["a", "b"], ["1", "x" * 50], lambda b: ["overload"] * len(b), max_rows=10,
                                      max_bytes=20, max_retries=2, base_delay_s=0.002, backoff="constant",
                                      sleep=lambda s: None)
-    assert out == [("a", 0, 3, "overload"), ("b", -1, 0, "too_large")]
+    assert out == [("a", 0, 3, "overload"), ("b", 1, 3, "overload")]
 
 
 def test_delivery_statuses_and_routing(spark):
