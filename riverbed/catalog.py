@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from riverbed.plans import accounts, delivery, feeds, logins, lookups, messages, metrics, shop, staff, words
+from riverbed.plans import accounts, feeds, logins, lookups, messages, metrics, shop, staff, words
 
-_MODULES = (shop, feeds, logins, lookups, messages, delivery, metrics, staff, words, accounts)
+_MODULES = (shop, feeds, logins, lookups, messages, metrics, staff, words, accounts)
 
 
 def batch_jobs() -> dict:

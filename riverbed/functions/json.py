@@ -2,11 +2,14 @@
 
 Two decoders are used side by side:
 
-* ``json_text_map`` parses an object into ``map<string,string>`` with the JSON
-  reader: strings unquoted, other values as compact JSON text. It is null for
-  anything that is not a JSON object, so it doubles as the object test.
-* ``json_variant`` parses into a ``variant``, which keeps JSON types, for the
-  places where a field must be text, an integer or an object.
+* ``json_text_map`` parses an object into ``map<string,string>``: strings
+  unquoted, other values as compact JSON text.
+* ``json_value`` parses into a ``variant``, which keeps JSON types, for the
+  places where a member must be text, an integer or an object.
+
+Spark's readers accept text after a complete value. Both decoders therefore
+parse the value as the first element of an array that a marker ends: the marker
+is only found where it belongs if the value is one whole JSON value.
 """
 
 from __future__ import annotations
@@ -14,21 +17,32 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-TEXT_MAP = "map<string,string>"
+MARKER = "#end"
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def json_text_map(col: Column) -> Column:
     """Top-level members as text; null unless the value is a JSON object."""
-    return F.from_json(col, TEXT_MAP)
+    parsed = F.from_json(F.concat(F.lit("["), col, F.lit(f',{{"{MARKER}":""}}]')), "array<map<string,string>>", STRICT)
+    # A filter over a one-element array tests the parsed value without parsing it again.
+    whole = F.filter(F.array(parsed), lambda a: (F.size(a) == 2) & F.map_contains_key(F.get(a, F.lit(1)), MARKER))
+    return F.get(F.get(whole, F.lit(0)), F.lit(0))
 
 
-def is_json_object(col: Column) -> Column:
-    return json_text_map(col).isNotNull()
+def json_value(col: Column) -> Column:
+    """Typed parse of a value and the marker after it; null for text that is not JSON.
+    Read it with ``json_member``, and test it with ``holds_object``."""
+    return F.try_parse_json(F.concat(F.lit("["), col, F.lit(f',"{MARKER}"]')))
 
 
-def json_variant(col: Column) -> Column:
-    """Typed parse; null for text that is not JSON."""
-    return F.try_parse_json(col)
+def json_member(v: Column, name: str) -> Column:
+    """A top-level member of a parsed value, as a variant; null where it is absent."""
+    return F.try_variant_get(v, f"$[0]['{name}']", "variant")
+
+
+def holds_object(v: Column, text: Column) -> Column:
+    """True when ``text``, parsed as ``v``, is one JSON object and nothing else."""
+    return F.coalesce(text.rlike(r"^\s*\{") & (F.try_variant_get(v, "$[1]", "string") == MARKER), F.lit(False))
 
 
 def variant_type(v: Column) -> Column:
@@ -37,10 +51,6 @@ def variant_type(v: Column) -> Column:
     return F.schema_of_variant(v)
 
 
-def variant_field(v: Column, name: str) -> Column:
-    return F.try_variant_get(v, f"$.{name}", "variant")
-
-
 def is_variant_object(v: Column) -> Column:
     return F.coalesce(variant_type(v).startswith("OBJECT"), F.lit(False))
 
@@ -58,23 +68,27 @@ def variant_as_string(v: Column) -> Column:
 
 
 def _rendered(t: Column, js: Column, v: Column) -> Column:
+    """A JSON value as text: strings unquoted, booleans true/false, integers in
+    plain digits, other numbers in shortest round-trip form (a whole float keeps
+    '.0'), objects and arrays as compact JSON, null as null."""
+    digits = F.length(F.regexp_replace(js, r"^-?0*\.?0*|\.", ""))
     whole_float = t.startswith("DECIMAL") & ~js.contains(".") & (F.length(js) < 19)
     return (F.when(v.isNull() | (t == "VOID"), F.lit(None).cast("string"))
             .when(t == "STRING", variant_as_string(v))
             .when(whole_float, F.concat(js, F.lit(".0")))
+            .when(t.startswith("DECIMAL") & js.contains(".") & (digits > 15), _shortest(v, js))
             .otherwise(js))
 
 
-def variant_value_text(v: Column) -> Column:
-    """Render a JSON value as text: strings unquoted, booleans true/false,
-    integers in plain digits, other numbers in shortest round-trip form
-    (a whole float keeps '.0'), objects and arrays as compact JSON, null as null.
-    """
-    return _rendered(variant_type(v), F.to_json(v), v)
+def _shortest(v: Column, js: Column) -> Column:
+    """The fewest decimals that read back to the same double, without an exponent."""
+    plain = F.try_variant_get(v, "$", "double").cast("string").try_cast("decimal(38,18)").cast("string")
+    shortest = F.regexp_replace(F.regexp_replace(plain, "0+$", ""), r"\.$", ".0")
+    return F.when(shortest.cast("double") == F.try_variant_get(v, "$", "double"), shortest).otherwise(js)
 
 
 def variant_text_map(v: Column) -> Column:
-    """Object members as a text map rendered by ``variant_value_text``;
+    """Object members as a text map rendered as by ``_rendered``;
     null when the variant is not an object. Each member's type and JSON text
     are computed once."""
     entries = F.try_variant_get(v, "$", "map<string,variant>")
@@ -119,3 +133,20 @@ def decode_typed(df: DataFrame, value_col: str, schema: str, on_error: str = "qu
     if on_error == "null":
         return out
     raise ValueError(f"unknown on_error {on_error!r}")
+
+
+def without_null_members(js: Column, empty_too: bool = False) -> Column:
+    """Compact JSON text without the members whose value is null, at every level.
+
+    With ``empty_too``, members holding empty text or an empty object go as well.
+    Escaped characters and the ends of strings are first marked with control
+    characters, which JSON text never holds, so no text is taken for a member.
+    """
+    gone = "null|\x03\x04|\\{\\}" if empty_too else "null"
+    member = f"\x03[^\x04]*\x04:(?:{gone})"
+    text = F.replace(F.replace(js, F.lit("\\\\"), F.lit("\x01")), F.lit('\\"'), F.lit("\x02"))
+    text = F.regexp_replace(text, '"([^"]*)"', "\x03$1\x04")
+    text = F.regexp_replace(text, f",{member}(?=[,}}])", "")
+    text = F.regexp_replace(text, f"\\{{{member}(?:,|(?=\\}}))", "{")
+    text = F.translate(text, "\x03\x04", '""')
+    return F.replace(F.replace(text, F.lit("\x02"), F.lit('\\"')), F.lit("\x01"), F.lit("\\\\"))

@@ -23,11 +23,6 @@ def epoch_or_text_time(text: Column) -> Column:
             .otherwise(F.try_to_timestamp(text, F.lit(TEXT_TIME_FORMAT))))
 
 
-def nanos_to_time(ns: Column) -> Column:
-    """Epoch nanoseconds to a timestamp, integer-dividing to milliseconds first."""
-    return F.timestamp_millis(millis_of_nanos(ns))
-
-
 def millis_of_nanos(ns: Column) -> Column:
     """Integer division of epoch nanoseconds by 10^6, exact in decimal arithmetic."""
     return F.floor(ns.cast("decimal(20,0)") / F.lit(1_000_000)).cast("bigint")

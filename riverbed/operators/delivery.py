@@ -25,9 +25,16 @@ from riverbed.operators.shipping import ship_by_value
 OK = "ok"
 OVERLOAD = "overload"
 PARSE_ERROR = "parse_error"
-TOO_LARGE = "too_large"
 
-STATUS_SCHEMA = "id string, batch_no int, attempts int, status string"
+# ``payload`` is kept for refused rows only, so that they can be sent again or looked into.
+STATUS_SCHEMA = "id string, batch_no int, attempts int, status string, payload string"
+
+# Bounds of a bulk client: 1,000 rows or 50 MB per batch, 3 retries, exponential back-off from 100 ms.
+CLIENT_BOUNDS = dict(max_rows=1000, max_bytes=50 * 1024 * 1024, max_retries=3,
+                     base_delay_s=0.1, backoff="exponential")
+# Bounds of a streaming index sink: 40 rows or 10 MB, 3 retries 2 ms apart.
+STREAM_BOUNDS = dict(max_rows=40, max_bytes=10 * 1024 * 1024, max_retries=3,
+                     base_delay_s=0.002, backoff="constant")
 
 
 def plan_batches(sizes: list[int], max_rows: int, max_bytes: int) -> list[list[int]]:
@@ -87,31 +94,33 @@ def deliver_partition(ids: list[str], payloads: list[str], send: Callable, max_r
 def deliver(df: DataFrame, id_col: str, payload_col: str, send_factory: Callable[[], Callable],
             max_rows: int = 1000, max_bytes: int = 50 * 1024 * 1024, max_retries: int = 3,
             base_delay_s: float = 0.1, backoff: str = "exponential") -> DataFrame:
-    """Deliver every row's payload; one (id, batch_no, attempts, status) row per input row.
+    """Deliver every row's payload; one row of ``STATUS_SCHEMA`` per input row.
 
     ``send_factory`` runs once per task on the executor and returns the sender,
     so clients and connections are opened where they are used.
     """
     ship_by_value()
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         send = send_factory()
         for pdf in batches:
-            rows = deliver_partition(pdf[id_col].astype(str).tolist(), pdf[payload_col].fillna("").tolist(),
+            payloads = pdf[payload_col].fillna("")
+            rows = deliver_partition(pdf[id_col].astype(str).tolist(), payloads.tolist(),
                                      send, max_rows, max_bytes, max_retries, base_delay_s, backoff)
-            yield pd.DataFrame(rows, columns=["id", "batch_no", "attempts", "status"])
+            statuses = pd.DataFrame(rows, columns=["id", "batch_no", "attempts", "status"])
+            yield statuses.assign(payload=payloads.where((statuses["status"] != OK).to_numpy(), None).to_numpy())
 
     return df.select(F.col(id_col).cast("string").alias(id_col), payload_col).mapInPandas(run, STATUS_SCHEMA)
 
 
 def route_failures(statuses: DataFrame) -> DataFrame:
-    """Route refused rows: overload -> 'requeue', parse errors and oversized rows
-    -> 'dead_letter' (kept with their status, so dropped rows stay visible).
-    Any other status fails the job from inside the same pass, so the statuses
-    are computed once and delivery is not repeated by a separate check.
+    """Refused rows with their route: overload -> 'requeue', parse errors -> 'dead_letter'.
+
+    Any other status fails the job from inside the same pass, whatever columns
+    the caller reads, so delivery is not repeated by a separate check.
     """
-    refused = statuses.where(F.col("status") != OK)
-    hard = F.raise_error(F.concat(F.lit("receiver failed row "), F.col("id"), F.lit(": "), F.col("status")))
-    return refused.withColumn(
-        "route", F.when(F.col("status") == OVERLOAD, F.lit("requeue"))
-        .when(F.col("status").isin(PARSE_ERROR, TOO_LARGE), F.lit("dead_letter"))
-        .otherwise(hard.cast("string")))
+    status = F.col("status")
+    hard = F.raise_error(F.concat(F.lit("receiver failed row "), F.col("id"), F.lit(": "), status))
+    refused = F.when(status == OK, False).when(status.isin(OVERLOAD, PARSE_ERROR), True).otherwise(hard.cast("boolean"))
+    return statuses.where(refused).withColumn(
+        "route", F.when(status == OVERLOAD, "requeue").otherwise("dead_letter"))

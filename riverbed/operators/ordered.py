@@ -2,15 +2,16 @@
 
 A window with no PARTITION BY, or one partitioned by a key that holds a third
 of all rows, runs in one task. These operators cut the ordering column into
-equal-width value ranges (bounds from min/max scalar subqueries), compute
-inside each range, and add a small per-range prefix computed from per-range
-totals (one row per range, or per key and range). The range of a row depends
-only on its value, so equal values share a range and every branch of the plan
-agrees on it.
+ranges of about equally many rows (at approximate quantiles), compute inside
+each range, and add a small per-range prefix computed from per-range totals
+(one row per range, or per key and range). The range of a row depends only on
+its value, so equal values share a range and every branch of the plan agrees
+on it.
 """
 
 from __future__ import annotations
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,25 +19,36 @@ from pyspark.sql import functions as F
 def _num_ranges(df: DataFrame, num_ranges: int | None) -> int:
     if num_ranges:
         return num_ranges
-    return max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1) * 4
+    return max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1)
 
 
-def value_range(df: DataFrame, order_col: str, num_ranges: int) -> Column:
-    """Range number 0..num_ranges-1 of each row, by equal-width cuts of the column's span."""
-    # Two scalar subqueries: the lower bound and the span. (A struct-valued subquery is
-    # split by the optimizer into one subquery per field reference.)
-    lo = df.agg(F.min(order_col).cast("double")).scalar()
-    span = df.agg((F.max(order_col).cast("double") - F.min(order_col).cast("double") + F.lit(1.0))).scalar()
-    cut = F.floor((F.col(order_col).cast("double") - lo) * num_ranges / span)
-    return F.least(F.greatest(cut, F.lit(0)), F.lit(num_ranges - 1)).cast("int")
+def with_ranges(df: DataFrame, order_col: str, num_ranges: int, ranges_of: DataFrame | None = None) -> DataFrame:
+    """Add ``_range``, the number of each row's range of ``order_col``, rising with it.
+
+    One pass over the column of ``ranges_of`` (by default ``df`` itself) finds the cuts.
+    """
+    shares = [i / num_ranges for i in range(1, num_ranges)]
+    cuts = (ranges_of or df).select(F.col(order_col).cast("double").alias("o")).approxQuantile(
+        "o", shares, 0.25 / num_ranges) if shares else []
+    if not cuts:
+        return df.withColumn("_range", F.lit(0))
+    splits = [-float("inf"), *sorted(set(cuts)), float("inf")]
+    cutter = Bucketizer(splits=splits, inputCol="_order", outputCol="_range", handleInvalid="keep")
+    ranged = cutter.transform(df.withColumn("_order", F.col(order_col).cast("double"))).drop("_order")
+    return ranged.withColumn("_range", F.col("_range").cast("int"))
 
 
 def global_rank(df: DataFrame, order_col: str, out_col: str = "position",
                 num_ranges: int | None = None) -> DataFrame:
-    """Add ``out_col`` = number of rows whose ``order_col`` is smaller (ties share it)."""
+    """Add ``out_col`` = number of rows whose ``order_col`` is smaller (ties share it).
+
+    Rows leave in that order: partitions hold ascending ranges, sorted inside.
+    """
     n = _num_ranges(df, num_ranges)
-    ranged = df.withColumn("_range", value_range(df, order_col, n))
-    local = ranged.withColumn("_local", F.rank().over(Window.partitionBy("_range").orderBy(order_col)) - 1)
+    ranged = with_ranges(df, order_col, n)
+    # The window needs the rows of a range together, which dealing out whole ranges gives it.
+    local = (ranged.repartitionByRange(n, "_range")
+             .withColumn("_local", F.rank().over(Window.partitionBy("_range").orderBy(order_col)) - 1))
     sizes = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
     before = sizes.select(
         "_range",
@@ -49,20 +61,22 @@ def global_rank(df: DataFrame, order_col: str, out_col: str = "position",
 
 
 def running_count_by_key(df: DataFrame, keys: list[str], order_col: str, out_col: str,
-                         num_ranges: int | None = None) -> DataFrame:
+                         num_ranges: int | None = None, counted: Column | None = None) -> DataFrame:
     """Add ``out_col`` = rows of the same key with ``order_col`` at or before this one.
+    With ``counted``, only the rows where it is true count.
 
     A hot key is split across the value ranges of ``order_col``, and each
     (key, range) part is counted on its own. The prefix table has one row per
     (key, range) holding rows.
     """
     n = _num_ranges(df, num_ranges)
-    ranged = df.withColumn("_range", value_range(df, order_col, n))
+    ranged = with_ranges(df, order_col, n)
+    rows = F.count(F.lit(1) if counted is None else F.when(counted, 1))
     local = ranged.withColumn(
-        "_local", F.count(F.lit(1)).over(
+        "_local", rows.over(
             Window.partitionBy(*keys, "_range").orderBy(order_col)
             .rangeBetween(Window.unboundedPreceding, Window.currentRow)))
-    chunk = ranged.groupBy(*keys, "_range").agg(F.count(F.lit(1)).alias("_n"))
+    chunk = ranged.groupBy(*keys, "_range").agg(rows.alias("_n"))
     prefix = chunk.select(
         *keys, "_range",
         F.coalesce(F.sum("_n").over(Window.partitionBy(*keys).orderBy("_range")
@@ -74,11 +88,12 @@ def running_count_by_key(df: DataFrame, keys: list[str], order_col: str, out_col
 
 
 def max_before(df: DataFrame, order_col: str, value_col: str, out_col: str,
-               num_ranges: int | None = None) -> DataFrame:
+               num_ranges: int | None = None, ranges_of: DataFrame | None = None) -> DataFrame:
     """Add ``out_col`` = highest ``value_col`` among rows with a smaller integer
-    ``order_col`` (null when there is none). Rows with equal order do not see each other."""
+    ``order_col`` (null when there is none). Rows with equal order do not see each other.
+    ``ranges_of`` may name a cheaper frame with the same order column to cut the ranges by."""
     n = _num_ranges(df, num_ranges)
-    ranged = df.withColumn("_range", value_range(df, order_col, n))
+    ranged = with_ranges(df, order_col, n, ranges_of)
     local = ranged.withColumn(
         "_local", F.max(value_col).over(
             Window.partitionBy("_range").orderBy(order_col)

@@ -9,7 +9,11 @@ token count of d and avg_len the mean over the corpus (Robertson and Zaragoza,
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import re
+from functools import reduce
+from operator import add
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riverbed.functions.text import search_tokens
@@ -20,33 +24,39 @@ B = 0.75
 
 def query_terms(query: str) -> list[str]:
     """Distinct tokens of a query, tokenised like the documents."""
-    import regex
-    seen: list[str] = []
-    for tok in regex.findall(r"[\p{L}\p{N}]+", query.lower()):
-        if tok not in seen:
-            seen.append(tok)
-    return seen
+    return list(dict.fromkeys(re.findall(r"[^\W_]+", query.lower())))
 
 
-def bm25_scores(docs: DataFrame, id_col: str, text_col: str, query: str,
-                k1: float = K1, b: float = B) -> DataFrame:
-    """(id, score) for every document holding at least one query token.
+def with_scores(docs: DataFrame, text_col: str, query: str, k1: float = K1, b: float = B) -> DataFrame:
+    """Every document holding at least one query token, with its ``score``.
 
-    Only occurrences of query tokens are exploded and shuffled; corpus size and
-    mean length are scalar subqueries, and the per-term document counts have
-    one row per query token, so they are broadcast.
+    Query tokens are counted inside each row, so nothing is exploded or joined;
+    corpus size, mean length and document counts come from one global aggregate.
     """
     terms = query_terms(query)
     if not terms:
-        return docs.sparkSession.createDataFrame([], f"{id_col} string, score double")
-    toks = docs.select(id_col, search_tokens(F.col(text_col)).alias("toks"))
-    n_docs = toks.agg(F.count(F.lit(1))).scalar()
-    avg_len = toks.agg(F.avg(F.size("toks"))).scalar()
-    occurrences = (toks.select(id_col, F.size("toks").alias("len"), F.explode("toks").alias("term"))
-                   .where(F.col("term").isin(terms)))
-    tf = occurrences.groupBy(id_col, "len", "term").agg(F.count(F.lit(1)).alias("tf"))
-    df_t = tf.groupBy("term").agg(F.count(F.lit(1)).alias("n_t"))
-    idf = F.log(1 + (n_docs - F.col("n_t") + 0.5) / (F.col("n_t") + 0.5))
-    norm = F.col("tf") * (k1 + 1) / (F.col("tf") + k1 * (1 - b + b * F.col("len") / avg_len))
-    return (tf.join(F.broadcast(df_t), "term")
-            .groupBy(id_col).agg(F.sum(idf * norm).alias("score")))
+        return docs.withColumn("score", F.lit(0.0)).where(F.lit(False))
+
+    def occurrences(term: str) -> Column:
+        return F.size(F.filter("_tokens", lambda token: token == term))
+
+    counted = (docs.withColumn("_tokens", search_tokens(F.col(text_col)))
+               .withColumn("_len", F.size("_tokens")).withColumn("_tf", F.array(*map(occurrences, terms))))
+    stats = counted.select("_len", "_tf")
+    n_docs = stats.agg(F.count(F.lit(1))).scalar()
+    avg_len = stats.agg(F.avg("_len")).scalar()
+    found = F.exists("_tf", lambda tf: tf > 0)
+
+    def part(i: int) -> Column:
+        holding = stats.agg(F.count_if(F.get("_tf", F.lit(i)) > 0)).scalar()
+        tf = F.get("_tf", F.lit(i))
+        return F.log(1 + (n_docs - holding + 0.5) / (holding + 0.5)) * tf * (k1 + 1) / (
+            tf + k1 * (1 - b + b * F.col("_len") / avg_len))
+
+    return (counted.where(found).withColumn("score", reduce(add, map(part, range(len(terms)))))
+            .drop("_tokens", "_len", "_tf"))
+
+
+def bm25_scores(docs: DataFrame, id_col: str, text_col: str, query: str, k1: float = K1, b: float = B) -> DataFrame:
+    """(id, score) for every document holding at least one query token."""
+    return with_scores(docs, text_col, query, k1, b).select(id_col, "score")

@@ -21,7 +21,7 @@ from riverbed.sinks.documents import write_index_documents
 from riverbed.sinks.files import write_bucketed_text, write_gzip_text
 from riverbed.sinks.tables import upsert
 from riverbed.sources.delimited import parse_feed_lines
-from riverbed.sources.tables import read_table, spread_rows
+from riverbed.sources.tables import read_table
 from riverbed.session import use_utc
 
 
@@ -54,7 +54,7 @@ def export_word_counts_hourly(spark: SparkSession, data_dir: str, out_dir: str)
 def export_word_routes(spark: SparkSession, data_dir: str, out_dir: str, seconds: int = 5) -> None:
     """Short-word window counts and the long-word side output from one tokenising pass."""
     use_utc(spark)
-    toks = words.routed(words.tokens(spread_rows(read_table(spark, data_dir, "verse_lines"))))
+    toks = words.routed(words.tokens(read_table(spark, data_dir, "verse_lines")))
     short = (words.window_counts(toks.where(F.col("route") == "main"), seconds)
              .select(F.lit("main").alias("route"),
                      F.concat_ws(" ", F.col("window_start").cast("string"), "word",
@@ -67,7 +67,7 @@ def export_word_routes(spark: SparkSession, data_dir: str, out_dir: str, seconds
 def export_message_buckets(spark: SparkSession, data_dir: str, out_dir: str) -> None:
     """Message lines under hourly folders of their own TimeStamp; the rest under bucket=quarantine."""
     use_utc(spark)
-    lines = messages.timed_lines(spread_rows(read_table(spark, data_dir, "channel_messages")))
+    lines = messages.timed_lines(read_table(spark, data_dir, "channel_messages"))
     routed = lines.select(F.coalesce("bucket", F.lit("quarantine")).alias("bucket"),
                           F.col("payload").alias("line"))
     write_bucketed_text(routed, out_dir)
@@ -77,7 +77,7 @@ def write_metric_indexes(spark: SparkSession, data_dir: str, out_dir: str) -> No
     """Metric documents under one folder per index; undecodable records, with their
     raw value, under index_name=dead_letter."""
     use_utc(spark)
-    log = spread_rows(read_table(spark, data_dir, "metric_points"))
+    log = read_table(spark, data_dir, "metric_points")
     decoded = metrics.decode(log)
     docs = decoded.select(
         "rec_offset",
@@ -133,7 +133,7 @@ def write_decoded_metrics(spark: SparkSession, data_dir: str, out_dir: str) -> N
     """Typed metrics under route=decoded and undecodable records (offset and raw
     value) under route=quarantine, from one parse of each record."""
     use_utc(spark)
-    log = spread_rows(read_table(spark, data_dir, "metric_points"))
+    log = read_table(spark, data_dir, "metric_points")
     d = metrics.decode(log)
     empty = F.create_map().cast("map<string,string>")
     out = d.select(

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riverbed.session import use_utc
@@ -19,10 +19,8 @@ from riverbed.sources.tables import read_table
 DEFAULT_START = "2026-03-01"
 DEFAULT_END = "2026-04-01"
 SENTINEL_MEMBER = -1
-# A day whose estimated member count is below this is counted exactly.
-EXACT_BELOW = 1000
-# Relative standard deviation of the distinct-count sketch.
-SKETCH_RSD = 0.01
+# Base-2 logarithm of the ids that the distinct-count sketch of a day keeps.
+SKETCH_SIZE = 14
 
 
 def day_start(value) -> dt.datetime:
@@ -86,10 +84,12 @@ def login_events_range_scan(spark: SparkSession, data_dir: str,
 def read_login_events_jdbc(spark: SparkSession, url: str, table: str, start=DEFAULT_START,
                            end=DEFAULT_END, properties: dict | None = None) -> DataFrame:
     """Login events of [start, end) from a relational event table: the time range and
-    the event filter run inside the database query, rows arrive 10,000 per fetch."""
-    from riverbed.sources.jdbc import login_range_query, read_query
-    query = login_range_query(table, day_start(start).date().isoformat(), day_start(end).date().isoformat())
-    return read_query(spark, url, query, properties)
+    the event filter run inside the database query, each day is read in parallel and
+    rows arrive 10,000 per fetch."""
+    from riverbed.sources.jdbc import day_conditions, login_range_query, read_query
+    days = day_start(start).date().isoformat(), day_start(end).date().isoformat()
+    return read_query(spark, url, login_range_query(table, *days), properties,
+                      conditions=day_conditions("event_time", *days))
 
 
 def daily_login_members(spark: SparkSession, data_dir: str,
@@ -115,21 +115,10 @@ def daily_members_merge(spark: SparkSession, data_dir: str,
 
 
 def member_count_estimates(events: DataFrame) -> DataFrame:
-    """Distinct members per day: a sketch for large days, an exact count for small ones.
-
-    The HyperLogLog sketch keeps a fixed-size state per day. Days whose estimate
-    is under ``EXACT_BELOW`` are recounted exactly from their distinct pairs;
-    the list of small days has one row per calendar day, so it is broadcast.
-    """
-    logins = events.where(is_login()).select("event_date", "member_id")
-    sketch = logins.groupBy("event_date").agg(
-        F.approx_count_distinct("member_id", SKETCH_RSD).alias("estimate"))
-    small = sketch.where(F.col("estimate") < EXACT_BELOW).select("event_date")
-    exact = (logins.join(F.broadcast(small), "event_date", "left_semi")
-             .distinct()
-             .groupBy("event_date").agg(F.count(F.lit(1)).alias("exact")))
-    return (sketch.join(exact, "event_date", "left")
-            .select("event_date", F.coalesce("exact", "estimate").cast("bigint").alias("members")))
+    """Distinct members per day from one sketch per day, whose size is fixed: exact up
+    to some ten thousand members, within about one percent beyond."""
+    return (events.where(is_login()).groupBy("event_date")
+            .agg(F.theta_sketch_estimate(F.theta_sketch_agg("member_id", SKETCH_SIZE)).alias("members")))
 
 
 def daily_member_count_approx(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,6 +126,25 @@ def daily_member_count_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return member_count_estimates(_events(spark, data_dir))
 
 
+def retention(logins: DataFrame) -> DataFrame:
+    """Members of each first-login day who logged in so many days after it.
+
+    A member's login days are gathered once per member, at most one value for each day of the range.
+    """
+    days = logins.groupBy("member_id").agg(F.collect_set(F.to_date("event_time")).alias("days"))
+    cohort = F.array_min("days")
+    counts = (days.select(cohort.alias("cohort_date"), F.explode("days").alias("day"))
+              .groupBy("cohort_date", F.date_diff("day", "cohort_date").alias("day_number"))
+              .agg(F.count(F.lit(1)).alias("members")))
+    first_day = F.max(F.when(F.col("day_number") == 0, F.col("members")))
+    return counts.withColumn("cohort_size", first_day.over(Window.partitionBy("cohort_date")))
+
+
+def member_login_retention(spark: SparkSession, data_dir: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
+    """How many members come back on each day after their first login of a date range."""
+    return retention(login_events(_events(spark, data_dir), start, end))
+
+
 # ---------------------------------------------------------------- the results stated in SQL (DuckDB)
 
 def _logins_sql(start: str, end: str) -> str:
@@ -171,3 +179,10 @@ SELECT event_date, count(DISTINCT member_id) AS members FROM member_events
 WHERE event_kind = 'login' AND member_id IS NOT NULL AND member_id <> -1
 GROUP BY event_date
 """
+
+LOGIN_RETENTION_SQL = f"""
+WITH d AS (SELECT DISTINCT member_id, CAST(event_time AS DATE) AS day FROM ({LOGIN_RANGE_SQL})),
+c AS (SELECT member_id, min(day) AS cohort_date FROM d GROUP BY member_id),
+s AS (SELECT cohort_date, count(*) AS cohort_size FROM c GROUP BY cohort_date)
+SELECT cohort_date, CAST(day - cohort_date AS INTEGER) AS day_number, count(*) AS members, any_value(cohort_size) AS cohort_size
+FROM d JOIN c USING (member_id) JOIN s USING (cohort_date) GROUP BY ALL"""

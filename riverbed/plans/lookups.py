@@ -14,7 +14,7 @@ from pyspark.sql.types import StringType
 from riverbed.operators.lookup import MAX_IN_FLIGHT, TIMEOUT_S, async_lookup
 from riverbed.operators.ordered import global_rank
 from riverbed.session import use_utc
-from riverbed.sources.tables import read_table, spread_rows
+from riverbed.sources.tables import read_table
 
 
 def member_key(value) -> str | None:
@@ -28,9 +28,8 @@ def member_key(value) -> str | None:
 
 def _events(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
-    return spread_rows(read_table(spark, data_dir, "member_events")
-                       .where(F.col("member_id").isNotNull())
-                       .select("event_id", "member_id"))
+    return (read_table(spark, data_dir, "member_events")
+            .where(F.col("member_id").isNotNull()).select("event_id", "member_id"))
 
 
 def enrich_keys(events: DataFrame, lookup=member_key, ordered: bool = True,
@@ -42,14 +41,11 @@ def enrich_keys(events: DataFrame, lookup=member_key, ordered: bool = True,
 def member_key_enrich_ordered(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every event with its looked-up key and input position, leaving in input order.
 
-    The position is a distributed rank over event_id; rows are then range
-    partitioned and sorted by event_id, so partition order is input order and
-    ordered lookups keep it inside each partition.
+    The position is a distributed rank over event_id, which leaves the rows in
+    that order, and ordered lookups keep it.
     """
     events = global_rank(_events(spark, data_dir), "event_id", "position")
-    in_order = (events.repartitionByRange(F.col("event_id"))
-                .sortWithinPartitions("event_id"))
-    return enrich_keys(in_order, ordered=True).select("event_id", "member_id", "lookup_key", "position")
+    return enrich_keys(events, ordered=True).select("event_id", "member_id", "lookup_key", "position")
 
 
 def member_key_enrich_unordered(spark: SparkSession, data_dir: str) -> DataFrame:

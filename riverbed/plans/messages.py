@@ -6,12 +6,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riverbed.functions.json import (is_variant_integer, is_variant_object, is_variant_string,
-                                     json_text_map, json_variant, keep_where, variant_as_string,
-                                     variant_field)
+from riverbed.functions.json import (holds_object, is_variant_integer, is_variant_string, json_member,
+                                     json_text_map, json_value, keep_where, variant_as_string)
 from riverbed.functions.times import hour_bucket, millis_time
 from riverbed.session import use_utc
-from riverbed.sources.tables import read_table, spread_rows
+from riverbed.sources.tables import read_table
 
 DEFAULT_SET = "audit-watch"
 DEFAULT_CHANNEL = "watched"
@@ -25,11 +24,10 @@ def watched_messages(messages: DataFrame, members: DataFrame, channel: str) -> D
     """
     if not channel:
         raise ValueError("an output channel is required")
-    parsed = messages.withColumn("_v", json_variant(F.col("payload")))
-    parts = F.struct(F.col("payload").rlike(r"^\s*\{").alias("_obj"),
-                     variant_field(F.col("_v"), "index").alias("_index"))
-    decoded = (keep_where(parsed, parts, lambda p: p["_obj"] & F.col("_v").isNotNull()
-                          & is_variant_string(p["_index"]))
+    parsed = messages.withColumn("_v", json_value(F.col("payload")))
+    parts = F.struct(holds_object(F.col("_v"), F.col("payload")).alias("_obj"),
+                     json_member(F.col("_v"), "index").alias("_index"))
+    decoded = (keep_where(parsed, parts, lambda p: p["_obj"] & is_variant_string(p["_index"]))
                .withColumn("index_value", variant_as_string(F.col("_index"))))
     kept = decoded.join(members.select(F.col("member").alias("index_value")).distinct(),
                         "index_value", "left_semi")
@@ -47,7 +45,7 @@ def indexed_message_publish(spark: SparkSession, data_dir: str, set_name: str =
                             channel: str = DEFAULT_CHANNEL) -> DataFrame:
     """Messages whose index is in a watch set, ready to publish on a channel."""
     use_utc(spark)
-    messages = spread_rows(read_table(spark, data_dir, "channel_messages"))
+    messages = read_table(spark, data_dir, "channel_messages")
     members = set_members(read_table(spark, data_dir, "watch_sets"), set_name)
     return watched_messages(messages, members, channel)
 
@@ -62,13 +60,13 @@ def payload_maps(messages: DataFrame) -> DataFrame:
 def message_payload_maps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Schemaless payloads as text maps."""
     use_utc(spark)
-    return payload_maps(spread_rows(read_table(spark, data_dir, "channel_messages")))
+    return payload_maps(read_table(spark, data_dir, "channel_messages"))
 
 
 def _bucket_of(v: Column) -> Column:
     """Hour folder from a parsed payload's top-level TimeStamp (epoch ms as an
     integer or as digit text); null when there is none."""
-    ts = F.when(is_variant_object(v), variant_field(v, "TimeStamp"))
+    ts = F.when(holds_object(v, F.col("payload")), json_member(v, "TimeStamp"))
     text = variant_as_string(ts)
     millis = (F.when(is_variant_integer(ts), F.try_variant_get(ts, "$", "bigint"))
               .when(is_variant_string(ts) & text.rlike(r"^[0-9]+$"), text.try_cast("bigint")))
@@ -77,12 +75,12 @@ def _bucket_of(v: Column) -> Column:
 
 def timed_lines(messages: DataFrame) -> DataFrame:
     """Add ``bucket`` from the payload's TimeStamp; null when unreadable."""
-    return messages.withColumn("bucket", _bucket_of(json_variant(F.col("payload"))))
+    return messages.withColumn("bucket", _bucket_of(json_value(F.col("payload"))))
 
 
 def _bucketed(messages: DataFrame, keep_timed: bool) -> DataFrame:
     """Timed or untimed messages, with the payload parsed once per row."""
-    parsed = messages.withColumn("_v", json_variant(F.col("payload")))
+    parsed = messages.withColumn("_v", json_value(F.col("payload")))
     parts = F.struct(_bucket_of(F.col("_v")).alias("bucket"))
     kept = keep_where(parsed, parts,
                       lambda p: p["bucket"].isNotNull() if keep_timed else p["bucket"].isNull())
@@ -92,14 +90,14 @@ def _bucketed(messages: DataFrame, keep_timed: bool) -> DataFrame:
 def message_time_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages as lines with the hour folder of their own TimeStamp."""
     use_utc(spark)
-    lines = _bucketed(spread_rows(read_table(spark, data_dir, "channel_messages")), True)
+    lines = _bucketed(read_table(spark, data_dir, "channel_messages"), True)
     return lines.select("msg_id", "bucket", F.col("payload").alias("line"))
 
 
 def message_time_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages without a readable TimeStamp."""
     use_utc(spark)
-    lines = _bucketed(spread_rows(read_table(spark, data_dir, "channel_messages")), False)
+    lines = _bucketed(read_table(spark, data_dir, "channel_messages"), False)
     return lines.select("msg_id", "payload")
 
 

@@ -12,15 +12,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from riverbed.functions.json import (is_variant_integer, is_variant_object, is_variant_string,
-                                     json_variant, keep_where, variant_as_string, variant_text_map,
-                                     variant_type)
+from riverbed.functions.json import (holds_object, is_variant_integer, is_variant_object, is_variant_string,
+                                     json_member, json_value, keep_where, variant_as_string, variant_text_map,
+                                     variant_type, without_null_members)
 from riverbed.functions.text import not_blank
 from riverbed.functions.times import millis_of_nanos
 from riverbed.operators.ordered import max_before
 from riverbed.session import use_utc
 from riverbed.sinks.wide import map_cells
-from riverbed.sources.tables import read_table, spread_rows
+from riverbed.sources.tables import read_table
 from riverbed.sources.topics import read_from_time, start_offsets_from_time
 
 INDEX_PREFIX = "flink_"
@@ -35,14 +35,14 @@ def _empty_text_map() -> Column:
 
 
 def _parts() -> Column:
-    """Top-level members of the parsed value, as variants, plus a cheap object test."""
+    """Top-level members of the parsed value, as variants, plus the object test."""
     v = F.col("_v")
     return F.struct(
-        (F.col("_v").isNotNull() & F.col("rec_value").rlike(r"^\s*\{")).alias("_obj"),
-        F.try_variant_get(v, "$.name", "variant").alias("_name"),
-        F.try_variant_get(v, "$.timestamp", "variant").alias("_ts"),
-        F.try_variant_get(v, "$.fields", "variant").alias("fields_v"),
-        F.try_variant_get(v, "$.tags", "variant").alias("tags_v"))
+        holds_object(v, F.col("rec_value")).alias("_obj"),
+        json_member(v, "name").alias("_name"),
+        json_member(v, "timestamp").alias("_ts"),
+        json_member(v, "fields").alias("fields_v"),
+        json_member(v, "tags").alias("tags_v"))
 
 
 def _decodes(p: Column) -> Column:
@@ -67,7 +67,7 @@ def _finish(df: DataFrame) -> DataFrame:
 
 def decode(log: DataFrame) -> DataFrame:
     """Every record with ``ok`` and the decoded members: name, ts_ns, fields_v, tags_v (variants)."""
-    parsed = log.withColumn("_v", json_variant(F.col("rec_value")))
+    parsed = log.withColumn("_v", json_value(F.col("rec_value")))
     parts = parsed.withColumn("_p", _parts())
     flat = parts.select(*log.columns, "_p.*", _decodes(F.col("_p")).alias("ok"))
     return _finish(flat)
@@ -75,7 +75,7 @@ def decode(log: DataFrame) -> DataFrame:
 
 def decoded(log: DataFrame) -> DataFrame:
     """Records that decode, parsed once per row (see ``keep_where``)."""
-    parsed = log.withColumn("_v", json_variant(F.col("rec_value")))
+    parsed = log.withColumn("_v", json_value(F.col("rec_value")))
     kept = keep_where(parsed, _parts(), _decodes)
     return _finish(kept)
 
@@ -91,19 +91,27 @@ def typed_metrics(log: DataFrame) -> DataFrame:
 
 def quarantined(log: DataFrame) -> DataFrame:
     """Records that do not decode, with their raw value."""
-    parsed = log.withColumn("_v", json_variant(F.col("rec_value")))
+    parsed = log.withColumn("_v", json_value(F.col("rec_value")))
     return keep_where(parsed, _parts(), lambda p: ~_decodes(p)).select("rec_offset", "rec_value")
 
 
-def metric_document() -> Column:
-    """The metric as JSON: name, timestamp, fields, tags; null top-level members omitted."""
-    return F.to_json(F.struct(F.col("name"), F.col("ts_ns").alias("timestamp"),
-                              F.col("fields_v").alias("fields"), F.col("tags_v").alias("tags")))
+def metric_document(mode: str = "non_null") -> Column:
+    """The metric as JSON: name, timestamp, fields, tags.
+
+    'all' writes every member, 'non_null' omits null ones at every level, and
+    'non_empty' also those that hold empty text or an empty object.
+    """
+    if mode not in ("all", "non_null", "non_empty"):
+        raise ValueError(f"unknown mode {mode!r}")
+    text = F.to_json(F.struct(F.col("name"), F.col("ts_ns").alias("timestamp"),
+                              F.col("fields_v").alias("fields"), F.col("tags_v").alias("tags")),
+                     {"ignoreNullFields": "false"})
+    return text if mode == "all" else without_null_members(text, empty_too=mode == "non_empty")
 
 
 def _log(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
-    return spread_rows(read_table(spark, data_dir, "metric_points"))
+    return read_table(spark, data_dir, "metric_points")
 
 
 def metric_decode_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,8 +142,8 @@ def replay(log: DataFrame, start_time) -> DataFrame:
             .select("shard", "rec_offset", "rec_time", metric_document().alias("value")))
 
 
-def metrics_replay_from_time(spark: SparkSession, data_dir: str, start_time=DEFAULT_START) -> DataFrame:
-    """Replay from a chosen time: shard, offset, original record time, JSON value."""
+def metrics_replay_from_time(spark: SparkSession, data_dir: str, start_time=0) -> DataFrame:
+    """Replay from a chosen time, or everything: shard, offset, original record time, JSON value."""
     return replay(_log(spark, data_dir), start_time)
 
 
@@ -201,15 +209,16 @@ def _window_end_ms(event_ms: Column, seconds: int) -> Column:
     return (F.floor(event_ms / size) + 1) * size
 
 
-def late_points(points: DataFrame, seconds: int = WINDOW_SECONDS, delay_ms: int = WATERMARK_DELAY_MS) -> DataFrame:
+def late_points(log: DataFrame, seconds: int = WINDOW_SECONDS, delay_ms: int = WATERMARK_DELAY_MS) -> DataFrame:
     """Points a windowed count drops as late when points arrive in offset order.
 
     The watermark before a point is the highest event time among earlier
     offsets minus the delay; the running maximum is computed per offset range
-    plus a per-range prefix, never in one task.
+    plus a per-range prefix, never in one task. The ranges come from the raw
+    log, so finding them parses nothing.
     """
-    with_ms = points.withColumn("_e", F.unix_millis("event_time"))
-    seen = max_before(with_ms, "rec_offset", "_e", "_max_before")
+    with_ms = timed_points(log).withColumn("_e", F.unix_millis("event_time"))
+    seen = max_before(with_ms, "rec_offset", "_e", "_max_before", ranges_of=log)
     wm = F.col("_max_before") - delay_ms
     return (seen.where(F.col("_max_before").isNotNull() & (_window_end_ms(F.col("_e"), seconds) <= wm))
             .select("rec_offset", "name", "event_time", F.timestamp_millis(wm).alias("watermark")))
@@ -217,7 +226,7 @@ def late_points(points: DataFrame, seconds: int = WINDOW_SECONDS, delay_ms: int
 
 def late_metric_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Metric points that a 30 s event-time window count drops as late."""
-    return late_points(timed_points(_log(spark, data_dir)))
+    return late_points(_log(spark, data_dir))
 
 
 def ingest_rows(log: DataFrame) -> DataFrame:
@@ -246,36 +255,9 @@ def metric_topic_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest_rows(_log(spark, data_dir))
 
 
-def _drop_empty_members(m: Column, non_empty: bool) -> Column:
-    def keep(_k, x):
-        t = variant_type(x)
-        cond = F.coalesce(t != "VOID", F.lit(False))
-        if non_empty:
-            cond = cond & ~F.coalesce((t == "STRING") & (variant_as_string(x) == ""), F.lit(False))
-            cond = cond & ~F.coalesce(t == "OBJECT<>", F.lit(False))
-        return cond
-    return F.map_filter(m, keep)
-
-
 def encode(log: DataFrame, mode: str = "non_null") -> DataFrame:
     """Decoded metrics back to JSON with all, non-null or non-empty members."""
-    if mode not in ("all", "non_null", "non_empty"):
-        raise ValueError(f"unknown mode {mode!r}")
-    metrics = decoded(log)
-    if mode == "all":
-        body = F.to_json(F.struct(F.col("name"), F.col("ts_ns").alias("timestamp"),
-                                  F.col("fields_v").alias("fields"), F.col("tags_v").alias("tags")),
-                         {"ignoreNullFields": "false"})
-        return metrics.select("rec_offset", body.alias("json"))
-    non_empty = mode == "non_empty"
-    fields = _drop_empty_members(F.try_variant_get(F.col("fields_v"), "$", "map<string,variant>"), non_empty)
-    tags = _drop_empty_members(F.try_variant_get(F.col("tags_v"), "$", "map<string,variant>"), non_empty)
-    if non_empty:
-        fields = F.when(F.size(fields) > 0, fields)
-        tags = F.when(F.size(tags) > 0, tags)
-    body = F.to_json(F.struct(F.col("name"), F.col("ts_ns").alias("timestamp"),
-                              fields.alias("fields"), tags.alias("tags")))
-    return metrics.select("rec_offset", body.alias("json"))
+    return decoded(log).select("rec_offset", metric_document(mode).alias("json"))
 
 
 def metric_json_encode(spark: SparkSession, data_dir: str, mode: str = "non_null") -> DataFrame:
@@ -283,43 +265,53 @@ def metric_json_encode(spark: SparkSession, data_dir: str, mode: str = "non_null
     return encode(_log(spark, data_dir), mode)
 
 
-def micro_batch_drops(points: DataFrame, trigger_seconds: int = 60, seconds: int = WINDOW_SECONDS,
-                      delay_ms: int = WATERMARK_DELAY_MS, batch_col: str | None = None) -> DataFrame:
-    """Rows a streaming windowed count drops, batch by batch, as the engine does.
+def _host_tag() -> Column:
+    """The host tag as written; null when it is absent or not text."""
+    host = F.try_variant_get(F.col("tags_v"), "$.host", "variant")
+    return F.when(is_variant_string(host), variant_as_string(host))
+
+
+def daily_rollup(log: DataFrame) -> DataFrame:
+    """Count, range, mean and last value per day, host, metric and numeric field.
 
-    Records are read in micro-batches by arrival: one batch per ``trigger_seconds``
-    of record time, or the batch number in ``batch_col``. The engine filters
-    late rows of a batch with the watermark the batch before it ran with, i.e.
-    the highest event time of the batches up to two before it, minus the delay;
-    after an idle trigger interval a no-data batch moves the watermark on first,
-    so a batch that follows a gap sees the batches up to the one before it. A
-    row is dropped when its window end is at or before that watermark.
+    All of them are partial aggregates, so a host with a large share of the points is reduced
+    before the shuffle, and the order of the records does not matter.
     """
-    if batch_col is None:
-        batch = F.floor(F.unix_micros("rec_time") / (trigger_seconds * 1_000_000)).cast("bigint")
-    else:
-        batch = F.col(batch_col).cast("bigint")
-    batched = points.withColumn("batch_id", batch)
-    tops = batched.groupBy("batch_id").agg(F.max(F.unix_millis("event_time")).alias("_top"))
-    order = Window.orderBy("batch_id")
-    seen = tops.select(
-        "batch_id",
-        F.lag("batch_id").over(order).alias("_prev"),
-        F.max("_top").over(order.rowsBetween(Window.unboundedPreceding, -1)).alias("_upto_prev"),
-        F.max("_top").over(order.rowsBetween(Window.unboundedPreceding, -2)).alias("_upto_prev2"))
-    wm = seen.select("batch_id", (F.when(F.col("batch_id") - F.col("_prev") > 1, F.col("_upto_prev"))
-                                  .otherwise(F.col("_upto_prev2")) - delay_ms).alias("_wm"))
-    # One row per micro-batch: bounded by the run's duration, not its volume.
-    joined = batched.join(F.broadcast(wm), "batch_id")
-    end_ms = _window_end_ms(F.unix_millis("event_time"), seconds)
-    return (joined.where(F.col("_wm").isNotNull() & (end_ms <= F.col("_wm")))
-            .select("batch_id", "rec_offset", "name", "event_time",
-                    F.timestamp_millis("_wm").alias("watermark")))
-
-
-def late_row_drop(spark: SparkSession, data_dir: str, trigger_seconds: int = 60) -> DataFrame:
-    """Rows the streaming 30 s window count drops as late, per micro-batch."""
-    return micro_batch_drops(timed_points(_log(spark, data_dir)), trigger_seconds)
+    values = (decoded(log).where(F.col("ts_ns").isNotNull())
+              .select("rec_offset", "ts_ns", "name", _host_tag().alias("host"),
+                      F.explode(F.try_variant_get(F.col("fields_v"), "$", "map<string,variant>")).alias("field", "_value"))
+              .withColumn("value", _numeric(F.col("_value"))).where(F.col("value").isNotNull()))
+    day = F.to_date(F.timestamp_millis(millis_of_nanos(F.col("ts_ns"))))
+    return values.groupBy(day.alias("day"), "host", "name", "field").agg(
+        F.count("value").alias("samples"), F.min("value").alias("min_value"), F.max("value").alias("max_value"),
+        F.avg("value").alias("avg_value"), F.max_by("value", F.struct("ts_ns", "rec_offset")).alias("last_value"))
+
+
+def metric_daily_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily statistics per host, metric and field, for long-term storage and dashboards."""
+    return daily_rollup(_log(spark, data_dir))
+
+
+def host_silences(log: DataFrame, gap_seconds: int = 3600) -> DataFrame:
+    """Periods of more than ``gap_seconds`` in which a host sent nothing; silent_to is null while it lasts.
+
+    Two points in one slot of the gap's length are never further apart than the gap. So only the first and
+    last time of each host and slot are kept, by a partial aggregate, before a host's slots are put in order.
+    """
+    gap = gap_seconds * 1000
+    points = (decoded(log).where(F.col("ts_ns").isNotNull())
+              .select(_host_tag().alias("host"), millis_of_nanos(F.col("ts_ns")).alias("at")).where(F.col("host").isNotNull()))
+    slots = (points.groupBy("host", F.floor(F.col("at") / gap).alias("slot"))
+             .agg(F.min("at").alias("first"), F.max("at").alias("last")))
+    latest = slots.agg(F.max("last")).scalar()
+    following = slots.withColumn("next", F.lead("first").over(Window.partitionBy("host").orderBy("slot")))
+    return (following.where(F.coalesce("next", latest) - F.col("last") > gap)
+            .select("host", F.timestamp_millis("last").alias("silent_from"), F.timestamp_millis("next").alias("silent_to")))
+
+
+def metric_host_silences(spark: SparkSession, data_dir: str, gap_seconds: int = 3600) -> DataFrame:
+    """When each host sent no metrics for over an hour, hosts that are still silent included."""
+    return host_silences(_log(spark, data_dir), gap_seconds)
 
 
 # ---------------------------------------------------------------- the results stated in SQL (DuckDB)
@@ -367,18 +359,6 @@ SELECT rec_offset, name, event_time, epoch_ms(seen - 1) AS watermark FROM (
 INGEST_SQL = """
 SELECT rec_offset, shard, rec_value, rec_time, CAST(rec_time AS DATE) AS ingest_date FROM metric_points"""
 
-MICRO_BATCH_DROPS_SQL = _POINTS_SQL + """,
-b AS (SELECT *, epoch_us(rec_time) // 60000000 AS batch_id FROM pts),
-t AS (SELECT batch_id, max(epoch_ms(event_time)) AS top FROM b GROUP BY batch_id),
-s AS (SELECT batch_id, lag(batch_id) OVER (ORDER BY batch_id) AS prev,
-             max(top) OVER (ORDER BY batch_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS upto_prev,
-             max(top) OVER (ORDER BY batch_id ROWS BETWEEN UNBOUNDED PRECEDING AND 2 PRECEDING) AS upto_prev2
-      FROM t),
-wm AS (SELECT batch_id, CASE WHEN batch_id - prev > 1 THEN upto_prev ELSE upto_prev2 END - 1 AS wm FROM s)
-SELECT b.batch_id, rec_offset, name, event_time, epoch_ms(wm) AS watermark
-FROM b JOIN wm USING (batch_id)
-WHERE wm IS NOT NULL AND (epoch_ms(event_time) // 30000 + 1) * 30000 <= wm"""
-
 HOST_DAY_COUNTS_SQL = _POINTS_SQL.replace(
     "rec_value->>'name' AS name,", "rec_value->>'name' AS name, rec_value->>'$.tags.host' AS host,") + """,
 h AS (SELECT CAST(event_time AS DATE) AS day, host, count(*) AS points FROM pts GROUP BY ALL)
@@ -413,3 +393,22 @@ SELECT CAST(rec_offset AS VARCHAR) AS row_key, 'cf' AS family, key AS qualifier,
 FROM (SELECT rec_offset, rec_value, unnest(json_keys(rec_value, '$.fields')) AS key
       FROM d WHERE regexp_matches(rec_value, '\\S'))
 WHERE json_type(rec_value, '$.fields."' || key || '"') <> 'NULL'"""
+
+_HOST_SQL = "CASE WHEN json_type(rec_value, '$.tags.host') = 'VARCHAR' THEN rec_value->>'$.tags.host' END"
+
+DAILY_ROLLUP_SQL = _DECODED_SQL + f"""
+SELECT CAST(epoch_ms(ts // 1000000) AS DATE) AS day, host, name, field, count(*) AS samples, min(value) AS min_value,
+       max(value) AS max_value, avg(value) AS avg_value, arg_max(value, (ts, rec_offset)) AS last_value
+FROM (
+  SELECT *, TRY_CAST(json_extract_string(rec_value, '$.fields."' || field || '"') AS DOUBLE) AS value FROM (
+    SELECT rec_offset, rec_value, CAST(rec_value->>'timestamp' AS BIGINT) AS ts, {_HOST_SQL} AS host,
+           rec_value->>'name' AS name, unnest(json_keys(rec_value, '$.fields')) AS field FROM d)
+  WHERE ts IS NOT NULL AND json_type(rec_value, '$.fields."' || field || '"') IN ('BIGINT', 'UBIGINT', 'DOUBLE'))
+GROUP BY ALL"""
+
+HOST_SILENCES_SQL = _DECODED_SQL + f""",
+p AS (SELECT {_HOST_SQL} AS host, CAST(rec_value->>'timestamp' AS BIGINT) // 1000000 AS ms FROM d),
+n AS (SELECT host, ms, lead(ms) OVER (PARTITION BY host ORDER BY ms) AS next
+      FROM p WHERE host IS NOT NULL AND ms IS NOT NULL)
+SELECT host, epoch_ms(ms) AS silent_from, epoch_ms(next) AS silent_to
+FROM n WHERE COALESCE(next, (SELECT max(ms) FROM n)) - ms > 3600000"""

@@ -8,17 +8,16 @@ new order. Money is exact: prices are decimal cents.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riverbed.functions.hashing import key_partition
-from riverbed.functions.json import (int_text, is_variant_object, is_variant_string,
-                                     json_text_map, json_variant, keep_where, variant_as_string,
-                                     variant_field)
+from riverbed.functions.json import (holds_object, int_text, is_variant_string, json_member, json_text_map,
+                                     json_value, keep_where, variant_as_string)
 from riverbed.functions.text import not_blank
 from riverbed.functions.times import epoch_or_text_time
 from riverbed.session import use_utc
-from riverbed.sources.tables import read_table, spread_rows
+from riverbed.sources.tables import read_table
 from riverbed.sources.topics import changelog_records, changelog_table
 
 PRICE = "decimal(18,2)"
@@ -64,7 +63,8 @@ def orders(orders_log: DataFrame) -> DataFrame:
         F.col("rec_key").alias("user_name"),
         f["itemName"].alias("item_name"),
         int_text(f["quantity"]).alias("quantity"),
-        epoch_or_text_time(f["transactionDate"]).alias("transaction_time"))
+        epoch_or_text_time(f["transactionDate"]).alias("transaction_time"),
+        "rec_time")
 
 
 def local_spend(orders_df: DataFrame, shoppers_df: DataFrame, goods_df: DataFrame) -> DataFrame:
@@ -104,11 +104,10 @@ def enrich_purchases(orders_df: DataFrame, shoppers_df: DataFrame, goods_df: Dat
 
 def rekey_by_item(orders_log: DataFrame, num_partitions: int = 4) -> DataFrame:
     """Orders re-keyed by item name with the producers' partition of that name."""
-    parsed = orders_log.withColumn("_v", json_variant(F.col("rec_value")))
-    parts = F.struct(F.col("rec_value").rlike(r"^\s*\{").alias("_obj"),
-                     variant_field(F.col("_v"), "itemName").alias("_item"))
-    keyed = keep_where(parsed, parts,
-                       lambda p: p["_obj"] & F.col("_v").isNotNull() & is_variant_string(p["_item"]))
+    parsed = orders_log.withColumn("_v", json_value(F.col("rec_value")))
+    parts = F.struct(holds_object(F.col("_v"), F.col("rec_value")).alias("_obj"),
+                     json_member(F.col("_v"), "itemName").alias("_item"))
+    keyed = keep_where(parsed, parts, lambda p: p["_obj"] & is_variant_string(p["_item"]))
     name = variant_as_string(F.col("_item"))
     return keyed.select("rec_offset", name.alias("item_name"),
                         key_partition(name, num_partitions).alias("partition"),
@@ -169,19 +168,53 @@ def record_event_times(users_log: DataFrame, items_log: DataFrame, orders_log: D
 def arrival_delays(orders_log: DataFrame, late_after_seconds: int = 600) -> DataFrame:
     """Per order with a readable time: how long after its transaction it reached the
     topic, and whether that exceeds the lateness threshold."""
-    o = orders(orders_log).join(orders_log.select("rec_offset", "rec_time"), "rec_offset")
     delay = (F.unix_micros("rec_time") - F.unix_micros("transaction_time")) / 1_000_000
-    return (o.where(F.col("transaction_time").isNotNull())
+    return (orders(orders_log).where(F.col("transaction_time").isNotNull())
             .select("rec_offset", "user_name", "transaction_time", "rec_time",
                     delay.cast("double").alias("delay_seconds"),
                     (delay > late_after_seconds).alias("late")))
 
 
+def price_periods(items_log: DataFrame) -> DataFrame:
+    """When each item had which price: item_name, price, since, until (null for the current one).
+
+    The record time opens a period; of records with equal times the last one counts.
+    A deleted item has a null price.
+    """
+    at_time = (changelog_records(items_log).groupBy(F.col("rec_key").alias("item_name"), F.col("rec_time").alias("since"))
+               .agg(F.max_by(F.col("fields")["price"].try_cast(PRICE), "rec_offset").alias("price")))
+    return at_time.withColumn("until", F.lead("since").over(Window.partitionBy("item_name").orderBy("since")))
+
+
+def daily_revenue(orders_log: DataFrame, items_log: DataFrame) -> DataFrame:
+    """Sales per item and day, each order at the price its item had when it was placed.
+
+    A payload sent again is the same order. Orders are summed per (item, time) before the
+    join, which keeps a very popular item small; each meets the few price periods of its item.
+    """
+    parsed = orders_log.select("rec_value").distinct().withColumn("_v", json_value(F.col("rec_value")))
+    parts = F.struct(holds_object(F.col("_v"), F.col("rec_value")).alias("_obj"),
+                     json_member(F.col("_v"), "itemName").alias("_item"),
+                     epoch_or_text_time(variant_as_string(json_member(F.col("_v"), "transactionDate"))).alias("sold_at"),
+                     int_text(variant_as_string(json_member(F.col("_v"), "quantity")), "bigint").alias("quantity"))
+    sold = (keep_where(parsed, parts, lambda p: p["_obj"] & is_variant_string(p["_item"]) & p["sold_at"].isNotNull())
+            .groupBy(variant_as_string(F.col("_item")).alias("item_name"), "sold_at")
+            .agg(F.count(F.lit(1)).alias("orders"), F.coalesce(F.sum("quantity"), F.lit(0)).alias("quantity")))
+    periods = price_periods(items_log).withColumnRenamed("item_name", "priced_item")
+    priced = sold.join(periods, (F.col("item_name") == F.col("priced_item")) & (F.col("sold_at") >= F.col("since"))
+                       & (F.col("until").isNull() | (F.col("sold_at") < F.col("until"))), "left")
+    revenue = F.coalesce(F.col("price") * F.col("quantity").cast("decimal(19,0)"), F.lit(0))
+    return (priced.groupBy(F.to_date("sold_at").alias("sale_date"), "item_name")
+            .agg(F.sum("orders").alias("orders"), F.sum("quantity").alias("quantity"),
+                 F.sum(revenue).cast("decimal(38,2)").alias("revenue"),
+                 F.sum(F.when(F.col("price").isNull(), F.col("orders")).otherwise(0)).alias("unpriced")))
+
+
 # ---------------------------------------------------------------- jobs
 
 def _logs(spark: SparkSession, data_dir: str):
     use_utc(spark)
-    return (spread_rows(read_table(spark, data_dir, "purchase_log")),
+    return (read_table(spark, data_dir, "purchase_log"),
             read_table(spark, data_dir, "shopper_log"),
             read_table(spark, data_dir, "goods_log"))
 
@@ -201,7 +234,7 @@ def purchase_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
 def purchase_rekey_partition(spark: SparkSession, data_dir: str, num_partitions: int = 4) -> DataFrame:
     """Orders re-keyed by item name, with the partition the items topic uses."""
     use_utc(spark)
-    return rekey_by_item(spread_rows(read_table(spark, data_dir, "purchase_log")), num_partitions)
+    return rekey_by_item(read_table(spark, data_dir, "purchase_log"), num_partitions)
 
 
 def keyed_partition_assign(spark: SparkSession, data_dir: str, num_partitions: int = 4) -> DataFrame:
@@ -232,7 +265,7 @@ def order_arrival_delay(spark: SparkSession, data_dir: str, late_after_seconds:
     """Delay between each order's transaction time and its arrival on the topic,
     flagging orders later than ten minutes: late orders fall into closed windows."""
     use_utc(spark)
-    return arrival_delays(spread_rows(read_table(spark, data_dir, "purchase_log")), late_after_seconds)
+    return arrival_delays(read_table(spark, data_dir, "purchase_log"), late_after_seconds)
 
 
 def purchase_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -241,6 +274,12 @@ def purchase_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
     return record_event_times(users_log, items_log, orders_log)
 
 
+def item_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily sales per item at the prices of the day; later price changes never alter them."""
+    orders_log, _, items_log = _logs(spark, data_dir)
+    return daily_revenue(orders_log, items_log)
+
+
 # ---------------------------------------------------------------- the results stated in SQL (DuckDB)
 
 def _current_sql(table: str) -> str:
@@ -380,3 +419,27 @@ SELECT a.rec_key AS user_name,
 FROM alive a LEFT JOIN latest l USING (rec_key)
 GROUP BY a.rec_key
 """
+
+ITEM_DAILY_REVENUE_SQL = f"""
+WITH sold AS (
+  SELECT DISTINCT rec_value FROM purchase_log
+  WHERE json_valid(rec_value) AND json_type(rec_value) = 'OBJECT' AND json_type(rec_value, '$.itemName') = 'VARCHAR'
+), o AS (
+  SELECT row_number() OVER () AS n, rec_value->>'itemName' AS item_name,
+         {_TIME_SQL.format(e="(rec_value->>'transactionDate')")} AS sold_at,
+         {_int_sql("rec_value->>'quantity'")} AS quantity
+  FROM sold
+), g AS (
+  SELECT rec_key, rec_time, rec_offset, TRY_CAST(rec_value->>'price' AS DECIMAL(18,2)) AS price FROM (
+    SELECT rec_key, rec_time, rec_offset, NULLIF(rec_value, '') AS rec_value FROM goods_log
+    WHERE rec_value IS NULL OR rec_value = '' OR (json_valid(rec_value) AND json_type(rec_value) = 'OBJECT'))
+), p AS (
+  SELECT n, arg_max(struct_pack(price := price), (rec_time, rec_offset)).price AS price
+  FROM o JOIN g ON rec_key = item_name AND rec_time::TIMESTAMP <= sold_at GROUP BY n
+)
+SELECT CAST(sold_at AS DATE) AS sale_date, item_name, count(*) AS orders,
+       CAST(sum(COALESCE(quantity, 0)) AS BIGINT) AS quantity,
+       CAST(sum(COALESCE(price * quantity, 0)) AS DECIMAL(38,2)) AS revenue,
+       count(*) FILTER (WHERE price IS NULL) AS unpriced
+FROM o LEFT JOIN p USING (n) WHERE sold_at IS NOT NULL GROUP BY ALL
+"""

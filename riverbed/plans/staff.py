@@ -13,8 +13,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from riverbed.operators.filters import within
 from riverbed.operators.ordered import running_count_by_key
-from riverbed.operators.search import bm25_scores
+from riverbed.operators.search import bm25_scores, with_scores
 from riverbed.session import use_utc
 from riverbed.sources.tables import read_table
 
@@ -58,14 +59,11 @@ def apply_requests(state: DataFrame, requests: DataFrame) -> DataFrame:
 
 def request_outcomes(requests: DataFrame) -> DataFrame:
     """Outcome of every request: created, updated or dead_letter, with the version after it."""
-    empty = requests.where(is_empty_request()).select(
-        "req_id", *DOC_KEY, F.lit("dead_letter").alias("result"), F.lit(None).cast("bigint").alias("version"))
-    counted = running_count_by_key(requests.where(~is_empty_request()).select("req_id", *DOC_KEY),
-                                   DOC_KEY, "req_id", "version")
-    applied = counted.select("req_id", *DOC_KEY,
-                             F.when(F.col("version") == 1, F.lit("created")).otherwise(F.lit("updated")).alias("result"),
-                             "version")
-    return applied.unionByName(empty)
+    rows = requests.select("req_id", *DOC_KEY, is_empty_request().alias("_empty"))
+    counted = running_count_by_key(rows, DOC_KEY, "req_id", "version", counted=~F.col("_empty"))
+    result = (F.when(F.col("_empty"), "dead_letter").when(F.col("version") == 1, "created").otherwise("updated"))
+    return counted.select("req_id", *DOC_KEY, result.alias("result"),
+                          F.when(~F.col("_empty"), F.col("version")).alias("version"))
 
 
 def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,15 +109,13 @@ def staff_search_scores(spark: SparkSession, data_dir: str, q: str = "software")
     return bm25_scores(docs, "doc_id", "position", q)
 
 
-def search_page(docs: DataFrame, scores: DataFrame, age_from: int, age_to: int,
-                start: int, size: int) -> DataFrame:
+def search_page(scored: DataFrame, age_from: int, age_to: int, start: int, size: int) -> DataFrame:
     """Hits in the age range ranked by rounded score then id; ranks start+1..start+size.
 
     The range filter runs after scoring, so it does not change scores. The
     sort is a top-k of start+size rows; ranks are numbered on that bounded set.
     """
-    hits = (scores.join(docs.select("doc_id", "age", "position"), "doc_id")
-            .where(F.col("age").between(age_from, age_to))
+    hits = (scored.where(within(F.col("age"), age_from, age_to))
             .withColumn("_rounded", F.round("score", 6)))
     top = hits.orderBy(F.desc("_rounded"), "doc_id").limit(start + size)
     ranked = top.withColumn("rank", F.row_number().over(
@@ -131,9 +127,8 @@ def search_page(docs: DataFrame, scores: DataFrame, age_from: int, age_to: int,
 def staff_search_filtered(spark: SparkSession, data_dir: str, q: str = "software",
                           age_from: int = 20, age_to: int = 40, start: int = 0, size: int = 10) -> DataFrame:
     """Search, keep hits aged 20 to 40 without rescoring, return the first page."""
-    docs = staff_documents(spark, data_dir)
-    scores = bm25_scores(docs, "doc_id", "position", q)
-    return search_page(docs, scores, age_from, age_to, start, size)
+    scored = with_scores(staff_documents(spark, data_dir), "position", q)
+    return search_page(scored, age_from, age_to, start, size)
 
 
 def bucket_report(docs: DataFrame, top: int = 10) -> DataFrame:

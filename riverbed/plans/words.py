@@ -13,16 +13,17 @@ from pyspark.sql import functions as F
 from riverbed.functions.text import not_blank, word_tokens
 from riverbed.functions.times import hour_bucket
 from riverbed.session import use_utc
-from riverbed.sources.tables import read_table, spread_rows
+from riverbed.sources.tables import read_table
 
 LONG_WORD = 5
 REJECT_PREFIX = "rejected:"
 
 
 def tokens(lines: DataFrame, time_col: str = "arrived_at") -> DataFrame:
-    """One row per token occurrence: line_id, time, position in line, word."""
+    """One row per token occurrence: line_id (where lines have one), time, position in line, word."""
+    ids = [c for c in lines.columns if c == "line_id"]
     return (lines.where(not_blank(F.col("line")))
-            .select("line_id", time_col, F.posexplode(word_tokens(F.col("line"))).alias("position", "word")))
+            .select(*ids, time_col, F.posexplode(word_tokens(F.col("line"))).alias("position", "word")))
 
 
 def window_counts(toks: DataFrame, seconds: int, time_col: str = "arrived_at") -> DataFrame:
@@ -40,7 +41,7 @@ def routed(toks: DataFrame, max_len: int = LONG_WORD) -> DataFrame:
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
-    return spread_rows(read_table(spark, data_dir, "verse_lines"))
+    return read_table(spark, data_dir, "verse_lines")
 
 
 def verse_tokens(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import tempfile
+import uuid
+
 from pyspark.sql import SparkSession
 
 # Settings every job expects: UTC wall clock for text times and folder names,
@@ -33,9 +36,8 @@ def use_utc(spark: SparkSession) -> None:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
-def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The shared checkpoint folder named by the cluster, if any."""
-    value = spark.conf.get("spark.checkpoint.dir", None)
-    if value:
-        return value
-    return spark.sparkContext.getCheckpointDir()
+def work_folder(spark: SparkSession) -> str:
+    """The path of a new folder that all executors share: below ``spark.checkpoint.dir``,
+    or below a local folder where that is unset."""
+    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    return f"{(shared or tempfile.mkdtemp(prefix='riverbed-work-')).rstrip('/')}/work-{uuid.uuid4().hex}"

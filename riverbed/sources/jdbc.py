@@ -7,6 +7,8 @@ database must be on the classpath.
 
 from __future__ import annotations
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -34,7 +36,16 @@ def login_range_query(table: str, start: str, end: str, event: str = "login") ->
             f"AND event_kind = '{event}' AND member_id IS NOT NULL AND member_id <> -1) logins")
 
 
+def day_conditions(column: str, start: str, end: str) -> list[str]:
+    """One condition per UTC day of [start, end) on a timestamp column."""
+    first, last = date.fromisoformat(start), date.fromisoformat(end)
+    days = [first + timedelta(days=n) for n in range((last - first).days)]
+    return [f"{column} >= TIMESTAMP '{day} 00:00:00' AND {column} < TIMESTAMP '{day + timedelta(days=1)} 00:00:00'"
+            for day in days]
+
+
 def read_query(spark: SparkSession, url: str, query: str, properties: dict | None = None,
-               fetch_size: int = 10_000) -> DataFrame:
+               fetch_size: int = 10_000, conditions: list[str] | None = None) -> DataFrame:
+    """Read a query; with ``conditions``, each one's rows through a connection of its own."""
     props = {"fetchsize": str(fetch_size), **(properties or {})}
-    return spark.read.jdbc(url, query, properties=props)
+    return spark.read.jdbc(url, query, predicates=conditions or None, properties=props)

@@ -12,15 +12,3 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one table; Catalyst prunes columns and pushes filters into the scan."""
     return spark.read.parquet(table_path(data_dir, name))
-
-
-def spread_rows(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread rows over the cluster before CPU-heavy per-row work (JSON parsing,
-    regular expressions, external calls) when the scan yields fewer partitions
-    than there are cores, as a single large row group does. Inputs that already
-    arrive in enough splits are returned unchanged, so no shuffle is added at scale.
-    """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target)

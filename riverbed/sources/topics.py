@@ -68,6 +68,8 @@ def read_from_time(log: DataFrame, start_time) -> DataFrame:
     """Every record at or after its shard's start offset, including records
     after the start whose own time is older. The start table has one row per
     shard, so joining it is a broadcast by construction."""
+    if start_time in (0, None):
+        return log
     starts = start_offsets_from_time(log, start_time)
     return (log.join(F.broadcast(starts), "shard")
             .where(F.col("rec_offset") >= F.col("start_offset"))

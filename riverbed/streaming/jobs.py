@@ -12,11 +12,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from riverbed.functions.text import word_tokens
 from riverbed.functions.times import hour_bucket
 from riverbed.plans.lookups import enrich_keys, key_counts
 from riverbed.plans.messages import watched_messages
@@ -84,51 +84,52 @@ def local_spend_changelog(spark: SparkSession, users: DataFrame, items: DataFram
                           state_path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Spend per gender over three topic streams, published as a changelog of totals.
 
-    Each micro-batch appends its latest user and item record per key to their
-    stores, reads the current tables from the stores, prices its own orders against them and
-    writes its per-gender amounts as a delta. Totals are the sum of all deltas;
-    the genders a batch touched are published with their new total as text.
-    Every output is a folder named by batch id, so replaying a batch after a
-    failure rewrites it instead of counting twice.
+    What a micro-batch leaves is one snapshot: the latest record per user and per item (deletes
+    included), the quantity ordered per user and item, and the totals. The next one reads that
+    snapshot and its own records only, however long the query has run; older snapshots may be
+    expired. All orders are valued at the current users and items, so a changed profile or price
+    changes the totals. Every changed total is published as text, a vanished one as null. Outputs
+    are folders named by batch id, so a batch replayed after a failure replaces its own.
     """
     tagged = (users.withColumn("topic", F.lit("users"))
               .unionByName(items.withColumn("topic", F.lit("items")))
               .unionByName(purchases.withColumn("topic", F.lit("orders"))))
-    stores = {name: os.path.join(state_path, name) for name in ("users", "items", "deltas", "changelog")}
-
-    def current(name: str) -> DataFrame | None:
-        try:
-            return spark.read.parquet(stores[name]).drop("batch")
-        except AnalysisException:
-            return None
+    snapshots = os.path.join(state_path, "snapshots")
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        def part(name: str, number: int = batch_id) -> str:
+            return os.path.join(_batch_dir(snapshots, number), name)
+
+        def advance(name: str, rows: DataFrame, merge) -> DataFrame:
+            known = rows.unionByName(spark.read.parquet(part(name, batch_id - 1))) if batch_id else rows
+            merge(known).write.mode("overwrite").parquet(part(name))
+            return spark.read.parquet(part(name))
+
+        def latest(records: DataFrame) -> DataFrame:
+            fields = ["rec_offset", "shard", "rec_key", "rec_value", "rec_time"]
+            return (records.groupBy("rec_key").agg(F.max_by(F.struct(*fields), "rec_offset").alias("w"))
+                    .select("w.*"))
+
+        def summed(quantities: DataFrame) -> DataFrame:
+            return quantities.groupBy("user_name", "item_name").agg(F.sum("quantity").alias("quantity"))
+
         batch = batch.persist()
         try:
-            for name in ("users", "items"):
-                # Only each key's latest record of the batch is stored: a key updated
-                # many times per batch adds one row, not one row per update.
-                part = (changelog_records(batch.where(F.col("topic") == name).drop("topic"))
-                        .groupBy("rec_key")
-                        .agg(F.max_by(F.struct("rec_offset", "shard", "rec_value", "rec_time"), "rec_offset")
-                             .alias("w"))
-                        .select("w.rec_offset", "w.shard", "rec_key", "w.rec_value", "w.rec_time"))
-                part.write.mode("overwrite").parquet(_batch_dir(stores[name], batch_id))
-            users_now, items_now = current("users"), current("items")
-            new_orders = batch.where(F.col("topic") == "orders").drop("topic")
-            if users_now is None or items_now is None:
-                delta = spark.createDataFrame([], "gender string, amount decimal(38,2)")
-            else:
-                delta = local_spend(orders(new_orders), shoppers(users_now), goods(items_now))
-            delta.write.mode("overwrite").parquet(_batch_dir(stores["deltas"], batch_id))
-            totals = (spark.read.parquet(stores["deltas"]).where(F.col("batch") <= batch_id)
-                      .groupBy("gender").agg(F.sum("amount").cast("decimal(38,2)").alias("total")))
-            touched = spark.read.parquet(_batch_dir(stores["deltas"], batch_id)).select("gender").distinct()
-            (totals.join(touched, "gender", "left_semi")
-             .select(F.col("gender").alias("key"), F.col("total").cast("string").alias("value"))
-             .write.mode("overwrite").parquet(_batch_dir(stores["changelog"], batch_id)))
+            tables = {name: advance(name, changelog_records(batch.where(F.col("topic") == name)).drop("topic", "fields"),
+                                    latest) for name in ("users", "items")}
+            placed = orders(batch.where(F.col("topic") == "orders")).select(
+                "user_name", "item_name", F.coalesce("quantity", F.lit(0)).cast("bigint").alias("quantity"))
+            ordered = advance("orders", placed, summed)
         finally:
             batch.unpersist()
+        (local_spend(ordered, shoppers(tables["users"]), goods(tables["items"]))
+         .write.mode("overwrite").parquet(part("totals")))
+        totals = spark.read.parquet(part("totals"))
+        before = spark.read.parquet(part("totals", batch_id - 1)) if batch_id else totals.where(F.lit(False))
+        changed = (totals.join(before.withColumnRenamed("amount", "_before"), "gender", "full_outer")
+                   .where(~F.col("amount").eqNullSafe(F.col("_before"))))
+        (changed.select(F.col("gender").alias("key"), F.col("amount").cast("string").alias("value"))
+         .write.mode("overwrite").parquet(_batch_dir(os.path.join(state_path, "changelog"), batch_id)))
 
     return _start(tagged.writeStream.foreachBatch(write), checkpoint, trigger)
 
@@ -136,16 +137,22 @@ def local_spend_changelog(spark: SparkSession, users: DataFrame, items: DataFram
 def spend_totals(spark: SparkSession, state_path: str) -> DataFrame:
     """Latest published total per gender."""
     log = spark.read.parquet(os.path.join(state_path, "changelog"))
-    return (log.groupBy("key").agg(F.max_by("value", "batch").alias("value"))
-            .select(F.col("key").alias("gender"), F.col("value").cast("decimal(38,2)").alias("amount")))
+    return (log.groupBy("key").agg(F.max_by(F.struct("value"), "batch").alias("latest"))
+            .where(F.col("latest.value").isNotNull())
+            .select(F.col("key").alias("gender"), F.col("latest.value").cast("decimal(38,2)").alias("amount")))
 
 
 # ------------------------------------------------------------------ words
 
 def word_window_counts(lines: DataFrame, seconds: int = 30, delay: str = "0 seconds") -> DataFrame:
-    """Windowed word counts with a watermark: lines of a closed window are dropped."""
-    toks = tokens(lines.withWatermark("arrived_at", delay))
-    return window_counts(toks, seconds)
+    """Windowed word counts with a watermark: lines of a closed window are dropped.
+
+    Blank lines move the watermark too. Their one row without a word goes only after the split:
+    an earlier filter would run before the watermark sees them.
+    """
+    words = lines.withWatermark("arrived_at", delay).select(
+        "arrived_at", F.explode_outer(word_tokens(F.col("line"))).alias("word"))
+    return window_counts(words.where(F.col("word").isNotNull()), seconds)
 
 
 def word_count_console(lines: DataFrame, checkpoint: str, seconds: int = 30, delay: str = "0 seconds",
@@ -232,12 +239,12 @@ def metrics_to_indexes(stream: DataFrame, out_path: str, checkpoint: str, send_f
     batches (40 rows or 10 MB, 3 retries 2 ms apart).
 
     Per micro-batch: delivery statuses are written once under ``statuses/``,
-    then routed from the stored copy: overload refusals go to ``requeue/``,
-    parse refusals to ``dead_letter/`` and any other refusal fails the batch.
-    Records that do not decode go to ``dead_letter/`` with their raw value.
+    then routed from the stored copy: overload refusals go to ``requeue/`` and
+    are sent again with the next micro-batch, parse refusals go to
+    ``dead_letter/`` and any other refusal fails the batch. Records that do not
+    decode go to ``dead_letter/`` with their raw value.
     """
-    from riverbed.operators.delivery import deliver, route_failures
-    from riverbed.plans.delivery import STREAM_BOUNDS
+    from riverbed.operators.delivery import STREAM_BOUNDS, deliver, route_failures
     from riverbed.plans.metrics import INDEX_PREFIX, decode, metric_document
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -249,6 +256,9 @@ def metrics_to_indexes(stream: DataFrame, out_path: str, checkpoint: str, send_f
                 F.to_json(F.struct(F.concat(F.lit(INDEX_PREFIX), "name").alias("index"),
                                    F.col("rec_offset").alias("id"),
                                    metric_document().alias("source"))).alias("request"))
+            if batch_id:
+                again = spark.read.parquet(_batch_dir(os.path.join(out_path, "requeue"), batch_id - 1))
+                docs = docs.unionByName(again.select(F.col("id").alias("doc_id"), F.col("payload").alias("request")))
             statuses_dir = _batch_dir(os.path.join(out_path, "statuses"), batch_id)
             deliver(docs, "doc_id", "request", send_factory, **STREAM_BOUNDS).write.mode("overwrite").parquet(statuses_dir)
             routed = route_failures(spark.read.parquet(statuses_dir))
@@ -256,7 +266,7 @@ def metrics_to_indexes(stream: DataFrame, out_path: str, checkpoint: str, send_f
              .write.mode("overwrite").parquet(_batch_dir(os.path.join(out_path, "requeue"), batch_id)))
             refused = routed.where(F.col("route") == "dead_letter").select(
                 F.col("id").alias("rec_offset"), F.col("status").alias("reason"),
-                F.lit(None).cast("string").alias("rec_value"))
+                F.col("payload").alias("rec_value"))
             undecoded = decoded.where(~F.col("ok")).select(
                 F.col("rec_offset").cast("string").alias("rec_offset"), F.lit("undecodable").alias("reason"),
                 "rec_value")

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 from riverbed.sources.topics import KEYED_TOPIC_SCHEMA, UNKEYED_TOPIC_SCHEMA
@@ -18,15 +16,16 @@ def parquet_stream(spark: SparkSession, path: str, schema: str,
                    max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the parquet files of a folder, oldest first, with an explicit schema.
 
-    A table stored as a single local file is streamed from its folder with a
+    A table stored as a single file is streamed from its folder with a
     file-name filter, since a stream source must be a folder.
     """
+    folder, _, name = path.rstrip("/").rpartition("/")
     reader = spark.readStream.schema(schema).option("latestFirst", "false")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if os.path.isfile(path):
-        reader = reader.option("pathGlobFilter", os.path.basename(path))
-        path = os.path.dirname(path)
+    if name.endswith(".parquet") and all(
+            file.endswith("/" + name) for file in spark.read.schema(schema).parquet(path).inputFiles()):
+        reader, path = reader.option("pathGlobFilter", name), folder
     return reader.parquet(path)
 
 

@@ -64,7 +64,3 @@ def decode_metric(text):
     if ts is not None and not is_int(ts):
         return None
     return obj
-
-
-def without_nulls(obj: dict) -> dict:
-    return {k: v for k, v in obj.items() if v is not None}

@@ -68,3 +68,21 @@ def assert_same(df, data_dir: str, sql: str) -> None:
         missing = [r for r in want if r not in set(got)][:5]
         raise AssertionError(f"{len(got)} rows vs {len(want)} expected\n"
                              f"unexpected: {extra}\nmissing: {missing}")
+
+
+class BoundedIndexReceiver:
+    """A bulk endpoint made up for the tests: it takes ``capacity`` documents per call,
+    refuses the rest as 'overload' and empty ones as 'parse_error'."""
+
+    def __init__(self, capacity: int):
+        self.capacity = capacity
+
+    def __call__(self, payloads: list[str]) -> list[str]:
+        statuses, room = [], self.capacity
+        for payload in payloads:
+            if payload in ("", "{}"):
+                statuses.append("parse_error")
+            else:
+                statuses.append("ok" if room > 0 else "overload")
+                room -= 1
+        return statuses

@@ -117,7 +117,7 @@ def test_metric_decode_quarantine(spark, odd_dir):
 
 
 def _metric_view(obj):
-    return brute.without_nulls({k: obj.get(k) for k in ("name", "timestamp", "fields", "tags")})
+    return _strip({k: obj.get(k) for k in ("name", "timestamp", "fields", "tags")}, False)
 
 
 def test_metrics_to_name_indexes(spark, odd_dir):
@@ -143,7 +143,7 @@ def test_metrics_replay_from_time(spark, odd_dir):
         if shard in first and off >= first[shard] and obj is not None:
             want[off] = (shard, t.replace(tzinfo=None), _metric_view(obj))
     got = {r.rec_offset: (r.shard, r.rec_time, json.loads(r.value))
-           for r in metrics.metrics_replay_from_time(spark, odd_dir).collect()}
+           for r in metrics.metrics_replay_from_time(spark, odd_dir, start).collect()}
     assert got == want
 
 

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from riverbed.operators import delivery
-from riverbed.operators.lookup import LookupTimeout, async_lookup
-from riverbed.operators.ordered import global_rank, max_before, running_count_by_key
+from riverbed.operators.lookup import Callers, LookupTimeout, async_lookup, call_all
+from riverbed.operators.ordered import global_rank, max_before, running_count_by_key, with_ranges
 from riverbed.plans.lookups import member_key
 from riverbed.sinks.files import write_bucketed_text, write_gzip_text
 from riverbed.sinks.tables import upsert
@@ -131,7 +131,7 @@ def test_retries_used_up_and_oversized_row():
 def test_delivery_statuses_and_routing(spark):
     df = spark.createDataFrame([(i, "{}" if i % 10 == 0 else f'{{"n": {i}}}') for i in range(100)],
                                "id long, doc string")
-    from riverbed.plans.delivery import BoundedIndexReceiver
+    from tests.support import BoundedIndexReceiver
     statuses = delivery.deliver(df, "id", "doc", lambda: BoundedIndexReceiver(capacity=5), max_rows=8,
                                 max_retries=1, base_delay_s=0.0, backoff="constant")
     got = {int(r.id): r.status for r in statuses.collect()}
@@ -143,9 +143,11 @@ def test_delivery_statuses_and_routing(spark):
 
 
 def test_hard_failure_fails_the_job(spark):
-    statuses = spark.createDataFrame([("1", 0, 1, "ok"), ("2", 0, 1, "mapping conflict")], delivery.STATUS_SCHEMA)
+    statuses = spark.createDataFrame([("1", 0, 1, "ok", None), ("2", 0, 1, "mapping conflict", "{}")], delivery.STATUS_SCHEMA)
     with pytest.raises(Exception, match="receiver failed row 2"):
         delivery.route_failures(statuses).collect()
+    with pytest.raises(Exception, match="receiver failed row 2"):
+        delivery.route_failures(statuses).count()
 
 
 def test_gzip_text_round_trip(spark, scratch):
@@ -185,3 +187,32 @@ def test_ordered_enrichment_leaves_in_input_order(spark, odd_dir):
     positions = [r.position for r in rows]
     assert rows and all(a <= b for a, b in zip(positions, positions[1:]))
     assert [r.event_id for r in rows] == sorted(r.event_id for r in rows)
+
+
+@pytest.mark.parametrize("ordered", [True, False])
+def test_one_hung_call_fails_at_its_own_deadline(ordered):
+    def lookup(key):
+        time.sleep(30 if key == 5 else 0.01)
+        return key
+
+    callers = Callers(lookup, 8)
+    began = time.monotonic()
+    with pytest.raises(LookupTimeout, match="row 5"):
+        call_all(list(range(100_000)), callers, 0.5, ordered)
+    assert time.monotonic() - began < 2
+    callers.stop()
+
+
+def test_an_outlier_leaves_ranges_balanced(spark):
+    df = spark.range(1000).union(spark.createDataFrame([(10 ** 15,)], "id long"))
+    sizes = [r["count"] for r in with_ranges(df, "id", 8).groupBy("_range").count().collect()]
+    assert len(sizes) == 8 and max(sizes) < 200
+
+
+def test_ranked_rows_need_one_full_shuffle(spark):
+    ranked = global_rank(spark.range(1000).select(F.col("id")), "id", num_ranges=8)
+    assert [r.id for r in ranked.collect()] == list(range(1000))
+    plan = ranked._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1]
+    assert plan.count("rangepartitioning") == 1
+    # The other exchange carries one row per range.
+    assert plan.count("hashpartitioning") == 1

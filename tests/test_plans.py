@@ -5,8 +5,7 @@ import pytest
 from riverbed.catalog import batch_jobs
 
 PYTHON_NODES = ("MapInPandas", "MapInArrow", "ArrowEvalPython", "BatchEvalPython", "FlatMapGroupsInPandas")
-CALLS_USER_CODE = {"member_key_enrich_ordered", "member_key_enrich_unordered", "async_key_lookup_count",
-                   "bulk_delivery_batches", "bulk_failure_routing"}
+CALLS_USER_CODE = {"member_key_enrich_ordered", "member_key_enrich_unordered", "async_key_lookup_count"}
 
 
 def physical_plan(df) -> str:

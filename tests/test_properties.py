@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from riverbed.functions.hashing import java_string_hash, key_partition
-from riverbed.functions.json import json_variant, variant_text_map
+from riverbed.functions.json import json_value, variant_text_map
 from riverbed.sources.delimited import parse_feed_lines
 from tests import brute
 
@@ -56,16 +56,17 @@ def test_feed_line_rules(spark, lines):
 
 json_scalar = st.one_of(st.none(), st.booleans(), st.integers(-10**12, 10**12), st.text(max_size=8),
                         st.decimals(min_value=-10**6, max_value=10**6, places=3, allow_nan=False).map(float))
-json_value = st.recursive(json_scalar, lambda inner: st.one_of(st.lists(inner, max_size=3),
+any_json = st.recursive(json_scalar, lambda inner: st.one_of(st.lists(inner, max_size=3),
                                                                st.dictionaries(st.text(max_size=4), inner, max_size=3)),
                           max_leaves=6)
 
 
 @FEW
-@given(st.lists(st.dictionaries(st.text(min_size=1, max_size=6), json_value, max_size=5), min_size=1, max_size=60))
+@given(st.lists(st.dictionaries(st.text(min_size=1, max_size=6), any_json, max_size=5), min_size=1, max_size=60))
 def test_value_text_rendering(spark, objects):
     df = spark.createDataFrame([(i, json.dumps(o)) for i, o in enumerate(objects)], "i int, v string")
-    got = {r.i: dict(r.m) for r in df.select("i", variant_text_map(json_variant(F.col("v"))).alias("m")).collect()}
+    parsed = F.try_variant_get(json_value(F.col("v")), "$[0]", "variant")
+    got = {r.i: dict(r.m) for r in df.select("i", variant_text_map(parsed).alias("m")).collect()}
     for i, obj in enumerate(objects):
         want = {}
         for k, v in obj.items():

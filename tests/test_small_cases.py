@@ -6,7 +6,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from riverbed.operators.search import bm25_scores
+from riverbed.operators.search import bm25_scores, with_scores
 from riverbed.plans import feeds, shop, staff
 from riverbed.sources.delimited import (items_rows, orders_rows, parse_feed_lines, rejected_rows,
                                         users_rows)
@@ -151,10 +151,10 @@ def requests(spark, employees):
 
 def test_employee_search_page(spark):
     docs = staff.index_state(requests(spark, EMPLOYEES))
-    scores = bm25_scores(docs, "doc_id", "position", "harbour")
-    page = [(r.rank, r.doc_id, round(r.score, 6)) for r in staff.search_page(docs, scores, 20, 40, 0, 10).collect()]
+    scored = with_scores(docs, "position", "harbour")
+    page = [(r.rank, r.doc_id, round(r.score, 6)) for r in staff.search_page(scored, 20, 40, 0, 10).collect()]
     assert page == [(1, "1", 0.559816), (2, "2", 0.559816), (3, "3", 0.469198)]
-    assert staff.search_page(docs, scores, 20, 40, 10, 10).count() == 0
+    assert staff.search_page(scored, 20, 40, 10, 10).count() == 0
     assert bm25_scores(docs, "doc_id", "position", "nothing here").count() == 0
 
 

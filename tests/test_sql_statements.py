@@ -56,7 +56,10 @@ CASES = [
     (metrics.metric_window_record_time, metrics.RECORD_WINDOWS_SQL),
     (metrics.late_metric_points, metrics.LATE_POINTS_SQL),
     (metrics.metric_topic_ingest, metrics.INGEST_SQL),
-    (metrics.late_row_drop, metrics.MICRO_BATCH_DROPS_SQL),
+    (shop.item_daily_revenue, shop.ITEM_DAILY_REVENUE_SQL),
+    (logins.member_login_retention, logins.LOGIN_RETENTION_SQL),
+    (metrics.metric_daily_rollup, metrics.DAILY_ROLLUP_SQL),
+    (metrics.metric_host_silences, metrics.HOST_SILENCES_SQL),
     (messages.indexed_message_publish, messages.WATCHED_MESSAGES_SQL),
     (messages.message_time_buckets, messages.TIME_BUCKETS_SQL),
     (messages.message_payload_maps, messages.PAYLOAD_MAPS_SQL),

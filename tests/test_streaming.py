@@ -1,16 +1,18 @@
 """Streaming jobs over files: equal to the batch jobs, also after a stop and restart."""
 
+import glob
 import os
+import time
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from riverbed.plans import lookups, metrics, shop
-from riverbed.streaming import jobs
+from riverbed.streaming import jobs, results
 from riverbed.streaming.sources import (EVENTS_SCHEMA, VERSE_SCHEMA, keyed_topic_stream,
                                         metric_topic_stream, parquet_stream)
-from tests.support import spark_rows
+from tests.support import assert_same, spark_rows
 
 
 def split_table(data_dir, name, order_col, parts, out_dir):
@@ -141,7 +143,7 @@ def test_metric_windows_stream(spark, small_dir, scratch):
 
 
 def test_metrics_to_indexes_stream(spark, small_dir, scratch):
-    from riverbed.plans.delivery import BoundedIndexReceiver
+    from tests.support import BoundedIndexReceiver
     src = os.path.join(scratch, "src")
     land(split_table(small_dir, "metric_points", "rec_offset", 2, src), 2)
     out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
@@ -220,7 +222,7 @@ def test_replay_stream_equals_batch(spark, small_dir, scratch):
                         source_path=src).awaitTermination()
     got = {r.rec_offset: (r.shard, r.rec_time, json.loads(r.value)) for r in spark.read.parquet(out).collect()}
     want = {r.rec_offset: (r.shard, r.rec_time, json.loads(r.value))
-            for r in metrics.metrics_replay_from_time(spark, small_dir).collect()}
+            for r in metrics.metrics_replay_from_time(spark, small_dir, "2026-03-16 00:00:00").collect()}
     assert got == want
     with pytest.raises(ValueError):
         jobs.replay_metrics(metric_topic_stream(spark, src), history, 0, src, ckpt, source_path=src)
@@ -264,3 +266,77 @@ def test_streams_on_odd_tables(spark, odd_dir, scratch):
     got = spark.read.parquet(cells).select("row_key", "family", "qualifier", "value")
     want = metrics.metrics_to_wide_cells(spark, odd_dir).select("row_key", "family", "qualifier", "value")
     assert spark_rows(got) == spark_rows(want)
+
+
+def test_spend_reads_one_snapshot_per_batch(spark, small_dir, scratch):
+    dirs = {n: os.path.join(scratch, n) for n in ("users", "items", "orders")}
+    land(split_table(small_dir, "goods_log", "rec_offset", 1, dirs["items"]), 1)
+    users = split_table(small_dir, "shopper_log", "rec_offset", 4, dirs["users"])
+    orders = split_table(small_dir, "purchase_log", "rec_offset", 4, dirs["orders"])
+    state, ckpt = os.path.join(scratch, "state"), os.path.join(scratch, "ckpt")
+    land(orders, 1)
+    land(users, 1)
+    for arrived in range(1, 5):
+        # Profiles change after orders have been counted; a restart follows every batch.
+        land(users, arrived)
+        land(orders, arrived)
+        jobs.local_spend_changelog(spark, *(keyed_topic_stream(spark, dirs[n]) for n in ("users", "items", "orders")),
+                                   state, ckpt).awaitTermination()
+        # Snapshots that no later batch may read are made unreadable.
+        for old in range(arrived - 1):
+            for file in glob.glob(os.path.join(state, "snapshots", f"batch={old}", "*", "*.parquet")):
+                open(file, "wb").close()
+    assert spark_rows(jobs.spend_totals(spark, state)) == spark_rows(shop.local_spend_by_gender(spark, small_dir))
+
+
+def test_refused_documents_arrive_with_a_later_batch(spark, scratch):
+    src, sent = os.path.join(scratch, "src"), os.path.join(scratch, "sent")
+    out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
+    os.makedirs(sent)
+
+    def sender():
+        def send(payloads):
+            # Made up for the test: the receiver is full until the file "room" exists.
+            if not os.path.exists(os.path.join(sent, "room")):
+                return ["overload"] * len(payloads)
+            with open(os.path.join(sent, f"{os.getpid()}-{time.time_ns()}"), "w") as file:
+                file.write("\n".join(payloads))
+            return ["ok"] * len(payloads)
+        return send
+
+    for offset in (1, 2):
+        (spark.createDataFrame([(offset, 0, f'{{"name":"cpu{offset}"}}', None)],
+                               "rec_offset long, shard int, rec_value string, rec_time timestamp")
+         .write.mode("append").parquet(src))
+        if offset == 2:
+            open(os.path.join(sent, "room"), "w").close()
+        jobs.metrics_to_indexes(metric_topic_stream(spark, src), out, ckpt, sender).awaitTermination()
+    text = "".join(open(f).read() for f in glob.glob(os.path.join(sent, "*-*")))
+    assert "cpu1" in text and "cpu2" in text
+
+
+def test_text_files_stream_across_a_restart(spark, scratch):
+    from riverbed.streaming.sources import text_lines_stream
+    src, out, ckpt = (os.path.join(scratch, n) for n in ("text", "out", "ckpt"))
+    os.makedirs(src)
+    for name, text in (("a", "one two\n\n"), ("b", "two longword\n")):
+        with open(os.path.join(src, name), "w") as file:
+            file.write(text)
+        jobs.short_words_with_side_output(text_lines_stream(spark, src), out, ckpt).awaitTermination()
+    totals = jobs.short_word_totals(spark, out).groupBy("word").agg(F.sum("count")).collect()
+    assert {tuple(r) for r in totals} == {("one", 1), ("two", 2)}
+    assert [r.value for r in spark.read.parquet(os.path.join(out, "side")).collect()] == ["rejected:longword"]
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_streamed_results_equal_batch(spark, small_dir, folder):
+    from riverbed.plans import words
+    data = os.path.join(os.path.dirname(small_dir), folder)
+    spend = shop.local_spend_by_gender(spark, data).select("gender", F.col("amount").cast("string"))
+    assert spark_rows(results.local_spend_changelog(spark, data)) == spark_rows(spend)
+    assert spark_rows(results.shopper_snapshot_stream(spark, data)) == spark_rows(shop.shopper_changelog_snapshot(spark, data))
+    assert_same(results.word_count_stream_closed_windows(spark, data), data, results.CLOSED_WINDOWS_SQL)
+    both = results.short_word_side_output_stream(spark, data)
+    counts = both.where("route = 'count'").select("window_start", "window_end", F.col("value").alias("word"), "count")
+    assert spark_rows(counts) == spark_rows(words.short_word_window_count(spark, data))
+    assert spark_rows(both.where("route = 'rejected'").select("value")) == spark_rows(words.long_word_side_output(spark, data))
