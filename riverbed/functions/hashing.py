@@ -33,9 +33,3 @@ def key_partition(key: Column, num_partitions: int = 4) -> Column:
     """Partition of a text key; a null key goes to partition 0."""
     h = java_string_hash_unsigned(key)
     return F.coalesce(F.pmod(h, F.lit(_TWO_31)) % num_partitions, F.lit(0)).cast("int")
-
-
-def long_key_partition(key: Column, num_partitions: int = 4) -> Column:
-    """Partition of an integer key: its low 32 bits act as the hash."""
-    low = F.pmod(key.cast("bigint"), F.lit(_TWO_32))
-    return F.coalesce(F.pmod(low, F.lit(_TWO_31)) % num_partitions, F.lit(0)).cast("int")

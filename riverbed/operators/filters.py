@@ -5,13 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from riverbed.functions.text import not_blank
-
-
-def keep_not_blank(col: Column) -> Column:
-    """Drops null, empty and white-space-only text (tabs included)."""
-    return not_blank(col)
-
 
 def event_in_range(time_col: str, kind_col: str, kind: str, start, end,
                    id_col: str | None = None, sentinel: int | None = -1) -> Column:

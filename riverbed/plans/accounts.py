@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riverbed.operators.filters import non_empty_map
 from riverbed.plans.shop import shoppers
 from riverbed.session import use_utc
 from riverbed.sinks.wide import column_cells
@@ -54,7 +55,7 @@ def account_typed_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 def row_messages(cells: DataFrame, family: str = FAMILY) -> DataFrame:
     """One JSON message per row: qualifier -> latest value as a JSON string."""
     maps = family_maps(cells, family)
-    return maps.where(F.size("cells") > 0).select("row_key", F.to_json("cells").alias("value"))
+    return maps.where(non_empty_map(F.col("cells"))).select("row_key", F.to_json("cells").alias("value"))
 
 
 def wide_cells_to_messages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,9 +1,8 @@
 """The write side of the jobs: topics, quarantines, text exports, index folders
 and upserted tables.
 
-Where a job has a main output and a quarantine (or side output), both leave in
-one pass: rows carry a ``route`` column and the write is partitioned by it, so
-the input is read and parsed once.
+Where a job has a main output and a quarantine (or side output), one write holds
+both: rows carry a ``route`` column and the write is partitioned by it.
 """
 
 from __future__ import annotations
@@ -48,11 +47,12 @@ def export_word_counts_gzip(spark: SparkSession, data_dir: str, out_dir: str) ->
 
 def export_word_counts_hourly(spark: SparkSession, data_dir: str, out_dir: str) -> None:
     """'word<TAB>count' lines under one folder per hour, files rolled at about 4 MiB."""
-    write_bucketed_text(words.word_count_hourly_folders(spark, data_dir), out_dir)
+    write_bucketed_text(words.word_count_hourly_folders(spark, data_dir), out_dir, line_bytes=10)
 
 
 def export_word_routes(spark: SparkSession, data_dir: str, out_dir: str, seconds: int = 5) -> None:
-    """Short-word window counts and the long-word side output from one tokenising pass."""
+    """Short-word window counts and the long-word side output in one write; each reads the lines.
+    The streaming form, ``short_words_with_side_output``, splits them once."""
     use_utc(spark)
     toks = words.routed(words.tokens(read_table(spark, data_dir, "verse_lines")))
     short = (words.window_counts(toks.where(F.col("route") == "main"), seconds)
@@ -70,7 +70,7 @@ def export_message_buckets(spark: SparkSession, data_dir: str, out_dir: str) ->
     lines = messages.timed_lines(read_table(spark, data_dir, "channel_messages"))
     routed = lines.select(F.coalesce("bucket", F.lit("quarantine")).alias("bucket"),
                           F.col("payload").alias("line"))
-    write_bucketed_text(routed, out_dir)
+    write_bucketed_text(routed, out_dir, line_bytes=200)
 
 
 def write_metric_indexes(spark: SparkSession, data_dir: str, out_dir: str) -> None:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 ROLL_BYTES = 4 * 1024 * 1024
 
@@ -13,30 +12,17 @@ def write_gzip_text(lines: DataFrame, path: str, column: str = "line", mode: str
     lines.select(column).write.mode(mode).option("compression", "gzip").text(path)
 
 
-SIZE_SAMPLE_ROWS = 10_000
-
-
-def rows_per_file(lines: DataFrame, column: str = "line", roll_bytes: int = ROLL_BYTES) -> int:
-    """Rows per file so that files roll at about ``roll_bytes``, from the mean size of
-    a bounded sample of lines (the first rows found), not a pass over all of them."""
-    mean = lines.select(column).limit(SIZE_SAMPLE_ROWS).agg(F.avg(F.octet_length(column) + 1)).first()[0]
-    if not mean:
-        return 0
-    return max(int(roll_bytes // mean), 1)
-
-
 def write_bucketed_text(lines: DataFrame, path: str, bucket: str = "bucket", column: str = "line",
-                        roll_bytes: int = ROLL_BYTES, mode: str = "errorifexists") -> None:
+                        roll_bytes: int = ROLL_BYTES, line_bytes: int = 100, mode: str = "errorifexists") -> None:
     """Write lines as text under ``path/bucket=<value>/``, rolling files at about ``roll_bytes``.
 
     Spark rolls files by row count, so the byte target becomes a row count from
-    the mean line size. There is no shuffle: each task sorts its own rows by
-    bucket and writes one run of files per bucket it holds. A bucket with a
-    large share of the rows is therefore written by every task that holds part
-    of it, never by one task; time-ordered input keeps the file count near one
-    per task and bucket boundary.
+    ``line_bytes``, the mean size of a line, which the caller knows best. There
+    is no shuffle: each task sorts its own rows by bucket and writes one run of
+    files per bucket it holds. A bucket with a large share of the rows is
+    therefore written by every task that holds part of it, never by one task;
+    time-ordered input keeps the file count near one per task and bucket boundary.
     """
-    per_file = rows_per_file(lines, column, roll_bytes)
     (lines.select(bucket, column).sortWithinPartitions(bucket)
-     .write.mode(mode).option("maxRecordsPerFile", per_file)
+     .write.mode(mode).option("maxRecordsPerFile", max(1, roll_bytes // line_bytes))
      .partitionBy(bucket).text(path))

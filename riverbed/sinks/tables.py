@@ -19,11 +19,3 @@ def upsert(old: DataFrame, new: DataFrame, keys: list[str]) -> DataFrame:
     """
     survivors = old.join(new.select(*keys), keys, "left_anti")
     return new.unionByName(survivors)
-
-
-def write_table(df: DataFrame, path: str, mode: str = "errorifexists",
-                partition_by: list[str] | None = None) -> None:
-    writer = df.write.mode(mode)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)

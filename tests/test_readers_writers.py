@@ -8,6 +8,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from riverbed.functions.text import not_blank
 from riverbed.operators import filters
 from riverbed.sinks.topics import keyed_records, write_topic_folder
 from riverbed.sources.text import read_text_lines
@@ -45,7 +46,7 @@ def test_named_predicates(spark):
     got = df.select(
         filters.null_safe_equal(F.col("a"), F.col("b")).alias("eq"),
         filters.within(F.col("age"), 20, 40).alias("in_range"),
-        filters.keep_not_blank(F.col("s")).alias("not_blank"),
+        not_blank(F.col("s")).alias("not_blank"),
         filters.non_empty_map(F.col("m")).alias("has_cells"),
         filters.event_in_range("t", "kind", "login", "2026-03-01", "2026-04-01", "id").alias("login")).collect()
     assert [tuple(r) for r in got] == [(True, True, True, True, True), (True, False, False, False, False),
