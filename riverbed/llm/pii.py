@@ -39,7 +39,8 @@ SYLLABLES = {
     "cyrillic": ("ба бе да до ве га ко ла ле ма ми на не но па ра ре ри ро са се си со та те ти то ва ви", "н р с л", "на ра ла са"),
     "greek": ("βα βε δα δο γα κο λα λε μα μι να νε νο πα ρα ρε ρι ρο σα σε σι σο τα τε τι το φα φι", "νος ρης λας ς", "να ρα λα σα"),
 }
-MOST_ROUNDS = 40
+# From this attempt on surrogates get longer, since those of an entity's own length are nearly used up.
+SAME_LENGTH = 8
 
 
 def kind_of(mention: Column) -> Column:
@@ -65,10 +66,11 @@ def canonical(kind: Column, mention: Column) -> Column:
             .when(kind.isin("access", "secret"), mention).otherwise(F.lower(mention)))
 
 
-def number(digest: Column, place: Column | int, below: int) -> Column:
+def number(digest: Column, place: Column | int, below: Column | int) -> Column:
     """A number below `below` (up to 4096) from a place in a text of hexadecimal digits."""
     start = F.pmod(F.lit(place) * 3 if isinstance(place, int) else place * 3, F.lit(120)) + 1
-    return F.pmod(F.conv(F.substring(digest, start, F.lit(5)), 16, 10).cast("int"), F.lit(below))
+    return F.pmod(F.conv(F.substring(digest, start, F.lit(5)), 16, 10).cast("int"),
+                  F.lit(below) if isinstance(below, int) else below)
 
 
 def respelled(text: Column, digest: Column) -> Column:
@@ -94,15 +96,18 @@ def with_check_digit(digits: Column) -> Column:
     return F.concat(body, F.pmod(10 - total % 10, F.lit(10)).cast("string"))
 
 
-def invented_name(name: Column, woman: Column, digest: Column) -> Column:
-    """As many words as `name` has, in its script; the first one ends like a woman's or a man's name."""
+def invented_name(name: Column, woman: Column, digest: Column, attempt: Column) -> Column:
+    """As many words as `name` has, in its script, each ending like a woman's or a man's name.
+
+    Each attempt adds a syllable, so that there are always enough names.
+    """
     def word(place: Column, script: str) -> Column:
         syllables, men, women = (F.array(*map(F.lit, part.split())) for part in SYLLABLES[script])
-        def pick(items: Column, count: int, at: int) -> Column:
-            return F.element_at(items, number(digest, place * 6 + at, count) + 1)
-        many, ends = len(SYLLABLES[script][0].split()), 4
-        return F.initcap(F.concat(pick(syllables, many, 0), pick(syllables, many, 1), pick(syllables, many, 2),
-                                  F.when(woman, pick(women, ends, 3)).otherwise(pick(men, ends, 3))))
+        def pick(items: Column, count: Column | int, at: Column | int) -> Column:
+            return F.element_at(items, number(digest, place * 20 + at, count) + 1)
+        many = len(SYLLABLES[script][0].split())
+        start = F.array_join(F.transform(F.sequence(F.lit(1), attempt + 3), lambda at: pick(syllables, many, at)), "")
+        return F.initcap(F.concat(start, F.when(woman, pick(women, F.size(women), 0)).otherwise(pick(men, F.size(men), 0))))
 
     def words(script: str) -> Column:
         return F.array_join(F.transform(F.split(name, " "), lambda _, place: word(place, script)), " ")
@@ -112,52 +117,58 @@ def invented_name(name: Column, woman: Column, digest: Column) -> Column:
 
 
 def surrogate(kind: Column, entity: Column, attempt: Column, key: str) -> Column:
-    """The surrogate of an entity in its canonical form."""
+    """The surrogate of an entity in its canonical form.
+
+    There are more surrogates than entities of any kind: e-mail addresses get a domain of their own,
+    names and passwords grow with each attempt, and all others after `SAME_LENGTH` attempts.
+    """
     seed = F.concat_ws("\u0001", F.lit(key), kind, entity, attempt.cast("string"))
     digest = F.concat(F.sha2(seed, 256), F.sha2(F.concat(seed, F.lit("+")), 256))
     octets = F.concat_ws(".", *[(number(digest, i, 254) + 1).cast("string") for i in range(4)])
-    changed = respelled(entity, digest)
+    groups = F.concat_ws(":", F.lit("2001:db8"), *[F.substring(digest, 1 + 4 * i, 4) for i in range(6)])
+    growth = F.when(kind == "secret", attempt).otherwise(F.greatest(attempt - SAME_LENGTH, F.lit(0)))
+    more = F.substring(F.translate(digest, "abcdef", "012345"), F.lit(65), growth)
+    changed = F.concat(respelled(entity, digest), more)
     return (F.when(kind == "email", F.concat(
-                respelled(F.substring_index(entity, "@", 1), digest), F.lit("@example."),
-                F.element_at(F.array(F.lit("com"), F.lit("net"), F.lit("org")), number(digest, 39, 3) + 1)))
-            .when(kind == "ip", octets)
+                respelled(F.substring_index(entity, "@", 1), digest), F.lit("@"), F.substring(digest, 113, 12),
+                F.lit(".example.com")))
+            .when(kind == "ip", F.when(attempt < SAME_LENGTH, octets).otherwise(groups))
             # The country or area code and the card's network stay.
             .when(kind == "phone", F.concat(F.substring(entity, 1, 1), F.substring(changed, 2, 99)))
             .when(kind == "card", with_check_digit(F.concat(F.substring(entity, 1, 1), F.substring(changed, 2, 99))))
             .when(kind == "iban", F.concat(F.substring(entity, 1, 2), F.substring(changed, 3, 99)))
             .when(kind == "access", F.concat(F.lit("AKIA"), F.substring(changed, 5, 99)))
-            .when(kind.isin("man", "woman"), invented_name(entity, kind == "woman", digest))
+            .when(kind.isin("man", "woman"), invented_name(entity, kind == "woman", digest, attempt))
             .otherwise(changed))
 
 
 def distinct_surrogates(entities: DataFrame, key: str) -> DataFrame:
     """(kind, entity, surrogate) with a surrogate of its own for each entity.
 
-    A surrogate that is taken, by an entity earlier in order or as a real entity, is drawn again.
+    A surrogate that is taken, by an entity earlier in order or as a real entity, is drawn again. The
+    choice grows with the attempts, so each entity gets one after a few.
     """
     done = None
     waiting = entities.select("kind", "entity", F.lit(0).alias("attempt"))
     real = entities.select("kind", F.col("entity").alias("surrogate"))
-    for _ in range(MOST_ROUNDS):
+    while done is None or not waiting.isEmpty():
         drawn = saved(waiting.withColumn("surrogate", surrogate(F.col("kind"), F.col("entity"), F.col("attempt"), key)))
         # Names are compared without case, like the entities.
         form = F.when(F.col("kind").isin("man", "woman"), F.lower("surrogate")).otherwise(F.col("surrogate"))
         compared = drawn.withColumn("form", form)
-        taken = real if done is None else real.union(done.select("kind", "surrogate"))
+        taken = real if done is None else real.union(done.select("kind", form.alias("surrogate")))
         free = (compared.join(taken.withColumnRenamed("surrogate", "form").distinct(), ["kind", "form"], "left_anti")
                 .groupBy("kind", "form").agg(F.min("entity").alias("entity")))
-        given = drawn.join(free.select("kind", "entity"), ["kind", "entity"], "left_semi")
-        waiting = (drawn.join(free.select("kind", "entity"), ["kind", "entity"], "left_anti")
-                   .select("kind", "entity", (F.col("attempt") + 1).alias("attempt")))
-        given = given.select("kind", "entity", "surrogate")
+        # Written, so that the plans of later attempts don't hold those of all earlier ones.
+        judged = saved(drawn.join(free.select("kind", "entity", F.lit(True).alias("given")), ["kind", "entity"], "left"))
+        given = judged.where("given").select("kind", "entity", "surrogate")
+        waiting = judged.where("given is null").select("kind", "entity", (F.col("attempt") + 1).alias("attempt"))
         done = given if done is None else done.union(given)
-        if waiting.isEmpty():
-            return saved(done)
-    raise ValueError(f"no distinct surrogates after {MOST_ROUNDS} rounds: too many entities of one kind")
+    return done
 
 
 def formatted(kind: Column, mention: Column, found: Column) -> Column:
-    """A surrogate in the format of a mention: its separators, or its letter case."""
+    """A surrogate in the format of a mention, with its separators; what is longer follows at the end."""
     start = F.struct(F.lit("").alias("text"), F.lit(1).alias("next"))
 
     def put(done: Column, char: Column) -> Column:
@@ -165,7 +176,8 @@ def formatted(kind: Column, mention: Column, found: Column) -> Column:
         return F.struct(F.concat(done["text"], F.when(own, F.substring(found, done["next"], F.lit(1))).otherwise(char)).alias("text"),
                         (done["next"] + own.cast("int")).alias("next"))
 
-    spaced = F.aggregate(F.split(mention, ""), start, put, lambda done: done["text"])
+    spaced = F.aggregate(F.split(mention, ""), start, put, lambda done: F.concat(
+        done["text"], F.substring(found, done["next"], F.length(found))))
     return F.when(kind.isin(*NUMBERS, "iban"), spaced).otherwise(found)
 
 

@@ -89,6 +89,22 @@ def test_surrogates_are_consistent_and_distinct(spark):
     assert len({r.text for r in got if r.doc_id == 900}) == 1
 
 
+def test_short_addresses_and_masked_passwords_all_get_surrogates(spark):
+    # All addresses and passwords are made up for the test.
+    rows = [(i, f"Write to a@m{i}.example") for i in range(60)] + [(60, "password: ********"), (61, "password: --------")]
+    got = pii.replace_pii(spark.createDataFrame(rows, "doc_id long, text string"), "key").collect()
+    assert len({r.text for r in got}) == 62 and all(r.n_replaced == 1 and r.text != rows[r.doc_id][1] for r in got)
+
+
+def test_names_and_numbers_grow_when_all_of_their_length_are_taken(spark):
+    # All names and numbers are made up for the test.
+    kinds = [("man", "ada"), ("phone", "12125551234"), ("card", "4111111111111111"), ("ip", "10.0.0.1"), ("social", "123456789")]
+    rows = spark.createDataFrame([(*k, a) for k in kinds for a in (0, 12)], "kind string, entity string, attempt int")
+    got = rows.withColumn("s", pii.surrogate(F.col("kind"), F.col("entity"), F.col("attempt"), "key")).collect()
+    sizes = {(r.kind, r.attempt): len(r.s) for r in got}
+    assert all(sizes[kind, 12] > sizes[kind, 0] for kind, _ in kinds)
+
+
 def test_main_text_of_marked_and_unmarked_pages(spark):
     marked = "<body><nav>Menu</nav><article><h1>A &amp; B</h1><p>One<br>two <b>x</b><p>Three</article><footer>F</footer>"
     rows = [(0, "http://a.example/1", marked), (1, None, None), (2, "http://a.example/2", "")]
