@@ -21,7 +21,9 @@ NAME = r"\p{Lu}\p{Ll}+(?: \p{Lu}\p{Ll}+)?"
 PATTERNS = {
     "email": r"[\p{L}\p{N}_%+-][\p{L}\p{N}._%+-]*+@(?:[\p{L}\p{N}-]++\.)+\p{L}{2,}",
     "ip": r"(?<!\.)(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\d|\.\d)",
-    "phone": r"(?:\+\d{1,3}[ .-]?\(?\d{2,4}\)?|\(\d{3}\)|\d{3}[.-](?=\d{3}[.-]))[ .-]?\d{3,4}[ .-]?\d{3,4}(?!\d)",
+    # After a country code ten digits as 3-3-4, or else 7 to 12 digits in any groups.
+    "phone": r"(?:\+\d{1,3}(?:[ .-]?\(?\d{3}\)?[ .-]?\d{3}[ .-]?\d{4}|(?:[ ./-]?\(?\d\)?){7,12})(?!\d)"
+             r"|(?:\(\d{3}\)|\d{3}[.-](?=\d{3}[.-]))[ .-]?\d{3,4}[ .-]?\d{3,4}(?!\d)|\d{3} \d{3} \d{4}(?!\d))",
     "card": r"[3-6]\d{3}(?:[ -]?\d{4}[ -]?\d{4}[ -]?\d{4}|[ -]?\d{6}[ -]?\d{5})(?!\d)",
     "social": r"\d{3}-\d{2}-\d{4}(?![\d-])",
     "iban": r"[A-Z]{2}\d{2}(?: ?[A-Z\d]{4}){3,7}(?: ?[A-Z\d]{1,3})?(?![\p{L}\d])",

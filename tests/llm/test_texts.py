@@ -2,6 +2,7 @@
 
 import os
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -105,6 +106,19 @@ def test_names_and_numbers_grow_when_all_of_their_length_are_taken(spark):
     assert all(sizes[kind, 12] > sizes[kind, 0] for kind, _ in kinds)
 
 
+def test_phone_numbers_in_common_formats_are_replaced_whole(spark):
+    # All numbers are made up for the test.
+    phones = ["212 555 1234", "212-555-1234", "(212) 555-1234", "+1 (212) 555-1234", "+33 1 23 45 67 89", "+49 (0)30 1234567",
+              "+49 30 123 456 78", "+442079460958", "+9 (999) 999-9999"]
+    rows = list(enumerate(f"Call {phone}, please" for phone in phones)) + [(99, "100 200 300 and 1 234 567 890")]
+    got = {r.doc_id: r for r in pii.replace_pii(spark.createDataFrame(rows, "doc_id long, text string"), "key").collect()}
+    for i, phone in enumerate(phones):
+        new = got[i].text.removeprefix("Call ").removesuffix(", please")
+        assert got[i].n_replaced == 1 and new != phone and re.sub(r"\d", "9", new) == re.sub(r"\d", "9", phone)
+        assert sum(a != b for a, b in zip(phone[-7:], new[-7:])) > 2
+    assert got[99].text == rows[-1][1]
+
+
 def test_main_text_of_marked_and_unmarked_pages(spark):
     marked = "<body><nav>Menu</nav><article><h1>A &amp; B</h1><p>One<br>two <b>x</b><p>Three</article><footer>F</footer>"
     rows = [(0, "http://a.example/1", marked), (1, None, None), (2, "http://a.example/2", "")]
