@@ -77,6 +77,13 @@ def test_toxic_terms_are_learnt_with_evidence(spark):
     assert toxicity.train(docs, labels.limit(0)).score("villain", 5) == (0.0, [])
 
 
+def test_toxic_words_of_few_examples_are_learnt(spark):
+    rows = [(i, f"plain words {'scoundrel' if i < 20 else ''}") for i in range(200)]
+    docs = spark.createDataFrame([(i, f"{text} {chr(97 + i % 26) * 3}{chr(97 + i // 26) * 9}") for i, text in rows], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i < 100)) for i in range(200)], "doc_id long, toxic int")
+    assert toxicity.train(docs, labels).score("a scoundrel", 15)[0] > 0.9
+
+
 def test_surrogates_are_consistent_and_distinct(spark):
     # All persons, addresses and numbers are invented.
     rows = [(i, f"Mail p{i}@mail.example, then P{i}@MAIL.example.") for i in range(300)]
