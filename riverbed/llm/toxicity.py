@@ -17,6 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riverbed.llm.ngram_join import jaccard_components
 from riverbed.llm.storage import sample_ids, saved
 
 WORD = re.compile(r"[^\W\d_]+")
@@ -121,44 +122,47 @@ def train(docs: DataFrame, labels: DataFrame, per_label: int = 3000, most_terms:
             rows.append((list(counts), list(counts.values())))
         return pd.DataFrame(rows, columns=["term", "times"])
 
-    examples = saved(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-                     .select("doc_id", "toxic", text_terms("text").alias("found"))
+    texts = saved(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"))
+    examples = saved(texts.select("doc_id", "toxic", text_terms("text").alias("found"))
                      .select("doc_id", "toxic", F.arrays_zip("found.term", "found.times")
                              .cast("array<struct<term:string,times:int>>").alias("terms")))
     rows = examples.select("doc_id", F.col("toxic").cast("int").alias("toxic")).toPandas()
     rows = rows.drop_duplicates("doc_id").sort_values("doc_id", ignore_index=True)
     sampled = rows["toxic"].value_counts().to_dict()
-    bad, all_ = sampled.get(1, 0), len(rows)
     share = totals.get(1, 0) / max(1, sum(totals.values()))
+    # Copies and near copies of a text count once, or the words of an often copied one would look telling.
+    copies = jaccard_components(texts).select("doc_id", "component_id").distinct()
+    once = saved(examples.join(copies, "doc_id").groupBy("toxic", "component_id")
+                 .agg(F.min_by("terms", "doc_id").alias("terms")))
+    different = {row["toxic"]: row["n"] for row in once.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
+    bad, all_ = different.get(1, 0), sum(different.values())
     # Chi-squared of term against label, from the four counts.
     n, b = F.col("n"), F.col("b")
     chi = (F.pow(b * F.lit(float(all_)) - n * F.lit(float(bad)), 2) * F.lit(float(all_))
            / (n * (F.lit(float(all_)) - n) * F.lit(float(max(1, bad * (all_ - bad))))))
     postings = examples.select("doc_id", "toxic", F.inline("terms"))
-    # Copies of a text count once, or the words of an often copied one would look telling. Near copies
-    # are told by their longest word.
-    longest = F.array_max(F.transform("terms", lambda t: F.struct(F.length(t["term"]), t["term"])))
-    once = (examples.groupBy("toxic", longest.alias("longest")).agg(F.min_by("terms", "doc_id").alias("terms"))
-            .select("toxic", F.inline("terms")))
-    terms = (once.groupBy("term").agg(F.count("*").alias("n"), F.sum("toxic").alias("b"))
+    terms = (once.select("toxic", F.inline("terms")).groupBy("term").agg(F.count("*").alias("n"), F.sum("toxic").alias("b"))
              .where((n >= least_examples) & (n < all_)).withColumn("chi", chi).where(F.col("chi") > 15)
              .orderBy(F.desc("chi"), "term").limit(most_terms))
     known = terms.select("term", "n").toPandas()
     chosen_terms = docs.sparkSession.createDataFrame([(term,) for term in known["term"]], "term string")
     found = (postings.join(F.broadcast(chosen_terms), "term")
              .select("doc_id", "term", "times").toPandas())
-    return _index(rows, known, found, totals, sampled, share)
+    return _index(rows, known, found, totals, sampled, share, all_)
 
 
 def _index(rows: pd.DataFrame, known: pd.DataFrame, found: pd.DataFrame, totals: dict, sampled: dict,
-           share: float) -> ToxicityModel:
-    """Build the block index from examples, known terms and the terms found in examples."""
+           share: float, different: int) -> ToxicityModel:
+    """Build the block index from examples, known terms and the terms found in examples.
+
+    `different` is the number of different texts, among which the known terms were counted.
+    """
     terms = {term: i for i, term in enumerate(known["term"])}
     place = {doc: i for i, doc in enumerate(rows["doc_id"])}
     each = {label: totals[label] / n for label, n in sampled.items()}
     toxic = rows["toxic"].to_numpy(float)
     votes = np.array([each[label] for label in rows["toxic"]], float)
-    idf = np.log((1 + len(rows)) / known["n"].to_numpy(float)) if len(known) else np.empty(0)
+    idf = np.log((1 + different) / known["n"].to_numpy(float)) if len(known) else np.empty(0)
     weights = np.zeros((len(terms), len(rows)))
     at = found["term"].map(terms).to_numpy(int)
     weights[at, found["doc_id"].map(place).to_numpy(int)] = (1 + np.log(found["times"].to_numpy(float))) * idf[at]

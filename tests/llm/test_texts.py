@@ -84,6 +84,17 @@ def test_toxic_words_of_few_examples_are_learnt(spark):
     assert toxicity.train(docs, labels).score("a scoundrel", 15)[0] > 0.9
 
 
+def test_copies_do_not_make_neutral_words_telling(spark):
+    # Half of the different texts of each label hold "harbour"; most of the other label's texts are copies of one.
+    def text(i):
+        words = ["".join(random.Random(i * 9 + j).choices("aeioulmn", k=12)) for j in range(9)]
+        return " ".join(["uncharacteristically", *words, "harbour" * (i % 2), "villain" * (i < 300)])
+    docs = spark.createDataFrame([(i, text(min(i, 360))) for i in range(600)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i < 300)) for i in range(600)], "doc_id long, toxic int")
+    terms = toxicity.train(docs, labels).terms
+    assert "villain" in terms and "harbour" not in terms
+
+
 def test_surrogates_are_consistent_and_distinct(spark):
     # All persons, addresses and numbers are invented.
     rows = [(i, f"Mail p{i}@mail.example, then P{i}@MAIL.example.") for i in range(300)]
