@@ -142,23 +142,28 @@ def style_tree(pages: DataFrame, url_col: str, html_col: str) -> DataFrame:
 
     `pages` counts the different pages of the host that have the path. `layout` and `content` are the
     entropies of the elements and of the text below it, from 0 (the same on every page) to 1 (different
-    on each). Copies of a page count once, so they don't make an article look repeated.
+    on each). Pages of a host with the same text count once, whatever else differs in their markup, so
+    versions of a page don't make its article look repeated.
     """
-    @F.pandas_udf("array<struct<path string, layout bigint, content bigint>>")
+    @F.pandas_udf("array<struct<page bigint, path string, layout bigint, content bigint>>")
     def branches(texts: pd.Series) -> pd.Series:
         def of_page(page):
             below: dict[str, tuple[list, list]] = {}
-            for block in read_blocks(page):
+            blocks = read_blocks(page)
+            same = stable_hash("\n".join(block.text for block in blocks))
+            for block in blocks:
                 for i, path in enumerate(block.paths):
                     layout, content = below.setdefault(path, ([], []))
                     layout.append(block.paths[-1])
                     content.append(block.text)
-            return [{"path": path, "layout": stable_hash("\n".join(layout)), "content": stable_hash("\n".join(content))}
+            return [{"page": same, "path": path, "layout": stable_hash("\n".join(layout)),
+                     "content": stable_hash("\n".join(content))}
                     for path, (layout, content) in below.items() if removable(path)]
         return texts.map(of_page)
 
-    nodes = saved(pages.select(host(F.col(url_col)).alias("host"), F.xxhash64(html_col).alias("page"),
-                               F.inline(branches(html_col))).distinct())
+    nodes = saved(pages.select(host(F.col(url_col)).alias("host"), F.inline(branches(html_col)))
+                  .groupBy("host", "page", "path").agg(F.min(F.struct("layout", "content")).alias("below"))
+                  .select("host", "page", "path", "below.*"))
 
     def entropy(column: str) -> DataFrame:
         return (nodes.groupBy("host", "path", column).agg(F.count("*").alias("n"))

@@ -146,6 +146,15 @@ def test_main_text_of_marked_and_unmarked_pages(spark):
     assert got == {0: "A & B\n\nOne two x\n\nThree", 1: "", 2: "", **{i: f"Own text {i}" for i in range(3, 12)}}
 
 
+def test_versions_of_a_page_keep_their_article(spark):
+    def page(i, text):
+        return f"<body data-token={i}><nav>Advert {i}</nav><div class=story><p>{text}</p></div></body>"
+    rows = [(i, "http://c.example/1", page(i, "The same article")) for i in range(8)] + [(8, "http://c.example/2", page(8, "Another one"))]
+    got = {r.page_id: r.main_text for r in html_text.main_text(
+        spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {**{i: "The same article" for i in range(8)}, 8: "Another one"}
+
+
 def test_archives_give_back_their_captures(spark):
     pages = ["<p>é</p>", None, "", "WARC/1.1\r\n\r\nContent-Length: 9\r\n", "<p>é</p>"]
     df = spark.createDataFrame([(i, f"http://x.example/{i}\n", p) for i, p in enumerate(pages)], "page_id long, url string, html string")
