@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riverbed.llm import (bpe, embedding_dedup, html_text, language, mixing, neighbours, ngram_join, pii,
-                          warc)
+from riverbed.llm import (bpe, embedding_dedup, html_text, language, mixing, neighbours, ngram_join, packing,
+                          pii, warc)
 from riverbed.llm import toxicity as toxic_texts
 from riverbed.llm.storage import new_folder, saved, ship_package
 
@@ -62,6 +62,13 @@ def document_tokens(spark: SparkSession, data_dir: str, ranks_path: str | None =
                     F.sha2("tokens.decoded", 256).alias("decoded_sha256")))
 
 
+def packed_documents(spark: SparkSession, data_dir: str, vocabulary_path: str | None = None) -> DataFrame:
+    """Where each piece of every document lies in training sequences of 4,096 tokens, with a checksum of its ids."""
+    path = vocabulary_path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return (packing.pack_documents(table(spark, data_dir, "documents"), path)
+            .select("doc_id", "start", "length", F.crc32("tokens").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"))
+
+
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of every document, learnt from four fifths of the labelled ones."""
     docs = table(spark, data_dir, "documents")
