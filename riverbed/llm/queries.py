@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riverbed.llm import (bpe, embedding_dedup, html_text, language, mixing, neighbours, ngram_join, packing,
+from riverbed.llm import (bpe, conversations, embedding_dedup, html_text, language, mixing, neighbours, ngram_join, packing,
                           pii, warc)
 from riverbed.llm import toxicity as toxic_texts
 from riverbed.llm.storage import new_folder, saved, ship_package
@@ -97,6 +97,14 @@ def shingle_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return ngram_join.jaccard_components(table(spark, data_dir, "documents"), width=3, threshold=0.9)
 
 
+def repaired_conversations(turns: DataFrame) -> DataFrame:
+    """Faults and cheapest edits of every conversation, with a digest of its repaired text."""
+    plans, repaired = conversations.repair(turns)
+    digests = conversations.text_digests(repaired).withColumnRenamed("conv_id", "_conv_id")
+    return (plans.join(digests, F.col("conv_id").eqNullSafe(F.col("_conv_id")), "left")
+            .select(*plans.columns, F.coalesce("sha256", F.sha2(F.lit(""), 256)).alias("repaired_sha256")))
+
+
 def documents_without_pii(spark: SparkSession, data_dir: str, key: str = "riverbed") -> DataFrame:
     """All documents with personal data replaced by surrogates. Give a secret key for real use."""
     return pii.replace_pii(table(spark, data_dir, "documents"), key)
