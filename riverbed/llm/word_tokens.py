@@ -26,7 +26,7 @@ class WordTokens(dict):
     the whole tokenizer. Beyond `most_words` words the memory starts afresh.
     """
 
-    def __init__(self, vocabulary: str, most_words: int = 400_000):
+    def __init__(self, vocabulary: str, most_words: int = 1_000_000):
         from tokenizers import Tokenizer
 
         super().__init__()
@@ -39,16 +39,18 @@ class WordTokens(dict):
         self.plain = regex.compile(f"[{PLAIN}--[{special}]]+" if special else f"[{PLAIN}]+", regex.V1).fullmatch
 
     def __missing__(self, word: str) -> bytes:
-        if self.plain(word):
-            pieces = self.pieces(word.lower())
-            if not word.isascii():
-                pieces = [piece.encode().decode("latin-1").translate(BYTE_LETTERS) for piece in pieces]
-            ids = [token.id for piece in pieces for token in self.merged(piece)]
-        else:
+        if not self.plain(word):
             ids = self.tokenizer.encode(word, add_special_tokens=False).ids
+            found = struct.pack(f"<{len(ids)}I", *ids)
+        elif (pieces := self.pieces(word.lower())) == [word]:
+            letters = word if word.isascii() else word.encode().decode("latin-1").translate(BYTE_LETTERS)
+            ids = [token.id for token in self.merged(letters)]
+            found = struct.pack(f"<{len(ids)}I", *ids)
+        else:  # capitals, or signs next to letters
+            found = b"".join([self[piece] for piece in pieces])
         if len(self) >= self.most_words:
             self.clear()
-        self[word] = found = struct.pack(f"<{len(ids)}I", *ids)
+        self[word] = found
         return found
 
     def encode(self, text: str) -> bytes:
