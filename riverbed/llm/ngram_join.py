@@ -22,6 +22,7 @@ from riverbed.llm.storage import broadcast_if_small, saved
 
 MOST_KEYS = 32
 BITMAP_WORDS = 16
+SLICE_BYTES = 1 << 18
 ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -36,7 +37,7 @@ def byte_values() -> np.ndarray:
     return np.random.default_rng(11).integers(0, 2 ** 64, 256, np.uint64)
 
 
-@lru_cache(maxsize=4)
+@lru_cache(maxsize=8)
 def powers(length: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of an odd number modulo 2^64 and of its inverse."""
     ratio = np.full(length, ODD)
@@ -48,7 +49,19 @@ def powers(length: int) -> tuple[np.ndarray, np.ndarray]:
 def word_hashes(text: str | None) -> np.ndarray:
     """A 64-bit hash of each word between ASCII white space, A-Z in lower case."""
     raw = np.frombuffer((text or "").encode("utf-8", "replace").lower(), np.uint8)
-    inside = np.concatenate([[False], (raw != 32) & ((raw < 9) | (raw > 13)), [False]])
+    inside = (raw != 32) & ((raw < 9) | (raw > 13))
+    if len(raw) <= SLICE_BYTES:
+        return slice_hashes(raw, inside)
+    # A long text goes slice by slice, each cut at a space, so memory doesn't grow with it.
+    spaces = np.flatnonzero(~inside)
+    after = np.searchsorted(spaces, np.arange(SLICE_BYTES, len(raw), SLICE_BYTES))
+    cuts = np.unique(spaces[after[after < len(spaces)]])
+    return np.concatenate([slice_hashes(*part) for part in zip(np.split(raw, cuts), np.split(inside, cuts))])
+
+
+def slice_hashes(raw: np.ndarray, inside: np.ndarray) -> np.ndarray:
+    """Hashes of the words in some bytes; `inside` tells which bytes belong to a word."""
+    inside = np.concatenate([[False], inside, [False]])
     edges = np.flatnonzero(inside[1:] != inside[:-1])
     starts, ends = edges[::2], edges[1::2]
     if not len(starts):

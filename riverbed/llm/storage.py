@@ -64,8 +64,13 @@ def broadcast_if_small(df: DataFrame, most_rows: int = 1_000_000) -> DataFrame:
     return F.broadcast(df) if df.limit(most_rows + 1).count() <= most_rows else df
 
 
-def sample_ids(df: DataFrame, group: str, id_col: str, per_group: int) -> DataFrame:
-    """At most `per_group` rows of each group, the same ones on every run: those with the smallest hash."""
-    order = Window.partitionBy(group).orderBy(F.xxhash64(id_col), id_col)
-    return (df.select(id_col, group).withColumn("_place", F.row_number().over(order))
-            .where(F.col("_place") <= per_group).drop("_place"))
+def sample_ids(df: DataFrame, group: str, id_col: str, per_group: int, slices: int = 64) -> DataFrame:
+    """At most `per_group` rows of each group, the same ones on every run: those with the smallest hash.
+
+    Each slice of a group first finds its own smallest ones, so a group of any size spreads over tasks.
+    """
+    ranked = df.select(id_col, group).withColumn("_hash", F.xxhash64(id_col))
+    for keys in ([group, F.pmod("_hash", F.lit(slices))], [group]):
+        order = Window.partitionBy(*keys).orderBy("_hash", id_col)
+        ranked = ranked.withColumn("_place", F.row_number().over(order)).where(F.col("_place") <= per_group)
+    return ranked.drop("_place", "_hash")

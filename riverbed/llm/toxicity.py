@@ -17,13 +17,35 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riverbed.llm.ngram_join import jaccard_components
+from riverbed.llm.ngram_join import shingles
 from riverbed.llm.storage import sample_ids, saved
 
 WORD = re.compile(r"[^\W\d_]+")
 # Besides whole words, their beginnings of these lengths are terms: they hold what the forms of a word share.
 BEGINNINGS = (4, 5, 6)
 BLOCK = 64
+# Of a text's runs of five words, those with the smallest hashes tell how much it shares with another.
+SKETCH = 128
+SKETCH_KEYS = 8
+PRIOR = 10
+
+
+def first_copies(sketches: list[np.ndarray]) -> list[int]:
+    """The places of the texts that no earlier text resembles by 0.8 or more, judged by their sketches.
+
+    Texts that much alike have one of their smallest hashes in common, but for a few in a million.
+    """
+    holders: dict[int, int] = {}
+    firsts = []
+    for place, sketch in enumerate(sketches):
+        for key in sketch[:SKETCH_KEYS].tolist():
+            other = sketches[holders.setdefault(key, place)]
+            union = np.union1d(sketch, other)[:SKETCH]
+            if holders[key] != place and np.isin(union, np.intersect1d(sketch, other)).sum() >= 0.8 * len(union):
+                break
+        else:
+            firsts.append(place)
+    return firsts
 
 
 def word_terms(word: str) -> list[str]:
@@ -44,7 +66,8 @@ class ToxicityModel:
     examples: np.ndarray    # doc_id of each example
     toxic: np.ndarray       # 0 or 1
     votes: np.ndarray       # weight of an example's vote, so that the sample votes like all labelled texts
-    weights: np.ndarray     # terms x examples: TF-IDF, each example of length 1
+    blocks: list[np.ndarray]  # TF-IDF of a block's own terms x its examples, each of length 1; row 0 is zero
+    rows: np.ndarray        # blocks x terms: the term's row in the block, 0 if no example there has it
     highest: np.ndarray     # terms x blocks: largest weight of the term in the block
     base: float             # share of toxic texts among those without any known term
 
@@ -76,7 +99,7 @@ class ToxicityModel:
             if bounds[block] <= 0 or len(best) == k and bounds[block] < similar[-1] - 1e-6:
                 break
             start = block * BLOCK
-            cosines = weight @ self.weights[at, start:start + BLOCK]
+            cosines = weight @ self.blocks[block][self.rows[block, at]]
             best = np.concatenate([best, start + np.arange(len(cosines))])
             similar = np.concatenate([similar, np.round(cosines, 6)])
             order = np.lexsort((best, -similar))[:k]
@@ -122,19 +145,24 @@ def train(docs: DataFrame, labels: DataFrame, per_label: int = 3000, most_terms:
             rows.append((list(counts), list(counts.values())))
         return pd.DataFrame(rows, columns=["term", "times"])
 
-    texts = saved(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"))
-    examples = saved(texts.select("doc_id", "toxic", text_terms("text").alias("found"))
-                     .select("doc_id", "toxic", F.arrays_zip("found.term", "found.times")
+    @F.pandas_udf("array<bigint>")
+    def sketch(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda text: shingles(text, 5)[:SKETCH].view(np.int64))
+
+    examples = saved(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+                     .select("doc_id", "toxic", text_terms("text").alias("found"), sketch("text").alias("sketch"))
+                     .select("doc_id", "toxic", "sketch", F.arrays_zip("found.term", "found.times")
                              .cast("array<struct<term:string,times:int>>").alias("terms")))
-    rows = examples.select("doc_id", F.col("toxic").cast("int").alias("toxic")).toPandas()
+    rows = examples.select("doc_id", F.col("toxic").cast("int").alias("toxic"), "sketch").toPandas()
     rows = rows.drop_duplicates("doc_id").sort_values("doc_id", ignore_index=True)
     sampled = rows["toxic"].value_counts().to_dict()
     share = totals.get(1, 0) / max(1, sum(totals.values()))
     # Copies and near copies of a text count once, or the words of an often copied one would look telling.
-    copies = jaccard_components(texts).select("doc_id", "component_id").distinct()
-    once = saved(examples.join(copies, "doc_id").groupBy("toxic", "component_id")
-                 .agg(F.min_by("terms", "doc_id").alias("terms")))
-    different = {row["toxic"]: row["n"] for row in once.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
+    firsts = pd.concat([label.iloc[first_copies([np.array(row, np.int64).view(np.uint64) for row in label["sketch"]])]
+                        for _, label in rows.groupby("toxic")] or [rows])
+    once = examples.join(F.broadcast(docs.sparkSession.createDataFrame(
+        [(int(doc_id),) for doc_id in firsts["doc_id"]], "doc_id long")), "doc_id").dropDuplicates(["doc_id"])
+    different = firsts["toxic"].value_counts().to_dict()
     bad, all_ = different.get(1, 0), sum(different.values())
     # Chi-squared of term against label, from the four counts.
     n, b = F.col("n"), F.col("b")
@@ -167,7 +195,8 @@ def _index(rows: pd.DataFrame, known: pd.DataFrame, found: pd.DataFrame, totals:
     at = found["term"].map(terms).to_numpy(int)
     weights[at, found["doc_id"].map(place).to_numpy(int)] = (1 + np.log(found["times"].to_numpy(float))) * idf[at]
     empty = ~weights.any(axis=0)
-    base = float(votes[empty] @ toxic[empty] / votes[empty].sum()) if empty.any() else share
+    # A few examples without known terms say little, so the overall share counts as PRIOR more of them.
+    base = float((votes[empty] @ toxic[empty] + PRIOR * share) / (votes[empty].sum() + PRIOR))
     # Examples without a known term are never near anything; the others go into the index by their
     # strongest term, so that a block holds few terms and has tight bounds.
     order = np.flatnonzero(~empty)
@@ -175,9 +204,12 @@ def _index(rows: pd.DataFrame, known: pd.DataFrame, found: pd.DataFrame, totals:
     weights = weights[:, order] / np.linalg.norm(weights[:, order], axis=0)
     starts = np.arange(0, len(order), BLOCK)
     highest = np.maximum.reduceat(weights, starts, axis=1) if len(order) else np.zeros((len(terms), 0))
-    weights, highest = weights.astype(np.float32), highest.astype(np.float32)
-    return ToxicityModel(terms, term_starts(terms), idf, rows["doc_id"].to_numpy()[order], toxic[order], votes[order], weights,
-                         highest, base)
+    inside = highest.T > 0
+    places = np.where(inside, inside.cumsum(axis=1), 0).astype(np.int32)
+    blocks = [np.vstack([np.zeros((1, part.shape[1])), part[held]]).astype(np.float32)
+              for held, part in ((inside[i], weights[:, start:start + BLOCK]) for i, start in enumerate(starts))]
+    return ToxicityModel(terms, term_starts(terms), idf, rows["doc_id"].to_numpy()[order], toxic[order], votes[order], blocks,
+                         places, highest.astype(np.float32), base)
 
 
 def toxicity(spark: SparkSession, model: ToxicityModel, text: Column, neighbours: int = 15) -> Column:

@@ -140,3 +140,11 @@ def test_few_vectors_are_all_found_and_ties_go_to_the_smaller_id(spark):
     empty = neighbours.build_index(df.limit(0), "vec_id", "embedding")
     assert neighbours.search(empty, df, "vec_id", "embedding").count() == 0
     assert neighbours.search(index, df.limit(0), "vec_id", "embedding").count() == 0
+
+
+def test_long_texts_hash_slice_by_slice_like_in_one_go(monkeypatch):
+    text = " ".join(f"Wörd{i % 97}" + "\n" * (i % 3) for i in range(5000)) + "x" * 3000
+    whole = ngram_join.word_hashes(text)
+    assert len(whole) == len(text.split())
+    monkeypatch.setattr(ngram_join, "SLICE_BYTES", 500)
+    assert np.array_equal(ngram_join.word_hashes(text), whole)

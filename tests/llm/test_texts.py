@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from riverbed.llm import bpe, html_text, language, mixing, pii, toxicity, warc
+from riverbed.llm.ngram_join import shingles
 from riverbed.llm.storage import new_folder, ship_package
 
 
@@ -95,6 +96,13 @@ def test_copies_do_not_make_neutral_words_telling(spark):
     assert "villain" in terms and "harbour" not in terms
 
 
+def test_copies_are_told_by_sketches():
+    texts = [" ".join(random.Random(i).choices("abcdefghijklmnop", k=400)) for i in range(50)]
+    texts += [text + " end" for text in texts[:20]] + ["", "one", "one"]
+    sketches = [shingles(text, 5)[:toxicity.SKETCH] for text in texts]
+    assert toxicity.first_copies(sketches) == [*range(50), 70, 71]
+
+
 def test_surrogates_are_consistent_and_distinct(spark):
     # All persons, addresses and numbers are invented.
     rows = [(i, f"Mail p{i}@mail.example, then P{i}@MAIL.example.") for i in range(300)]
