@@ -16,6 +16,7 @@ from riverbed.functions.json import (holds_object, int_text, is_variant_string,
                                      json_value, keep_where, variant_as_string)
 from riverbed.functions.text import not_blank
 from riverbed.functions.times import epoch_or_text_time
+from riverbed.operators.asof import as_of
 from riverbed.session import use_utc
 from riverbed.sources.tables import read_table
 from riverbed.sources.topics import changelog_records, changelog_table
@@ -80,15 +81,19 @@ def local_spend(orders_df: DataFrame, shoppers_df: DataFrame, goods_df: DataFram
                 .where(F.col("user_name").isNotNull() & F.col("item_name").isNotNull())
                 .groupBy("user_name", "item_name")
                 .agg(F.sum(F.coalesce("quantity", F.lit(0))).alias("quantity")))
+    return (spend_lines(per_pair, shoppers_df, goods_df)
+            .groupBy("gender")
+            .agg(F.sum("amount").cast("decimal(38,2)").alias("amount")))
+
+
+def spend_lines(quantities: DataFrame, shoppers_df: DataFrame, goods_df: DataFrame) -> DataFrame:
+    """Rows of (user_name, item_name, quantity, ...) that count as local spend, with ``gender`` and ``amount``."""
     users = (shoppers_df.where(not_blank(F.col("address")))
              .select("user_name", F.col("address").alias("address"), "gender"))
     items = goods_df.select("item_name", "address", "price")
-    joined = (per_pair.join(users, "user_name")
-              .join(items, ["item_name", "address"]))
     amount = F.coalesce(F.col("price"), F.lit(0).cast(PRICE)) * F.col("quantity")
-    return (joined.where(F.col("gender").isNotNull())
-            .groupBy("gender")
-            .agg(F.sum(amount).cast("decimal(38,2)").alias("amount")))
+    return (quantities.join(users, "user_name").join(items, ["item_name", "address"])
+            .where(F.col("gender").isNotNull()).withColumn("amount", amount))
 
 
 def enrich_purchases(orders_df: DataFrame, shoppers_df: DataFrame, goods_df: DataFrame) -> DataFrame:
@@ -102,6 +107,35 @@ def enrich_purchases(orders_df: DataFrame, shoppers_df: DataFrame, goods_df: Dat
         (F.col("price") * F.col("quantity")).cast("decimal(29,2)").alias("amount"))
 
 
+def shopper_records(users_log: DataFrame) -> DataFrame:
+    """Every state a shopper's profile was given: user_name, rec_offset, rec_time, present, address, gender, age."""
+    f = F.col("fields")
+    return changelog_records(users_log).select(
+        F.col("rec_key").alias("user_name"), "rec_offset", "rec_time", f.isNotNull().alias("present"),
+        f["address"].alias("address"), f["gender"].alias("gender"), int_text(f["age"]).alias("age"))
+
+
+def goods_records(items_log: DataFrame) -> DataFrame:
+    """Every state an item was given: item_name, rec_offset, rec_time, present, address, price."""
+    f = F.col("fields")
+    return changelog_records(items_log).select(
+        F.col("rec_key").alias("item_name"), "rec_offset", "rec_time", f.isNotNull().alias("present"),
+        f["address"].alias("address"), f["price"].try_cast(PRICE).alias("price"))
+
+
+def enrich_at_arrival(orders_df: DataFrame, user_records: DataFrame, item_records: DataFrame) -> DataFrame:
+    """Every order with its shopper's and item's rows as they stood at its record time, and the line amount."""
+    found = as_of(orders_df, user_records, "user_name", "rec_time", "rec_offset", "shopper")
+    found = as_of(found, item_records, "item_name", "rec_time", "rec_offset", "item")
+    user = F.when(F.col("shopper.present"), F.col("shopper"))
+    item = F.when(F.col("item.present"), F.col("item"))
+    return found.select(
+        "rec_offset", "user_name", "item_name", "quantity",
+        user["rec_offset"].alias("shopper_offset"), user["address"].alias("user_address"), user["gender"].alias("gender"),
+        user["age"].alias("age"), item["rec_offset"].alias("item_offset"), item["address"].alias("item_address"),
+        item["price"].alias("price"), (item["price"] * F.col("quantity")).cast("decimal(29,2)").alias("amount"))
+
+
 def rekey_by_item(orders_log: DataFrame, num_partitions: int = 4) -> DataFrame:
     """Orders re-keyed by item name with the producers' partition of that name."""
     parsed = orders_log.withColumn("_v", json_value(F.col("rec_value")))

@@ -21,7 +21,6 @@ from riverbed.functions.times import hour_bucket
 from riverbed.plans.lookups import enrich_keys, key_counts
 from riverbed.plans.messages import watched_messages
 from riverbed.plans.metrics import field_cells, ingest_rows
-from riverbed.plans.shop import goods, local_spend, orders, shoppers
 from riverbed.plans.words import tokens, window_counts
 from riverbed.session import use_utc
 from riverbed.sources.topics import changelog_records, changelog_table
@@ -78,70 +77,6 @@ def changelog_snapshot(spark: SparkSession, changes_path: str) -> DataFrame:
     return changelog_table(spark.read.parquet(changes_path).drop("batch"))
 
 
-# ------------------------------------------------------------------ flagship
-
-def local_spend_changelog(spark: SparkSession, users: DataFrame, items: DataFrame, purchases: DataFrame,
-                          state_path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Spend per gender over three topic streams, published as a changelog of totals.
-
-    What a micro-batch leaves is one snapshot: the latest record per user and per item (deletes
-    included), the quantity ordered per user and item, and the totals. The next one reads that
-    snapshot and its own records only, however long the query has run; older snapshots may be
-    expired. All orders are valued at the current users and items, so a changed profile or price
-    changes the totals. Every changed total is published as text, a vanished one as null. Outputs
-    are folders named by batch id, so a batch replayed after a failure replaces its own.
-    """
-    tagged = (users.withColumn("topic", F.lit("users"))
-              .unionByName(items.withColumn("topic", F.lit("items")))
-              .unionByName(purchases.withColumn("topic", F.lit("orders"))))
-    snapshots = os.path.join(state_path, "snapshots")
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        def part(name: str, number: int = batch_id) -> str:
-            return os.path.join(_batch_dir(snapshots, number), name)
-
-        def advance(name: str, rows: DataFrame, merge) -> DataFrame:
-            known = rows.unionByName(spark.read.parquet(part(name, batch_id - 1))) if batch_id else rows
-            merge(known).write.mode("overwrite").parquet(part(name))
-            return spark.read.parquet(part(name))
-
-        def latest(records: DataFrame) -> DataFrame:
-            fields = ["rec_offset", "shard", "rec_key", "rec_value", "rec_time"]
-            return (records.groupBy("rec_key").agg(F.max_by(F.struct(*fields), "rec_offset").alias("w"))
-                    .select("w.*"))
-
-        def summed(quantities: DataFrame) -> DataFrame:
-            return quantities.groupBy("user_name", "item_name").agg(F.sum("quantity").alias("quantity"))
-
-        batch = batch.persist()
-        try:
-            tables = {name: advance(name, changelog_records(batch.where(F.col("topic") == name)).drop("topic", "fields"),
-                                    latest) for name in ("users", "items")}
-            placed = orders(batch.where(F.col("topic") == "orders")).select(
-                "user_name", "item_name", F.coalesce("quantity", F.lit(0)).cast("bigint").alias("quantity"))
-            ordered = advance("orders", placed, summed)
-        finally:
-            batch.unpersist()
-        (local_spend(ordered, shoppers(tables["users"]), goods(tables["items"]))
-         .write.mode("overwrite").parquet(part("totals")))
-        totals = spark.read.parquet(part("totals"))
-        before = spark.read.parquet(part("totals", batch_id - 1)) if batch_id else totals.where(F.lit(False))
-        changed = (totals.join(before.withColumnRenamed("amount", "_before"), "gender", "full_outer")
-                   .where(~F.col("amount").eqNullSafe(F.col("_before"))))
-        (changed.select(F.col("gender").alias("key"), F.col("amount").cast("string").alias("value"))
-         .write.mode("overwrite").parquet(_batch_dir(os.path.join(state_path, "changelog"), batch_id)))
-
-    return _start(tagged.writeStream.foreachBatch(write), checkpoint, trigger)
-
-
-def spend_totals(spark: SparkSession, state_path: str) -> DataFrame:
-    """Latest published total per gender."""
-    log = spark.read.parquet(os.path.join(state_path, "changelog"))
-    return (log.groupBy("key").agg(F.max_by(F.struct("value"), "batch").alias("latest"))
-            .where(F.col("latest.value").isNotNull())
-            .select(F.col("key").alias("gender"), F.col("latest.value").cast("decimal(38,2)").alias("amount")))
-
-
 # ------------------------------------------------------------------ words
 
 def word_window_counts(lines: DataFrame, seconds: int = 30, delay: str = "0 seconds") -> DataFrame:
@@ -239,31 +174,36 @@ def metrics_to_indexes(stream: DataFrame, out_path: str, checkpoint: str, send_f
     batches (40 rows or 10 MB, 3 retries 2 ms apart).
 
     Per micro-batch: delivery statuses are written once under ``statuses/``,
-    then routed from the stored copy: overload refusals go to ``requeue/`` and
-    are sent again with the next micro-batch, parse refusals go to
-    ``dead_letter/`` and any other refusal fails the batch. Records that do not
-    decode go to ``dead_letter/`` with their raw value.
+    then routed from the stored copy: overload refusals go to ``requeue/``, parse
+    refusals to ``dead_letter/`` and any other refusal fails the batch. Records that
+    do not decode go to ``dead_letter/`` with their raw value.
+
+    The stream reads ``requeue/`` as well, so refused documents are sent again at the next
+    trigger (or the next run, if the query stops by itself) whether or not new records come.
     """
-    from riverbed.operators.delivery import STREAM_BOUNDS, deliver, route_failures
+    from riverbed.operators.delivery import STATUS_SCHEMA, STREAM_BOUNDS, deliver, route_failures
     from riverbed.plans.metrics import INDEX_PREFIX, decode, metric_document
+    spark = stream.sparkSession
+    queue, queue_schema = os.path.join(out_path, "requeue"), f"{STATUS_SCHEMA}, route string"
+    spark.createDataFrame([], queue_schema).write.mode("ignore").parquet(queue)  # a stream's folder must exist
+    refused_before = (spark.readStream.schema(queue_schema).option("recursiveFileLookup", "true").parquet(queue)
+                      .select(F.col("id").alias("doc_id"), F.col("payload").alias("request")))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        decoded = decode(batch).persist()
+        decoded = decode(batch.where(F.col("doc_id").isNull()).drop("doc_id", "request")).persist()
         try:
             docs = decoded.where(F.col("ok")).select(
                 F.col("rec_offset").cast("string").alias("doc_id"),
                 F.to_json(F.struct(F.concat(F.lit(INDEX_PREFIX), "name").alias("index"),
                                    F.col("rec_offset").alias("id"),
                                    metric_document().alias("source"))).alias("request"))
-            if batch_id:
-                again = spark.read.parquet(_batch_dir(os.path.join(out_path, "requeue"), batch_id - 1))
-                docs = docs.unionByName(again.select(F.col("id").alias("doc_id"), F.col("payload").alias("request")))
+            docs = docs.unionByName(batch.where(F.col("doc_id").isNotNull()).select("doc_id", "request"))
             statuses_dir = _batch_dir(os.path.join(out_path, "statuses"), batch_id)
             deliver(docs, "doc_id", "request", send_factory, **STREAM_BOUNDS).write.mode("overwrite").parquet(statuses_dir)
             routed = route_failures(spark.read.parquet(statuses_dir))
             (routed.where(F.col("route") == "requeue")
-             .write.mode("overwrite").parquet(_batch_dir(os.path.join(out_path, "requeue"), batch_id)))
+             .write.mode("overwrite").parquet(_batch_dir(queue, batch_id)))
             refused = routed.where(F.col("route") == "dead_letter").select(
                 F.col("id").alias("rec_offset"), F.col("status").alias("reason"),
                 F.col("payload").alias("rec_value"))
@@ -275,7 +215,8 @@ def metrics_to_indexes(stream: DataFrame, out_path: str, checkpoint: str, send_f
         finally:
             decoded.unpersist()
 
-    return _start(stream.writeStream.foreachBatch(write), checkpoint, trigger)
+    both = stream.unionByName(refused_before, allowMissingColumns=True)
+    return _start(both.writeStream.foreachBatch(write), checkpoint, trigger)
 
 
 # ------------------------------------------------------------------ side output

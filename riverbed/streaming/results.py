@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from riverbed.plans.shop import shoppers
 from riverbed.session import use_utc, work_folder
 from riverbed.sources.tables import table_path
-from riverbed.streaming import jobs
+from riverbed.streaming import jobs, shop
 from riverbed.streaming.sources import VERSE_SCHEMA, keyed_topic_stream, parquet_stream, with_time_mode
 
 
@@ -21,12 +21,22 @@ def _folder(spark: SparkSession) -> str:
     return work_folder(spark)
 
 
+def _shop_topics(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    return [keyed_topic_stream(spark, table_path(data_dir, name)) for name in ("shopper_log", "goods_log", "purchase_log")]
+
+
+def purchase_enrichment_at_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every order with its shopper and item as they stood when it arrived, while all three topics stream."""
+    folder = _folder(spark)
+    shop.purchases_at_arrival(spark, *_shop_topics(spark, data_dir), f"{folder}/state", f"{folder}/checkpoint").awaitTermination()
+    return shop.enriched_purchases(spark, f"{folder}/state")
+
+
 def local_spend_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last total published per shopper gender while orders, users and items stream in."""
     folder = _folder(spark)
-    topics = [keyed_topic_stream(spark, table_path(data_dir, name)) for name in ("shopper_log", "goods_log", "purchase_log")]
-    jobs.local_spend_changelog(spark, *topics, f"{folder}/state", f"{folder}/checkpoint").awaitTermination()
-    return jobs.spend_totals(spark, f"{folder}/state").select("gender", F.col("amount").cast("string").alias("total"))
+    shop.local_spend_changelog(spark, *_shop_topics(spark, data_dir), f"{folder}/state", f"{folder}/checkpoint").awaitTermination()
+    return shop.spend_totals(spark, f"{folder}/state").select("gender", F.col("amount").cast("string").alias("total"))
 
 
 def shopper_snapshot_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,6 +69,32 @@ def word_count_stream_closed_windows(spark: SparkSession, data_dir: str, delay:
 
 # ---------------------------------------------------------------- the results stated in SQL (DuckDB)
 
+_CHANGES_SQL = """
+SELECT rec_key, rec_offset, rec_time, CASE WHEN json_type(try_cast(rec_value AS JSON)) = 'OBJECT' THEN rec_value::JSON END AS v
+FROM {0} WHERE rec_key IS NOT NULL
+  AND (coalesce(rec_value, '') = '' OR json_type(try_cast(rec_value AS JSON)) = 'OBJECT')"""
+
+PURCHASE_AT_ARRIVAL_SQL = f"""
+WITH users AS ({_CHANGES_SQL.format("shopper_log")}), items AS ({_CHANGES_SQL.format("goods_log")}),
+orders AS (
+  SELECT rec_offset, rec_time, rec_key AS user_name, rec_value::JSON ->> 'itemName' AS item_name,
+         CASE WHEN regexp_full_match(rec_value::JSON ->> 'quantity', '[+-]?[0-9]+')
+              THEN try_cast(rec_value::JSON ->> 'quantity' AS INTEGER) END AS quantity
+  FROM purchase_log WHERE json_type(try_cast(rec_value AS JSON)) = 'OBJECT'),
+shopper AS (SELECT o.rec_offset, arg_max(u, (u.rec_time, u.rec_offset)) AS u FROM orders o
+            JOIN users u ON u.rec_key = o.user_name AND u.rec_time <= o.rec_time GROUP BY 1),
+item AS (SELECT o.rec_offset, arg_max(i, (i.rec_time, i.rec_offset)) AS i FROM orders o
+         JOIN items i ON i.rec_key = o.item_name AND i.rec_time <= o.rec_time GROUP BY 1),
+found AS (
+  SELECT o.rec_offset, user_name, item_name, quantity,
+         CASE WHEN u.v IS NOT NULL THEN u.rec_offset END AS shopper_offset, u.v ->> 'address' AS user_address,
+         u.v ->> 'gender' AS gender,
+         CASE WHEN regexp_full_match(u.v ->> 'age', '[+-]?[0-9]+') THEN try_cast(u.v ->> 'age' AS INTEGER) END AS age,
+         CASE WHEN i.v IS NOT NULL THEN i.rec_offset END AS item_offset, i.v ->> 'address' AS item_address,
+         try_cast(i.v ->> 'price' AS DECIMAL(18,2)) AS price
+  FROM orders o LEFT JOIN shopper USING (rec_offset) LEFT JOIN item USING (rec_offset))
+SELECT *, CAST(price * quantity AS DECIMAL(29,2)) AS amount FROM found"""
+
 CLOSED_WINDOWS_SQL = """
 WITH w AS (
   SELECT make_timestamp((epoch_us(arrived_at) // 30000000) * 30000000) AS window_start,

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from riverbed.plans import lookups, metrics, shop
 from riverbed.streaming import jobs, results
+from riverbed.streaming import shop as shop_streams
 from riverbed.streaming.sources import (EVENTS_SCHEMA, VERSE_SCHEMA, keyed_topic_stream,
                                         metric_topic_stream, parquet_stream)
 from tests.support import assert_same, spark_rows
@@ -91,10 +92,9 @@ def test_spend_changelog_equals_batch_after_restart(spark, small_dir, scratch):
     state, ckpt = os.path.join(scratch, "state"), os.path.join(scratch, "ckpt")
 
     def run():
-        jobs.local_spend_changelog(spark, keyed_topic_stream(spark, dirs["users"]),
-                                   keyed_topic_stream(spark, dirs["items"]),
-                                   keyed_topic_stream(spark, dirs["orders"], max_files_per_trigger=1),
-                                   state, ckpt).awaitTermination()
+        shop_streams.local_spend_changelog(
+            spark, keyed_topic_stream(spark, dirs["users"]), keyed_topic_stream(spark, dirs["items"]),
+            keyed_topic_stream(spark, dirs["orders"], max_files_per_trigger=1), state, ckpt).awaitTermination()
 
     land(users, 2)
     land(items, 2)
@@ -104,7 +104,7 @@ def test_spend_changelog_equals_batch_after_restart(spark, small_dir, scratch):
     land(orders, 3)
     run()
     run()
-    assert spark_rows(jobs.spend_totals(spark, state)) == spark_rows(shop.local_spend_by_gender(spark, small_dir))
+    assert spark_rows(shop_streams.spend_totals(spark, state)) == spark_rows(shop.local_spend_by_gender(spark, small_dir))
 
 
 def test_lookup_counts_resume_without_double_counting(spark, small_dir, scratch):
@@ -268,28 +268,62 @@ def test_streams_on_odd_tables(spark, odd_dir, scratch):
     assert spark_rows(got) == spark_rows(want)
 
 
-def test_spend_reads_one_snapshot_per_batch(spark, small_dir, scratch):
+def test_totals_follow_changed_profiles_and_write_only_changes(spark, small_dir, scratch):
     dirs = {n: os.path.join(scratch, n) for n in ("users", "items", "orders")}
-    land(split_table(small_dir, "goods_log", "rec_offset", 1, dirs["items"]), 1)
+    items = split_table(small_dir, "goods_log", "rec_offset", 3, dirs["items"])
     users = split_table(small_dir, "shopper_log", "rec_offset", 4, dirs["users"])
     orders = split_table(small_dir, "purchase_log", "rec_offset", 4, dirs["orders"])
     state, ckpt = os.path.join(scratch, "state"), os.path.join(scratch, "ckpt")
-    land(orders, 1)
-    land(users, 1)
+
+    def run():
+        shop_streams.local_spend_changelog(
+            spark, *(keyed_topic_stream(spark, dirs[n]) for n in ("users", "items", "orders")),
+            state, ckpt, merge_every=2).awaitTermination()
+
     for arrived in range(1, 5):
-        # Profiles change after orders have been counted; a restart follows every batch.
-        land(users, arrived)
-        land(orders, arrived)
-        jobs.local_spend_changelog(spark, *(keyed_topic_stream(spark, dirs[n]) for n in ("users", "items", "orders")),
-                                   state, ckpt).awaitTermination()
-        # Snapshots that no later batch may read are made unreadable.
-        for old in range(arrived - 1):
-            for file in glob.glob(os.path.join(state, "snapshots", f"batch={old}", "*", "*.parquet")):
-                open(file, "wb").close()
-    assert spark_rows(jobs.spend_totals(spark, state)) == spark_rows(shop.local_spend_by_gender(spark, small_dir))
-
-
-def test_refused_documents_arrive_with_a_later_batch(spark, scratch):
+        # Profiles and prices change after orders have been counted; a restart follows every batch.
+        for topic in (users, items, orders):
+            land(topic, arrived)
+        run()
+    assert spark_rows(shop_streams.spend_totals(spark, state)) == spark_rows(shop.local_spend_by_gender(spark, small_dir))
+    one = pq.read_table(os.path.join(small_dir, "purchase_log.parquet")).sort_by("rec_offset").slice(20, 1)
+    land(orders + [(os.path.join(dirs["orders"], "part-one.parquet"), one)], 5)
+    run()
+    written = {name: spark.read.parquet(os.path.join(state, name, "changes", "batch=4")).count()
+               for name in ("users", "items", "orders", "totals")}
+    assert written["users"] == written["items"] == 0 and written["orders"] == 1 and written["totals"] <= 1
+
+
+def topic_rows(spark, path, rows):
+    """Append records (offset, key, value, minute) to a topic folder. Names and values are made up for the test."""
+    (spark.createDataFrame([(offset, 0, key, value, f"2026-03-02 10:{minute:02d}:00") for offset, key, value, minute in rows],
+                           "rec_offset long, shard int, rec_key string, rec_value string, rec_time string")
+     .withColumn("rec_time", F.col("rec_time").cast("timestamp")).coalesce(1).write.mode("append").parquet(path))
+
+
+def test_orders_keep_the_profile_of_their_time(spark, scratch):
+    paths = [os.path.join(scratch, name) for name in ("users", "items", "orders")]
+    state, ckpt = os.path.join(scratch, "state"), os.path.join(scratch, "ckpt")
+
+    def run():
+        shop_streams.purchases_at_arrival(spark, *(keyed_topic_stream(spark, path) for path in paths), state, ckpt).awaitTermination()
+        rows = shop_streams.enriched_purchases(spark, state).orderBy("rec_offset").collect()
+        return [(row.rec_offset, row.user_address, row.item_offset, row.amount and float(row.amount)) for row in rows]
+
+    order = '{"itemName":"cup","quantity":2}'
+    topic_rows(spark, paths[0], [(1, "ann", '{"address":"Oslo"}', 1), (2, "ann", '{"address":"Rome"}', 5)])
+    topic_rows(spark, paths[1], [(1, "cup", '{"price":1.5}', 1)])
+    topic_rows(spark, paths[2], [(1, "ann", order, 0), (2, "ann", order, 4), (3, "ann", order, 5), (4, None, order, 6)])
+    first = [(1, None, None, None), (2, "Oslo", 1, 3.0), (3, "Rome", 1, 3.0), (4, None, 1, 3.0)]
+    assert run() == first
+    # The profile is deleted and the price changes before two more orders; one of them is late.
+    topic_rows(spark, paths[0], [(3, "ann", None, 8)])
+    topic_rows(spark, paths[1], [(2, "cup", "not JSON", 7), (3, "cup", '{"price":"2"}', 8)])
+    topic_rows(spark, paths[2], [(5, "ann", order, 9), (6, "ann", order, 2)])
+    assert run() == run() == [*first, (5, None, 3, 4.0), (6, "Oslo", 1, 3.0)]
+
+
+def test_refused_documents_arrive_without_new_records(spark, scratch):
     src, sent = os.path.join(scratch, "src"), os.path.join(scratch, "sent")
     out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
     os.makedirs(sent)
@@ -304,15 +338,20 @@ def test_refused_documents_arrive_with_a_later_batch(spark, scratch):
             return ["ok"] * len(payloads)
         return send
 
-    for offset in (1, 2):
-        (spark.createDataFrame([(offset, 0, f'{{"name":"cpu{offset}"}}', None)],
-                               "rec_offset long, shard int, rec_value string, rec_time timestamp")
-         .write.mode("append").parquet(src))
-        if offset == 2:
-            open(os.path.join(sent, "room"), "w").close()
-        jobs.metrics_to_indexes(metric_topic_stream(spark, src), out, ckpt, sender).awaitTermination()
-    text = "".join(open(f).read() for f in glob.glob(os.path.join(sent, "*-*")))
-    assert "cpu1" in text and "cpu2" in text
+    (spark.createDataFrame([(1, 0, '{"name":"cpu1"}', None)], "rec_offset long, shard int, rec_value string, rec_time timestamp")
+     .write.parquet(src))
+    query = jobs.metrics_to_indexes(metric_topic_stream(spark, src), out, ckpt, sender, trigger={"processingTime": "1 second"})
+    try:
+        deadline = time.time() + 120
+        while not glob.glob(os.path.join(out, "requeue", "batch=0", "*.parquet")) and time.time() < deadline:
+            time.sleep(0.2)
+        assert not glob.glob(os.path.join(sent, "*-*"))
+        open(os.path.join(sent, "room"), "w").close()
+        while not glob.glob(os.path.join(sent, "*-*")) and time.time() < deadline:
+            time.sleep(0.2)
+    finally:
+        query.stop()
+    assert "cpu1" in "".join(open(f).read() for f in glob.glob(os.path.join(sent, "*-*")))
 
 
 def test_text_files_stream_across_a_restart(spark, scratch):
@@ -334,6 +373,7 @@ def test_streamed_results_equal_batch(spark, small_dir, folder):
     data = os.path.join(os.path.dirname(small_dir), folder)
     spend = shop.local_spend_by_gender(spark, data).select("gender", F.col("amount").cast("string"))
     assert spark_rows(results.local_spend_changelog(spark, data)) == spark_rows(spend)
+    assert_same(results.purchase_enrichment_at_arrival(spark, data), data, results.PURCHASE_AT_ARRIVAL_SQL)
     assert spark_rows(results.shopper_snapshot_stream(spark, data)) == spark_rows(shop.shopper_changelog_snapshot(spark, data))
     assert_same(results.word_count_stream_closed_windows(spark, data), data, results.CLOSED_WINDOWS_SQL)
     both = results.short_word_side_output_stream(spark, data)
