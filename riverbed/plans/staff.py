@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from riverbed.operators.filters import within
 from riverbed.operators.ordered import running_count_by_key
-from riverbed.operators.search import bm25_scores, with_scores
-from riverbed.session import use_utc
+from riverbed.operators.search import bm25_scores, search_index, with_scores, write_index
+from riverbed.session import use_utc, work_folder
 from riverbed.sources.tables import read_table
 
 SOURCE_FIELDS = ["full_name", "age", "position", "country", "join_date", "salary"]
@@ -109,6 +109,22 @@ def staff_search_scores(spark: SparkSession, data_dir: str, q: str = "software")
     return bm25_scores(docs, "doc_id", "position", q)
 
 
+def index_positions(spark: SparkSession, data_dir: str, path: str) -> None:
+    """Write the postings of all 'staff' positions, for ``search_index``."""
+    write_index(staff_documents(spark, data_dir), "doc_id", "position", path)
+
+
+def staff_search_many(spark: SparkSession, data_dir: str, searches: list[str] | None = None, size: int = 10) -> DataFrame:
+    """First page of many searches, answered from one postings table; by default the ten most common positions."""
+    path = work_folder(spark)
+    index_positions(spark, data_dir, path)
+    if searches is None:
+        searches = [row["position"] for row in staff_position_terms(spark, data_dir).collect()]
+    rank = F.row_number().over(Window.partitionBy("query").orderBy(F.desc(F.round("score", 6)), "doc_id"))
+    return (search_index(spark, path, searches).withColumn("rank", rank).where(F.col("rank") <= size)
+            .select("query", "rank", "doc_id", "score"))
+
+
 def search_page(scored: DataFrame, age_from: int, age_to: int, start: int, size: int) -> DataFrame:
     """Hits in the age range ranked by rounded score then id; ranks start+1..start+size.
 
@@ -134,26 +150,29 @@ def staff_search_filtered(spark: SparkSession, data_dir: str, q: str = "software
 def bucket_report(docs: DataFrame, top: int = 10) -> DataFrame:
     """Head count and mean salary per country (top countries by count) and per join year.
 
-    Years run from each country's first to last join year, empty years as 0.
-    The top-country list has ``top`` rows, so it is broadcast.
+    Years run from each country's first to last join year, empty years as 0. Documents are aggregated
+    once, per country and year; a country's own figures are the sums of its years'.
     """
-    with_year = docs.where(F.col("country").isNotNull()).withColumn("year", F.year("join_date"))
-    countries = (with_year.groupBy("country")
-                 .agg(F.count(F.lit(1)).alias("docs"), F.avg("salary").alias("avg_salary"),
-                      F.min("year").alias("first"), F.max("year").alias("last"))
+    years = (docs.where(F.col("country").isNotNull()).groupBy("country", F.year("join_date").alias("year"))
+             .agg(F.count(F.lit(1)).alias("docs"), F.sum("salary").alias("salaries"), F.count("salary").alias("paid")))
+    countries = (years.groupBy("country")
+                 .agg(F.sum("docs").alias("docs"), F.sum("salaries").alias("salaries"), F.sum("paid").alias("paid"),
+                      F.min("year").alias("first"), F.max("year").alias("last"),
+                      F.collect_list(F.when(F.col("year").isNotNull(), F.struct("year", "docs", "salaries", "paid"))).alias("years"))
                  .orderBy(F.desc("docs"), "country").limit(top))
-    years = (with_year.where(F.col("year").isNotNull())
-             .join(F.broadcast(countries.select("country")), "country", "left_semi")
-             .groupBy("country", "year")
-             .agg(F.count(F.lit(1)).alias("docs"), F.avg("salary").alias("avg_salary")))
-    span = countries.where(F.col("first").isNotNull()).select(
-        "country", F.explode(F.sequence("first", "last")).alias("year"))
-    year_rows = (span.join(years, ["country", "year"], "left")
-                 .select("country", F.col("year").cast("int").alias("year"),
-                         F.coalesce("docs", F.lit(0)).cast("bigint").alias("docs"), "avg_salary"))
-    country_rows = countries.select("country", F.lit(None).cast("int").alias("year"),
-                                    F.col("docs").cast("bigint").alias("docs"), "avg_salary")
-    return country_rows.unionByName(year_rows)
+    whole = F.struct(F.lit(None).cast("int").alias("year"), "docs", "salaries", "paid")
+    known = F.transform("years", lambda y: y["year"])
+
+    def year_row(year):
+        place = F.array_position(known, year)
+        found = F.when(place > 0, F.element_at("years", F.nullif(place, F.lit(0)).cast("int")))
+        return F.struct(year.alias("year"), F.coalesce(found["docs"], F.lit(0)).alias("docs"),
+                        found["salaries"].alias("salaries"), F.coalesce(found["paid"], F.lit(0)).alias("paid"))
+
+    span = F.when(F.col("first").isNotNull(), F.transform(F.sequence("first", "last"), year_row))
+    rows = countries.select("country", F.inline(F.concat(F.array(whole), F.coalesce(span, F.array().cast(
+        "array<struct<year:int,docs:bigint,salaries:bigint,paid:bigint>>")))))
+    return rows.select("country", "year", "docs", (F.col("salaries") / F.nullif("paid", F.lit(0))).alias("avg_salary"))
 
 
 def staff_bucket_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -224,6 +243,23 @@ scores AS (
 
 SEARCH_SCORES_SQL = _SCORES_SQL + " SELECT doc_id, score FROM scores"
 
+SEARCH_MANY_SQL = _STATE_SQL + r""",
+docs AS (SELECT * FROM state WHERE index_name = 'staff'),
+queries AS (SELECT position AS query FROM docs WHERE position IS NOT NULL GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 10),
+toks AS (SELECT doc_id, COALESCE(regexp_extract_all(lower(position), '[\p{L}\p{N}]+'), []) AS t FROM docs),
+stats AS (SELECT count(*) AS n, avg(len(t)) AS avg_len FROM toks),
+occ AS (SELECT doc_id, len(t) AS len, unnest(t) AS term FROM toks),
+tf AS (SELECT doc_id, len, term, count(*) AS tf FROM occ GROUP BY ALL),
+dfreq AS (SELECT term, count(*) AS n_t FROM tf GROUP BY term),
+wanted AS (SELECT DISTINCT query, unnest(regexp_extract_all(lower(query), '[\p{L}\p{N}]+')) AS term FROM queries),
+scores AS (
+  SELECT query, doc_id, sum(ln(1 + (n - n_t + 0.5) / (n_t + 0.5))
+                            * tf * 2.2 / (tf + 1.2 * (0.25 + 0.75 * len / avg_len))) AS score
+  FROM wanted JOIN tf USING (term) JOIN dfreq USING (term) CROSS JOIN stats GROUP BY query, doc_id)
+SELECT query, CAST(rank AS INTEGER) AS rank, doc_id, score FROM (
+  SELECT *, row_number() OVER (PARTITION BY query ORDER BY round(score, 6) DESC, doc_id) AS rank FROM scores)
+WHERE rank <= 10"""
+
 SEARCH_FILTERED_SQL = _SCORES_SQL + """
 SELECT * FROM (
   SELECT CAST(row_number() OVER (ORDER BY round(s.score, 6) DESC, s.doc_id) AS INTEGER) AS rank,

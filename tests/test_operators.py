@@ -16,6 +16,7 @@ from riverbed.operators.ordered import global_rank, max_before, running_count_by
 from riverbed.plans.lookups import member_key
 from riverbed.sinks.files import write_bucketed_text, write_gzip_text
 from riverbed.sinks.tables import upsert
+from tests.support import spark_rows
 
 
 @pytest.fixture(scope="module")
@@ -216,3 +217,17 @@ def test_ranked_rows_need_one_full_shuffle(spark):
     assert plan.count("rangepartitioning") == 1
     # The other exchange carries one row per range.
     assert plan.count("hashpartitioning") == 1
+
+
+def test_stored_postings_score_like_a_whole_search(spark, small_dir, scratch):
+    from riverbed.operators.search import bm25_scores, search_index
+    from riverbed.plans import staff
+    path = os.path.join(scratch, "index")
+    staff.index_positions(spark, small_dir, path)
+    found = search_index(spark, path, ["Senior software, software", "nothing-like-this", ""])
+    assert {row["query"] for row in found.select("query").distinct().collect()} == {"Senior software, software"}
+    want = bm25_scores(staff.staff_documents(spark, small_dir), "doc_id", "position", "senior software")
+    assert spark_rows(found.select("doc_id", "score")) == spark_rows(want)
+    # Only the folders of the query's own terms are read.
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(bucket" in plan or "PartitionFilters: [bucket" in plan

@@ -47,6 +47,7 @@ CASES = [
     (staff.staff_doc_get, staff.DOC_GET_SQL),
     (staff.staff_doc_multi_get, staff.DOC_MULTI_GET_SQL),
     (staff.staff_search_scores, staff.SEARCH_SCORES_SQL),
+    (staff.staff_search_many, staff.SEARCH_MANY_SQL),
     (staff.staff_search_filtered, staff.SEARCH_FILTERED_SQL),
     (staff.staff_bucket_report, staff.BUCKET_REPORT_SQL),
     (staff.staff_position_terms, staff.POSITION_TERMS_SQL),
