@@ -17,8 +17,10 @@ from pyspark.sql import functions as F
 
 from riverbed.llm.storage import broadcast_if_small, saved
 
-MARKUP = re.compile(r"""<!--.*?(?:--!?>|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>"""
-                    r"|<(/?)([a-zA-Z][^\s/>]*)([^>]*)>", re.S)
+MARKUP = re.compile(r"<!--.*?(?:--!?>|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)", re.S)
+ATTRIBUTES = re.compile(r"""(?:[^>"']++|"[^"]*"|'[^']*')*+""")
+# So many tags of a page may have a quote that is never closed; then quotes no longer hide a tag's end.
+STRAY_QUOTES = 100
 NAMES = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
 # Elements that start a new block of text.
@@ -35,12 +37,24 @@ ASIDE_NAMES = frozenset("""ad ads advert adverts advertisement sponsor sponsored
     consent gdpr notice notices alert newsletter subscribe signup login popup modal overlay sidebar menu nav navbar
     navigation breadcrumb breadcrumbs masthead footer copyright comment comments discussion disqus respond replies
     share sharing social related recommended pagination pager widget toolbar skip hidden""".split())
+# With one of these words a name tells what an element has or is filed under, not what it is.
+DESCRIBING = frozenset("has no not with without layout category tag format theme template".split())
 # An element that starts while one of these is open ends it, up to the listed containers.
 CLOSES = {"li": ("li", ("ul", "ol", "menu")), "dt": ("dt dd", ("dl",)), "dd": ("dt dd", ("dl",)),
           "tr": ("tr td th", ("table",)), "td": ("td th", ("tr", "table")), "th": ("td th", ("tr", "table"))}
 VOID = frozenset(["hr"])
 
 
+def named_aside(tag: str, names: list[str]) -> bool:
+    """Whether a class, id or role says that an element isn't part of an article. An article's own name must say just that."""
+    if tag in ("html", "body"):
+        return False
+    if tag in ("article", "main"):
+        return not ASIDE_NAMES.isdisjoint(names)
+    parts = [set(re.split("[^a-z]+", name)) for name in names]
+    return any(part & ASIDE_NAMES and not part & DESCRIBING for part in parts)
+
+
 @dataclass
 class Element:
     tag: str
@@ -83,11 +97,12 @@ class PageReader:
                 break
         if tag in VOID:
             return
-        names = {name for found in NAMES.findall(attributes) for name in re.split(r"[^a-z]+", "".join(found).lower())}
+        given = [name for found in NAMES.findall(attributes) for name in "".join(found).lower().split()]
+        names = {part for name in given for part in re.split("[^a-z]+", name)}
         above = self.open[-1] if self.open else Element("", "", False, False)
         article = tag in ("article", "main") or "main" in names and tag == "div"
         aside = (above.aside or tag in ASIDE or tag == "header" and not above.main
-                 or tag not in ("html", "body") and bool(names & ASIDE_NAMES))
+                 or named_aside(tag, given))
         self.open.append(Element(tag, f"{above.path}>{'.'.join([tag, *sorted(names - {''})])}", aside, above.main or article))
 
     def end(self, tag: str) -> None:
@@ -98,11 +113,18 @@ class PageReader:
                 break
 
     def read(self, page: str) -> list[Block]:
-        at, inline_aside = 0, ""
+        at, inline_aside, stray = 0, "", 0
         while found := MARKUP.search(page, at):
-            self.add(page[at:found.start()], inline_aside)
-            at = found.end()
-            closing, tag = found[1] or found[4], (found[2] or found[5] or "").lower()
+            start, end, tag = found.start(), found.end(), (found[2] or "").lower()
+            if tag:
+                end = ATTRIBUTES.match(page, end).end() if stray < STRAY_QUOTES else page.find(">", end)
+                if page[end:end + 1] != ">":
+                    stray, end = stray + 1, page.find(">", found.end())
+                if end < 0:  # no tag ends in the rest of the page
+                    break
+                end += 1
+            self.add(page[at:start], inline_aside)
+            at, closing, attributes = end, found[1], page[found.end():end - 1]
             if not tag:
                 continue
             if tag in RAW and not closing:
@@ -111,8 +133,8 @@ class PageReader:
             elif inline_aside:
                 inline_aside = "" if closing and tag == inline_aside else inline_aside
             elif tag in BLOCKS:
-                self.end(tag) if closing else self.start(tag, found[3] or found[6] or "")
-            elif tag in ASIDE and not closing and not (found[3] or "").endswith("/"):
+                self.end(tag) if closing else self.start(tag, attributes)
+            elif tag in ASIDE and not closing and not attributes.endswith("/"):
                 inline_aside = tag
             elif tag == "br":
                 self.add(" ", inline_aside)

@@ -3,6 +3,7 @@
 import os
 import random
 import re
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -154,6 +155,21 @@ def test_main_text_of_marked_and_unmarked_pages(spark):
     assert got == {0: "A & B\n\nOne two x\n\nThree", 1: "", 2: "", **{i: f"Own text {i}" for i in range(3, 12)}}
 
 
+@pytest.mark.parametrize("opening", ["<div class='content has-sidebar'>", "<article class='post category-social'>",
+                                     "<div class='layout-no-sidebar'>", "<main id=page class='no-comments'>"])
+def test_names_that_describe_an_element_keep_its_text(opening):
+    page = f"{opening}<p>The article</p><div class='site-footer'>F</div><ul class=comments-list><li>C</ul>"
+    assert [block.text for block in html_text.read_blocks(page)] == ["The article"]
+
+
+@pytest.mark.parametrize("part", ["<a href='x\">", '<a ">" ', "<a ", "<!x", "<p title=\"it's>"])
+def test_long_pages_with_stray_quotes_are_read_in_time(part):
+    start = time.process_time()
+    html_text.read_blocks("<p>One</p>" + part * (1_000_000 // len(part)))
+    assert time.process_time() - start < 10
+    assert html_text.read_blocks("<p>One</p>" + part)[0].text == "One"
+
+
 def test_versions_of_a_page_keep_their_article(spark):
     def page(i, text):
         return f"<body data-token={i}><nav>Advert {i}</nav><div class=story><p>{text}</p></div></body>"
