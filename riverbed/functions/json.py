@@ -9,7 +9,9 @@ Two decoders are used side by side:
 
 Spark's readers accept text after a complete value. Both decoders therefore
 parse the value as the first element of an array that a marker ends: the marker
-is only found where it belongs if the value is one whole JSON value.
+is only found where it belongs if the value is one whole JSON value. It is a hash
+of the value, so no value can hold its own. Where an object repeats a member name,
+the last value counts.
 """
 
 from __future__ import annotations
@@ -17,22 +19,58 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MARKER = "#end"
 STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def json_text_map(col: Column) -> Column:
-    """Top-level members as text; null unless the value is a JSON object."""
-    parsed = F.from_json(F.concat(F.lit("["), col, F.lit(f',{{"{MARKER}":""}}]')), "array<map<string,string>>", STRICT)
+# A string, or a whole number in JSON's spelling.
+STRING_OR_NUMBER = (r'("[^"\\]*+(?:\\.[^"\\]*+)*+")'
+                    r"|(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][-+]?[0-9]++)?+(?![-+.0-9eE]))")
+
+
+def _marker(text: Column) -> Column:
+    return F.hex(F.xxhash64(text))
+
+
+def _marked_numbers(text: Column) -> Column:
+    """JSON text whose numbers are strings that begin with the character U+0001, so their spelling survives a parse."""
+    marked = F.replace(F.regexp_replace(text, STRING_OR_NUMBER, "$1\x01$2\x02"), F.lit("\x01\x02"), F.lit(""))
+    return F.replace(F.replace(marked, F.lit("\x01"), F.lit('"\\u0001')), F.lit("\x02"), F.lit('"'))
+
+
+def _last_values(fields: Column) -> Column:
+    """A parsed map without repeated keys, each with its last value."""
+    names = F.array_distinct(F.map_keys(fields))
+
+    def last(name: Column) -> Column:
+        return F.element_at(F.filter(F.map_entries(fields), lambda e: e["key"] == name), -1)["value"]
+
+    return F.when(F.size(names) < F.size(fields), F.map_from_arrays(names, F.transform(names, last))).otherwise(fields)
+
+
+def json_text_map(col: Column, numbers_as_written: bool = False) -> Column:
+    """Top-level members as text; null unless the value is a JSON object.
+
+    Numbers come in their usual spelling (75.00 as 75.0), or with ``numbers_as_written`` as they stand in the text.
+    """
+    text = col
+    if numbers_as_written:
+        # Only decimals and exponents have several spellings.
+        text = F.when(col.rlike(r"[0-9][.eE]") & ~col.contains("\\u0001"), _marked_numbers(col)).otherwise(col)
+    parsed = F.from_json(F.concat(F.lit("["), text, F.lit(',{"'), _marker(col), F.lit('":""}]')),
+                         "array<map<string,string>>", STRICT)
     # A filter over a one-element array tests the parsed value without parsing it again.
-    whole = F.filter(F.array(parsed), lambda a: (F.size(a) == 2) & F.map_contains_key(F.get(a, F.lit(1)), MARKER))
-    return F.get(F.get(whole, F.lit(0)), F.lit(0))
+    whole = F.filter(F.array(parsed), lambda a: (F.size(a) == 2) & F.map_contains_key(F.get(a, F.lit(1)), _marker(col)))
+    fields = F.get(F.transform(whole, lambda a: _last_values(F.get(a, F.lit(0)))), F.lit(0))
+    if numbers_as_written:
+        fields = F.transform_values(fields, lambda _k, v: F.when(v.startswith("\x01"), F.substring(v, 2, 2**31 - 1)).when(
+            v.contains('"\\u0001'), F.regexp_replace(v, r'"\\u0001([^"]*)"', "$1")).otherwise(v))
+    return fields
 
 
 def json_value(col: Column) -> Column:
     """Typed parse of a value and the marker after it; null for text that is not JSON.
     Read it with ``json_member``, and test it with ``holds_object``."""
-    return F.try_parse_json(F.concat(F.lit("["), col, F.lit(f',"{MARKER}"]')))
+    return F.try_parse_json(F.concat(F.lit("["), col, F.lit(',"'), _marker(col), F.lit('"]')))
 
 
 def json_member(v: Column, name: str) -> Column:
@@ -42,7 +80,7 @@ def json_member(v: Column, name: str) -> Column:
 
 def holds_object(v: Column, text: Column) -> Column:
     """True when ``text``, parsed as ``v``, is one JSON object and nothing else."""
-    return F.coalesce(text.rlike(r"^\s*\{") & (F.try_variant_get(v, "$[1]", "string") == MARKER), F.lit(False))
+    return F.coalesce(text.rlike(r"^\s*\{") & (F.try_variant_get(v, "$[1]", "string") == _marker(text)), F.lit(False))
 
 
 def variant_type(v: Column) -> Column:
@@ -52,7 +90,8 @@ def variant_type(v: Column) -> Column:
 
 
 def is_variant_object(v: Column) -> Column:
-    return F.coalesce(variant_type(v).startswith("OBJECT"), F.lit(False))
+    # Naming the whole type would describe every member.
+    return F.try_variant_get(v, "$", "struct<>").isNotNull()
 
 
 def is_variant_string(v: Column) -> Column:
@@ -149,4 +188,7 @@ def without_null_members(js: Column, empty_too: bool = False) -> Column:
     text = F.regexp_replace(text, f",{member}(?=[,}}])", "")
     text = F.regexp_replace(text, f"\\{{{member}(?:,|(?=\\}}))", "{")
     text = F.translate(text, "\x03\x04", '""')
-    return F.replace(F.replace(text, F.lit("\x02"), F.lit('\\"')), F.lit("\x01"), F.lit("\\\\"))
+    text = F.replace(F.replace(text, F.lit("\x02"), F.lit('\\"')), F.lit("\x01"), F.lit("\\\\"))
+    # Most values have nothing to leave out.
+    present = 'null|""|\\{\\}' if empty_too else "null"
+    return F.when(js.rlike(f'":(?:{present})'), text).otherwise(js)

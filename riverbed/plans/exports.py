@@ -161,3 +161,10 @@ def upsert_daily_members_jdbc(spark: SparkSession, url: str, table: str, table_p
         merged = fresh
     merged.write.mode("errorifexists").parquet(new_path)
     return spark.read.parquet(new_path)
+
+
+def index_positions(spark: SparkSession, data_dir: str, path: str) -> None:
+    """Write the postings of all 'staff' positions once, for any number of searches with ``search_index``."""
+    from riverbed.operators.search import write_index
+    from riverbed.plans.staff import staff_documents
+    write_index(staff_documents(spark, data_dir), "doc_id", "position", path)

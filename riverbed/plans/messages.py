@@ -52,7 +52,7 @@ def indexed_message_publish(spark: SparkSession, data_dir: str, set_name: str =
 
 def payload_maps(messages: DataFrame) -> DataFrame:
     """Decodable payloads as maps of top-level member to text; others are skipped."""
-    parsed = F.struct(json_text_map(F.col("payload")).alias("fields"))
+    parsed = F.struct(json_text_map(F.col("payload"), numbers_as_written=True).alias("fields"))
     return keep_where(messages.select("msg_id", "channel", "payload"), parsed,
                       lambda p: p["fields"].isNotNull()).select("msg_id", "channel", "fields")
 

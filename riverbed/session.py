@@ -8,9 +8,11 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job expects: UTC wall clock for text times and folder names,
+# JSON objects that repeat a member name (the last value counts),
 # adaptive execution for runtime join choice, skew splitting and partition coalescing.
 JOB_CONF = {
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -31,9 +33,10 @@ def build_session(master: str | None = "local[*]", app_name: str = "riverbed",
 
 
 def use_utc(spark: SparkSession) -> None:
-    """Pin the session clock to UTC: every text time and bucket name is UTC."""
-    if spark.conf.get("spark.sql.session.timeZone") != "UTC":
-        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    """Pin what results depend on: every text time and bucket name is UTC, and JSON objects may repeat a member name."""
+    for key in ("spark.sql.session.timeZone", "spark.sql.variant.allowDuplicateKeys"):
+        if spark.conf.get(key, None) != JOB_CONF[key]:
+            spark.conf.set(key, JOB_CONF[key])
 
 
 def work_folder(spark: SparkSession) -> str:

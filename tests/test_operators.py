@@ -221,9 +221,9 @@ def test_ranked_rows_need_one_full_shuffle(spark):
 
 def test_stored_postings_score_like_a_whole_search(spark, small_dir, scratch):
     from riverbed.operators.search import bm25_scores, search_index
-    from riverbed.plans import staff
+    from riverbed.plans import exports, staff
     path = os.path.join(scratch, "index")
-    staff.index_positions(spark, small_dir, path)
+    exports.index_positions(spark, small_dir, path)
     found = search_index(spark, path, ["Senior software, software", "nothing-like-this", ""])
     assert {row["query"] for row in found.select("query").distinct().collect()} == {"Senior software, software"}
     want = bm25_scores(staff.staff_documents(spark, small_dir), "doc_id", "position", "senior software")

@@ -12,8 +12,8 @@ from riverbed.sources.topics import changelog_table
 TIME = dt.datetime(2026, 3, 2)
 # What follows a complete object, or stands for one, in records made up for these tests.
 BROKEN = ['{"name":"x"} junk', '{"name":"x"}}', "{'name':'x'}", '{"name":NaN}', '{"name":"x"}]', '{"name":"x"},{"name":"y"}',
-          '[{"name":"x"}]', '"x"', "5", "null", '{"name":"x"', "\t"]
-WHOLE = ['{"name":"x"}', '\n\t{"name":"x"}', ' {"name":"x"} \n']
+          '{"name":"x"},"#end"]', '[{"name":"x"}]', '"x"', "5", "null", '{"name":"x"', "\t"]
+WHOLE = ['{"name":"y","name":"x"}', '\n\t{"name":"x"}', ' {"name":"x"} \n']
 
 
 def test_changelogs_ignore_broken_values(spark):
@@ -52,3 +52,19 @@ def test_long_decimals_in_shortest_form(spark):
     fields = df.select(variant_text_map(F.try_variant_get(json_value(F.col("v")), "$[0]", "variant"))).first()[0]
     assert fields == {"a": repr(0.12345678901234567890), "b": "75.25", "c": "-0.1", "d": "3.0", "e": repr(12345678.123456789012)}
     assert df.select(json_text_map(F.col("v"))["b"]).first()[0] == "75.25"
+
+
+def test_the_last_of_repeated_members_counts(spark):
+    df = spark.createDataFrame([('{"a":1,"b":2,"a":null,"b":3}',), ('{"a":5,"A":6}',)], "v string")
+    fields = json_text_map(F.col("v"))
+    assert [tuple(row) for row in df.select(F.size(fields), fields["a"], fields["b"], fields["A"]).collect()] == [
+        (2, None, "3", None), (2, "5", None, "6")]
+
+
+def test_payload_numbers_stay_as_written(spark):
+    whole = '{"a":75.00,"b":1e3,"c":{"d":[0.10,-2E+5,"1.50"]},"e":"7.0 \\"8.10\\"","f":10,"g":null,"h":"'+ "x" * 100_000 + '1.0"}'
+    broken = ['{"a":01.5}', '{"a":1.2.3}', '{"a":1.}', '{"a":+1.5}', '{"a":1.5x}', '{"a":.5}']
+    df = spark.createDataFrame([(i, "c", text) for i, text in enumerate([whole, *broken])], "msg_id long, channel string, payload string")
+    [row] = messages.payload_maps(df).collect()
+    assert row.fields == {"a": "75.00", "b": "1e3", "c": '{"d":[0.10,-2E+5,"1.50"]}', "e": '7.0 "8.10"', "f": "10", "g": None,
+                          "h": "x" * 100_000 + "1.0"}
