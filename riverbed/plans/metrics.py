@@ -292,6 +292,28 @@ def metric_daily_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_rollup(_log(spark, data_dir))
 
 
+def path_health(log: DataFrame, name: str = "http") -> DataFrame:
+    """Requests, errors (status 500 and above) and latency percentiles per hour and path.
+
+    A percentile is the smallest latency that at least that share of the requests doesn't exceed.
+    """
+    def field(member: str) -> Column:
+        return F.try_variant_get(F.col("fields_v"), f"$.{member}", "variant")
+
+    requests = (decoded(log).where((F.col("name") == name) & F.col("ts_ns").isNotNull() & is_variant_string(field("path")))
+                .select(F.date_trunc("hour", F.timestamp_millis(millis_of_nanos(F.col("ts_ns")))).alias("hour"),
+                        variant_as_string(field("path")).alias("path"), _numeric(field("status")).alias("status"),
+                        _numeric(field("latency_ms")).alias("latency")))
+    return requests.groupBy("hour", "path").agg(
+        F.count(F.lit(1)).alias("requests"), F.count_if(F.coalesce(F.col("status") >= 500, F.lit(False))).alias("errors"),
+        *[F.expr(f"percentile_disc(0.{share}) WITHIN GROUP (ORDER BY latency)").alias(f"p{share}") for share in (50, 95, 99)])
+
+
+def http_path_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many requests came in per hour and path, how many failed and how slow they were."""
+    return path_health(_log(spark, data_dir))
+
+
 def host_silences(log: DataFrame, gap_seconds: int = 3600) -> DataFrame:
     """Periods of more than ``gap_seconds`` in which a host sent nothing; silent_to is null while it lasts.
 
@@ -406,6 +428,22 @@ FROM (
   WHERE ts IS NOT NULL AND json_type(rec_value, '$.fields."' || field || '"') IN ('BIGINT', 'UBIGINT', 'DOUBLE'))
 GROUP BY ALL"""
 
+def _number_sql(field: str) -> str:
+    return (f"CASE WHEN json_type(rec_value, '$.fields.{field}') IN ('BIGINT', 'UBIGINT', 'DOUBLE') "
+            f"THEN CAST(rec_value->>'$.fields.{field}' AS DOUBLE) END")
+
+
+PATH_HEALTH_SQL = _DECODED_SQL + f""",
+r AS (SELECT date_trunc('hour', epoch_ms(CAST(rec_value->>'timestamp' AS BIGINT) // 1000000)) AS hour,
+             rec_value->>'$.fields.path' AS path, {_number_sql("status")} AS status, {_number_sql("latency_ms")} AS latency
+      FROM d WHERE rec_value->>'name' = 'http' AND json_type(rec_value, '$.timestamp') IN ('UBIGINT', 'BIGINT')
+        AND json_type(rec_value, '$.fields.path') = 'VARCHAR'),
+c AS (SELECT *, cume_dist() OVER (PARTITION BY hour, path ORDER BY latency) AS share FROM r WHERE latency IS NOT NULL),
+p AS (SELECT hour, path, min(latency) FILTER (share >= 0.5) AS p50, min(latency) FILTER (share >= 0.95) AS p95,
+             min(latency) FILTER (share >= 0.99) AS p99 FROM c GROUP BY ALL),
+n AS (SELECT hour, path, count(*) AS requests, count(*) FILTER (status >= 500) AS errors FROM r GROUP BY ALL)
+SELECT n.hour, n.path, requests, errors, p50, p95, p99 FROM n LEFT JOIN p ON n.hour = p.hour AND n.path = p.path"""
+
 HOST_SILENCES_SQL = _DECODED_SQL + f""",
 p AS (SELECT {_HOST_SQL} AS host, CAST(rec_value->>'timestamp' AS BIGINT) // 1000000 AS ms FROM d),
 n AS (SELECT host, ms, lead(ms) OVER (PARTITION BY host ORDER BY ms) AS next

@@ -7,7 +7,7 @@ Windows are tumbling and epoch-aligned on the line's arrival time.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riverbed.functions.text import not_blank, word_tokens
@@ -87,6 +87,27 @@ def word_totals(spark: SparkSession, data_dir: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("count")))
 
 
+def keywords(lines: DataFrame, k: int = 10) -> DataFrame:
+    """The k words of each file that set it apart: frequent there, and found in few files.
+
+    The score is occurrences x ln(files / files with the word); words of all files are left out.
+    """
+    counted = (lines.where(not_blank(F.col("line"))).select("file_name", F.explode(word_tokens(F.col("line"))).alias("word"))
+               .groupBy("file_name", "word").agg(F.count(F.lit(1)).alias("occurrences")))
+    spread = counted.groupBy("word").agg(F.count(F.lit(1)).alias("files"))
+    all_files = counted.agg(F.count_distinct("file_name")).scalar()
+    scored = (counted.join(spread, "word").withColumn("_all", all_files).where(F.col("files") < F.col("_all"))
+              .withColumn("score", F.col("occurrences") * F.log(F.col("_all") / F.col("files"))))
+    rank = F.row_number().over(Window.partitionBy("file_name").orderBy(F.desc(F.round("score", 6)), "word"))
+    return (scored.withColumn("rank", rank).where(F.col("rank") <= k)
+            .select("file_name", "rank", "word", "occurrences", "files", "score"))
+
+
+def file_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten words that set each text file apart from the others."""
+    return keywords(_lines(spark, data_dir))
+
+
 def top_words(toks: DataFrame, k: int = 100) -> DataFrame:
     """The k most frequent words with their counts.
 
@@ -142,3 +163,11 @@ WORD_TOTALS_SQL = _TOKENS_SQL + " SELECT word, count(*) AS count FROM t GROUP BY
 
 TOP_WORDS_SQL = _TOKENS_SQL + """
 SELECT word, count(*) AS count FROM t GROUP BY word ORDER BY count DESC, word LIMIT 100"""
+
+FILE_KEYWORDS_SQL = """
+WITH t AS (SELECT file_name, unnest(regexp_extract_all(lower(line), '[a-z0-9_]+')) AS word FROM verse_lines),
+c AS (SELECT file_name, word, count(*) AS occurrences FROM t GROUP BY ALL),
+s AS (SELECT *, count(*) OVER (PARTITION BY word) AS files, (SELECT count(DISTINCT file_name) FROM c) AS n FROM c),
+r AS (SELECT *, occurrences * ln(n / files) AS score FROM s WHERE files < n)
+SELECT * FROM (SELECT file_name, CAST(row_number() OVER (PARTITION BY file_name ORDER BY round(score, 6) DESC, word) AS INTEGER) AS rank,
+                      word, occurrences, files, score FROM r) WHERE rank <= 10"""

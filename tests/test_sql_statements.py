@@ -37,6 +37,8 @@ CASES = [
     (words.long_word_side_output, words.LONG_WORD_SIDE_SQL),
     (words.word_totals, words.WORD_TOTALS_SQL),
     (words.top_words_approx, words.TOP_WORDS_SQL),
+    (words.file_keywords, words.FILE_KEYWORDS_SQL),
+    (metrics.http_path_health, metrics.PATH_HEALTH_SQL),
     (accounts.account_cells_latest, accounts.LATEST_CELLS_SQL),
     (accounts.account_family_maps, accounts.FAMILY_MAPS_SQL),
     (accounts.account_fixed_columns, accounts.FIXED_COLUMNS_SQL),
