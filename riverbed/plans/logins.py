@@ -145,6 +145,31 @@ def member_login_retention(spark: SparkSession, data_dir: str, start=DEFAULT_STA
     return retention(login_events(_events(spark, data_dir), start, end))
 
 
+def sessions(events: DataFrame, gap_seconds: int = 1800) -> DataFrame:
+    """Visits of each member: events that follow each other by at most ``gap_seconds``.
+
+    Two events in one slot of the gap's length are always in the same visit. So events are first summed
+    up per member and slot, by a partial aggregate, and only these few rows of a member are put in order.
+    """
+    gap = gap_seconds * 1_000_000
+    member = F.col("member_id")
+    slots = (events.where(member.isNotNull() & (member != SENTINEL_MEMBER)).dropDuplicates(["event_id"])
+             .groupBy("member_id", F.floor(F.unix_micros("event_time") / gap).alias("slot"))
+             .agg(F.min("event_time").alias("first"), F.max("event_time").alias("last"), F.count(F.lit(1)).alias("events"),
+                  F.count_if(F.coalesce(F.col("event_kind") == "pay", F.lit(False))).alias("payments")))
+    in_order = Window.partitionBy("member_id").orderBy("slot")
+    pause = F.unix_micros("first") - F.unix_micros(F.lag("last").over(in_order))
+    visits = slots.withColumn("starts", F.when(pause > gap, 1).otherwise(0)).withColumn("visit", F.sum("starts").over(in_order))
+    return (visits.groupBy("member_id", "visit")
+            .agg(F.min("first").alias("session_start"), F.max("last").alias("session_end"), F.sum("events").alias("events"),
+                 F.sum("payments").alias("payments")).drop("visit"))
+
+
+def member_sessions(spark: SparkSession, data_dir: str, gap_seconds: int = 1800) -> DataFrame:
+    """How long each visit of a member lasted, and how many payments it led to."""
+    return sessions(_events(spark, data_dir), gap_seconds)
+
+
 # ---------------------------------------------------------------- the results stated in SQL (DuckDB)
 
 def _logins_sql(start: str, end: str) -> str:
@@ -186,3 +211,13 @@ c AS (SELECT member_id, min(day) AS cohort_date FROM d GROUP BY member_id),
 s AS (SELECT cohort_date, count(*) AS cohort_size FROM c GROUP BY cohort_date)
 SELECT cohort_date, CAST(day - cohort_date AS INTEGER) AS day_number, count(*) AS members, any_value(cohort_size) AS cohort_size
 FROM d JOIN c USING (member_id) JOIN s USING (cohort_date) GROUP BY ALL"""
+
+SESSIONS_SQL = """
+WITH e AS (SELECT DISTINCT event_id, member_id, event_time, event_kind FROM member_events
+           WHERE member_id IS NOT NULL AND member_id <> -1),
+s AS (SELECT *, COALESCE(epoch_us(event_time) - epoch_us(lag(event_time) OVER w) > 1800000000, false) AS starts
+      FROM e WINDOW w AS (PARTITION BY member_id ORDER BY event_time, event_id)),
+n AS (SELECT *, count(*) FILTER (starts) OVER (PARTITION BY member_id ORDER BY event_time, event_id) AS visit FROM s)
+SELECT member_id, min(event_time) AS session_start, max(event_time) AS session_end, count(*) AS events,
+       count(*) FILTER (event_kind = 'pay') AS payments
+FROM n GROUP BY member_id, visit"""

@@ -3,6 +3,9 @@ publish on channels and bucket lines by their own time field."""
 
 from __future__ import annotations
 
+import json
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -101,6 +104,57 @@ def message_time_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return lines.select("msg_id", "payload")
 
 
+def _json_type(value) -> str:
+    if value is None:
+        return "null"
+    if isinstance(value, bool):
+        return "boolean"
+    return {dict: "object", list: "array", str: "string"}.get(type(value), "number")
+
+
+def _not_json(name: str):
+    raise ValueError(f"{name} is not a JSON value")
+
+
+def payload_fields(payload: str | None) -> list[tuple[str, str]]:
+    """Each (path, type) that occurs in a JSON object, at any depth; nothing for other text."""
+    try:
+        # Of a number only the type matters, and it may have any length, so it isn't computed.
+        value = json.loads(payload or "", parse_constant=_not_json, parse_int=len, parse_float=len)
+    except (ValueError, RecursionError):
+        return []
+    found, waiting = set(), [("", value)] if isinstance(value, dict) else []
+    while waiting:
+        path, value = waiting.pop()
+        if isinstance(value, dict):
+            members = [(f"{path}.{name}" if path else name, member) for name, member in value.items()]
+        else:
+            members = [(f"{path}[]", element) for element in value]
+        found.update((name, _json_type(member)) for name, member in members)
+        waiting.extend(member for member in members if isinstance(member[1], (dict, list)))
+    return sorted(found)
+
+
+def field_profile(messages: DataFrame) -> DataFrame:
+    """Messages of each channel that hold a field with a type, and when it was first and last seen.
+
+    Fields may nest to any depth, which no column expression walks, so Python lists them, once per message.
+    """
+    @F.pandas_udf("array<struct<path string, json_type string>>")
+    def fields(payloads: pd.Series) -> pd.Series:
+        return payloads.map(lambda payload: [{"path": p, "json_type": t} for p, t in payload_fields(payload)])
+
+    return (messages.select("channel", "received_at", F.inline(fields("payload"))).groupBy("channel", "path", "json_type")
+            .agg(F.count(F.lit(1)).alias("messages"), F.min("received_at").alias("first_seen"),
+                 F.max("received_at").alias("last_seen")))
+
+
+def message_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which fields occur on each channel, with which types and how often: the basis of a typed schema."""
+    use_utc(spark)
+    return field_profile(read_table(spark, data_dir, "channel_messages"))
+
+
 # ---------------------------------------------------------------- the results stated in SQL (DuckDB)
 
 WATCHED_MESSAGES_SQL = f"""
@@ -137,3 +191,18 @@ SELECT msg_id, channel,
            FROM (SELECT unnest(json_keys(payload)) AS key)), MAP {}) AS fields
 FROM channel_messages WHERE json_valid(payload) AND json_type(payload) = 'OBJECT'
 """
+
+FIELD_PROFILE_SQL = """
+WITH RECURSIVE t AS (
+  SELECT msg_id, channel, received_at, '' AS path, CAST(payload AS JSON) AS v
+  FROM channel_messages WHERE json_valid(payload) AND json_type(payload) = 'OBJECT'
+  UNION ALL
+  SELECT msg_id, channel, received_at,
+         CASE WHEN json_type(v) = 'ARRAY' THEN t.path || '[]' WHEN t.path = '' THEN e.key ELSE t.path || '.' || e.key END,
+         e.value
+  FROM t, json_each(t.v) e WHERE json_type(v) IN ('OBJECT', 'ARRAY')
+)
+SELECT channel, path, CASE json_type(v) WHEN 'VARCHAR' THEN 'string' WHEN 'OBJECT' THEN 'object' WHEN 'ARRAY' THEN 'array'
+         WHEN 'BOOLEAN' THEN 'boolean' WHEN 'NULL' THEN 'null' ELSE 'number' END AS json_type,
+       count(DISTINCT msg_id) AS messages, min(received_at) AS first_seen, max(received_at) AS last_seen
+FROM t WHERE path <> '' GROUP BY ALL"""

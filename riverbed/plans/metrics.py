@@ -336,6 +336,47 @@ def metric_host_silences(spark: SparkSession, data_dir: str, gap_seconds: int =
     return host_silences(_log(spark, data_dir), gap_seconds)
 
 
+def alert_episodes(log: DataFrame, name: str = "cpu", field: str = "usage", limit: float = 0.9, least: int = 2,
+                   slot_seconds: int = 3600) -> DataFrame:
+    """Unbroken runs of at least ``least`` readings of a host above ``limit``.
+
+    All readings between two low ones form a stretch, known by the low reading before it. Stretches are
+    cut out within each host and hour, so a host with very many readings spreads over tasks. Then only
+    alerts and the stretches that an hour's bounds cut are put in order per host and joined.
+    """
+    value = _numeric(F.try_variant_get(F.col("fields_v"), f"$['{field}']", "variant"))
+    readings = (decoded(log).where((F.col("name") == name) & F.col("ts_ns").isNotNull())
+                .select("rec_offset", "ts_ns", _host_tag().alias("host"), value.alias("value"))
+                .where(F.col("host").isNotNull() & F.col("value").isNotNull())
+                .withColumn("at", F.struct("ts_ns", "rec_offset")).withColumn("high", F.col("value") > limit)
+                .withColumn("slot", F.floor(F.col("ts_ns") / (slot_seconds * 1_000_000_000))))
+    before = Window.partitionBy("host", "slot").orderBy("at").rowsBetween(Window.unboundedPreceding, -1)
+    stretches = (readings.withColumn("low", F.max(F.when(~F.col("high"), F.col("at"))).over(before))
+                 .groupBy("host", "slot", "low")
+                 .agg(F.count_if("high").alias("readings"), F.min(F.when(F.col("high"), F.col("at"))).alias("first"),
+                      F.max(F.when(F.col("high"), F.col("value"))).alias("peak"),
+                      F.max(F.when(~F.col("high"), F.col("at"))).alias("end"))
+                 .withColumn("last_low", F.max("end").over(Window.partitionBy("host", "slot")))
+                 .where(F.col("low").isNull() | F.col("end").isNull() | (F.col("end") == F.col("last_low"))
+                        | (F.col("readings") >= least)))
+    # A stretch without a low reading before it in its hour follows the last one of the hours before.
+    earlier = (Window.partitionBy("host").orderBy("slot", F.asc_nulls_first("low"))
+               .rowsBetween(Window.unboundedPreceding, -1))
+    joined = (stretches.withColumn("low", F.coalesce("low", F.max(F.coalesce("end", "low")).over(earlier))).groupBy("host", "low")
+              .agg(F.sum("readings").alias("readings"), F.min("first").alias("first"), F.max("peak").alias("peak"),
+                   F.max("end").alias("end")))
+    return joined.where(F.col("readings") >= least).select(
+        F.col("first.rec_offset").alias("first_offset"), "host",
+        F.timestamp_millis(millis_of_nanos(F.col("first.ts_ns"))).alias("alert_from"),
+        F.timestamp_millis(millis_of_nanos(F.col("end.ts_ns"))).alias("alert_to"), "readings", "peak")
+
+
+def metric_alert_episodes(spark: SparkSession, data_dir: str, name: str = "cpu", field: str = "usage", limit: float = 0.9,
+                          least: int = 2) -> DataFrame:
+    """When a host's readings stayed above a limit: begin, end and highest value of each alert."""
+    return alert_episodes(_log(spark, data_dir), name, field, limit, least)
+
+
 # ---------------------------------------------------------------- the results stated in SQL (DuckDB)
 
 _DECODES_SQL = """(json_valid(rec_value) AND json_type(rec_value) = 'OBJECT'
@@ -450,3 +491,14 @@ n AS (SELECT host, ms, lead(ms) OVER (PARTITION BY host ORDER BY ms) AS next
       FROM p WHERE host IS NOT NULL AND ms IS NOT NULL)
 SELECT host, epoch_ms(ms) AS silent_from, epoch_ms(next) AS silent_to
 FROM n WHERE COALESCE(next, (SELECT max(ms) FROM n)) - ms > 3600000"""
+
+ALERT_EPISODES_SQL = _DECODED_SQL + f""",
+r AS (SELECT rec_offset, CAST(rec_value->>'timestamp' AS BIGINT) AS ts, {_HOST_SQL} AS host, {_number_sql("usage")} AS value
+      FROM d WHERE rec_value->>'name' = 'cpu'),
+n AS (SELECT *, lead(ts) OVER w AS next, count(*) FILTER (value <= 0.9) OVER w AS lows
+      FROM r WHERE ts IS NOT NULL AND host IS NOT NULL AND value IS NOT NULL
+      WINDOW w AS (PARTITION BY host ORDER BY ts, rec_offset))
+SELECT arg_min(rec_offset, (ts, rec_offset)) AS first_offset, host, epoch_ms(min(ts) // 1000000) AS alert_from,
+       epoch_ms(arg_max(struct_pack(next := next), (ts, rec_offset)).next // 1000000) AS alert_to, count(*) AS readings,
+       max(value) AS peak
+FROM n WHERE value > 0.9 GROUP BY host, lows HAVING count(*) >= 2"""

@@ -244,6 +244,50 @@ def daily_revenue(orders_log: DataFrame, items_log: DataFrame) -> DataFrame:
                  F.sum(F.when(F.col("price").isNull(), F.col("orders")).otherwise(0)).alias("unpriced")))
 
 
+def profile_history(users_log: DataFrame) -> DataFrame:
+    """Every period in which a shopper's profile stayed the same: user_name, address, gender, age, valid_from, valid_to.
+
+    Repeated states are first dropped within each shopper and day, so a shopper who is updated very
+    often brings only changes, and one row a day, to the comparison over the whole time.
+    """
+    profile = F.when(F.col("present"), F.struct("address", "gender", "age"))
+    states = (shopper_records(users_log).groupBy("user_name", F.col("rec_time").alias("valid_from"))
+              .agg(F.max_by(profile, "rec_offset").alias("profile")).withColumn("_day", F.to_date("valid_from")))
+    in_day = Window.partitionBy("user_name", "_day").orderBy("valid_from")
+    in_all = Window.partitionBy("user_name").orderBy("valid_from")
+    changes = (states.withColumn("_first", F.row_number().over(in_day) == 1)
+               .withColumn("_before", F.lag("profile").over(in_day))
+               .where(F.col("_first") | ~F.col("profile").eqNullSafe(F.col("_before")))
+               .withColumn("_before", F.lag("profile").over(in_all))
+               .where(~F.col("profile").eqNullSafe(F.col("_before"))))
+    return (changes.withColumn("valid_to", F.lead("valid_from").over(in_all)).where(F.col("profile").isNotNull())
+            .select("user_name", "profile.*", "valid_from", "valid_to"))
+
+
+def bought_together(orders_log: DataFrame, k: int = 10, slice_items: int = 1000) -> DataFrame:
+    """For each item the ``k`` others that most of its buyers have bought too, two buyers at least.
+
+    Items with a single buyer have no partner and go first. A shopper's items are compared in slices of
+    about ``slice_items`` with all others, so one who has bought nearly everything spreads over tasks.
+    """
+    parsed = orders_log.where(F.col("rec_key").isNotNull()).withColumn("_v", json_value(F.col("rec_value")))
+    parts = F.struct(holds_object(F.col("_v"), F.col("rec_value")).alias("_obj"),
+                     json_member(F.col("_v"), "itemName").alias("_item"))
+    bought = (keep_where(parsed, parts, lambda p: p["_obj"] & is_variant_string(p["_item"]))
+              .select(F.col("rec_key").alias("shopper"), variant_as_string(F.col("_item")).alias("item_name")).distinct())
+    shared = bought.join(bought.groupBy("item_name").count().where("count > 1").select("item_name"), "item_name")
+    slices = shared.groupBy("shopper").agg(F.ceil(F.count(F.lit(1)) / slice_items).alias("slices"))
+    sliced = shared.join(slices, "shopper")
+    left = sliced.withColumn("slice", F.pmod(F.xxhash64("item_name"), "slices")).drop("slices")
+    right = sliced.select("shopper", F.col("item_name").alias("other_item"),
+                          F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("slices") - 1)).alias("slice"))
+    pairs = (left.join(right, ["shopper", "slice"]).where(F.col("item_name") != F.col("other_item"))
+             .groupBy("item_name", "other_item").agg(F.count(F.lit(1)).alias("shoppers")).where(F.col("shoppers") > 1))
+    best = Window.partitionBy("item_name").orderBy(F.desc("shoppers"), "other_item")
+    return (pairs.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+            .select("item_name", "rank", "other_item", "shoppers"))
+
+
 # ---------------------------------------------------------------- jobs
 
 def _logs(spark: SparkSession, data_dir: str):
@@ -314,6 +358,18 @@ def item_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_revenue(orders_log, items_log)
 
 
+def shopper_profile_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The users topic as a history table: every state of a profile, with the time it held."""
+    use_utc(spark)
+    return profile_history(read_table(spark, data_dir, "shopper_log"))
+
+
+def items_bought_together(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """Recommendations: the items that most buyers of an item have bought as well."""
+    use_utc(spark)
+    return bought_together(read_table(spark, data_dir, "purchase_log"), k)
+
+
 # ---------------------------------------------------------------- the results stated in SQL (DuckDB)
 
 def _current_sql(table: str) -> str:
@@ -477,3 +533,28 @@ SELECT CAST(sold_at AS DATE) AS sale_date, item_name, count(*) AS orders,
        count(*) FILTER (WHERE price IS NULL) AS unpriced
 FROM o LEFT JOIN p USING (n) WHERE sold_at IS NOT NULL GROUP BY ALL
 """
+
+PROFILE_HISTORY_SQL = f"""
+WITH r AS (
+  SELECT rec_key, rec_time, rec_offset, NULLIF(rec_value, '') AS value FROM shopper_log
+  WHERE rec_key IS NOT NULL AND (rec_value IS NULL OR rec_value = '' OR (json_valid(rec_value) AND json_type(rec_value) = 'OBJECT'))
+  QUALIFY row_number() OVER (PARTITION BY rec_key, rec_time ORDER BY rec_offset DESC) = 1
+), s AS (
+  SELECT rec_key, rec_time, value IS NOT NULL AS present, value->>'address' AS address, value->>'gender' AS gender,
+         {_int_sql("(value->>'age')")} AS age FROM r
+), c AS (
+  SELECT * FROM s WINDOW w AS (PARTITION BY rec_key ORDER BY rec_time) QUALIFY (present, address, gender, age)
+    IS DISTINCT FROM (COALESCE(lag(present) OVER w, false), lag(address) OVER w, lag(gender) OVER w, lag(age) OVER w)
+), p AS (SELECT *, lead(rec_time) OVER (PARTITION BY rec_key ORDER BY rec_time) AS valid_to FROM c)
+SELECT rec_key AS user_name, address, gender, age, rec_time AS valid_from, valid_to FROM p WHERE present
+"""
+
+BOUGHT_TOGETHER_SQL = """
+WITH b AS (SELECT DISTINCT rec_key AS shopper, rec_value->>'itemName' AS item_name FROM purchase_log
+           WHERE rec_key IS NOT NULL AND json_valid(rec_value) AND json_type(rec_value) = 'OBJECT'
+             AND json_type(rec_value, '$.itemName') = 'VARCHAR'),
+p AS (SELECT x.item_name, y.item_name AS other_item, count(*) AS shoppers
+      FROM b x JOIN b y ON x.shopper = y.shopper AND x.item_name <> y.item_name GROUP BY ALL HAVING count(*) > 1)
+SELECT item_name, row_number() OVER (PARTITION BY item_name ORDER BY shoppers DESC, other_item) AS rank, other_item, shoppers
+FROM p QUALIFY rank <= 10
+"""

@@ -1,6 +1,7 @@
 """Hand-built inputs with known answers and the awkward rows each job must handle."""
 
 import datetime as dt
+import json
 from decimal import Decimal
 
 import pytest
@@ -229,3 +230,33 @@ def test_doc_get_and_multi_get_edges(spark, small_dir):
     assert [(r.position, r.index_name, r.doc_id, r.found) for r in rows] == [
         (0, "staff", "1", True), (1, "contractors", "no-such-id", False), (2, "staff", "1", True)]
     assert rows[0].version == rows[2].version and rows[1].version is None
+
+
+def test_alerts_run_on_across_hours_and_end_at_the_next_reading(spark):
+    from riverbed.plans.metrics import alert_episodes
+    hour = 3_600_000_000_000
+    readings = [(0.95, 0), (0.5, hour - 1_000_000), (0.91, hour), (0.99, 5 * hour), (0.92, 5 * hour + 1_000_000),
+                (0.9, 9 * hour), (0.97, 9 * hour + 1_000_000), (0.96, 11 * hour)]
+    log = spark.createDataFrame(
+        [(i, json.dumps({"name": "cpu", "timestamp": at, "fields": {"usage": value}, "tags": {"host": "a"}}))
+         for i, (value, at) in enumerate(readings)], "rec_offset bigint, rec_value string").orderBy(F.desc("rec_offset"))
+    found = sorted((r.first_offset, r.readings, r.peak, r.alert_to is None) for r in alert_episodes(log).collect())
+    assert found == [(2, 3, 0.99, False), (6, 2, 0.97, True)]
+
+
+def test_a_shopper_with_many_items_is_compared_in_slices(spark):
+    from riverbed.plans.shop import bought_together
+    orders = [(s, json.dumps({"itemName": f"i{i}"})) for s, items in (("a", 12), ("b", 9), ("c", 2)) for i in range(items)]
+    log = spark.createDataFrame(orders * 2, "rec_key string, rec_value string")
+    whole, sliced = (sorted(map(tuple, bought_together(log, 20, size).collect())) for size in (1000, 2))
+    assert whole == sliced and len(whole) == 9 * 8
+    assert ("i0", 1, "i1", 3) in whole
+
+
+def test_fields_of_messages_at_any_depth():
+    from riverbed.plans.messages import payload_fields
+    assert payload_fields('{"a": {"b": [1, "x", [null]]}, "a.b": true, "c": 1, "c": {}}') == [
+        ("a", "object"), ("a.b", "array"), ("a.b", "boolean"), ("a.b[]", "array"), ("a.b[]", "number"), ("a.b[]", "string"),
+        ("a.b[][]", "null"), ("c", "object")]
+    for text in (None, "", "[1]", '{"a": NaN}', '{"a": 1', "3"):
+        assert payload_fields(text) == []

@@ -63,6 +63,11 @@ CASES = [
     (logins.member_login_retention, logins.LOGIN_RETENTION_SQL),
     (metrics.metric_daily_rollup, metrics.DAILY_ROLLUP_SQL),
     (metrics.metric_host_silences, metrics.HOST_SILENCES_SQL),
+    (shop.shopper_profile_history, shop.PROFILE_HISTORY_SQL),
+    (shop.items_bought_together, shop.BOUGHT_TOGETHER_SQL),
+    (logins.member_sessions, logins.SESSIONS_SQL),
+    (metrics.metric_alert_episodes, metrics.ALERT_EPISODES_SQL),
+    (messages.message_field_profile, messages.FIELD_PROFILE_SQL),
     (messages.indexed_message_publish, messages.WATCHED_MESSAGES_SQL),
     (messages.message_time_buckets, messages.TIME_BUCKETS_SQL),
     (messages.message_payload_maps, messages.PAYLOAD_MAPS_SQL),
