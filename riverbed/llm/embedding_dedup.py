@@ -41,27 +41,39 @@ def learn_rotation(vectors: np.ndarray, rounds: int = 30, seed: int = 3) -> np.n
     return np.hstack(parts)
 
 
-def codes(projection: np.ndarray, vector: Column) -> Column:
-    """The 64-bit code of a vector column, as bigint."""
+def by_length(vectors: pd.Series):
+    """(places, matrix) of the vectors of each length in a batch."""
+    lengths = vectors.str.len().to_numpy()
+    for length in np.unique(lengths):
+        places = np.flatnonzero(lengths == length)
+        yield places, np.stack(vectors.iloc[places].to_list()).astype(float)
+
+
+def codes(projections: dict[int, np.ndarray], vector: Column) -> Column:
+    """The 64-bit code of a vector column, as bigint. `projections` has one for each learnt length;
+    vectors of another length get a random one."""
     @F.pandas_udf("bigint")
     def bits(vectors: pd.Series) -> pd.Series:
-        if not len(vectors):
-            return pd.Series([], dtype="int64")
-        signs = np.stack(vectors.to_list()).astype(float) @ projection > 0
-        return pd.Series(np.packbits(signs, axis=1).view(">i8")[:, 0].astype("int64"))
+        result = np.zeros(len(vectors), "int64")
+        for places, matrix in by_length(vectors):
+            length = matrix.shape[1]
+            if length not in projections:
+                projections[length] = learn_rotation(np.empty((0, length)))
+            result[places] = np.packbits(matrix @ projections[length] > 0, axis=1).view(">i8")[:, 0]
+        return pd.Series(result)
 
     return bits(vector)
 
 
-def table_keys(code: Column) -> Column:
-    """Keys of a code: each quarter as it is and with one bit changed.
+def table_keys(code: Column, length: Column) -> Column:
+    """Keys of a code: each quarter as it is and with one bit changed, and the length of its vector.
 
-    Two codes share a key if they differ by two bits or fewer in some quarter.
+    Two codes of the same length share a key if they differ by two bits or fewer in some quarter.
     """
     def quarter(table: int) -> Column:
         chunk = F.shiftrightunsigned(code, table * CHUNK).bitwiseAND((1 << CHUNK) - 1)
         return F.transform(F.array(*[F.lit(flip) for flip in [0, *(1 << i for i in range(CHUNK))]]),
-                           lambda flip: chunk.bitwiseXOR(flip) + F.lit(table << CHUNK))
+                           lambda flip: chunk.bitwiseXOR(flip) + F.lit(table << CHUNK) + length.cast("bigint") * (TABLES << CHUNK))
 
     return F.flatten(F.array(*map(quarter, range(TABLES))))
 
@@ -70,10 +82,11 @@ def cosine(left: Column, right: Column) -> Column:
     """Cosine of two vector columns in double precision."""
     @F.pandas_udf("double")
     def cosines(left: pd.Series, right: pd.Series) -> pd.Series:
-        if not len(left):
-            return pd.Series([], dtype=float)
-        a, b = np.stack(left.to_list()).astype(float), np.stack(right.to_list()).astype(float)
-        return pd.Series((a * b).sum(axis=1) / np.sqrt((a * a).sum(axis=1) * (b * b).sum(axis=1)))
+        result = np.zeros(len(left))
+        for places, a in by_length(left):
+            b = np.stack(right.iloc[places].to_list()).astype(float)
+            result[places] = (a * b).sum(axis=1) / np.sqrt((a * a).sum(axis=1) * (b * b).sum(axis=1))
+        return pd.Series(result)
 
     return cosines(left, right)
 
@@ -121,20 +134,23 @@ def near_duplicates(df: DataFrame, id_col: str, vector_col: str, threshold: floa
     cosine of 0.9 that finds about 97 in 100 pairs, of closer ones nearly all. The rotation is learnt
     on about `sample` vectors; every vector is coded.
 
-    Equal vectors are compared once. Vectors that are null, zero, of an unusual length, or hold null or
-    non-finite components have no links, as have all in an empty table. A repeated id counts as one
-    more vector.
+    Equal vectors are compared once, and only vectors of the same length with each other. Vectors that are
+    null, zero, or hold null or non-finite components have no links, as have all in an empty table. A
+    repeated id counts as one more vector.
     """
     vectors = usable_vectors(df, id_col, vector_col)
     distinct = saved(vectors.groupBy("vector").agg(F.min("id").alias("id"), F.count("*").alias("copies")))
     share = min(1.0, sample / max(1, distinct.count()))
     learning = distinct.where(F.pmod(F.xxhash64("id"), F.lit(1 << 20)) < int(share * (1 << 20))).select("vector")
-    rows = [row["vector"] for row in learning.collect()]
-    length = len(rows[0]) if rows else 1
-    learnt = np.array(rows, float).reshape(len(rows), length)
-    projection = learn_rotation(learnt / np.linalg.norm(learnt, axis=1)[:, None])
-    coded = distinct.select("id", codes(projection, F.col("vector")).alias("code"))
-    keyed = saved(coded.select("id", "code", F.explode(table_keys(F.col("code"))).alias("key")))
+    learnt: dict[int, list] = {}
+    for row in learning.collect():
+        learnt.setdefault(len(row["vector"]), []).append(row["vector"])
+    projections = {}
+    for length, rows in learnt.items():
+        matrix = np.array(rows, float)
+        projections[length] = learn_rotation(matrix / np.linalg.norm(matrix, axis=1)[:, None])
+    coded = distinct.select("id", codes(projections, F.col("vector")).alias("code"), F.size("vector").alias("length"))
+    keyed = saved(coded.select("id", "code", F.explode(table_keys(F.col("code"), F.col("length"))).alias("key")))
 
     def verified(pairs: DataFrame) -> DataFrame:
         both = (pairs.join(distinct.select(F.col("id").alias("a"), F.col("vector").alias("va")), "a")

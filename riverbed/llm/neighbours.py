@@ -2,13 +2,14 @@
 
 Each vector is hashed by its coordinates along random directions, and for each direction the index
 keeps the vectors sorted. A query opens a window around its own coordinate in every direction. A
-vector that falls into enough windows is a candidate, and its inner product is computed. While there
-are too few candidates, all windows widen (virtual rehashing): only the index positions move.
+vector that falls into enough windows is a candidate, and its inner product is computed. While better
+vectors may lie outside the windows, all of them widen (virtual rehashing): only index positions move.
 """
 
 from __future__ import annotations
 
 import math
+from statistics import NormalDist
 
 import numpy as np
 import pandas as pd
@@ -20,7 +21,7 @@ from riverbed.llm.vectors import packed, usable_vectors
 
 SHARD_ROWS = 16_384
 QUERY_ROWS = 512
-DIRECTIONS = 20
+DIRECTIONS = 65
 
 
 def directions(length: int, seed: int = 5) -> np.ndarray:
@@ -38,20 +39,32 @@ def lifted(vectors: np.ndarray, longest: float) -> np.ndarray:
     return np.hstack([scaled, np.sqrt(np.maximum(0, 1 - (scaled ** 2).sum(axis=1)))[:, None]])
 
 
-def nearest(vectors: np.ndarray, ids: np.ndarray, order: np.ndarray, values: np.ndarray, queries: np.ndarray,
-            query_ids: np.ndarray, k: int, collisions: float, share: float, start: float, growth: float):
+def reach(collisions: float, certainty: float, count: int) -> float:
+    """How wide a window must be to hold a vector at distance 1 in `collisions` of `count` directions.
+
+    Coordinates of a difference vector are nearly normal. `certainty` adds that many standard deviations
+    to the expected number of collisions. In units of 1 / sqrt(dimensions).
+    """
+    within = min(0.999, collisions + certainty * math.sqrt(collisions * (1 - collisions) / count))
+    return NormalDist().inv_cdf((1 + within) / 2)
+
+
+def nearest(vectors: np.ndarray, ids: np.ndarray, order: np.ndarray, values: np.ndarray, longest: float,
+            queries: np.ndarray, query_ids: np.ndarray, k: int, collisions: float, certainty: float, growth: float):
     """(query id, vector id, score) of the k best candidates of each query in one shard of the index.
 
-    `values` holds the sorted coordinates of each direction and `order` the rows they belong to.
-    Windows widen until `share` of the shard, and at least k + 1 vectors, collide with the query in
-    `collisions` of all directions.
+    `values` holds the sorted coordinates of each direction and `order` the rows they belong to. A vector
+    is a candidate if it collides with the query in `collisions` of all directions. Windows widen until
+    a vector as near as the k-th best candidate would be one itself.
     """
-    unit = queries / np.linalg.norm(queries, axis=1)[:, None]
-    at = np.hstack([unit, np.zeros((len(unit), 1))]) @ directions(queries.shape[1])
-    needed, enough = math.ceil(collisions * len(order)), max(min(len(ids), k + 1), math.ceil(share * len(ids)))
+    lengths = np.linalg.norm(queries, axis=1)
+    at = np.hstack([queries / lengths[:, None], np.zeros((len(queries), 1))]) @ directions(queries.shape[1])
+    needed, enough = math.ceil(collisions * len(order)), min(len(ids), k + 1)
+    unit = 1 / math.sqrt(queries.shape[1] + 1)
+    far = reach(collisions, certainty, len(order)) * unit
     counts = np.zeros((len(queries), len(ids)), np.uint8)
     low = np.stack([np.searchsorted(row, at[:, i]) for i, row in enumerate(values)])
-    high, width, waiting, found = low.copy(), start, np.arange(len(queries)), []
+    high, width, waiting, found = low.copy(), unit, np.arange(len(queries)), []
     while len(waiting):
         for i, row in enumerate(values):
             left = np.searchsorted(row, at[waiting, i] - width, "left")
@@ -67,6 +80,10 @@ def nearest(vectors: np.ndarray, ids: np.ndarray, order: np.ndarray, values: np.
                 left_over.append(q)
                 continue
             scores = vectors[rows] @ queries[q]
+            distance = math.sqrt(max(0, 2 - 2 * np.partition(scores, -enough)[-enough] / (longest * lengths[q])))
+            if len(rows) < len(ids) and width < far * distance:
+                left_over.append(q)
+                continue
             kept = ids[rows] != query_ids[q]
             rows, scores = rows[kept], scores[kept]
             if len(rows) > k:  # equal vectors may differ in the last bits here, so keep a margin
@@ -80,7 +97,7 @@ def nearest(vectors: np.ndarray, ids: np.ndarray, order: np.ndarray, values: np.
 
 
 def build_index(df: DataFrame, id_col: str, vector_col: str) -> DataFrame:
-    """The written index of all usable vectors: one row per shard of about 16,000 vectors."""
+    """The written index of all usable vectors: one row per vector length and shard of about 16,000 vectors."""
     vectors = usable_vectors(df, id_col, vector_col)
     count, longest = vectors.agg(F.count("*"), F.max(F.sqrt(F.aggregate(
         "vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)))).first()
@@ -98,48 +115,47 @@ def build_index(df: DataFrame, id_col: str, vector_col: str) -> DataFrame:
         return pd.DataFrame(rows, columns=["order", "values"])
 
     shard = F.pmod(F.xxhash64("id"), F.lit(shards)).cast("int")
-    return saved(packed(vectors.withColumn("shard", shard), "shard")
+    return saved(packed(vectors.withColumn("length", F.size("vector")).withColumn("shard", shard), "length", "shard")
                  .withColumn("sorted", sorted_coordinates("ids", "vectors"))
-                 .select("shard", "ids", "vectors", "sorted.*"))
+                 .select("length", "shard", "ids", "vectors", "sorted.*", F.lit(longest).alias("longest")))
 
 
 def search(index: DataFrame, queries: DataFrame, id_col: str, vector_col: str, k: int = 20,
-           collisions: float = 0.7, share: float = 0.4, start: float = 0.17, growth: float = 1.15) -> DataFrame:
+           collisions: float = 0.92, certainty: float = 0.8, growth: float = 1.15) -> DataFrame:
     """The k nearest indexed vectors of each query: (query_id, rank, vec_id, score).
 
     The score is the inner product in double precision; the largest come first, ties to the smaller
     vec_id. A query never finds its own id; with k vectors or fewer in the index it finds all others.
-    Null and zero vectors and those with null or non-finite components are left out on both sides, as
-    are queries of another length than the index. An empty index or no query gives an empty result.
+    Null and zero vectors and those with null or non-finite components are left out on both sides. A query
+    only finds vectors of its own length. An empty index or no query gives an empty result. A repeated
+    row of the index is found as often as it is there.
 
     Queries meet the index in blocks: every pack of queries goes once to every shard, and a window
     over the shards' best gives the result.
     """
-    shards = [row["shard"] for row in index.select("shard").collect()]
-    queries = usable_vectors(queries, id_col, vector_col)
+    shards = (index.agg(F.max("shard")).first()[0] or 0) + 1
+    queries = usable_vectors(queries, id_col, vector_col).withColumn("length", F.size("vector"))
     packs = max(1, math.ceil(queries.count() / QUERY_ROWS))
-    asked = (packed(queries.withColumn("pack", F.pmod(F.xxhash64("id", F.lit(1)), F.lit(packs))), "pack")
-             .select("pack", F.col("ids").alias("query_ids"), F.col("vectors").alias("queries"),
-                     F.explode(F.array(*map(F.lit, shards)).cast("array<int>")).alias("shard")))
+    asked = (packed(queries.withColumn("pack", F.pmod(F.xxhash64("id", F.lit(1)), F.lit(packs))), "length", "pack")
+             .select("length", "pack", F.col("ids").alias("query_ids"), F.col("vectors").alias("queries"),
+                     F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard")))
 
     @F.pandas_udf("array<struct<query_id bigint, vec_id bigint, score double>>")
-    def best(ids: pd.Series, vectors: pd.Series, order: pd.Series, values: pd.Series, query_ids: pd.Series,
-             queries: pd.Series) -> pd.Series:
+    def best(ids: pd.Series, vectors: pd.Series, order: pd.Series, values: pd.Series, longest: pd.Series,
+             query_ids: pd.Series, queries: pd.Series) -> pd.Series:
         results = []
-        for row in zip(ids, vectors, order, values, query_ids, queries):
+        for row in zip(ids, vectors, order, values, longest, query_ids, queries):
             stored = np.asarray(row[1], float).reshape(len(row[0]), -1)
-            wanted = np.asarray(row[5], float).reshape(len(row[4]), -1)
-            if stored.shape[1] != wanted.shape[1]:
-                results.append([])
-                continue
+            wanted = np.asarray(row[6], float).reshape(len(row[5]), -1)
             found = nearest(stored, row[0], np.reshape(row[2], (-1, len(row[0]))),
-                            np.reshape(row[3], (-1, len(row[0]))), wanted, row[4], k, collisions, share, start, growth)
+                            np.reshape(row[3], (-1, len(row[0]))), row[4], wanted, row[5], k, collisions, certainty,
+                            growth)
             results.append([{"query_id": q, "vec_id": v, "score": s} for q, v, s in zip(*(c.tolist() for c in found))])
         return pd.Series(results)
 
     # One pair of blocks per partition: each takes a second or so.
-    tasks = index.join(asked, "shard").repartition(max(1, len(shards) * packs), "shard", "pack")
+    tasks = index.join(asked, ["length", "shard"]).repartition(max(1, shards * packs), "length", "shard", "pack")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (tasks.select(F.inline(best("ids", "vectors", "order", "values", "query_ids", "queries")))
+    return (tasks.select(F.inline(best("ids", "vectors", "order", "values", "longest", "query_ids", "queries")))
             .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))

@@ -14,11 +14,8 @@ def usable(vector: Column) -> Column:
 
 
 def usable_vectors(df: DataFrame, id_col: str, vector_col: str) -> DataFrame:
-    """(id, vector) of the vectors that take part: usable ones of the most frequent length."""
-    found = df.where(usable(F.col(vector_col))).select(F.col(id_col).alias("id"), F.col(vector_col).alias("vector"))
-    length = (found.groupBy(F.size("vector").alias("length")).count()
-              .orderBy(F.desc("count"), "length").limit(1).collect())
-    return found.where(F.size("vector") == (length[0]["length"] if length else 0))
+    """(id, vector) of the vectors that take part. Those of different lengths never compare with each other."""
+    return df.where(usable(F.col(vector_col))).select(F.col(id_col).alias("id"), F.col(vector_col).alias("vector"))
 
 
 def packed(rows: DataFrame, *keys: str) -> DataFrame:

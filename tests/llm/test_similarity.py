@@ -131,6 +131,42 @@ def test_nearest_vectors_against_brute_force(spark):
     assert hits >= 0.9 * 10 * len(got)
 
 
+def test_recall_holds_and_fewer_vectors_are_verified_as_the_index_grows():
+    chance, shares = np.random.default_rng(2), []
+    for count in (500, 2000, 16000):
+        vectors = chance.standard_normal((count, 64))
+        vectors /= np.linalg.norm(vectors, axis=1)[:, None]
+        along = (neighbours.lifted(vectors, 1.0) @ neighbours.directions(64)).T
+        order = np.argsort(along, axis=1)
+        verified = []
+
+        class Counted(np.ndarray):
+            def __matmul__(self, other):
+                verified.append(len(self))
+                return np.asarray(self) @ other
+
+        ids = np.arange(count)
+        found = neighbours.nearest(vectors.view(Counted), ids, order, np.take_along_axis(along, order, axis=1), 1.0,
+                                   vectors[:40], ids[:40], 20, 0.92, 0.8, 1.15)
+        scores = vectors[:40] @ vectors.T
+        best = np.argsort(-scores, axis=1)[:, 1:21]
+        hits = sum(len(set(found[1][found[0] == q].tolist()) & set(best[q].tolist())) for q in range(40))
+        assert hits >= 0.95 * 40 * 20
+        shares.append(max(verified) / count)
+    assert shares == sorted(shares, reverse=True) and shares[2] < shares[0] / 2
+
+
+def test_vectors_of_every_length_meet_their_own_kind(spark):
+    rows = [(i, [1.0, 2.0, float(i)]) for i in range(8)] + [(8, [3.0, 1.0]), (9, [3.0, 1.0]), (10, [3.0, 1.01])]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    links = {r["vec_id"]: (r["n_links"], r["component_id"])
+             for r in embedding_dedup.near_duplicates(df, "vec_id", "embedding").collect()}
+    assert [links[i] for i in (8, 9, 10)] == [(2, 8)] * 3
+    index = neighbours.build_index(df, "vec_id", "embedding")
+    found = neighbours.search(index, df.where("vec_id = 9"), "vec_id", "embedding").orderBy("rank").collect()
+    assert [r["vec_id"] for r in found] == [10, 8]
+
+
 def test_few_vectors_are_all_found_and_ties_go_to_the_smaller_id(spark):
     rows = [(i, [1.0, 0.0]) for i in range(6)] + [(6, [-1.0, 0.0])]
     df = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
