@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 from riverbed.functions.json import variant_text_map
 from riverbed.functions.times import millis_of_nanos
 from riverbed.plans import feeds, logins, messages, metrics, staff, words
-from riverbed.sinks.documents import write_index_documents
+from riverbed.sinks.documents import write_index_documents, write_lookup_documents
 from riverbed.sinks.files import write_bucketed_text, write_gzip_text
-from riverbed.sinks.tables import upsert
+from riverbed.sinks.tables import read_partitions, upsert, upsert_partitions
 from riverbed.sources.delimited import parse_feed_lines
 from riverbed.sources.tables import read_table
 from riverbed.session import use_utc
@@ -88,11 +88,11 @@ def write_metric_indexes(spark: SparkSession, data_dir: str, out_dir: str) -> No
 
 
 def write_index_state(spark: SparkSession, data_dir: str, out_dir: str) -> None:
-    """The employee index state (latest document and version per id) and the dead letters."""
+    """The employee index state (latest document and version per id) and the dead letters.
+    Single documents are read from the state with ``sinks.documents.lookup_documents``."""
     use_utc(spark)
     requests = read_table(spark, data_dir, "staff_docs")
-    staff.index_state(requests).write.mode("errorifexists").partitionBy("index_name").parquet(
-        os.path.join(out_dir, "state"))
+    write_lookup_documents(staff.index_state(requests), os.path.join(out_dir, "state"))
     requests.where(staff.is_empty_request()).write.mode("errorifexists").parquet(os.path.join(out_dir, "dead_letter"))
 
 
@@ -109,6 +109,14 @@ def upsert_daily_members(spark: SparkSession, data_dir: str, table_path: str, ne
     return spark.read.parquet(new_path)
 
 
+def keep_daily_members(spark: SparkSession, data_dir: str, table_path: str, start=logins.DEFAULT_START,
+                       end=logins.DEFAULT_END) -> DataFrame:
+    """Upsert the daily members of [start, end) into the table kept at ``table_path``, one partition a day.
+    Files of other days are neither read nor written."""
+    upsert_partitions(logins.daily_login_members(spark, data_dir, start, end), table_path, ["date"], "date")
+    return read_partitions(spark, table_path)
+
+
 def jdbc_names_to_cells(spark: SparkSession, url: str, table: str, key_column: str, lower: int, upper: int,
                         num_partitions: int, out_path: str, properties: dict | None = None) -> None:
     """Copy the ``name`` column of a relational table into cells (family cf1,

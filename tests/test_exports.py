@@ -68,6 +68,52 @@ def test_daily_members_upsert_keeps_other_dates(spark, small_dir, scratch):
     assert spark.read.parquet(first).count() == 14
 
 
+def test_daily_members_kept_in_place_rewrite_their_own_days_only(spark, small_dir, scratch):
+    table = os.path.join(scratch, "members")
+    exports.keep_daily_members(spark, small_dir, table, "2026-03-02", "2026-03-16")
+    before = set(glob.glob(f"{table}/data/*/*/*.parquet"))
+    merged = exports.keep_daily_members(spark, small_dir, table, "2026-03-10", "2026-03-24")
+    assert spark_rows(merged.select("date", "dist_mem")) == spark_rows(logins.daily_members_merge(spark, small_dir))
+    exports.keep_daily_members(spark, small_dir, table, "2026-03-05", "2026-03-06")
+    after = set(glob.glob(f"{table}/data/*/*/*.parquet"))
+    last = max(os.path.basename(os.path.dirname(os.path.dirname(f))) for f in after)
+    assert before < after and [f for f in after if last in f and "date=2026-03-05" not in f] == []
+    assert spark_rows(merged.select("date", "dist_mem")) == spark_rows(logins.daily_members_merge(spark, small_dir))
+
+
+def test_partition_upserts_merge_keys_and_ignore_uncommitted_files(spark, scratch):
+    from riverbed.sinks.tables import read_partitions, upsert_partitions
+    table, schema = os.path.join(scratch, "t"), "part string, id int, v string"
+    upsert_partitions(spark.createDataFrame([("007", 1, "a"), ("007", 2, "b"), ("8", 1, "c")], schema), table, ["part", "id"], "part")
+    upsert_partitions(spark.createDataFrame([("007", 2, "B"), ("007", 3, "d")], schema), table, ["part", "id"], "part")
+    # What a writer leaves that was lost before its commit.
+    spark.createDataFrame([(1, "lost")], "id int, v string").write.parquet(f"{table}/data/_version=0000000009-x/part=8")
+    got = read_partitions(spark, table).select("part", "id", "v")
+    assert spark_rows(got) == [("007", 1, "a"), ("007", 2, "B"), ("007", 3, "d"), ("8", 1, "c")]
+    upsert_partitions(spark.createDataFrame([], schema), table, ["part", "id"], "part")
+    assert read_partitions(spark, table).count() == 4
+
+
+def scanned_rows(df) -> int:
+    """Rows that the file scan of a collected frame gave to the rest of the plan."""
+    df.collect()
+    plan = df._jdf.queryExecution().executedPlan()
+    leaves = plan.collectLeaves()
+    return sum(leaves.apply(i).metrics().apply("numOutputRows").value() for i in range(leaves.size()))
+
+
+def test_reading_one_document_skips_the_other_row_groups(spark, scratch):
+    from riverbed.sinks.documents import lookup_documents, write_lookup_documents
+    docs = spark.range(200_000).select(F.when(F.col("id") % 2 == 0, "staff").otherwise("guests").alias("index_name"),
+                                       F.col("id").cast("string").alias("doc_id"), F.sha2(F.col("id").cast("string"), 256).alias("body"))
+    path = os.path.join(scratch, "docs")
+    write_lookup_documents(docs, path, row_group_bytes=256 * 1024)
+    found = lookup_documents(spark, path, [("staff", "4242"), ("guests", "77"), ("staff", "77")])
+    assert sorted((r.index_name, r.doc_id) for r in found.collect()) == [("guests", "77"), ("staff", "4242")]
+    assert 2 <= scanned_rows(found) < 40_000
+    assert scanned_rows(lookup_documents(spark, path, [("staff", "4243")])) == 0
+
+
 def test_rekeyed_orders_topic(spark, small_dir, scratch):
     from riverbed.plans import shop
     out = os.path.join(scratch, "rekeyed")
