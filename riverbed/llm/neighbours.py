@@ -62,37 +62,42 @@ def nearest(vectors: np.ndarray, ids: np.ndarray, order: np.ndarray, values: np.
     needed, enough = math.ceil(collisions * len(order)), min(len(ids), k + 1)
     unit = 1 / math.sqrt(queries.shape[1] + 1)
     far = reach(collisions, certainty, len(order)) * unit
-    counts = np.zeros((len(queries), len(ids)), np.uint8)
-    low = np.stack([np.searchsorted(row, at[:, i]) for i, row in enumerate(values)])
-    high, width, waiting, found = low.copy(), unit, np.arange(len(queries)), []
-    while len(waiting):
-        for i, row in enumerate(values):
-            left = np.searchsorted(row, at[waiting, i] - width, "left")
-            right = np.searchsorted(row, at[waiting, i] + width, "right")
-            for q, a, b, c, d in zip(waiting, left, low[i, waiting], high[i, waiting], right):
-                counts[q, order[i, a:b]] += 1
-                counts[q, order[i, c:d]] += 1
-            low[i, waiting], high[i, waiting] = left, right
-        left_over = []
-        for q in waiting:
-            rows = np.flatnonzero(counts[q] >= needed)
+    order, levels, found = order.astype(np.intp), {}, []
+
+    def bounds(level: int) -> tuple[np.ndarray, np.ndarray]:
+        """Where the windows of all queries begin and end in each direction, at a level of widening."""
+        if level not in levels:
+            width = unit * growth ** level
+            levels[level] = tuple(np.stack([np.searchsorted(row, at[:, i] + side * width) for i, row in enumerate(values)], axis=1)
+                                  .tolist() for side in (-1, 1))
+        return levels[level]
+
+    level = 4
+    for q in range(len(queries)):
+        # Most queries end at a similar width, so begin just below that of the one before.
+        level = max(0, level - 1)
+        while True:
+            # Windows hold most vectors, so those left and right of them are counted: each misses one collision.
+            left, right = (side[q] for side in bounds(level))
+            outside = [row[:a] for row, a in zip(order, left)] + [row[b:] for row, b in zip(order, right)]
+            misses = np.bincount(np.concatenate(outside), minlength=len(ids))
+            rows = np.flatnonzero(misses <= len(order) - needed)
             if len(rows) < enough:
-                left_over.append(q)
+                level += 1
                 continue
             scores = vectors[rows] @ queries[q]
             distance = math.sqrt(max(0, 2 - 2 * np.partition(scores, -enough)[-enough] / (longest * lengths[q])))
-            if len(rows) < len(ids) and width < far * distance:
-                left_over.append(q)
-                continue
-            kept = ids[rows] != query_ids[q]
-            rows, scores = rows[kept], scores[kept]
-            if len(rows) > k:  # equal vectors may differ in the last bits here, so keep a margin
-                least = np.partition(scores, len(scores) - k)[-k]
-                rows = rows[scores >= least - 1e-9 * (1 + abs(least))]
-            exact = (vectors[rows] * queries[q]).sum(axis=1)
-            best = np.lexsort((ids[rows], -exact))[:k]
-            found.append((np.full(len(best), query_ids[q]), ids[rows][best], exact[best]))
-        waiting, width = np.array(left_over, int), width * growth
+            if len(rows) == len(ids) or unit * growth ** level >= far * distance:
+                break
+            level = max(level + 1, math.ceil(math.log(far * distance / unit, growth)))
+        kept = ids[rows] != query_ids[q]
+        rows, scores = rows[kept], scores[kept]
+        if len(rows) > k:  # equal vectors may differ in the last bits here, so keep a margin
+            least = np.partition(scores, len(scores) - k)[-k]
+            rows = rows[scores >= least - 1e-9 * (1 + abs(least))]
+        exact = (vectors[rows] * queries[q]).sum(axis=1)
+        best = np.lexsort((ids[rows], -exact))[:k]
+        found.append((np.full(len(best), query_ids[q]), ids[rows][best], exact[best]))
     return [np.concatenate(column) for column in zip(*found)] if found else [np.empty(0)] * 3
 
 
@@ -121,7 +126,7 @@ def build_index(df: DataFrame, id_col: str, vector_col: str) -> DataFrame:
 
 
 def search(index: DataFrame, queries: DataFrame, id_col: str, vector_col: str, k: int = 20,
-           collisions: float = 0.92, certainty: float = 0.8, growth: float = 1.15) -> DataFrame:
+           collisions: float = 0.92, certainty: float = 0.65, growth: float = 1.15) -> DataFrame:
     """The k nearest indexed vectors of each query: (query_id, rank, vec_id, score).
 
     The score is the inner product in double precision; the largest come first, ties to the smaller

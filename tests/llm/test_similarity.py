@@ -147,7 +147,7 @@ def test_recall_holds_and_fewer_vectors_are_verified_as_the_index_grows():
 
         ids = np.arange(count)
         found = neighbours.nearest(vectors.view(Counted), ids, order, np.take_along_axis(along, order, axis=1), 1.0,
-                                   vectors[:40], ids[:40], 20, 0.92, 0.8, 1.15)
+                                   vectors[:40], ids[:40], 20, 0.92, 0.65, 1.15)
         scores = vectors[:40] @ vectors.T
         best = np.argsort(-scores, axis=1)[:, 1:21]
         hits = sum(len(set(found[1][found[0] == q].tolist()) & set(best[q].tolist())) for q in range(40))
