@@ -14,6 +14,7 @@ delivery is at-least-once and receivers should key documents by a stable id.
 from __future__ import annotations
 
 import time
+from itertools import chain
 from typing import Callable, Iterator
 
 import pandas as pd
@@ -97,18 +98,30 @@ def deliver(df: DataFrame, id_col: str, payload_col: str, send_factory: Callable
     """Deliver every row's payload; one row of ``STATUS_SCHEMA`` per input row.
 
     ``send_factory`` runs once per task on the executor and returns the sender,
-    so clients and connections are opened where they are used.
+    so clients and connections are opened where they are used. All batches of a
+    task are full but the last one.
     """
     ship_by_value()
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        send = send_factory()
-        for pdf in batches:
-            payloads = pdf[payload_col].fillna("")
-            rows = deliver_partition(pdf[id_col].astype(str).tolist(), payloads.tolist(),
-                                     send, max_rows, max_bytes, max_retries, base_delay_s, backoff)
+        send, sent = send_factory(), 0
+        ids: list[str] = []
+        payloads: list[str] = []
+        for pdf in chain(batches, [None]):
+            if pdf is not None:
+                ids += pdf[id_col].astype(str).tolist()
+                payloads += pdf[payload_col].fillna("").tolist()
+            planned = plan_batches([len(p.encode("utf-8")) for p in payloads], max_rows, max_bytes)
+            # The last batch may still grow, until the input ends.
+            full = planned if pdf is None else planned[:-1]
+            if not full:
+                continue
+            count = full[-1][-1] + 1
+            rows = deliver_partition(ids[:count], payloads[:count], send, max_rows, max_bytes, max_retries, base_delay_s, backoff)
             statuses = pd.DataFrame(rows, columns=["id", "batch_no", "attempts", "status"])
-            yield statuses.assign(payload=payloads.where((statuses["status"] != OK).to_numpy(), None).to_numpy())
+            refused = pd.Series(payloads[:count], dtype=object).where(statuses["status"] != OK, None)
+            yield statuses.assign(batch_no=statuses["batch_no"] + sent, payload=refused)
+            ids, payloads, sent = ids[count:], payloads[count:], sent + len(full)
 
     return df.select(F.col(id_col).cast("string").alias(id_col), payload_col).mapInPandas(run, STATUS_SCHEMA)
 

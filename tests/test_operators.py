@@ -129,6 +129,20 @@ def test_retries_used_up_and_oversized_row():
     assert out == [("a", 0, 3, "overload"), ("b", 1, 3, "overload")]
 
 
+def test_delivery_fills_batches_across_the_blocks_a_worker_reads(spark):
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "100")
+    try:
+        df = spark.range(0, 250, 1, 1).select("id", F.lit("{}").alias("doc"))
+        statuses = delivery.deliver(df, "id", "doc", lambda: lambda batch: ["ok"] * len(batch), max_rows=80).collect()
+    finally:
+        spark.conf.set(key, before)
+    assert [int(r.id) for r in statuses] == list(range(250))
+    assert [r.batch_no for r in statuses] == [i // 80 for i in range(250)]
+    assert {r.payload for r in statuses} == {None}
+
+
 def test_delivery_statuses_and_routing(spark):
     df = spark.createDataFrame([(i, "{}" if i % 10 == 0 else f'{{"n": {i}}}') for i in range(100)],
                                "id long, doc string")
