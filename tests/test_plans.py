@@ -1,4 +1,4 @@
-"""Physical plans: Python runs only where a job calls user code, and filters reach the scans."""
+"""Physical plans: Python runs only where column expressions cannot do the work, and filters reach the scans."""
 
 import pytest
 
@@ -6,6 +6,8 @@ from riverbed.catalog import batch_jobs
 
 PYTHON_NODES = ("MapInPandas", "MapInArrow", "ArrowEvalPython", "BatchEvalPython", "FlatMapGroupsInPandas")
 CALLS_USER_CODE = {"member_key_enrich_ordered", "member_key_enrich_unordered", "async_key_lookup_count"}
+# Members of JSON objects that nest to any depth.
+WALKS_NESTED_VALUES = {"message_field_profile"}
 
 
 def physical_plan(df) -> str:
@@ -19,10 +21,10 @@ def physical_plan(df) -> str:
 
 
 @pytest.mark.parametrize("name", sorted(batch_jobs()))
-def test_python_only_where_user_code_runs(spark, small_dir, name):
+def test_python_only_where_it_is_needed(spark, small_dir, name):
     plan = physical_plan(batch_jobs()[name](spark, small_dir))
     uses_python = any(node in plan for node in PYTHON_NODES)
-    assert uses_python == (name in CALLS_USER_CODE), name
+    assert uses_python == (name in CALLS_USER_CODE | WALKS_NESTED_VALUES), name
 
 
 @pytest.mark.parametrize("name,pushed,absent_column", [
