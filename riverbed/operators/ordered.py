@@ -60,6 +60,27 @@ def global_rank(df: DataFrame, order_col: str, out_col: str = "position",
             .drop("_range", "_local", "_before"))
 
 
+def text_rank(df: DataFrame, text_col: str, out_col: str, some_texts: DataFrame,
+              num_ranges: int | None = None) -> DataFrame:
+    """Add ``out_col`` = number of rows whose text is smaller by code point (no text may repeat).
+
+    ``some_texts``, a small sample of the same texts in one column, gives the cuts between ranges; it
+    only decides how even they are.
+    """
+    n = _num_ranges(df, num_ranges)
+    texts = sorted(r[0] for r in some_texts.distinct().collect())
+    cuts = sorted({texts[len(texts) * i // n] for i in range(1, n)}) if texts else []
+    below = F.size(F.filter(F.array(*map(F.lit, cuts)), lambda cut: cut <= F.col(text_col))) if cuts else F.lit(0)
+    ranged = df.withColumn("_range", below)
+    local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_range").orderBy(text_col)) - 1)
+    before = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_n")).select(
+        "_range", F.coalesce(F.sum("_n").over(Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)),
+                             F.lit(0)).alias("_before"))
+    # One row per range: a broadcast by construction.
+    return (local.join(F.broadcast(before), "_range")
+            .withColumn(out_col, F.col("_local") + F.col("_before")).drop("_range", "_local", "_before"))
+
+
 def running_count_by_key(df: DataFrame, keys: list[str], order_col: str, out_col: str,
                          num_ranges: int | None = None, counted: Column | None = None) -> DataFrame:
     """Add ``out_col`` = rows of the same key with ``order_col`` at or before this one.

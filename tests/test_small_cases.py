@@ -2,7 +2,11 @@
 
 import datetime as dt
 import json
+import os
+from collections import Counter
 from decimal import Decimal
+from itertools import permutations
+from random import Random
 
 import pytest
 from pyspark.sql import functions as F
@@ -253,6 +257,37 @@ def test_a_shopper_with_many_items_is_compared_in_slices(spark):
     assert ("i0", 1, "i1", 3) in whole
 
 
+def test_items_bought_together_whoever_counts_as_a_regular(spark, monkeypatch):
+    monkeypatch.setattr(shop, "BLOCK_ORDERS", 50)
+    chance = Random(3)
+    baskets = {f"s{s}": chance.sample([f"i{i}" for i in range(40)], 4 + s) for s in range(14)}
+    log = spark.createDataFrame([(s, json.dumps({"itemName": i})) for s, items in baskets.items() for i in items],
+                                "rec_key string, rec_value string")
+    counts = Counter(pair for items in baskets.values() for pair in permutations(items, 2))
+    want = set()
+    for item in {a for a, _ in counts}:
+        partners = sorted((-n, b) for (a, b), n in counts.items() if a == item and n > 1)[:3]
+        want |= {(item, rank, b, -n) for rank, (n, b) in enumerate(partners, 1)}
+    for many_orders in (3, 12, 1000):
+        assert set(map(tuple, shop.bought_together(log, 3, many_orders).collect())) == want
+
+
+def test_a_shopper_who_buys_everything_needs_little_disk(spark):
+    from riverbed.plans.shop import bought_together
+
+    def on_disk():
+        folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+        return sum(os.path.getsize(os.path.join(folder, name))
+                   for top in folders for folder, _, names in os.walk(top) for name in names)
+
+    orders = [("all", json.dumps({"itemName": f"item {i}"})) for i in range(2000)]
+    orders += [(f"s{i // 2}", value) for i, (_, value) in enumerate(orders)]
+    before = on_disk()
+    found = bought_together(spark.createDataFrame(orders, "rec_key string, rec_value string")).collect()
+    assert len(found) == 2000 and {r["shoppers"] for r in found} == {2}
+    assert on_disk() - before < 3_000_000
+
+
 def test_fields_of_messages_at_any_depth():
     from riverbed.plans.messages import payload_fields
     assert payload_fields('{"a": {"b": [1, "x", [null]]}, "a.b": true, "c": 1, "c": {}}') == [
