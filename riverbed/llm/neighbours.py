@@ -21,6 +21,7 @@ from riverbed.llm.vectors import packed, usable_vectors
 
 SHARD_ROWS = 16_384
 QUERY_ROWS = 512
+PACKS_TOGETHER = 64
 DIRECTIONS = 65
 
 
@@ -109,20 +110,19 @@ def build_index(df: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     shards = max(1, math.ceil(count / SHARD_ROWS))
     longest = float(longest or 1.0)
 
-    @F.pandas_udf("order array<int>, values array<double>")
-    def sorted_coordinates(ids: pd.Series, flat: pd.Series) -> pd.DataFrame:
-        rows = []
-        for row_ids, row in zip(ids, flat):
-            vectors = np.asarray(row, float).reshape(len(row_ids), -1)
-            along = (lifted(vectors, longest) @ directions(vectors.shape[1])).T
-            order = np.argsort(along, axis=1, kind="stable")
-            rows.append((order.ravel().astype(np.int32), np.take_along_axis(along, order, axis=1).ravel()))
-        return pd.DataFrame(rows, columns=["order", "values"])
+    def with_sorted_coordinates(block: pd.DataFrame) -> pd.DataFrame:
+        vectors = np.asarray(block["vectors"][0], float).reshape(len(block["ids"][0]), -1)
+        along = (lifted(vectors, longest) @ directions(vectors.shape[1])).T
+        order = np.argsort(along, axis=1, kind="stable")
+        return block.assign(order=[order.ravel().astype(np.int32)],
+                            values=[np.take_along_axis(along, order, axis=1).ravel()], longest=longest)
 
     shard = F.pmod(F.xxhash64("id"), F.lit(shards)).cast("int")
-    return saved(packed(vectors.withColumn("length", F.size("vector")).withColumn("shard", shard), "length", "shard")
-                 .withColumn("sorted", sorted_coordinates("ids", "vectors"))
-                 .select("length", "shard", "ids", "vectors", "sorted.*", F.lit(longest).alias("longest")))
+    blocks = packed(vectors.withColumn("length", F.size("vector")).withColumn("shard", shard), "length", "shard")
+    columns = ", ".join(f"{name} {kind}" for name, kind in blocks.dtypes)
+    # Each block is a group, so a worker holds one at a time however many its task has.
+    return saved(blocks.groupBy("length", "shard").applyInPandas(
+        with_sorted_coordinates, f"{columns}, order array<int>, values array<double>, longest double"))
 
 
 def search(index: DataFrame, queries: DataFrame, id_col: str, vector_col: str, k: int = 20,
@@ -135,32 +135,35 @@ def search(index: DataFrame, queries: DataFrame, id_col: str, vector_col: str, k
     only finds vectors of its own length. An empty index or no query gives an empty result. A repeated
     row of the index is found as often as it is there.
 
-    Queries meet the index in blocks: every pack of queries goes once to every shard, and a window
-    over the shards' best gives the result.
+    Every pack of queries goes once to every shard, and a window over the shards' best gives the result.
+    A task takes one shard and up to ``PACKS_TOGETHER`` packs, so its memory doesn't grow with the tables
+    and a shard isn't sent again for each pack.
     """
     shards = (index.agg(F.max("shard")).first()[0] or 0) + 1
     queries = usable_vectors(queries, id_col, vector_col).withColumn("length", F.size("vector"))
     packs = max(1, math.ceil(queries.count() / QUERY_ROWS))
-    asked = (packed(queries.withColumn("pack", F.pmod(F.xxhash64("id", F.lit(1)), F.lit(packs))), "length", "pack")
-             .select("length", "pack", F.col("ids").alias("query_ids"), F.col("vectors").alias("queries"),
-                     F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard")))
-
-    @F.pandas_udf("array<struct<query_id bigint, vec_id bigint, score double>>")
-    def best(ids: pd.Series, vectors: pd.Series, order: pd.Series, values: pd.Series, longest: pd.Series,
-             query_ids: pd.Series, queries: pd.Series) -> pd.Series:
-        results = []
-        for row in zip(ids, vectors, order, values, longest, query_ids, queries):
-            stored = np.asarray(row[1], float).reshape(len(row[0]), -1)
-            wanted = np.asarray(row[6], float).reshape(len(row[5]), -1)
-            found = nearest(stored, row[0], np.reshape(row[2], (-1, len(row[0]))),
-                            np.reshape(row[3], (-1, len(row[0]))), row[4], wanted, row[5], k, collisions, certainty,
-                            growth)
-            results.append([{"query_id": q, "vec_id": v, "score": s} for q, v, s in zip(*(c.tolist() for c in found))])
-        return pd.Series(results)
-
-    # One pair of blocks per partition: each takes a second or so.
-    tasks = index.join(asked, ["length", "shard"]).repartition(max(1, shards * packs), "length", "shard", "pack")
+    cores = index.sparkSession.sparkContext.defaultParallelism
+    parts = max(math.ceil(packs / PACKS_TOGETHER), min(packs, math.ceil(2 * cores / shards)))
+    asked = (packed(queries.withColumn("pack", F.pmod(F.xxhash64("id", F.lit(1)), F.lit(packs)).cast("int")), "length", "pack")
+             .select("length", (F.col("pack") % parts).alias("part"), F.col("ids").alias("query_ids"),
+                     F.col("vectors").alias("queries"), F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard")))
+    blocks = index.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+
+    def best(block: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
+        found = []
+        for row in block.itertuples():
+            stored = np.asarray(row.vectors, float).reshape(len(row.ids), -1)
+            order, values = (np.reshape(column, (-1, len(row.ids))) for column in (row.order, row.values))
+            for pack in asked.itertuples():
+                wanted = np.asarray(pack.queries, float).reshape(len(pack.query_ids), -1)
+                found.append(nearest(stored, row.ids, order, values, row.longest, wanted, pack.query_ids, k,
+                                     collisions, certainty, growth))
+        columns = [np.concatenate(column) for column in zip(*found)] if found else [[]] * 3
+        return pd.DataFrame(dict(zip(("query_id", "vec_id", "score"), columns)))
+
+    keys, tasks = ["length", "shard", "part"], 2 * shards * parts
+    met = (blocks.repartition(tasks, *keys).groupBy(*keys).cogroup(asked.repartition(tasks, *keys).groupBy(*keys))
+           .applyInPandas(best, "query_id bigint, vec_id bigint, score double"))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (tasks.select(F.inline(best("ids", "vectors", "order", "values", "longest", "query_ids", "queries")))
-            .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    return (met.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))

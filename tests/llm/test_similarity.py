@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from riverbed.llm import embedding_dedup, links, neighbours, ngram_join
+from tests.support import shuffled_bytes
 
 
 def smallest_reachable(ids, pairs):
@@ -131,6 +132,17 @@ def test_nearest_vectors_against_brute_force(spark):
     assert hits >= 0.9 * 10 * len(got)
 
 
+def test_many_queries_share_one_copy_of_the_index(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "SHARD_ROWS", 500)
+    monkeypatch.setattr(neighbours, "QUERY_ROWS", 8)
+    rows = [(i, v.tolist()) for i, v in enumerate(np.random.default_rng(1).standard_normal((1500, 24)))]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    index = neighbours.build_index(df, "vec_id", "embedding")
+    before = shuffled_bytes(spark)
+    assert neighbours.search(index, df, "vec_id", "embedding", k=2).count() == 2 * 1500
+    assert shuffled_bytes(spark) - before < 20_000_000
+
+
 def test_recall_holds_and_fewer_vectors_are_verified_as_the_index_grows():
     chance, shares = np.random.default_rng(2), []
     for count in (500, 2000, 16000):

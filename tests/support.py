@@ -86,3 +86,10 @@ class BoundedIndexReceiver:
                 statuses.append("ok" if room > 0 else "overload")
                 room -= 1
         return statuses
+
+
+def shuffled_bytes(spark) -> int:
+    """Size of the shuffle files that a local session holds."""
+    folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+    return sum(os.path.getsize(os.path.join(folder, name)) for top in folders
+               for folder, _, names in os.walk(top) for name in names if name.startswith("shuffle_"))

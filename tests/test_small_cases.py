@@ -2,7 +2,6 @@
 
 import datetime as dt
 import json
-import os
 from collections import Counter
 from decimal import Decimal
 from itertools import permutations
@@ -16,6 +15,7 @@ from riverbed.plans import feeds, shop, staff
 from riverbed.sources.delimited import (items_rows, orders_rows, parse_feed_lines, rejected_rows,
                                         users_rows)
 from riverbed.sources.topics import changelog_table, read_from_time, start_offsets_from_time
+from tests.support import shuffled_bytes
 
 TOPIC = "rec_offset bigint, shard int, rec_key string, rec_value string, rec_time timestamp"
 T0 = dt.datetime(2026, 3, 2)
@@ -274,18 +274,12 @@ def test_items_bought_together_whoever_counts_as_a_regular(spark, monkeypatch):
 
 def test_a_shopper_who_buys_everything_needs_little_disk(spark):
     from riverbed.plans.shop import bought_together
-
-    def on_disk():
-        folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
-        return sum(os.path.getsize(os.path.join(folder, name))
-                   for top in folders for folder, _, names in os.walk(top) for name in names)
-
     orders = [("all", json.dumps({"itemName": f"item {i}"})) for i in range(2000)]
     orders += [(f"s{i // 2}", value) for i, (_, value) in enumerate(orders)]
-    before = on_disk()
+    before = shuffled_bytes(spark)
     found = bought_together(spark.createDataFrame(orders, "rec_key string, rec_value string")).collect()
     assert len(found) == 2000 and {r["shoppers"] for r in found} == {2}
-    assert on_disk() - before < 3_000_000
+    assert shuffled_bytes(spark) - before < 3_000_000
 
 
 def test_fields_of_messages_at_any_depth():
