purchase_enrichment_at_arrival: parse each order once per micro-batch

Symptom: Every join and window branch of the enrichment parsed the JSON of all orders again, eight times in one micro-batch.
Evidence: On 609,000 orders, eight stages each read the cached raw records and spent about 20 CPU seconds on the same parse.
Fix: The parsed orders are cached, without the unused order time, and the raw records are released before the joins start.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1674 -> 872 s, shuffle 2.26 -> 2.20 GB, spill 0.00 -> 0.00 GB, read 8.69 -> 4.48 GB, longest task 19 -> 16 s, peak JVM execution memory of a task 193 -> 235 MB; at 6 GB of input CPU 5647 -> 2684 s, shuffle 13.74 -> 13.34 GB, spill 0.00 -> 0.00 GB, read 51.86 -> 26.94 GB, longest task 29 -> 32 s, peak JVM execution memory of a task 268 -> 268 MB; with hot keys, at 1 GB of input CPU 1468 -> 729 s, shuffle 2.06 -> 1.99 GB, spill 0.00 -> 0.00 GB, read 8.54 -> 4.32 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 226 -> 226 MB.

@@ -42,18 +42,21 @@ def purchases_at_arrival(spark: SparkSession, users: DataFrame, items: DataFrame
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
+        placed = orders(batch.where("topic = 'orders'")).drop("transaction_time").persist()
         try:
-            changes = {"users": shopper_records(batch.where("topic = 'users'")),
-                       "items": goods_records(batch.where("topic = 'items'"))}
-            placed = orders(batch.where("topic = 'orders'"))
+            changes = {"users": logs["users"].add(batch_id, shopper_records(batch.where("topic = 'users'"))),
+                       "items": logs["items"].add(batch_id, goods_records(batch.where("topic = 'items'")))}
+            # The enrichment reads the orders in several places at once; they are parsed here, before it begins.
+            placed.count()
+            batch.unpersist()
 
             def known(name: str, key: str) -> DataFrame:
-                rows = logs[name].known(batch_id, logs[name].add(batch_id, changes[name]))
-                return rows.join(placed.select(key).distinct(), key, "left_semi")
+                return logs[name].known(batch_id, changes[name]).join(placed.select(key).distinct(), key, "left_semi")
 
             (enrich_at_arrival(placed, known("users", "user_name"), known("items", "item_name"))
              .write.mode("overwrite").parquet(_batch_dir(os.path.join(state_path, "enriched"), batch_id)))
         finally:
+            placed.unpersist()
             batch.unpersist()
 
     return _start(_tagged(users, items, purchases).writeStream.foreachBatch(write), checkpoint, trigger)

@@ -323,6 +323,30 @@ def test_orders_keep_the_profile_of_their_time(spark, scratch):
     assert run() == run() == [*first, (5, None, 3, 4.0), (6, "Oslo", 1, 3.0)]
 
 
+def test_enrichment_reads_orders_that_are_parsed_once(spark, scratch, monkeypatch):
+    paths = [os.path.join(scratch, name) for name in ("users", "items", "orders")]
+    topic_rows(spark, paths[0], [(1, None, '{"address":"Bonn"}', 1), (2, "ann", '{"address":"Oslo"}', 1)])
+    topic_rows(spark, paths[1], [(1, "cup", '{"price":1.5}', 1), (2, "mug", "", 1)])
+    order = '{"itemName":"cup","quantity":2}'
+    # A record that comes twice stays two orders; values that are no JSON object are none.
+    topic_rows(spark, paths[2], [(1, "ann", order, 2), (1, "ann", order, 2), (2, None, '{"itemName":"mug"}', 2), (3, "ann", "{}", 2),
+                                 (4, "ann", None, 2), (5, "ann", "", 2), (6, "ann", "[1]", 2)])
+    kept, enrich = [], shop_streams.enrich_at_arrival
+
+    def watched(placed, *records):
+        kept.append(placed.storageLevel.useMemory)
+        return enrich(placed, *records)
+
+    monkeypatch.setattr(shop_streams, "enrich_at_arrival", watched)
+    state = os.path.join(scratch, "state")
+    shop_streams.purchases_at_arrival(spark, *(keyed_topic_stream(spark, path) for path in paths), state,
+                                      os.path.join(scratch, "ckpt")).awaitTermination()
+    rows = shop_streams.enriched_purchases(spark, state).orderBy("rec_offset").collect()
+    assert kept == [True]
+    assert [(row.rec_offset, row.user_address, row.item_offset, row.amount and float(row.amount)) for row in rows] == [
+        (1, "Oslo", 1, 3.0), (1, "Oslo", 1, 3.0), (2, None, None, None), (3, "Oslo", None, None)]
+
+
 def test_refused_documents_arrive_without_new_records(spark, scratch):
     src, sent = os.path.join(scratch, "src"), os.path.join(scratch, "sent")
     out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
