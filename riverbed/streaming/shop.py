@@ -91,15 +91,18 @@ def local_spend_changelog(spark: SparkSession, users: DataFrame, items: DataFram
     ordered = log("orders", keyed_sum("user_name", "item_name"))
     totals = log("totals", keyed_sum("gender"))
 
-    def current(rows: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
-        """Current rows of the users or items that some orders need."""
-        return latest(rows.join(wanted.select(key).distinct(), key, "left_semi"), key).where("present")
-
     def spent(pairs: DataFrame, user_rows: DataFrame, item_rows: DataFrame, sign: int) -> DataFrame:
-        lines = spend_lines(pairs, current(user_rows, "user_name", pairs), current(item_rows, "item_name", pairs))
+        lines = spend_lines(pairs, latest(user_rows, "user_name").where("present"), latest(item_rows, "item_name").where("present"))
         return lines.select("gender", (F.col("amount") * sign).cast("decimal(38,2)").alias("amount"),
                             (F.col("orders") * sign).alias("orders"))
 
+    def publish(batch_id: int, changed: DataFrame) -> None:
+        changed = totals.add(batch_id, keyed_sum("gender")(changed).where("amount <> 0 or orders <> 0"))
+        now = keyed_sum("gender")(totals.known(batch_id, changed).join(changed.select("gender"), "gender", "left_semi"))
+        value = F.when(F.col("orders") > 0, F.col("amount").cast("string"))
+        (now.select(F.col("gender").alias("key"), value.alias("value"))
+         .write.mode("overwrite").parquet(_batch_dir(os.path.join(state_path, "changelog"), batch_id)))
+
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
@@ -111,21 +114,23 @@ def local_spend_changelog(spark: SparkSession, users: DataFrame, items: DataFram
             new_orders = ordered.add(batch_id, placed)
         finally:
             batch.unpersist()
-        user_rows, item_rows = profiles.known(batch_id, user_changes), catalog.known(batch_id, item_changes)
-        changed = spent(new_orders, user_rows, item_rows, 1)
-        if batch_id:
-            marks = [rows.select(key).distinct().withColumn(f"_{key}", F.lit(True))
-                     for rows, key in ((user_changes, "user_name"), (item_changes, "item_name"))]
-            moved = keyed_sum("user_name", "item_name")(
-                ordered.before(batch_id).join(marks[0], "user_name", "left").join(marks[1], "item_name", "left")
-                .where("_user_name or _item_name").drop("_user_name", "_item_name"))
-            changed = (changed.unionByName(spent(moved, profiles.before(batch_id), catalog.before(batch_id), -1))
-                       .unionByName(spent(moved, user_rows, item_rows, 1)))
-        changed = totals.add(batch_id, keyed_sum("gender")(changed).where("amount <> 0 or orders <> 0"))
-        now = keyed_sum("gender")(totals.known(batch_id, changed).join(changed.select("gender"), "gender", "left_semi"))
-        value = F.when(F.col("orders") > 0, F.col("amount").cast("string"))
-        (now.select(F.col("gender").alias("key"), value.alias("value"))
-         .write.mode("overwrite").parquet(_batch_dir(os.path.join(state_path, "changelog"), batch_id)))
+        if not batch_id:
+            publish(batch_id, spent(new_orders, user_changes, item_changes, 1))
+            return
+        marks = [rows.select(key).distinct().withColumn(f"_{key}", F.lit(True))
+                 for rows, key in ((user_changes, "user_name"), (item_changes, "item_name"))]
+        found = keyed_sum("user_name", "item_name")(
+            ordered.before(batch_id).join(marks[0], "user_name", "left").join(marks[1], "item_name", "left")
+            .where("_user_name or _item_name").drop("_user_name", "_item_name"))
+        # Written, so that the passes below over these few orders don't each go through all orders again.
+        moved_path = _batch_dir(os.path.join(state_path, "moved"), batch_id)
+        found.write.mode("overwrite").parquet(moved_path)
+        moved = spark.read.schema(found.schema).parquet(moved_path)
+        pairs = moved.unionByName(new_orders)
+        users, items = pairs.select("user_name"), pairs.select("item_name")
+        old = spent(moved, profiles.before(batch_id, users), catalog.before(batch_id, items), -1)
+        new = spent(pairs, profiles.known(batch_id, user_changes, users), catalog.known(batch_id, item_changes, items), 1)
+        publish(batch_id, old.unionByName(new))
 
     return _start(_tagged(users, items, purchases).writeStream.foreachBatch(write), checkpoint, trigger)
 

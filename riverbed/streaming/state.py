@@ -23,13 +23,14 @@ class StateLog:
     def _path(self, kind: str, batch_id: int) -> str:
         return os.path.join(self.folder, kind, f"batch={batch_id}")
 
-    def before(self, batch_id: int) -> DataFrame | None:
-        """Rows of all earlier batches, several per key; None for the first batch."""
+    def before(self, batch_id: int, keys: DataFrame | None = None) -> DataFrame | None:
+        """Rows of all earlier batches, several per key; None for the first batch. With ``keys``, only the rows of those."""
         if not batch_id:
             return None
         start = (batch_id - 1) // self.merge_every * self.merge_every
         paths = [self._path("changes", number) for number in range(start, batch_id)]
-        return self.spark.read.parquet(*([self._path("merged", start)] if start else []), *paths)
+        rows = self.spark.read.parquet(*([self._path("merged", start)] if start else []), *paths)
+        return rows if keys is None else rows.join(keys.distinct(), keys.columns, "left_semi")
 
     def add(self, batch_id: int, rows: DataFrame) -> DataFrame:
         """Write a batch's rows and return them as written."""
@@ -39,7 +40,8 @@ class StateLog:
             self.merge(self.before(batch_id)).write.mode("overwrite").parquet(self._path("merged", batch_id))
         return self.spark.read.schema(rows.schema).parquet(self._path("changes", batch_id))
 
-    def known(self, batch_id: int, rows: DataFrame) -> DataFrame:
-        """Rows of all earlier batches together with this batch's."""
-        earlier = self.before(batch_id)
+    def known(self, batch_id: int, rows: DataFrame, keys: DataFrame | None = None) -> DataFrame:
+        """Rows of all earlier batches together with this batch's. With ``keys``, the earlier rows are only those of these
+        keys, so a small batch doesn't gather a large state."""
+        earlier = self.before(batch_id, keys)
         return rows if earlier is None else earlier.unionByName(rows)

@@ -347,6 +347,34 @@ def test_enrichment_reads_orders_that_are_parsed_once(spark, scratch, monkeypatc
         (1, "Oslo", 1, 3.0), (1, "Oslo", 1, 3.0), (2, None, None, None), (3, "Oslo", None, None)]
 
 
+def test_totals_go_through_all_orders_once_per_batch(spark, scratch, monkeypatch):
+    paths = [os.path.join(scratch, name) for name in ("users", "items", "orders")]
+    state, read, lines = os.path.join(scratch, "state"), [], shop_streams.spend_lines
+
+    def watched(pairs, users, items):
+        read.append([[file.split("/state/")[1].rsplit("/", 1)[0] for file in rows.inputFiles()] for rows in (pairs, users, items)])
+        return lines(pairs, users, items)
+
+    def run():
+        shop_streams.local_spend_changelog(spark, *(keyed_topic_stream(spark, path) for path in paths), state,
+                                           os.path.join(scratch, "ckpt")).awaitTermination()
+        return [(row.gender, str(row.amount)) for row in shop_streams.spend_totals(spark, state).collect()]
+
+    monkeypatch.setattr(shop_streams, "spend_lines", watched)
+    order = '{"itemName":"cup","quantity":2}'
+    topic_rows(spark, paths[0], [(1, "ann", '{"address":"Oslo","gender":"f"}', 1), (2, None, '{"address":"Oslo","gender":"m"}', 1)])
+    topic_rows(spark, paths[1], [(1, "cup", '{"address":"Oslo","price":1.5}', 1)])
+    # A record that comes twice counts twice; the others have no shopper, no item or no JSON object.
+    topic_rows(spark, paths[2], [(1, "ann", order, 2), (1, "ann", order, 2), (2, None, order, 2), (3, "ann", "{}", 2), (4, "ann", "", 2)])
+    assert run() == [("f", "6.00")]
+    # The first batch has no earlier state to pick from, so its orders are read for their values only.
+    assert [{*files} for files in read[0]] == [{"orders/changes/batch=0"}, {"users/changes/batch=0"}, {"items/changes/batch=0"}]
+    topic_rows(spark, paths[1], [(2, "cup", '{"address":"Oslo","price":"2"}', 3)])
+    topic_rows(spark, paths[2], [(5, "ann", '{"itemName":"cup","quantity":1}', 4)])
+    assert run() == [("f", "10.00")]
+    assert not any("orders/changes/batch=0" in files for rows in read[1:] for files in rows)
+
+
 def test_refused_documents_arrive_without_new_records(spark, scratch):
     src, sent = os.path.join(scratch, "src"), os.path.join(scratch, "sent")
     out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
